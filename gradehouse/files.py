@@ -7,22 +7,22 @@ class Files:
     """The Hadoop file system that holds ``root``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._path(root).getFileSystem(settings)
+        self.system = self.path(root).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
+        return self.system.exists(self.path(path))
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._system.listStatus(self._path(folder))
+        entries = self.system.listStatus(self.path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
+        stream = self.system.open(self.path(path))
         try:
             return stream.readAllBytes().decode()
         finally:
@@ -30,11 +30,11 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a new file, which readers see either whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
+        draft = self.path(f"{path}.draft")
+        stream = self.system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
+        if not self.system.rename(draft, self.path(path)):
             raise OSError(f"could not create {path}")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,7 +41,10 @@ def side_by_side(
 ) -> list[Result]:
     """Submit independent Spark jobs at once. A failure is raised after all of them have ended."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [job.result() for job in running]
 
 

@@ -7,12 +7,18 @@ from gradehouse.functions.dates import calendar_parts
 from gradehouse.functions.grades import PASS_MARK, mean_grade, tally
 from gradehouse.jobs.incremental import upsert_with_outcome
 from gradehouse.jobs.loading import reload_table
+from gradehouse.jobs.refresh import OUTPUTS
 from gradehouse.operators.skew import lookup
-from gradehouse.operators.staging import stage
+from gradehouse.operators.staging import small_frame, stage
 from gradehouse.plans.facts import FACTS, accepted_grades, attach, fact_table, per_student
 from gradehouse.plans.feeds import newest_student_documents
-from gradehouse.sinks.document_store import BATCH_SIZE, FolderStore, replace_collection
-from gradehouse.sinks.warehouse import Target, open_warehouse
+from gradehouse.sinks.document_store import (
+    BATCH_SIZE,
+    DocumentStore,
+    FolderStore,
+    replace_collection,
+)
+from gradehouse.sinks.warehouse import Target, Warehouse, open_warehouse
 from gradehouse.sources.schemas import STUDENT_DETAILS
 from gradehouse.sources.school import Source, open_school
 
@@ -45,6 +51,15 @@ def table_migration(
     return warehouse.read(collection)
 
 
+def mirror_warehouse(warehouse: Warehouse, store: DocumentStore) -> DataFrame:
+    """Copy the stored tables of the refresh to collections of the same names in a document store."""
+    receipts = []
+    for table in filter(warehouse.__contains__, OUTPUTS):
+        rows = warehouse.read(table)
+        receipts.append((table, replace_collection(store, table, rows, rows.columns[0]).documents))
+    return small_frame(warehouse.spark, receipts, "collection string, documents bigint")
+
+
 def collection_scan(
     spark: SparkSession, source: Source, target: Target = None, pass_mark: float = PASS_MARK
 ) -> DataFrame:

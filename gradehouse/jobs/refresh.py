@@ -21,6 +21,7 @@ from gradehouse.sources.school import Source, open_school
 
 log = logging.getLogger(__name__)
 
+# The ten tables of the warehouse. The first column of each is its key.
 OUTPUTS = (*DIMENSIONS, REPORTS, FACTS, BY_SUBJECT.table, BY_STUDENT.table)
 
 

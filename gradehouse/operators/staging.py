@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gradehouse.files import Files
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path inside the shared folder that ``spark.checkpoint.dir`` names."""
@@ -21,9 +27,25 @@ def stage(rows: DataFrame) -> DataFrame:
 
     The copy has no lineage, outlives any executor, and tells the optimizer its real size.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    if (cleanup := _cleanup.get()) is not None:
+        # The folder has a new random name, and the write above has just created it.
+        files = Files(spark, folder)
+        cleanup.callback(files.system.delete, files.path(folder), True)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_staging() -> Iterator[None]:
+    """Remove the copies that ``stage`` makes inside this block when the block ends.
+
+    Elsewhere they are left in place, since a returned DataFrame may still read them.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -21,6 +21,7 @@ from gradehouse.files import Files
 from gradehouse.operators.changes import DELETED, apply_changes, latest
 from gradehouse.operators.documents import WRITE_OPTIONS, as_document
 from gradehouse.operators.staging import scratch_folder
+from gradehouse.operators.statements import run_sql
 
 # An upsert writes only the changed rows, which reads merge in. Once that many such patches have
 # piled up, or they hold that share of the rows, the next upsert rewrites the table instead.
@@ -78,6 +79,10 @@ class Warehouse:
             patch = latest(patch.withColumn("_file", F.col("_metadata.file_path")), [key], ["_file"])
         return apply_changes(self._scan([base], fields), patch.fillna({DELETED: False}), key)
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL in which the stored tables are known by name."""
+        return run_sql(self.spark, query, self.tables(), self.read)
+
     def count(self, table: str) -> int:
         """The number of stored rows; 0 for a table that was never written."""
         versions = self._current(table) if table in self else []

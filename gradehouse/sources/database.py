@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradehouse.operators.statements import as_subquery
+
 # Connections that one read may open, unless the caller allows more.
 DEFAULT_CONNECTIONS = 4
 
@@ -76,8 +78,3 @@ class Database:
         rows = spark.read.load(format="jdbc", **options)
         # Some databases report unquoted names in capitals, others in lower case.
         return rows.toDF(*(name.lower() if name.isupper() else name for name in rows.columns))
-
-
-def as_subquery(query: str) -> str:
-    """A statement made fit to stand in parentheses, even if it ends in a semicolon or comment."""
-    return query.strip().rstrip(";") + "\n"

@@ -1,6 +1,5 @@
 """A school's tables by name, wherever they are kept."""
 
-import re
 import threading
 from abc import ABC, abstractmethod
 from copy import copy
@@ -13,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from gradehouse.files import Files
 from gradehouse.operators.staging import stage
-from gradehouse.sources.database import Database, as_subquery
+from gradehouse.operators.statements import run_sql
+from gradehouse.sources.database import Database
 from gradehouse.sources.schemas import SCHEMAS
 
 # Integer columns by which the growing tables are cut for parallel reads. Grades are cut by their
@@ -56,14 +56,8 @@ class School(ABC):
         return changed
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL that names the school's tables, without touching the session's views."""
-        words = set(re.findall(r"\w+", query.lower()))
-        tables = {name: self[name] for name in SCHEMAS if name in words and self._has(name)}
-        if not tables:
-            return self.spark.sql(query)
-        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-        body = as_subquery(query).replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(f"WITH {names} SELECT * FROM ({body})", **tables)
+        """Run Spark SQL in which the school's tables are known by name."""
+        return run_sql(self.spark, query, self._tables(), self.__getitem__)
 
     def extract(self, query: str) -> DataFrame:
         """Run a query in the source's own dialect, as close to the data as possible."""
@@ -73,8 +67,8 @@ class School(ABC):
         """The rows of a table as they arrive. ``options`` are those of Spark's file source."""
         raise ValueError("only a folder of Parquet files can be read as a stream")
 
-    def _has(self, table: str) -> bool:
-        return True
+    def _tables(self) -> list[str]:
+        return list(SCHEMAS)
 
     @abstractmethod
     def _open(self, table: str) -> DataFrame:
@@ -93,8 +87,9 @@ class FolderSchool(School):
         reader = self.spark.readStream.schema(SCHEMAS[table]).options(**options)
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
-    def _has(self, table: str) -> bool:
-        return Files(self.spark, self.folder).exists(f"{self.folder}/{table}.parquet")
+    def _tables(self) -> list[str]:
+        names = Files(self.spark, self.folder).names(self.folder)
+        return [table for table in SCHEMAS if f"{table}.parquet" in names]
 
     def _open(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")

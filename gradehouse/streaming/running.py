@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gradehouse.operators.staging import small_frame
+from gradehouse.operators.staging import small_frame, temporary_staging
 from gradehouse.sinks.warehouse import Warehouse
 from gradehouse.sources.schemas import SCHEMAS
 from gradehouse.sources.school import School
@@ -43,7 +43,7 @@ class Pace:
             school.stream(feed, **limits)
             .writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{table}")
             .trigger(**trigger)
-            .foreachBatch(update)
+            .foreachBatch(temporary_staging()(update))
             .start()
         )
         try:
