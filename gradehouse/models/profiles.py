@@ -12,66 +12,91 @@ from pyspark.sql import functions as F
 from gradehouse.functions.exact import cents
 from gradehouse.functions.grades import EXAM, HOMEWORK, on_scale
 from gradehouse.functions.text import folded
-from gradehouse.operators.numbering import number_rows
+from gradehouse.operators.staging import stage
 from gradehouse.sources.school import Source, open_school
 
 # The search ends after a pass that takes less than this share off the sum of squared distances.
 MIN_GAIN = 0.005
+MAX_PASSES = 50
 
 
 class Group(NamedTuple):
-    """A group's label, mean point, and sum of squared distances to that point."""
+    """A group's mean point, its greatest coordinates, and its squared distances to the mean."""
 
     label: int
     homework: float
     exam: float
+    top_homework: float
+    top_exam: float
     cost: float
 
 
 def student_profile_clusters(spark: SparkSession, source: Source, profiles: int = 4) -> DataFrame:
-    """Students with both homework and exam grades on scale, in profiles from 1, the weakest, up."""
-    grades = open_school(spark, source)["note"]
-    grades = grades.where(F.isnotnull("id_etudiant") & on_scale(F.col("valeur")))
-    grades = grades.withColumn("kind", folded(F.col("type_evaluation")))
+    """Students with homework and exam grades on scale, in profiles from 1, the weakest, up."""
+    points = stage(_points(open_school(spark, source)["note"]))
+    label = _equal_groups(points, profiles)
+    groups = _groups(points, label)
+    for _ in range(MAX_PASSES):
+        before = _cost(groups)
+        if before == 0:
+            break
+        label = _nearest(_centres(groups, profiles))
+        groups = _groups(points, label)
+        if len(groups) == profiles and _cost(groups) > (1 - MIN_GAIN) * before:
+            break
 
+    weakest_first = sorted(groups, key=lambda group: group.homework + group.exam)
+    labels = F.lit([group.label for group in weakest_first]).cast("array<bigint>")
+    return points.withColumn("profile", F.array_position(labels, label).cast("int"))
+
+
+def _points(grades: DataFrame) -> DataFrame:
     def mean(kind: str) -> Column:
         return F.avg(F.when(F.col("kind") == kind, cents(F.col("valeur")))) / 100
 
-    points = grades.groupBy("id_etudiant").agg(
-        mean(HOMEWORK).alias("homework_mean"), mean(EXAM).alias("exam_mean")
+    return (
+        grades.where(F.isnotnull("id_etudiant") & on_scale(F.col("valeur")))
+        .withColumn("kind", folded(F.col("type_evaluation")))
+        .groupBy("id_etudiant")
+        .agg(mean(HOMEWORK).alias("homework_mean"), mean(EXAM).alias("exam_mean"))
+        .dropna()
     )
-    by_level = [F.col("homework_mean") + F.col("exam_mean"), "homework_mean", "id_etudiant"]
-    points = number_rows(points.dropna(), by_level, "place", start=0)
 
-    label = F.floor(F.col("place") * profiles / max(points.count(), 1))
-    groups = _groups(points, label)
-    while cost := sum(group.cost for group in groups):
-        nearest = _nearest(groups)
-        moved = _groups(points, nearest)
-        if len(moved) < len(groups):
-            break
-        label, groups = nearest, moved
-        if sum(group.cost for group in groups) > (1 - MIN_GAIN) * cost:
-            break
 
-    weakest_first = sorted(groups, key=lambda group: group.homework + group.exam)
-    labels = F.lit([group.label for group in weakest_first]).cast("array<bigint>")
-    profile = F.array_position(labels, label).cast("int").alias("profile")
-    return points.select("id_etudiant", "homework_mean", "exam_mean", profile)
+def _equal_groups(points: DataFrame, count: int) -> Column:
+    """Labels that cut the students, by overall level, into groups of about the same size."""
+    # In hundredths there are at most 4,001 levels, which bounds the state of an exact percentile.
+    level = F.floor(100 * (F.col("homework_mean") + F.col("exam_mean")))
+    shares = [index / count for index in range(1, count + 1)]
+    cuts = points.agg(F.percentile(level, shares)).first()[0] or []
+    return sum(((level > cut).cast("long") for cut in cuts), F.lit(0).cast("long"))
 
 
 def _groups(points: DataFrame, label: Column) -> list[Group]:
+    axes = "homework_mean", "exam_mean"
     cost = (F.var_pop("homework_mean") + F.var_pop("exam_mean")) * F.count("*")
-    summary = points.groupBy(label).agg(F.avg("homework_mean"), F.avg("exam_mean"), cost)
+    summary = points.groupBy(label).agg(*map(F.avg, axes), *map(F.max, axes), cost)
     return sorted(Group(*row) for row in summary.collect())
 
 
-def _nearest(groups: list[Group]) -> Column:
-    """The position, from 1, of the group whose mean point is closest."""
-    distances = F.array(
-        *(
-            F.hypot(F.col("homework_mean") - group.homework, F.col("exam_mean") - group.exam)
-            for group in groups
-        )
-    )
+def _cost(groups: list[Group]) -> float:
+    return sum(group.cost for group in groups)
+
+
+def _centres(groups: list[Group], count: int) -> list[tuple[float, float]]:
+    """The groups' mean points. If a group has emptied, one more splits the loosest group."""
+    centres = [(group.homework, group.exam) for group in groups]
+    if len(groups) < count:
+        loosest = max(groups, key=lambda group: group.cost)
+        if loosest.top_homework - loosest.homework > loosest.top_exam - loosest.exam:
+            centres.append((loosest.top_homework, loosest.exam))
+        else:
+            centres.append((loosest.homework, loosest.top_exam))
+    return centres
+
+
+def _nearest(centres: list[tuple[float, float]]) -> Column:
+    """The position, from 1, of the closest centre."""
+    homework, exam = F.col("homework_mean"), F.col("exam_mean")
+    distances = F.array(*((homework - x) ** 2 + (exam - y) ** 2 for x, y in centres))
     return F.array_position(distances, F.array_min(distances))

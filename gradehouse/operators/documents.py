@@ -13,14 +13,17 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Standard JSON only, of any length.
+_END = "_end_of_text"
+_CORRUPT = "_corrupt_text"
+
+# Standard JSON only, of any length. A text that is readable only in part is reported as corrupt.
 _PARSE_OPTIONS = {
+    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
 }
-_END = "_end_of_text"
 
 
 def as_document(*columns: Column | str) -> Column:
@@ -38,15 +41,17 @@ def parse_documents(rows: DataFrame, text: str, fields: str | None = None) -> Da
     # Spark stops after the first JSON value and ignores what follows. To notice such leftovers,
     # the text is parsed inside an array that must go on with a marker made from the text's hash.
     marker = F.xxhash64(text).cast("string")
-    enclosed = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END}":"'), marker, F.lit('"}]'))
+    pieces = F.lit('{"items":['), F.col(text), F.lit(f',{{"{_END}":"'), marker, F.lit('"}]}')
     element = f"struct<{fields}, {_END} string>" if fields else "map<string, string>"
-    parsed = F.from_json(enclosed, f"array<{element}>", _PARSE_OPTIONS)
+    schema = f"items array<{element}>, {_CORRUPT} string"
+    parsed = F.from_json(F.concat(*pieces), schema, _PARSE_OPTIONS)
 
     # Behind a generator, the parse is not repeated for each filter and field that uses it.
-    rows = rows.withColumn("_values", F.explode(F.array(parsed)))
-    whole = (F.size("_values") == 2) & (F.get("_values", 1)[_END] == marker)
-    others = [name for name in rows.columns if name not in (text, "_values")]
-    return rows.select(*others, F.when(whole, F.get("_values", 0)).alias("document"))
+    others = [name for name in rows.columns if name != text]
+    rows = rows.withColumn("_parsed", F.explode(F.array(parsed)))
+    items, damage = F.col("_parsed.items"), F.col("_parsed")[_CORRUPT]
+    whole = damage.isNull() & (F.size(items) == 2) & (F.get(items, 1)[_END] == marker)
+    return rows.select(*others, F.when(whole, F.get(items, 0)).alias("document"))
 
 
 def field_profile(rows: DataFrame, text: str) -> DataFrame:

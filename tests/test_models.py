@@ -98,7 +98,7 @@ def test_forecasts_ignore_held_out_values_and_need_no_history(spark, odd_school,
     hidden, asked = FORECASTS[model]
     honest = rows_of(model(spark, odd_school).drop("note"))
     assert sorted(row[0] for row in honest) == sorted(grades(odd_school, asked).id_note)
-    mirrored = regraded(spark, odd_school, f"if({hidden}, 20 - valeur, valeur)")
+    mirrored = regraded(spark, odd_school, f"if({hidden}, (20 - valeur) % 950, valeur)")
     assert_rows(model(spark, mirrored).drop("note"), honest)
 
     nothing_to_learn = regraded(spark, odd_school, f"if({hidden}, valeur, 99)")
