@@ -4,10 +4,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gradehouse.jobs import gate, incremental, loading, publishing, quarantine, refresh
+from gradehouse.jobs import gate, incremental, loading, publishing, quarantine, verification
 from gradehouse.models import duplicates, expectations, levels, marking, profiles, risk
-from gradehouse.plans import facts, feeds, indicators, journals, quality
-from gradehouse.reports import audits, cohorts, load_steps, overview, students, subjects, teaching
+from gradehouse.plans import facts, feeds, indicators, quality
+from gradehouse.reports import (
+    audits,
+    cohorts,
+    history,
+    load_steps,
+    overview,
+    students,
+    subjects,
+    teaching,
+)
 from gradehouse.streaming import grades, journal
 
 
@@ -15,13 +24,10 @@ def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., Da
     return {function.__name__: function for function in functions}
 
 
-# Called with (spark, source). They store nothing.
-REPORTS = _by_name(
-    facts.fact_grades,
-    facts.fact_grades_sql,
+# Reports that need only the facts, so a loaded warehouse will do as their source.
+FACT_REPORTS = _by_name(
     indicators.subject_indicators,
     indicators.student_indicators,
-    overview.source_census,
     overview.passing_grade_count,
     overview.global_mean,
     overview.sample_document,
@@ -32,23 +38,41 @@ REPORTS = _by_name(
     students.class_ranking,
     subjects.monthly_subject_trend,
     subjects.exam_homework_gap,
+    subjects.resit_outcomes,
+    subjects.marking_drift,
     subjects.grade_distribution,
     subjects.subject_grade_quartiles,
     subjects.grade_percentile_ranks,
     subjects.top_students_per_subject,
     subjects.subject_correlations,
-    cohorts.class_indicators,
     cohorts.track_level_cube,
     cohorts.demographic_indicators,
     cohorts.track_grade_percentiles,
+    load_steps.marked_facts,
+    load_steps.unmarked_facts,
+    load_steps.passing_facts,
+    load_steps.passes_per_subject,
+    load_steps.pass_rate_per_student,
+    load_steps.means_before_rounding,
+)
+
+# Called with (spark, source). They store nothing.
+REPORTS = FACT_REPORTS | _by_name(
+    facts.fact_grades,
+    facts.fact_grades_sql,
+    overview.source_census,
+    cohorts.class_indicators,
     cohorts.approx_distinct_students,
     teaching.teacher_workload,
     teaching.curriculum_gaps,
-    journals.class_at_grade_date,
+    history.class_at_grade_date,
+    history.class_transfers,
+    history.grade_corrections,
     quality.null_profile,
     quality.quality_by_subject_month,
     audits.missing_grades,
     audits.duplicate_grades,
+    audits.mistyped_student_ids,
     audits.source_fact_reconciliation,
     audits.referential_integrity_audit,
     audits.surrogate_key_drift,
@@ -75,12 +99,6 @@ REPORTS = _by_name(
     load_steps.grades_with_keys,
     load_steps.grades_with_credit,
     load_steps.grades_with_class,
-    load_steps.marked_facts,
-    load_steps.unmarked_facts,
-    load_steps.passing_facts,
-    load_steps.passes_per_subject,
-    load_steps.pass_rate_per_student,
-    load_steps.means_before_rounding,
 )
 
 # Called with (spark, source, target).
@@ -94,7 +112,8 @@ JOBS = _by_name(
     gate.quality_gate,
     gate.gate_verdict,
     gate.year_end_quality_report,
-    refresh.census_after_refresh,
+    verification.census_after_refresh,
+    verification.audit_after_refresh,
     incremental.grade_changes_merge,
     incremental.incremental_fact_load,
     incremental.incremental_student_indicators,

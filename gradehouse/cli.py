@@ -11,15 +11,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradehouse.catalog import JOBS, REPORTS, STREAMS
+from gradehouse.catalog import FACT_REPORTS, JOBS, REPORTS, STREAMS
 from gradehouse.jobs.gate import consult_gate, quality_report
 from gradehouse.jobs.publishing import mirror_warehouse, table_migration
-from gradehouse.jobs.refresh import fact_and_indicator_load, warehouse_census, warehouse_refresh
-from gradehouse.operators.staging import temporary_staging
+from gradehouse.jobs.refresh import fact_and_indicator_load, warehouse_refresh
+from gradehouse.jobs.verification import warehouse_audit, warehouse_census
+from gradehouse.operators.staging import stage, temporary_staging
 from gradehouse.plans.quality import DEFAULT_THRESHOLD
 from gradehouse.session import build_session
 from gradehouse.sinks.document_store import MongoStore
-from gradehouse.sinks.warehouse import Warehouse
+from gradehouse.sinks.warehouse import NotStoredError, Warehouse
 from gradehouse.sources.database import DEFAULT_CONNECTIONS, Database
 from gradehouse.sources.school import Source
 from gradehouse.streaming.running import Pace
@@ -27,26 +28,40 @@ from gradehouse.streaming.running import Pace
 PASSWORD_VARIABLE = "GRADEHOUSE_DB_PASSWORD"
 MONGO_URI_VARIABLE = "GRADEHOUSE_MONGO_URI"
 
-# The exit status of the gate command when the load must not go on.
+# Exit statuses that tell a scheduler to stop, although the command itself has worked.
 GATE_CLOSED = 3
+AUDIT_FAILED = 4
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, show the first rows of its result, and return the exit status."""
-    options = build_parser().parse_args(arguments)
+    options = parse_options(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gradehouse").setLevel(logging.INFO)
     spark = build_session(f"gradehouse {options.command}")
     warehouse = Warehouse(spark, options.target, options.format) if options.target else None
-    if options.command == "gate":
-        proceed, _ = consult_gate(warehouse)
-        return 0 if proceed else GATE_CLOSED
-    with temporary_staging():
-        _run(spark, options, warehouse).show(options.show, truncate=False)
-    return 0
-
-
-def build_parser() -> ArgumentParser:
+    try:
+        with temporary_staging():
+            return _run(spark, options, warehouse)
+    except NotStoredError as error:
+        raise SystemExit(f"gradehouse: {error}") from error
+
+
+def parse_options(arguments: Sequence[str] | None) -> Namespace:
+    """The options of a command. A command that cannot work is refused before Spark starts."""
+    parser = _build_parser()
+    options = parser.parse_args(arguments)
+    if options.command == "report" and not options.source:
+        if options.name not in FACT_REPORTS:
+            parser.error(f"{options.name} reads the operational tables, so it needs --source")
+        if not options.target:
+            parser.error(f"{options.name} needs --source, or a loaded warehouse as --target")
+    if options.command == "mirror" and MONGO_URI_VARIABLE not in os.environ:
+        parser.error(f"set {MONGO_URI_VARIABLE} to the address of the MongoDB server")
+    return options
+
+
+def _build_parser() -> ArgumentParser:
     parser = ArgumentParser("gradehouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -56,14 +71,17 @@ def build_parser() -> ArgumentParser:
         sub = commands.add_parser(
             name, help=purpose, description=purpose, formatter_class=RawDescriptionHelpFormatter
         )
+        needed = name != "report"
         if menu:
             sub.add_argument("name", choices=menu, metavar="name", help="one of those below")
-            sub.epilog = "\n".join(f"{key}: {run.__doc__.splitlines()[0]}" for key, run in menu.items())
+            sub.epilog = "\n".join(f"{key}: {menu[key].__doc__.splitlines()[0]}" for key in menu)
         if source:
-            sub.add_argument("--source", required=True, help="a folder of Parquet tables or a JDBC URL")
+            sub.add_argument("--source", required=needed, help="a folder of tables or a JDBC URL")
             sub.add_argument("--user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
-            sub.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="per table")
-        sub.add_argument("--target", required=name != "report", help="the warehouse folder")
+            sub.add_argument(
+                "--connections", type=int, default=DEFAULT_CONNECTIONS, help="per database table"
+            )
+        sub.add_argument("--target", required=needed, help="the warehouse folder")
         sub.add_argument("--format", choices=("parquet", "json"), default="parquet")
         sub.add_argument("--show", type=int, default=20, help="how many result rows to print")
         return sub
@@ -71,7 +89,9 @@ def build_parser() -> ArgumentParser:
     refresh = command("refresh", "rebuild all ten tables, behind the quality gate")
     refresh.add_argument("--gate-dimensions", action="store_true", help="gate the dimensions too")
     for sub in (refresh, command("qc", "measure missing grades and publish the quality report")):
-        sub.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
+        sub.add_argument(
+            "--threshold", type=share, default=DEFAULT_THRESHOLD, help="share that may be missing"
+        )
         sub.add_argument("--run-time", type=datetime.fromisoformat, help="ISO 8601; by default now")
     command("gate", f"exit with status {GATE_CLOSED} if the last check failed", source=False)
     command("load", "reload the facts and indicators without asking the gate")
@@ -80,19 +100,47 @@ def build_parser() -> ArgumentParser:
     migrate.add_argument("query")
     migrate.set_defaults(format="json")
     command("census", "count the rows of every stored table", source=False)
+    command("audit", f"check the stored tables; status {AUDIT_FAILED} on a fault", source=False)
+    command("obsolete", "list the folders of replaced versions, for expiry", source=False)
     command("sql", "run Spark SQL over the stored tables", source=False).add_argument("query")
     mirror = command("mirror", f"copy the ten tables to ${MONGO_URI_VARIABLE}", source=False)
     mirror.add_argument("database")
-    command("report", "run a report, and store it if there is a target", menu=REPORTS)
+    command("report", "run a report on the source, or else on the target's facts", menu=REPORTS)
     command("job", "run a job that writes to the warehouse", menu=JOBS)
     stream = command("stream", "catch up with a feed, or keep following it", menu=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="by default all that have arrived")
     return parser
 
 
-def _run(spark: SparkSession, options: Namespace, warehouse: Warehouse | None) -> DataFrame:
-    job = spark, _source(options), warehouse
+def share(text: str) -> float:
+    """A number from 0 to 1. A percentage such as 20 would leave the gate open for good."""
+    if not 0 <= float(text) <= 1:
+        raise ValueError(text)
+    return float(text)
+
+
+def _run(spark: SparkSession, options: Namespace, warehouse: Warehouse | None) -> int:
+    match options.command:
+        case "gate":
+            proceed, _ = consult_gate(warehouse)
+            return 0 if proceed else GATE_CLOSED
+        case "audit":
+            findings = stage(warehouse_audit(spark, warehouse))
+            findings.orderBy("table_name", "rule").show(options.show, truncate=False)
+            return 0 if findings.where("violations > 0").isEmpty() else AUDIT_FAILED
+        case "obsolete":
+            for table in warehouse.tables():
+                for folder in warehouse.obsolete_folders(table):
+                    print(folder)
+        case _:
+            _result(spark, options, warehouse).show(options.show, truncate=False)
+    return 0
+
+
+def _result(spark: SparkSession, options: Namespace, warehouse: Warehouse | None) -> DataFrame:
+    source = _source(options)
+    job = spark, source, warehouse
     match options.command:
         case "refresh":
             return warehouse_refresh(
@@ -115,7 +163,7 @@ def _run(spark: SparkSession, options: Namespace, warehouse: Warehouse | None) -
             return JOBS[options.name](*job)
         case "stream":
             return STREAMS[options.name](*job, Pace(options.every, options.files_per_batch))
-    report = REPORTS[options.name](spark, _source(options))
+    report = REPORTS[options.name](spark, source or warehouse)
     if warehouse is None:
         return report
     warehouse.replace(options.name, report)

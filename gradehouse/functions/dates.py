@@ -14,6 +14,11 @@ def calendar_parts(day: Column) -> dict[str, Column]:
     return {"annee": F.year(day), "mois": F.month(day), "semestre": half_year(day)}
 
 
+def school_year(day: Column) -> Column:
+    """The calendar year in which a date's school year, September to August, begins."""
+    return F.year(day) - (F.month(day) < 9).cast("int")
+
+
 def age_on(day: Column, birth: Column) -> Column:
     """Completed years on ``day``. A birthday on 29 February falls on 1 March in other years."""
     before_birthday = _month_and_day(day) < _month_and_day(birth)

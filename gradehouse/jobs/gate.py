@@ -15,7 +15,7 @@ from gradehouse.plans.quality import (
     REPORTS,
     source_report,
 )
-from gradehouse.sinks.warehouse import Target, Warehouse, open_warehouse
+from gradehouse.sinks.warehouse import NotStoredError, Target, Warehouse, open_warehouse
 from gradehouse.sources.school import Source, open_school
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ YEAR_END_RUN = datetime.fromisoformat("2026-07-15T02:30:00.250000+00:00")
 STRICT_THRESHOLD = 0.01
 
 
-class MissingReportError(LookupError):
+class MissingReportError(NotStoredError):
     """The gate was asked before any quality check had run."""
 
 

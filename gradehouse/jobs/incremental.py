@@ -10,18 +10,29 @@ from pyspark.sql import functions as F
 
 from gradehouse.jobs.loading import load_dimensions, reload_table, side_by_side
 from gradehouse.operators.changes import DELETED, latest
-from gradehouse.operators.skew import lookup
+from gradehouse.operators.joins import even_join
+from gradehouse.operators.sizes import is_small
 from gradehouse.operators.staging import stage, stage_unless_small
-from gradehouse.plans.dimensions import OBSERVED, ObservedDimension, student_members
+from gradehouse.plans.dimensions import (
+    OBSERVED,
+    STUDENTS,
+    ObservedDimension,
+    observed_values,
+    student_members,
+)
 from gradehouse.plans.facts import FACTS, fact_table
 from gradehouse.plans.indicators import BY_STUDENT, student_indicators
-from gradehouse.plans.journals import affected, changed_grades, net_grade_changes, student_versions
+from gradehouse.plans.journals import (
+    changed_grades,
+    net_grade_changes,
+    same_grades,
+    student_versions,
+)
 from gradehouse.sinks.warehouse import Target, Warehouse, open_warehouse
 from gradehouse.sources.schemas import JOURNAL_ORDER, STUDENT_DETAILS
 from gradehouse.sources.school import School, Source, open_school
 
 GRADES = "note"
-STUDENTS = "dim_etudiant"
 STUDENT_HISTORY = "dim_etudiant_historique"
 
 
@@ -33,9 +44,9 @@ def upsert_with_outcome(
     warehouse.upsert(table, rows, key, among)
     # Only the changed keys are ever joined to the table, so a small change shuffles none of it.
     changed = rows.select(key)
-    replaced = before.join(changed, key, "left_semi").withColumn("outcome", F.lit("replaced"))
+    replaced = even_join(before, changed, key, "left_semi").withColumn("outcome", F.lit("replaced"))
     outcomes = stage(changed.join(replaced, key, "left").fillna({"outcome": "inserted"}))
-    return warehouse.read(table).join(outcomes, key, "left").fillna({"outcome": "kept"})
+    return even_join(warehouse.read(table), outcomes, key, "left").fillna({"outcome": "kept"})
 
 
 def grade_changes_merge(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -47,7 +58,8 @@ def grade_changes_merge(spark: SparkSession, source: Source, target: Target = No
     if GRADES not in warehouse:
         warehouse.replace(GRADES, school["note"])
     changes = stage(net_grade_changes(school["note_journal"]))
-    return upsert_with_outcome(warehouse, GRADES, changes.where(~F.col(DELETED)), "id_note", changes)
+    arrived = changes.where(~F.col(DELETED))
+    return upsert_with_outcome(warehouse, GRADES, arrived, "id_note", among=changes)
 
 
 def ensure_surrogate_keys(school: School, warehouse: Warehouse) -> list[DataFrame]:
@@ -62,14 +74,16 @@ def extend_surrogate_keys(warehouse: Warehouse, grades: DataFrame) -> list[DataF
 
     New members continue after the highest key, so the keys in stored facts stay valid.
     """
+    observed = observed_values(grades)
 
     def extend(dimension: ObservedDimension) -> DataFrame:
         stored = warehouse.read(dimension.table)
-        values = grades.select(dimension.column).dropna().distinct()
+        values = observed.select(dimension.column).dropna().distinct()
         unseen = stage_unless_small(values.join(stored, dimension.column, "left_anti"))
         if unseen.isEmpty():
             return stored
-        warehouse.append(dimension.table, dimension.members(unseen, _next_key(stored, dimension.key)))
+        members = dimension.members(unseen, _next_key(stored, dimension.key))
+        warehouse.append(dimension.table, members)
         return warehouse.read(dimension.table)
 
     return side_by_side(warehouse.spark, extend, OBSERVED)
@@ -97,9 +111,12 @@ def recomputed_students(school: School, changes: DataFrame, students: DataFrame)
 
     A least or greatest grade cannot be taken back by arithmetic, so their grades are read again.
     """
-    grades = changed_grades(school, changes)
-    own = lookup(grades, students, "id_etudiant", "left_semi", spread_by="id_note")
-    return student_indicators(school.spark, school.replacing(note=own))
+    if is_small(students):
+        # Picking out a few students' grades takes no shuffle; for many, it would add one.
+        school = school.replacing(note=school["note"].join(students, "id_etudiant", "left_semi"))
+    changed = school.replacing(note=changed_grades(school, changes))
+    indicators = student_indicators(school.spark, changed)
+    return even_join(indicators, students.toDF(BY_STUDENT.key), BY_STUDENT.key, "left_semi")
 
 
 def incremental_student_indicators(
@@ -114,8 +131,10 @@ def incremental_student_indicators(
         warehouse.replace(BY_STUDENT.table, student_indicators(spark, school))
 
     journal = school["note_journal"]
-    touched = stage(affected(school, journal, "id_etudiant"))
-    fresh = recomputed_students(school, stage_unless_small(net_grade_changes(journal)), touched)
+    changes = stage_unless_small(net_grade_changes(journal))
+    owners = same_grades(school["note"], changes).unionByName(journal, allowMissingColumns=True)
+    touched = stage(owners.select("id_etudiant").dropna().distinct())
+    fresh = recomputed_students(school, changes, touched)
     warehouse.upsert(BY_STUDENT.table, fresh, BY_STUDENT.key, among=touched.toDF(BY_STUDENT.key))
     return warehouse.read(BY_STUDENT.table)
 

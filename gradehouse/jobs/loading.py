@@ -10,7 +10,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.plans.dimensions import DIMENSIONS
+from gradehouse.plans.dimensions import (
+    CLASSES,
+    DIMENSIONS,
+    EVALUATION_TYPE,
+    STUDENTS,
+    SUBJECTS,
+    TEACHERS,
+    TIME,
+)
 from gradehouse.plans.quality import null_fields
 from gradehouse.sinks.warehouse import Target, Warehouse, open_warehouse
 from gradehouse.sources.school import School, Source, open_school
@@ -69,32 +77,32 @@ def load_dimensions(
 
 def dim_student(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Reload the student dimension, with gap-free keys in the order of the student ids."""
-    return _reloaded(spark, source, target, "dim_etudiant")
+    return _reloaded(spark, source, target, STUDENTS)
 
 
 def dim_teacher(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Reload the teacher dimension. Facts do not point to it, since grades name no teacher."""
-    return _reloaded(spark, source, target, "dim_enseignant")
+    return _reloaded(spark, source, target, TEACHERS)
 
 
 def dim_class(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Reload the class dimension, with level and track."""
-    return _reloaded(spark, source, target, "dim_classe")
+    return _reloaded(spark, source, target, CLASSES)
 
 
 def dim_subject(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Reload the subject dimension, with label and credit."""
-    return _reloaded(spark, source, target, "dim_matiere")
+    return _reloaded(spark, source, target, SUBJECTS)
 
 
 def dim_time(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Reload the time dimension from the days on which assessments took place."""
-    return _reloaded(spark, source, target, "dim_temps")
+    return _reloaded(spark, source, target, TIME.table)
 
 
 def dim_evaluation_type(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Reload the dimension of the assessment types that occur in the grades."""
-    return _reloaded(spark, source, target, "dim_type_evaluation")
+    return _reloaded(spark, source, target, EVALUATION_TYPE.table)
 
 
 def _reloaded(spark: SparkSession, source: Source, target: Target, table: str) -> DataFrame:

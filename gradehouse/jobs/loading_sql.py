@@ -10,7 +10,9 @@ SELECT id_professeur AS id_DimEnseignant, * RENAME (id_professeur AS id_enseigna
 
 DIM_CLASS_SQL = "SELECT id_classe AS id_DimClasse, * FROM classe"
 
-DIM_SUBJECT_SQL = "SELECT id_matiere AS id_DimMatiere, * RENAME (coefficient AS credit) FROM matiere"
+DIM_SUBJECT_SQL = """
+SELECT id_matiere AS id_DimMatiere, * RENAME (coefficient AS credit) FROM matiere
+"""
 
 DIM_TIME_SQL = """
 SELECT CAST(rank() OVER (ORDER BY date_evaluation NULLS LAST) AS INT) AS id_DimTemps,

@@ -8,10 +8,11 @@ from gradehouse.functions.grades import PASS_MARK, mean_grade, tally
 from gradehouse.jobs.incremental import upsert_with_outcome
 from gradehouse.jobs.loading import reload_table
 from gradehouse.jobs.refresh import OUTPUTS
-from gradehouse.operators.skew import lookup
+from gradehouse.operators.joins import lookup
 from gradehouse.operators.staging import small_frame, stage
-from gradehouse.plans.facts import FACTS, accepted_grades, attach, fact_table, per_student
+from gradehouse.plans.facts import FACTS, attach, fact_table
 from gradehouse.plans.feeds import newest_student_documents
+from gradehouse.plans.gradebook import SourceGradebook
 from gradehouse.sinks.document_store import (
     BATCH_SIZE,
     DocumentStore,
@@ -52,7 +53,7 @@ def table_migration(
 
 
 def mirror_warehouse(warehouse: Warehouse, store: DocumentStore) -> DataFrame:
-    """Copy the stored tables of the refresh to collections of the same names in a document store."""
+    """Copy the tables of the refresh to collections of the same names in a document store."""
     receipts = []
     for table in filter(warehouse.__contains__, OUTPUTS):
         rows = warehouse.read(table)
@@ -76,10 +77,10 @@ def collection_scan(
 def document_batch_write(
     spark: SparkSession, source: Source, target: Target = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Send all grades to a collection in batches, and compare the writer's totals with the store."""
+    """Send all grades to a collection in batches, and compare what was sent with what is stored."""
     warehouse = open_warehouse(spark, target, "json")
-    grades = open_school(spark, source)["note"]
-    sent = replace_collection(FolderStore(warehouse), GRADE_DOCUMENTS, grades, "id_note", batch_size)
+    grades, store = open_school(spark, source)["note"], FolderStore(warehouse)
+    sent = replace_collection(store, GRADE_DOCUMENTS, grades, "id_note", batch_size)
 
     # As a variant, an explicit null differs from a field that was left out.
     documents = warehouse.documents(GRADE_DOCUMENTS).select(F.parse_json("document").alias("body"))
@@ -115,8 +116,8 @@ def student_transcripts(spark: SparkSession, source: Source, target: Target = No
     A transcript has at most one line per subject of the catalogue, however many grades there are.
     """
     school, warehouse = open_school(spark, source), open_warehouse(spark, target, "json")
-    missing = F.count_if(F.isnull("note")).alias("nb_missing")
-    results = per_student(school, [*tally(), missing], ["id_matiere"], unmarked=True)
+    measures = [*tally(), F.count_if(F.isnull("note")).alias("nb_missing")]
+    results = SourceGradebook(school).per_student(measures, ["id_matiere"], unmarked=True)
     labels = school["matiere"].select("id_matiere", "libelle")
     results = lookup(results, labels, "id_matiere", spread_by="id_etudiant", probe=school["note"])
     mean = mean_grade().cast("decimal(5,2)").alias("moyenne")
@@ -134,7 +135,7 @@ def student_transcripts(spark: SparkSession, source: Source, target: Target = No
 def grades_wide_export(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Export the facts with all five linked dimensions as one flat table for dashboards."""
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
-    facts = accepted_grades(school, "nom", "prenom", "sexe", "niveau", "filiere")
+    facts = SourceGradebook(school).facts("nom", "prenom", "sexe", "niveau", "filiere")
     facts = attach(school, facts, school["matiere"].select("id_matiere", "libelle"), "id_matiere")
     flat = facts.withColumns(calendar_parts(F.col("date_evaluation"))).select(
         F.col("id_note").alias("id_fait"),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gradehouse.functions.grades import on_scale
 from gradehouse.jobs.loading import side_by_side
 from gradehouse.operators.changes import latest
-from gradehouse.operators.skew import lookup
+from gradehouse.operators.joins import even_join, lookup
 from gradehouse.operators.staging import stage
+from gradehouse.plans.facts import attach
 from gradehouse.plans.feeds import typed_lines, with_rejection_reason
 from gradehouse.sinks.warehouse import Target, open_warehouse
 from gradehouse.sources.school import School, Source, open_school
@@ -29,7 +30,7 @@ def with_faults(school: School) -> DataFrame:
 
     checked = grades
     for table, key in ((subjects, "id_matiere"), (students, "id_etudiant")):
-        checked = lookup(checked, table, key, "left", spread_by="id_note", probe=grades)
+        checked = attach(school, checked, table, key, "left")
     fatal = [
         F.when(F.isnull("date_evaluation"), "no_date"),
         F.when(F.isnull("type_evaluation"), "no_type"),
@@ -53,7 +54,7 @@ def grade_quarantine(spark: SparkSession, source: Source, target: Target = None)
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
     warehouse.replace(FAULTY_GRADES, with_faults(school).where(F.col("reasons") != ""))
     faulty = warehouse.read(FAULTY_GRADES)
-    clean = school["note"].join(faulty.select("id_note"), "id_note", "left_anti")
+    clean = even_join(school["note"], faulty.select("id_note"), "id_note", "left_anti")
     warehouse.replace(CLEAN_GRADES, clean)
     return faulty.select("id_note", "reasons", "dropped")
 
@@ -78,5 +79,5 @@ def grade_sheet_import(spark: SparkSession, source: Source, target: Target = Non
         .when(F.isnotnull("id_fait"), "loaded")
         .otherwise("superseded")
     )
-    receipts = lines.join(loaded, "id_ligne", "left")
+    receipts = even_join(lines, loaded, "id_ligne", "left")
     return receipts.select("id_ligne", status.alias("status"), "reason", "note")

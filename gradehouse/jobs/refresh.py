@@ -1,7 +1,6 @@
-"""The daily rebuild of the warehouse, and the counts that verify it."""
+"""The daily rebuild of the warehouse, as a whole or only its facts and indicators."""
 
 import logging
-from collections.abc import Collection
 from datetime import datetime
 from functools import reduce
 
@@ -101,19 +100,3 @@ def fact_and_indicator_load(
 
     tables = FACTS, BY_SUBJECT.table, BY_STUDENT.table
     return reduce(DataFrame.unionByName, map(control_totals, tables))
-
-
-def warehouse_census(spark: SparkSession, target: Target, only: Collection[str] = ()) -> DataFrame:
-    """The tables found in a warehouse, all or ``only`` some, with their rows counted afresh."""
-    warehouse = open_warehouse(spark, target)
-    tables = [table for table in warehouse.tables() if not only or table in only]
-    counts = (warehouse.read(table).agg(F.lit(table), F.count("*")) for table in tables)
-    nothing = small_frame(spark, [], "table_name string, row_count bigint")
-    return reduce(DataFrame.union, counts, nothing)
-
-
-def census_after_refresh(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Fill a warehouse however many grades are missing, then take its census to verify the load."""
-    warehouse = open_warehouse(spark, target)
-    warehouse_refresh(spark, source, warehouse, threshold=1)
-    return warehouse_census(spark, warehouse)

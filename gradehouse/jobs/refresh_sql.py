@@ -3,13 +3,13 @@
 from gradehouse.plans.facts_sql import PASSES, WITH_FACTS
 from gradehouse.plans.quality_sql import MISSING_RATES
 
-_GATED_COUNTS = """
+GATED_COUNTS = """
 SELECT 'fait_notes' AS table_name, count(*) AS row_count FROM facts
 UNION ALL SELECT 'agg_moyenne_par_matiere', count(DISTINCT id_matiere) FROM marked
 UNION ALL SELECT 'agg_moyenne_par_etudiant', count(DISTINCT id_etudiant) FROM marked
 """
 
-_UNGATED_COUNTS = """
+UNGATED_COUNTS = """
 SELECT 'dim_etudiant' AS table_name, count(*) AS row_count FROM etudiant
 UNION ALL SELECT 'dim_enseignant', count(*) FROM professeur
 UNION ALL SELECT 'dim_classe', count(*) FROM classe
@@ -19,19 +19,17 @@ UNION ALL SELECT 'dim_type_evaluation', count(*) FROM (SELECT DISTINCT type_eval
 UNION ALL SELECT 'qc_report', 1
 """
 
-WAREHOUSE_CENSUS_SQL = f"{WITH_FACTS} {_UNGATED_COUNTS} UNION ALL {_GATED_COUNTS}"
-
 WAREHOUSE_REFRESH_SQL = f"""
 {WITH_FACTS}, gated AS (
     SELECT *, (SELECT statut = 'OK' FROM (SELECT {MISSING_RATES} FROM note)) AS proceed
-    FROM ({_GATED_COUNTS})
+    FROM ({GATED_COUNTS})
 )
-SELECT *, 'written' AS status FROM ({_UNGATED_COUNTS})
+SELECT *, 'written' AS status FROM ({UNGATED_COUNTS})
 UNION ALL SELECT table_name, if(proceed, row_count, 0), if(proceed, 'written', 'skipped') FROM gated
 """
 
 FACT_AND_INDICATOR_LOAD_SQL = f"""
 {WITH_FACTS}
 SELECT *, (SELECT count(*) FROM marked) AS nb_notes, (SELECT {PASSES} FROM marked) AS nb_reussites
-FROM ({_GATED_COUNTS})
+FROM ({GATED_COUNTS})
 """

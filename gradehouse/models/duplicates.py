@@ -1,14 +1,11 @@
 """Student records that probably belong to one person who enrolled several times."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.functions.text import folded
 from gradehouse.operators.components import connected_components
-from gradehouse.operators.skew import lookup
+from gradehouse.operators.joins import lookup
 from gradehouse.operators.staging import stage, stage_unless_small
 from gradehouse.sources.school import Source, open_school
 
@@ -25,11 +22,12 @@ def duplicate_student_groups(spark: SparkSession, source: Source) -> DataFrame:
     names = {name: folded(F.col(name)) for name in ("nom", "prenom")}
     students = open_school(spark, source)["etudiant"].withColumns(names)
     blocks = F.array(*(_without(trait) for trait in TRAITS))
-    members = students.select("id_etudiant", F.explode(blocks).alias("block")).dropna()
+    members = students.select("id_etudiant", F.inline(blocks)).dropna()
+    block = members.columns[1:]
 
     ids = F.min("id_etudiant").alias("least"), F.count("*").alias("records")
-    shared = stage(members.groupBy("block").agg(*ids).where(F.col("records") > 1))
-    links = lookup(members, shared, "block", spread_by="id_etudiant").select("id_etudiant", "least")
+    shared = stage(members.groupBy(*block).agg(*ids).where(F.col("records") > 1))
+    links = lookup(members, shared, block, spread_by="id_etudiant").select("id_etudiant", "least")
 
     grouped = connected_components(links).toDF("id_etudiant", "group_id")
     sizes = stage_unless_small(grouped.groupBy("group_id").agg(F.count("*").alias("group_size")))
@@ -38,7 +36,10 @@ def duplicate_student_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _without(ignored: str) -> Column:
-    """The other three traits as one unambiguous text, or null if any of them is unknown."""
-    others = [trait for trait in TRAITS if trait != ignored]
-    known = reduce(and_, map(F.isnotnull, others))
-    return F.when(known, F.to_json(F.array(F.lit(ignored), *(F.col(t).cast("string") for t in others))))
+    """The other three traits. Their hash comes first, since it sorts faster than they do."""
+    others = [F.col(trait).cast("string") for trait in TRAITS if trait != ignored]
+    return F.struct(
+        F.xxhash64(*others).alias("hash"),
+        F.lit(TRAITS.index(ignored)).alias("ignored"),
+        *(trait.alias(f"trait_{place}") for place, trait in enumerate(others)),
+    )

@@ -23,7 +23,7 @@ from gradehouse.functions.grades import (
     on_scale,
 )
 from gradehouse.functions.text import folded
-from gradehouse.operators.skew import lookup
+from gradehouse.operators.joins import lookup
 from gradehouse.operators.staging import stage
 from gradehouse.sources.school import School, Source, open_school
 
@@ -69,16 +69,15 @@ class GradeModel:
         )
         return cls(usual, subjects, stage(students))
 
-    def predict(self, grades: DataFrame, name: str, probe: DataFrame | None = None) -> DataFrame:
+    def predict(self, grades: DataFrame, name: str) -> DataFrame:
         """Add the expected grade, on the scale. Unseen students and subjects count as average."""
-        probe = grades if probe is None else probe
         known = grades
         for effects, key in ((self.subjects, "id_matiere"), (self.students, "id_etudiant")):
-            known = lookup(known, effects, key, "left", spread_by="id_note", probe=probe)
+            known = lookup(known, effects, key, "left", spread_by="id_note", probe=grades)
         departure = F.zeroifnull("subject_effect") + F.zeroifnull("student_effect")
         expected = _usual_grade(self.usual) + departure
         clipped = F.greatest(F.lit(LOWEST_GRADE), F.least(F.lit(HIGHEST_GRADE), expected))
-        return known.select(*grades.columns, clipped.alias(name))
+        return known.withColumn(name, clipped).drop("subject_effect", "student_effect")
 
 
 def attributed_grades(school: School) -> DataFrame:

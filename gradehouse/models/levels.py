@@ -8,13 +8,13 @@ is a shrunken mean, so only the subject effects take real solving.
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.functions.grades import on_scale
 from gradehouse.models.expectations import attributed_grades
 from gradehouse.operators.cross_products import cross_products
-from gradehouse.operators.skew import lookup
+from gradehouse.operators.joins import lookup
 from gradehouse.operators.staging import small_frame, stage
 from gradehouse.sources.school import Source, open_school
 
@@ -46,7 +46,11 @@ def adjusted_grade_levels(
         F.count("*").alias("n"), F.sum(F.col("note") - mean).alias("surplus")
     )
     if len(subjects) <= max_direct_subjects:
-        effects = _solve_directly(cells, subjects, mean, penalty)
+        # A student has at most one cell per subject, which bounds the list.
+        own = F.collect_list(F.struct("id_matiere", "n", "surplus")).alias("cells")
+        students = stage(cells.groupBy("id_etudiant").agg(own, F.sum("n").alias("nb_notes")))
+        effects = _solve_directly(students, subjects, mean, penalty)
+        cells = students.select("id_etudiant", F.inline("cells"))
     else:
         cells = stage(cells)
         effects = _solve_by_sweeps(cells, penalty)
@@ -67,19 +71,20 @@ def _best_effects(
     )
 
 
-def _solve_directly(cells: DataFrame, subjects: list[Row], mean: float, penalty: float) -> DataFrame:
+def _solve_directly(
+    students: DataFrame, subjects: list[Row], mean: float, penalty: float
+) -> DataFrame:
     """Eliminate all students from the normal equations in one pass, and solve what remains.
 
     What remains, the Schur complement, has one equation per subject however many students there
     are. ``subjects`` holds their ids in ascending order, with the count and sum of their grades.
     """
-    students = cells.groupBy("id_etudiant").agg(
-        F.collect_list(F.struct(F.col("id_matiere").alias("item"), "n", "surplus")).alias("cells"),
-        (F.sum("n") + penalty).alias("weight"),
-    )
-    vectors = students.select(
-        F.transform("cells", lambda cell: cell.withField("share", cell.n / F.col("weight")))
-    )
+
+    def entry(cell: Column) -> Column:
+        share = cell.n / (F.col("nb_notes") + penalty)
+        return cell.withField("item", cell.id_matiere).withField("share", share)
+
+    vectors = students.select(F.transform("cells", entry))
     products = {"coupling": ("share", "n"), "pull": ("share", "surplus")}
     absorbed = cross_products(vectors, products).toArrow()
 
@@ -89,7 +94,7 @@ def _solve_directly(cells: DataFrame, subjects: list[Row], mean: float, penalty:
     system[row, column] -= absorbed["coupling"].to_numpy()
     surplus = totals - mean * counts - np.bincount(row, absorbed["pull"].to_numpy(), len(ids))
     effects = np.linalg.solve(system, surplus)
-    return small_frame(cells.sparkSession, zip(ids.tolist(), effects.tolist()), _SUBJECT_EFFECTS)
+    return small_frame(students.sparkSession, zip(ids.tolist(), effects.tolist()), _SUBJECT_EFFECTS)
 
 
 def _solve_by_sweeps(cells: DataFrame, penalty: float) -> DataFrame:

@@ -6,18 +6,20 @@ no anomaly. How far assessments normally stray is then learnt from all of them,
 which the anomalies themselves hardly move.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.functions.grades import on_scale
 from gradehouse.models.expectations import GradeModel, attributed_grades
-from gradehouse.operators.skew import lookup
+from gradehouse.operators.joins import even_join
 from gradehouse.operators.staging import stage
 from gradehouse.sources.school import Source, open_school
 
 ASSESSMENT = ("id_classe", "id_matiere", "date_evaluation", "type_evaluation")
 
-# Smaller assessments say too little. By chance, about one in 100,000 strays further than the limit.
+# Smaller assessments say too little. By chance, about one in 100,000 strays beyond the limit.
 MIN_GRADES = 8
 DEFAULT_LIMIT = 4.5
 
@@ -37,9 +39,11 @@ def unusual_marking_detection(
     school = open_school(spark, source)
     grades = attributed_grades(school)
     model = GradeModel.fit(grades.where(on_scale(F.col("valeur"))))
-    classes = school["etudiant"].select("id_etudiant", "id_classe").dropna()
-    seated = lookup(grades.dropna(subset=ASSESSMENT[1:]), classes, "id_etudiant", spread_by="id_note")
-    assessments = _describe(model.predict(seated, "expected", probe=grades))
+    # Each student's class travels with their effect, so the grades meet the students only once.
+    classes = school["etudiant"].select("id_etudiant", "id_classe")
+    seated = stage(even_join(classes, model.students, "id_etudiant", "left"))
+    expected = replace(model, students=seated).predict(grades, "expected")
+    assessments = _describe(expected.dropna(subset=ASSESSMENT))
     assessments = stage(assessments.where(F.col("nb_rows") >= min_grades))
 
     signs = _warning_signs(assessments)
@@ -85,7 +89,8 @@ def _warning_signs(assessments: DataFrame) -> dict[str, Column]:
     weighted = {
         name: (value - F.lit(usual[name])) * F.sqrt("nb_valid") for name, value in features.items()
     }
-    spans = assessments.agg(*(_scale(value).alias(name) for name, value in weighted.items())).first()
+    scales = (_scale(value).alias(name) for name, value in weighted.items())
+    spans = assessments.agg(*scales).first()
     shift, spread, scatter = (value / spans[name] for name, value in weighted.items())
     return {
         "too_high": shift,

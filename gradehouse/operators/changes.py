@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradehouse.operators.joins import even_join
+
 DELETED = "_deleted"
 
 
@@ -23,5 +25,5 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
     ``changes`` holds one row per key, with the columns of ``rows`` and the flag ``DELETED``.
     """
-    untouched = rows.join(changes.select(key), key, "left_anti").select(*rows.columns)
+    untouched = even_join(rows, changes.select(key), key, "left_anti").select(*rows.columns)
     return untouched.unionByName(changes.where(~F.col(DELETED)).select(*rows.columns))

@@ -4,10 +4,12 @@ This is the alternating algorithm of Kiveris et al., "Connected Components in Ma
 Beyond" (2014). Edges never grow in number, and a chain of length n takes about log n passes.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gradehouse.operators.skew import lookup
+from gradehouse.operators.joins import lookup
 from gradehouse.operators.staging import stage
 
 
@@ -19,11 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = stage(edges.where(F.col("node") != F.col("parent")).distinct())
-    moved = True
-    while moved:
-        edges, shortened = _stage_and_count_moves(_skip_parents(edges))
-        edges, merged = _stage_and_count_moves(_merge_parents(edges))
-        moved = shortened or merged
+    steps, idle_steps = cycle((_merge_parents, _skip_parents)), 0
+    while idle_steps < 2:
+        edges, moves = _stage_and_count_moves(next(steps)(edges))
+        idle_steps = 0 if moves else idle_steps + 1
     roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "root")
 

@@ -68,10 +68,11 @@ def field_profile(rows: DataFrame, text: str) -> DataFrame:
 
     # One nameless entry per document counts the documents in the same pass.
     entries = F.array_append(F.transform(F.array_distinct("names"), last_entry), F.lit(None))
-    counts = backwards.select(F.inline(entries)).groupBy("field").agg(
-        F.count("*").alias("present"), F.count_if("is_null").alias("null_count")
+    counts = stage(
+        backwards.select(F.inline(entries))
+        .groupBy("field")
+        .agg(F.count("*").alias("present"), F.count_if("is_null").alias("null_count"))
     )
-    counts = stage(counts)
     nameless = counts.where(F.col("field").isNull()).first()
     documents = F.lit(nameless.present if nameless else 0).cast("long")
     return counts.where(F.col("field").isNotNull()).select(

@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradehouse.operators.staging import is_small, stage, stage_unless_small
+from gradehouse.operators.sizes import is_small
+from gradehouse.operators.staging import stage, stage_unless_small
 
 # monotonically_increasing_id keeps the position within a partition in its low 33 bits.
 _POSITION_BITS = 33
@@ -28,6 +29,7 @@ def number_rows(
 
     sizes = dict(placed.groupBy(part).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    # As text, the offsets enter the plan as one literal however many ranges there are.
     starts = F.from_json(F.lit(str(list(accumulate(earlier, initial=start)))), "array<bigint>")
     return placed.select((starts[part] + position).alias(name), *rows.columns)
 

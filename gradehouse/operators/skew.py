@@ -1,11 +1,11 @@
-"""Joins that stay balanced when a few keys hold much of a table."""
+"""Finding the few keys that hold so much of a table that one task should not get them whole."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.operators.staging import is_small
+from gradehouse.operators.sizes import shuffle_tasks
 
 # A key is hot if it holds a thousandth of the rows, so there are at most a thousand of them.
 MAX_HOT_KEYS = 1000
@@ -13,8 +13,6 @@ MIN_HOT_ROWS = 1000
 PROBE_RATE = 0.01
 MIN_SLICES = 64
 
-_SALT = "_salt"
-
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of ``rows``, or None if there are none.
@@ -34,36 +32,4 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
 def slice_count(rows: DataFrame) -> int:
     """The number of pieces that a hot key is cut into: enough to reach every shuffle task."""
-    return max(MIN_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: str,
-    probe: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
-
-    The result is that of ``rows.join(table, on, how)``. Spark broadcasts a small table. For a
-    larger one, the rows of each hot key are salted and its few table rows copied to every salt.
-
-    Args:
-        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        spread_by: a column of ``rows`` that varies within a key. The salt is its hash, so a task
-            that is run again sends each row to the same place.
-        probe: a frame with about the same keys as ``rows`` that is cheaper to scan for hot ones.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
-    key = [on] if isinstance(on, str) else list(on)
-    hot = None if is_small(table) else find_hot_keys(rows if probe is None else probe, key)
-    if hot is None:
-        return rows.join(table, key, how)
-    salts = F.when(hot, slice_count(rows)).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*key, _SALT], how).drop(_SALT)
+    return max(MIN_SLICES, shuffle_tasks(rows))

@@ -1,4 +1,4 @@
-"""Intermediate results on shared storage, and the size check that decides between plans."""
+"""Intermediate results on shared storage, which the loss of an executor cannot take away."""
 
 import tempfile
 import uuid
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradehouse.files import Files
+from gradehouse.operators.sizes import is_small
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -48,12 +49,6 @@ def temporary_staging() -> Iterator[None]:
         yield
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def stage_unless_small(rows: DataFrame) -> DataFrame:
     """Stage rows unless they come from so little input that computing them again is cheaper.
 

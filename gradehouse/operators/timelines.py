@@ -1,6 +1,6 @@
 """Ordered windows over a key's events that do not leave a hot key to a single task."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -30,12 +30,11 @@ class Timeline:
     sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, time: str, probe: DataFrame | None = None) -> Self:
-        """Lay out events. ``probe`` is a frame with about the same keys that is cheaper to scan."""
-        hot = find_hot_keys(rows if probe is None else probe, [key])
+    def of(cls, rows: DataFrame, key: str, time: str) -> Self:
+        """Lay out events. They are read more than once, so stage what is costly to compute."""
+        hot = find_hot_keys(rows, [key])
         if hot is None:
             return cls(rows, key, time, sliced=False)
-        rows = stage(rows)
         slices = slice_count(rows)
         shares = [index / slices for index in range(1, slices)]
         cuts = rows.where(hot).approxQuantile(time, shares, 0.25 / slices) or [0.0]
@@ -49,47 +48,64 @@ class Timeline:
         kept = self.rows.where(condition)
         return replace(self, rows=stage(kept) if self.sliced else kept)
 
-    def with_previous(self, name: str, value: Column) -> Self:
-        """Add the nearest non-null ``value`` among the key's earlier events."""
-        return self._with_nearest(name, value, F.asc, F.max_by)
+    def with_previous(self, **values: Column) -> Self:
+        """Add, under each name, the nearest non-null value among the key's earlier events."""
+        return self._with_nearest(values, F.asc, F.max_by)
 
-    def with_next(self, name: str, value: Column) -> Self:
-        """Add the nearest non-null ``value`` among the key's later events."""
-        return self._with_nearest(name, value, F.desc, F.min_by)
+    def with_next(self, **values: Column) -> Self:
+        """Add, under each name, the nearest non-null value among the key's later events."""
+        return self._with_nearest(values, F.desc, F.min_by)
 
     def with_number(self, name: str) -> Self:
         """Add the position of each event within its key, from 1."""
-        rows, carried = self._carry(F.count("*"), F.sum, F.asc)
-        number = F.row_number().over(self._window(F.asc)) + F.coalesce(carried, F.lit(0))
+        rows, carried = self._carry({name: F.count("*")}, F.sum, F.asc)
+        number = F.row_number().over(self._window(F.asc)) + F.coalesce(carried[name], F.lit(0))
         return replace(self, rows=rows.withColumn(name, number.cast("long")).drop(_CARRIED))
 
     def select(self, *columns: Column | str) -> DataFrame:
         return self.rows.select(*columns)
 
-    def _with_nearest(self, name: str, value: Column, direction: Callable, edge: Callable) -> Self:
-        def nearest(values: Column | str) -> Column:
-            return F.last(values, ignorenulls=True)
-
-        at_edge = edge(value, F.when(value.isNotNull(), F.col(self.time)))
-        rows, carried = self._carry(at_edge, nearest, direction)
-        found = F.coalesce(nearest(value).over(_before(self._window(direction))), carried)
-        return replace(self, rows=rows.withColumn(name, found).drop(_CARRIED))
+    def _with_nearest(
+        self, values: Mapping[str, Column], direction: Callable, edge: Callable
+    ) -> Self:
+        at_edge = {
+            name: edge(value, F.when(value.isNotNull(), F.col(self.time)))
+            for name, value in values.items()
+        }
+        rows, carried = self._carry(at_edge, _nearest, direction)
+        before = _before(self._window(direction))
+        found = {
+            name: F.coalesce(_nearest(value).over(before), carried[name])
+            for name, value in values.items()
+        }
+        return replace(self, rows=rows.withColumns(found).drop(_CARRIED))
 
     def _window(self, direction: Callable) -> WindowSpec:
         group = [self.key, _SLICE] if self.sliced else [self.key]
-        return Window.partitionBy(*group).orderBy(direction(self.time))
+        # Spark's sort is quick where the first eight bytes differ, and ids tend to share those.
+        return Window.partitionBy(F.xxhash64(*group), *group).orderBy(direction(self.time))
 
     def _carry(
-        self, summary: Column, combine: Callable, direction: Callable
-    ) -> tuple[DataFrame, Column]:
-        """The rows, and a column that combines the summaries of the slices before each row's."""
+        self, summaries: Mapping[str, Column], combine: Callable, direction: Callable
+    ) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows, and columns that combine the summaries of the slices before each row's."""
         if not self.sliced:
-            return self.rows, F.lit(None)
+            return self.rows, dict.fromkeys(summaries, F.lit(None))
         group = [self.key, _SLICE]
-        summaries = self.rows.where(F.col(_SLICE) > 0).groupBy(*group).agg(summary.alias(_CARRIED))
         earlier = _before(Window.partitionBy(self.key).orderBy(direction(_SLICE)))
-        carries = stage(summaries.withColumn(_CARRIED, combine(_CARRIED).over(earlier)))
-        return self.rows.join(carries, group, "left"), F.col(_CARRIED)
+        combined = F.struct(*(combine(name).over(earlier).alias(name) for name in summaries))
+        carries = stage(
+            self.rows.where(F.col(_SLICE) > 0)
+            .groupBy(*group)
+            .agg(*(summary.alias(name) for name, summary in summaries.items()))
+            .select(*group, combined.alias(_CARRIED))
+        )
+        carried = {name: F.col(_CARRIED)[name] for name in summaries}
+        return self.rows.join(carries, group, "left"), carried
+
+
+def _nearest(values: Column | str) -> Column:
+    return F.last(values, ignorenulls=True)
 
 
 def _before(window: WindowSpec) -> WindowSpec:

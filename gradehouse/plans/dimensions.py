@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from gradehouse.functions.dates import calendar_parts
 from gradehouse.operators.numbering import number_rows, number_values
+from gradehouse.operators.staging import stage_unless_small
 from gradehouse.sources.schemas import STUDENT_DETAILS
 from gradehouse.sources.school import School
 
+STUDENTS = "dim_etudiant"
+TEACHERS = "dim_enseignant"
+CLASSES = "dim_classe"
+SUBJECTS = "dim_matiere"
+
 
 @dataclass(frozen=True)
 class ObservedDimension:
@@ -34,6 +40,12 @@ EVALUATION_TYPE = ObservedDimension(
 OBSERVED = (TIME, EVALUATION_TYPE)
 
 
+def observed_values(grades: DataFrame) -> DataFrame:
+    """The dates and types that occur together, so that one scan serves both dimensions."""
+    columns = (dimension.column for dimension in OBSERVED)
+    return stage_unless_small(grades.select(*columns).distinct())
+
+
 def student_members(students: DataFrame, start: int = 1) -> DataFrame:
     """Students keyed from ``start`` in the order of their ids. The class belongs to the facts."""
     details = students.select("id_etudiant", *STUDENT_DETAILS)
@@ -41,38 +53,44 @@ def student_members(students: DataFrame, start: int = 1) -> DataFrame:
 
 
 def student_dimension(school: School) -> DataFrame:
+    """Every student, with or without a class or grades."""
     return student_members(school["etudiant"])
 
 
 def teacher_dimension(school: School) -> DataFrame:
+    """Every teacher, keyed by the source's id."""
     teachers = school["professeur"].withColumnRenamed("id_professeur", "id_enseignant")
     return _keyed_by_own_id(teachers, "id_DimEnseignant")
 
 
 def class_dimension(school: School) -> DataFrame:
+    """Every class with its level and track, keyed by the source's id."""
     return _keyed_by_own_id(school["classe"], "id_DimClasse")
 
 
 def subject_dimension(school: School) -> DataFrame:
+    """Every subject with its coefficient as ``credit``, keyed by the source's id."""
     subjects = school["matiere"].withColumnRenamed("coefficient", "credit")
     return _keyed_by_own_id(subjects, "id_DimMatiere")
 
 
 def time_dimension(school: School) -> DataFrame:
+    """The dates of all grades, facts or not, with their year, month and half-year."""
     return TIME.members(school["note"])
 
 
 def evaluation_type_dimension(school: School) -> DataFrame:
+    """The types of all grades, facts or not. Each spelling is a type of its own."""
     return EVALUATION_TYPE.members(school["note"])
 
 
 DIMENSIONS: dict[str, Callable[[School], DataFrame]] = {
-    "dim_etudiant": student_dimension,
-    "dim_enseignant": teacher_dimension,
-    "dim_classe": class_dimension,
-    "dim_matiere": subject_dimension,
-    "dim_temps": time_dimension,
-    "dim_type_evaluation": evaluation_type_dimension,
+    STUDENTS: student_dimension,
+    TEACHERS: teacher_dimension,
+    CLASSES: class_dimension,
+    SUBJECTS: subject_dimension,
+    TIME.table: time_dimension,
+    EVALUATION_TYPE.table: evaluation_type_dimension,
 }
 
 

@@ -6,12 +6,13 @@ known and belongs to a known class. A missing or out-of-range value does not dis
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.operators.skew import lookup
+from gradehouse.operators.joins import lookup
+from gradehouse.operators.skew import MAX_HOT_KEYS, slice_count
 from gradehouse.operators.staging import stage
-from gradehouse.plans.dimensions import OBSERVED
+from gradehouse.plans.dimensions import OBSERVED, observed_values
 from gradehouse.sources.school import School, Source, open_school
 
 FACTS = "fait_notes"
@@ -29,6 +30,8 @@ FACT_COLUMNS = {
     "id_DimClasse_FK": "id_classe",
 }
 
+# Fewer than {most} students can each hold more than one in {most} grades, which bounds the
+# broadcast of "crowded". The grades of those students are salted.
 FACT_STATEMENT = """
 WITH days AS (
     SELECT date_evaluation, rank() OVER (ORDER BY date_evaluation NULLS LAST) AS day_key
@@ -36,15 +39,23 @@ WITH days AS (
 ), kinds AS (
     SELECT type_evaluation, rank() OVER (ORDER BY type_evaluation NULLS LAST) AS kind_key
     FROM note GROUP BY type_evaluation
+), crowded AS (
+    SELECT id_etudiant, {slices} AS salts FROM note WHERE id_etudiant IS NOT NULL
+    GROUP BY id_etudiant HAVING count(*) * {most} > (SELECT count(*) FROM note)
+), grades AS (
+    SELECT /*+ BROADCAST(crowded) */ note.*, pmod(hash(id_note), coalesce(salts, 1)) AS salt
+    FROM note LEFT JOIN crowded USING (id_etudiant)
 ), enrolled AS (
-    SELECT id_etudiant, id_classe FROM etudiant SEMI JOIN classe USING (id_classe)
+    SELECT /*+ BROADCAST(crowded) */
+           id_etudiant, id_classe, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
+    FROM etudiant SEMI JOIN classe USING (id_classe) LEFT JOIN crowded USING (id_etudiant)
 )
 SELECT id_note AS id_fait, valeur AS note, coefficient AS credit,
        day_key AS id_DimTemps_Fk, kind_key AS id_DimTypeEvaluation_FK,
        id_etudiant AS id_DimEtudiant_FK, id_matiere AS id_DimMatiere_FK,
        id_classe AS id_DimClasse_FK
-FROM note
-JOIN enrolled USING (id_etudiant)
+FROM grades
+JOIN enrolled USING (id_etudiant, salt)
 JOIN matiere USING (id_matiere)
 JOIN days USING (date_evaluation)
 JOIN kinds USING (type_evaluation)
@@ -56,15 +67,18 @@ def enrolled_students(school: School, *details: str) -> DataFrame:
     students, classes = school["etudiant"], school["classe"]
     columns = ["id_etudiant", "id_classe", *details]
     if set(details) <= set(students.columns):
-        enrolled = lookup(students, classes, "id_classe", "left_semi", spread_by="id_etudiant")
+        known = classes.select("id_classe")
+        enrolled = lookup(students, known, "id_classe", "left_semi", spread_by="id_etudiant")
         return enrolled.select(*columns)
     # Spark sizes an inner join as the product of its sides; staging gives the real size.
     return stage(lookup(students, classes, "id_classe", spread_by="id_etudiant").select(*columns))
 
 
-def attach(school: School, grades: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """Join grades to a table by one of their source columns, losing those without a match."""
-    return lookup(grades, table, on, spread_by="id_note", probe=school["note"])
+def attach(
+    school: School, grades: DataFrame, table: DataFrame, on: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows made from the school's grades to a table, by one of their source columns."""
+    return lookup(grades, table, on, how, spread_by="id_note", probe=school["note"])
 
 
 def credited_grades(school: School) -> DataFrame:
@@ -75,44 +89,13 @@ def credited_grades(school: School) -> DataFrame:
     return credited.withColumn("note", F.col("valeur").cast("double"))
 
 
-def accepted_grades(school: School, *student_details: str) -> DataFrame:
-    """The facts under their source column names, for uses that need no surrogate keys."""
-    students = enrolled_students(school, *student_details)
-    return attach(school, credited_grades(school), students, "id_etudiant")
-
-
-def marked_grades(school: School, *student_details: str) -> DataFrame:
-    """The facts that have a value, which are those that indicators count."""
-    return accepted_grades(school, *student_details).where(F.col("valeur").isNotNull())
-
-
-def per_student(
-    school: School,
-    measures: Sequence[Column],
-    by: Sequence[Column | str] = (),
-    *,
-    unmarked: bool = False,
-) -> DataFrame:
-    """Aggregate facts per student and ``by``, and add the student's ``id_classe``.
-
-    Grades are aggregated before they meet the student table. The join then moves totals instead
-    of grades, and a student with very many grades weighs no more than any other.
-
-    Args:
-        unmarked: also hand facts without a value to the measures.
-    """
-    grades = credited_grades(school)
-    if not unmarked:
-        grades = grades.where(F.col("valeur").isNotNull())
-    totals = grades.groupBy("id_etudiant", *by).agg(*measures)
-    return totals.join(enrolled_students(school), "id_etudiant")
-
-
 def with_surrogate_keys(
     school: School, grades: DataFrame, members: Sequence[DataFrame] | None = None
 ) -> DataFrame:
     """Add the keys of the time and evaluation type dimensions, whose ``members`` may be given."""
-    members = members or [dimension.members(school["note"]) for dimension in OBSERVED]
+    if members is None:
+        values = observed_values(school["note"])
+        members = [dimension.members(values) for dimension in OBSERVED]
     for dimension, rows in zip(OBSERVED, members, strict=True):
         keys = rows.select(dimension.column, dimension.key)
         grades = attach(school, grades, keys, dimension.column)
@@ -135,6 +118,7 @@ def fact_grades(spark: SparkSession, source: Source) -> DataFrame:
 def fact_grades_sql(spark: SparkSession, source: Source) -> DataFrame:
     """The fact table from a single SQL statement, as an independent check of the load.
 
-    The grade keeps its decimal type. Skew is left to adaptive query execution.
+    The grade keeps its decimal type.
     """
-    return open_school(spark, source).sql(FACT_STATEMENT)
+    school = open_school(spark, source)
+    return school.sql(FACT_STATEMENT.format(most=MAX_HOT_KEYS, slices=slice_count(school["note"])))

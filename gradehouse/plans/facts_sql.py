@@ -27,7 +27,8 @@ def with_facts(grades: str = "SELECT * FROM note") -> str:
 
 def nearest(total: str, count: str) -> str:
     """The integer nearest to a quotient of integers, halves away from zero."""
-    return f"CAST(sign({total}) * ((2 * abs({total}) + {count}) // nullif(2 * {count}, 0)) AS BIGINT)"
+    magnitude = f"(2 * abs({total}) + {count}) // nullif(2 * {count}, 0)"
+    return f"CAST(sign({total}) * ({magnitude}) AS BIGINT)"
 
 
 def share(part: str, whole: str, places: int) -> str:
@@ -35,6 +36,11 @@ def share(part: str, whole: str, places: int) -> str:
     return f"{nearest(f'{part} * {10**places}', whole)} / {10**places}"
 
 
+def school_year(day: str) -> str:
+    """The calendar year of the last 1 September."""
+    return f"CAST(year({day}) - 1 + month({day}) // 9 AS INT)"
+
+
 WITH_FACTS = with_facts()
 MEAN_CENTS = nearest("sum(cents)", "count(cents)")
 MEAN = f"{MEAN_CENTS} / 100"
@@ -57,4 +63,6 @@ FACT_GRADES_SQL = f"""
 SELECT {FACT_FIELDS} FROM facts JOIN keys USING (id_note)
 """
 
-DECIMAL_FACTS_SQL = f"SELECT * REPLACE (CAST(note AS DECIMAL(5, 2)) AS note) FROM ({FACT_GRADES_SQL})"
+DECIMAL_FACTS_SQL = f"""
+SELECT * REPLACE (CAST(note AS DECIMAL(5, 2)) AS note) FROM ({FACT_GRADES_SQL})
+"""

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.functions.grades import PASS_MARK, mean_grade, merged_tally, pass_rate, tally
-from gradehouse.plans.facts import marked_grades, per_student
-from gradehouse.sources.school import Source, open_school
+from gradehouse.plans.gradebook import FactSource, open_gradebook
 
 
 @dataclass(frozen=True)
@@ -35,10 +34,10 @@ class Indicators:
         return totals.select(self.key, *grades, *credits, "nb_reussites", pass_rate())
 
     def merged(self, parts: DataFrame) -> DataFrame:
-        """The table, from the results of ``measures`` on separate parts of the facts."""
+        """The results of ``measures`` on all facts, from those on separate parts of them."""
         extremes = [F.min("note_min").alias("note_min"), F.max("note_max").alias("note_max")]
         credits = [F.sum("credits_total").alias("credits_total")] if self.with_credits else []
-        return self.published(parts.groupBy(self.key).agg(*merged_tally(), *extremes, *credits))
+        return parts.groupBy(self.key).agg(*merged_tally(), *extremes, *credits)
 
     def of(self, facts: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
         """The indicators of a table of facts."""
@@ -51,16 +50,16 @@ BY_STUDENT = Indicators("agg_moyenne_par_etudiant", "id_DimEtudiant_FK", with_cr
 
 
 def subject_indicators(
-    spark: SparkSession, source: Source, pass_mark: float = PASS_MARK
+    spark: SparkSession, source: FactSource, pass_mark: float = PASS_MARK
 ) -> DataFrame:
     """Count, mean, range and pass rate of each subject's grades."""
-    facts = marked_grades(open_school(spark, source))
+    facts = open_gradebook(spark, source).facts()
     return BY_SUBJECT.of(facts.withColumnRenamed("id_matiere", BY_SUBJECT.key), pass_mark)
 
 
 def student_indicators(
-    spark: SparkSession, source: Source, pass_mark: float = PASS_MARK
+    spark: SparkSession, source: FactSource, pass_mark: float = PASS_MARK
 ) -> DataFrame:
     """Count, mean, range, credits and pass rate of each student's grades."""
-    totals = per_student(open_school(spark, source), BY_STUDENT.measures(pass_mark))
+    totals = open_gradebook(spark, source).per_student(BY_STUDENT.measures(pass_mark))
     return BY_STUDENT.published(totals.withColumnRenamed("id_etudiant", BY_STUDENT.key))

@@ -1,23 +1,28 @@
 """What the change journals say about grades and students, now and in the past."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions.dates import wall_clock_seconds
 from gradehouse.operators.changes import DELETED, apply_changes, latest
+from gradehouse.operators.joins import even_join
+from gradehouse.operators.staging import stage_unless_small
 from gradehouse.operators.timelines import Timeline
-from gradehouse.plans.facts import accepted_grades
 from gradehouse.sources.schemas import JOURNAL_ORDER, STUDENT_DETAILS
-from gradehouse.sources.school import School, Source, open_school
+from gradehouse.sources.school import School
 
 # The operation that removes a grade. Any other carries the whole row after the change.
 DELETE = "D"
 
 
+def flag_deletes(journal: DataFrame) -> DataFrame:
+    """Changes to grades, flagged ``DELETED`` or not."""
+    return journal.withColumn(DELETED, F.col("operation") == DELETE)
+
+
 def net_grade_changes(journal: DataFrame) -> DataFrame:
     """The winning change of each grade, flagged ``DELETED`` or not."""
-    winners = latest(journal, ["id_note"], JOURNAL_ORDER)
-    return winners.withColumn(DELETED, F.col("operation") == DELETE)
+    return flag_deletes(latest(journal, ["id_note"], JOURNAL_ORDER))
 
 
 def changed_grades(school: School, changes: DataFrame) -> DataFrame:
@@ -25,10 +30,15 @@ def changed_grades(school: School, changes: DataFrame) -> DataFrame:
     return apply_changes(school["note"], changes, "id_note")
 
 
-def affected(school: School, journal: DataFrame, column: str) -> DataFrame:
-    """The distinct values of a column that the journal's grades have held, before or since."""
-    before = school["note"].join(journal.select("id_note").distinct(), "id_note", "left_semi")
-    return before.select(column).unionByName(journal.select(column)).dropna().distinct()
+def same_grades(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows about the grades that ``changes`` are about.
+
+    Grades are numbered as they are entered, so the range of the changed ids lets a scan skip the
+    files of older and newer ones.
+    """
+    first, last = changes.agg(F.min("id_note"), F.max("id_note")).first()
+    nearby = rows.where(F.col("id_note").between(first, last))
+    return even_join(nearby, changes.select("id_note").distinct(), "id_note", "left_semi")
 
 
 def student_versions(school: School) -> DataFrame:
@@ -38,15 +48,12 @@ def student_versions(school: School) -> DataFrame:
     the student table, with no period.
     """
     tracked = [*STUDENT_DETAILS, "id_classe"]
-    journal = school["etudiant_journal"]
-    saves = latest(journal, ["id_etudiant", "modifie_le"], ["id_journal"])
-    saves = saves.withColumn("second", wall_clock_seconds(F.col("modifie_le")))
     logged = (
-        Timeline.of(saves, "id_etudiant", "second", probe=journal)
-        .with_previous("previous", F.struct(*tracked))
+        student_saves(school)
+        .with_previous(previous=F.struct(*tracked))
         .where(~F.struct(*tracked).eqNullSafe(F.col("previous")))
         .with_number("version")
-        .with_next("valid_to", F.col("modifie_le"))
+        .with_next(valid_to=F.col("modifie_le"))
         .select(
             "id_etudiant",
             F.col("version").cast("int"),
@@ -55,44 +62,13 @@ def student_versions(school: School) -> DataFrame:
             "valid_to",
         )
     )
-    saved = journal.select("id_etudiant").distinct()
-    unlogged = school["etudiant"].join(saved, "id_etudiant", "left_anti")
+    saved = school["etudiant_journal"].select("id_etudiant").distinct()
+    unlogged = even_join(school["etudiant"], saved, "id_etudiant", "left_anti")
     return logged.unionByName(unlogged.withColumn("version", F.lit(1)), allowMissingColumns=True)
 
 
-def class_at_grade_date(spark: SparkSession, source: Source) -> DataFrame:
-    """Each fact with the class that its student was in on the day, rather than the current one.
-
-    A save made on the day of the assessment counts. Without any save up to then, the current
-    class stands in. Facts and saves share one timeline, so no fact is paired with every save.
-    """
-    school = open_school(spark, source)
-    journal = school["etudiant_journal"].select("id_etudiant", "id_classe", *JOURNAL_ORDER)
-    daily = journal.withColumn("day", F.unix_date(F.col("modifie_le").cast("date")))
-    saves = latest(daily, ["id_etudiant", "day"], JOURNAL_ORDER).select(
-        "id_etudiant", F.col("day").cast("double"), F.struct("id_classe").alias("save")
-    )
-    # Facts are scattered over the day, after its save, so that a crowded day can be cut as well.
-    part_of_day = (F.pmod(F.hash("id_note"), 999_999) + 1) / 1_000_000
-    facts = accepted_grades(school).select(
-        F.col("id_note").alias("id_fait"),
-        "id_etudiant",
-        "date_evaluation",
-        F.col("id_classe").alias("current_class"),
-        (F.unix_date("date_evaluation") + part_of_day).alias("day"),
-    )
-    events = facts.unionByName(saves, allowMissingColumns=True)
-    found = F.col("then").isNotNull()
-    return (
-        Timeline.of(events, "id_etudiant", "day", probe=school["note"])
-        .with_previous("then", F.col("save"))
-        .select(
-            "id_fait",
-            "id_etudiant",
-            "date_evaluation",
-            "current_class",
-            F.nvl2("then", "then.id_classe", "current_class").alias("class_then"),
-            found.alias("from_history"),
-        )
-        .where(F.col("id_fait").isNotNull())
-    )
+def student_saves(school: School) -> Timeline:
+    """The saves of each student's record in order. Of those made at one time, the last counts."""
+    saves = latest(school["etudiant_journal"], ["id_etudiant", "modifie_le"], ["id_journal"])
+    timed = stage_unless_small(saves).withColumn("second", wall_clock_seconds(F.col("modifie_le")))
+    return Timeline.of(timed, "id_etudiant", "second")

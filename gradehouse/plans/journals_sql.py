@@ -1,6 +1,4 @@
-"""The journal queries in DuckDB SQL."""
-
-from gradehouse.plans.facts_sql import WITH_FACTS
+"""The outcome of the grade journal in DuckDB SQL."""
 
 NET_CHANGES = """
 SELECT * FROM note_journal
@@ -14,15 +12,3 @@ SELECT * EXCLUDE (id_journal, modifie_le, operation),
        if(id_note IN (SELECT id_note FROM note), 'replaced', 'inserted') AS outcome
 FROM ({NET_CHANGES}) WHERE operation <> 'D'
 """
-
-CLASS_AT_GRADE_DATE_SQL = f"""
-{WITH_FACTS}, saves AS (
-    SELECT id_etudiant, CAST(modifie_le AS DATE) AS day, id_classe FROM etudiant_journal
-    QUALIFY row_number() OVER (
-        PARTITION BY id_etudiant, day ORDER BY modifie_le DESC, id_journal DESC
-    ) = 1
-)
-SELECT id_note AS id_fait, f.id_etudiant, date_evaluation, f.id_classe AS current_class,
-       if(day IS NULL, f.id_classe, s.id_classe) AS class_then, day IS NOT NULL AS from_history
-FROM facts f ASOF LEFT JOIN saves s ON f.id_etudiant = s.id_etudiant AND date_evaluation >= day
-"""

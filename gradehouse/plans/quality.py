@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from gradehouse.functions.dates import calendar_parts
 from gradehouse.functions.exact import percentage, rounded_ratio
 from gradehouse.functions.text import named
-from gradehouse.plans.dimensions import class_dimension, subject_dimension, teacher_dimension
+from gradehouse.plans.dimensions import (
+    CLASSES,
+    DIMENSIONS,
+    EVALUATION_TYPE,
+    STUDENTS,
+    SUBJECTS,
+    TEACHERS,
+    TIME,
+)
 from gradehouse.sources.schemas import STUDENT_DETAILS
 from gradehouse.sources.school import Source, open_school
 
@@ -53,32 +61,30 @@ def source_report(grades: DataFrame, threshold: float, run_time: datetime) -> Da
 
 def null_fields(fields: Sequence[str]) -> Column:
     """Aggregate: an array with the count and percentage of nulls of each field that has any."""
-    rows = F.count("*")
+    names, rows = sorted(fields), F.count("*")
 
-    def profile(field: str) -> Column:
-        nulls = F.count_if(named(field).isNull())
+    def profile(field: Column, filled: Column) -> Column:
         return F.struct(
-            F.lit(field).alias("field"),
-            nulls.alias("null_count"),
+            field.alias("field"),
+            (rows - filled).alias("null_count"),
             rows.alias("row_count"),
-            percentage(nulls, rows, places=1).alias("null_pct"),
+            percentage(rows - filled, rows, places=1).alias("null_pct"),
         )
 
-    return F.filter(F.array(*map(profile, sorted(fields))), lambda entry: entry.null_count > 0)
+    counts = F.array(*(F.count(named(name)) for name in names))
+    return F.filter(F.zip_with(F.lit(names), counts, profile), lambda entry: entry.null_count > 0)
 
 
 def null_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The fields of the six dimensions that hold nulls, with counts and percentages."""
     school = open_school(spark, source)
-    days = school["note"].select("date_evaluation").distinct()
+    days = school["note"].select(TIME.column).distinct()
     # Generated keys are never null, so the members are profiled without being numbered.
     members = {
-        "dim_etudiant": school["etudiant"].select(*STUDENT_DETAILS),
-        "dim_enseignant": teacher_dimension(school),
-        "dim_classe": class_dimension(school),
-        "dim_matiere": subject_dimension(school),
-        "dim_temps": days.withColumns(calendar_parts(F.col("date_evaluation"))),
-        "dim_type_evaluation": school["note"].select("type_evaluation").distinct(),
+        STUDENTS: school["etudiant"].select(*STUDENT_DETAILS),
+        **{table: DIMENSIONS[table](school) for table in (TEACHERS, CLASSES, SUBJECTS)},
+        TIME.table: days.withColumns(calendar_parts(F.col(TIME.column))),
+        EVALUATION_TYPE.table: school["note"].select(EVALUATION_TYPE.column).distinct(),
     }
     profiles = (
         rows.agg(null_fields(rows.columns).alias("fields")).select(

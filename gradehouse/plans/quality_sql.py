@@ -15,7 +15,10 @@ SELECT id_matiere, CAST(year(date_evaluation) AS INT) AS annee,
 FROM note GROUP BY 1, 2, 3
 """
 
-_DAYS = "(SELECT DISTINCT date_evaluation, year(date_evaluation) annee, month(date_evaluation) mois FROM note)"
+_DAYS = """(
+SELECT DISTINCT date_evaluation, year(date_evaluation) AS annee, month(date_evaluation) AS mois
+FROM note
+)"""
 _PROFILED = {
     "dim_etudiant": ("etudiant", "nom prenom date_naissance sexe"),
     "dim_enseignant": ("professeur", "nom prenom specialite"),

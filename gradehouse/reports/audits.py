@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.functions.exact import exact_sum
+from gradehouse.functions.text import folded
+from gradehouse.operators.joins import even_join
 from gradehouse.operators.numbering import first_per_group
-from gradehouse.operators.skew import lookup
 from gradehouse.operators.staging import small_frame, stage, stage_unless_small
 from gradehouse.plans.dimensions import OBSERVED, ObservedDimension
-from gradehouse.plans.facts import enrolled_students
+from gradehouse.plans.facts import attach, enrolled_students
 from gradehouse.plans.journals import changed_grades, net_grade_changes
 from gradehouse.sources.school import School, Source, open_school
 
@@ -41,7 +42,7 @@ def missing_grades(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def duplicate_grades(spark: SparkSession, source: Source) -> DataFrame:
-    """Grades entered more than once for one student and assessment, which indicators count twice."""
+    """Grades entered more than once for a student and assessment, which indicators count twice."""
     assessment = ["id_etudiant", "id_matiere", "date_evaluation", "type_evaluation"]
     return (
         open_school(spark, source)["note"]
@@ -58,6 +59,29 @@ def duplicate_grades(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def mistyped_student_ids(spark: SparkSession, source: Source) -> DataFrame:
+    """The unknown student ids in the grades, each with the known id that was probably meant.
+
+    The load drops these grades. ``candidates`` counts the known ids that differ only in case and
+    padding, and ``suggested_id`` is given where there is exactly one.
+    """
+    school = open_school(spark, source)
+    known = school["etudiant"].select("id_etudiant")
+    used = school["note"].dropna(subset="id_etudiant").groupBy("id_etudiant").count()
+    unknown = even_join(used, known, "id_etudiant", "left_anti")
+
+    spelling = folded(F.col("id_etudiant")).alias("spelling")
+    lookalikes = known.groupBy(spelling).agg(
+        F.count("*").alias("candidates"), F.min("id_etudiant").alias("least")
+    )
+    return even_join(unknown.select("*", spelling), lookalikes, "spelling", "left").select(
+        "id_etudiant",
+        F.col("count").alias("dropped_rows"),
+        F.zeroifnull("candidates").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("least")).alias("suggested_id"),
+    )
+
+
 def source_fact_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Per subject, where every source grade ends up: dropped, a fact without value, or counted."""
     is_fact, value = F.col("is_fact"), F.col("valeur")
@@ -171,6 +195,6 @@ def _with_fact_flag(school: School) -> DataFrame:
     subjects = school["matiere"].select("id_matiere", F.lit(True).alias("subject_known"))
     students = enrolled_students(school).select("id_etudiant", F.lit(True).alias("enrolled"))
     for table, key in ((subjects, "id_matiere"), (students, "id_etudiant")):
-        grades = lookup(grades, table, key, "left", spread_by="id_note", probe=school["note"])
+        grades = attach(school, grades, table, key, "left")
     needed = ("date_evaluation", "type_evaluation", "subject_known", "enrolled")
     return grades.withColumn("is_fact", reduce(and_, map(F.isnotnull, needed)))

@@ -15,6 +15,19 @@ WHERE id_etudiant IS NOT NULL AND id_matiere IS NOT NULL
 GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
 """
 
+MISTYPED_STUDENT_IDS_SQL = """
+WITH unknown AS (
+    SELECT id_etudiant, count(*) AS dropped_rows FROM note ANTI JOIN etudiant USING (id_etudiant)
+    WHERE id_etudiant IS NOT NULL GROUP BY 1
+)
+SELECT u.id_etudiant, dropped_rows, count(e.id_etudiant) AS candidates,
+       if(candidates = 1, max(e.id_etudiant), NULL) AS suggested_id
+FROM unknown u
+LEFT JOIN etudiant e
+    ON lower(trim(e.id_etudiant, ' ')) = nullif(lower(trim(u.id_etudiant, ' ')), '')
+GROUP BY 1, 2
+"""
+
 SOURCE_FACT_RECONCILIATION_SQL = f"""
 {WITH_FACTS}
 SELECT n.id_matiere, count(*) AS source_rows, count(*) - count(f.id_note) AS dropped_rows,

@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradehouse.functions.dates import age_on, calendar_parts
-from gradehouse.functions.grades import RISK_MARK, mean_cents, mean_grade, merged_tally, pass_rate, tally
+from gradehouse.functions.grades import (
+    RISK_MARK,
+    mean_cents,
+    mean_grade,
+    merged_tally,
+    pass_rate,
+    tally,
+)
 from gradehouse.operators.histograms import histogram, nearest_rank_percentile
-from gradehouse.plans.facts import marked_grades, per_student
+from gradehouse.plans.gradebook import FactSource, open_gradebook
 from gradehouse.sources.school import Source, open_school
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
@@ -14,27 +21,27 @@ SKETCH_BITS = 14
 
 
 def class_indicators(spark: SparkSession, source: Source) -> DataFrame:
-    """Enrolment, mean, pass rate and number of students at risk of every class, even an empty one."""
+    """Enrolment, mean, pass rate and students at risk of every class, even an empty one."""
     school = open_school(spark, source)
+    classes = school["classe"]
     sizes = school["etudiant"].groupBy("id_classe").agg(F.count("*").alias("enrolled"))
     at_risk = F.count_if(mean_cents() < RISK_MARK * 100).alias("at_risk")
-    results = per_student(school, tally()).groupBy("id_classe").agg(*merged_tally(), at_risk)
+    students = open_gradebook(spark, school).per_student(tally())
     return (
-        school["classe"]
-        .join(sizes, "id_classe", "left")
-        .join(results, "id_classe", "left")
+        classes.join(sizes, "id_classe", "left")
+        .join(students.groupBy("id_classe").agg(*merged_tally(), at_risk), "id_classe", "left")
         .fillna(0, ["enrolled", "nb_notes", "at_risk"])
-        .select(*school["classe"].columns, "enrolled", "nb_notes", mean_grade(), pass_rate(), "at_risk")
+        .select(*classes.columns, "enrolled", "nb_notes", mean_grade(), pass_rate(), "at_risk")
     )
 
 
-def track_level_cube(spark: SparkSession, source: Source) -> DataFrame:
+def track_level_cube(spark: SparkSession, source: FactSource) -> DataFrame:
     """Means, pass rates and student numbers by track, level and year, with all subtotals.
 
     ``rolled_up`` adds 4 where tracks are pooled, 2 for levels and 1 for years.
     """
-    school = open_school(spark, source)
-    years = per_student(school, tally(), [F.year("date_evaluation").alias("annee")])
+    gradebook = open_gradebook(spark, source)
+    years = gradebook.per_student(tally(), [F.year("date_evaluation").alias("annee")])
     # A student has one class but several years. Where years are pooled, only the first counts,
     # which turns the number of distinct students into a plain sum.
     first_year = F.col("annee") == F.min("annee").over(Window.partitionBy("id_etudiant"))
@@ -45,17 +52,18 @@ def track_level_cube(spark: SparkSession, source: Source) -> DataFrame:
     )
     students = F.when(F.grouping("annee") == 1, F.sum("new")).otherwise(F.sum("present"))
     axes = ["filiere", "niveau", "annee"]
+    pooled = F.grouping_id().cast("int").alias("rolled_up")
     return (
-        class_years.join(school["classe"], "id_classe")
+        class_years.join(gradebook.classes(), "id_classe")
         .cube(*axes)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *merged_tally(), students.alias("students"))
+        .agg(pooled, *merged_tally(), students.alias("students"))
         .select("rolled_up", *axes, "nb_notes", mean_grade(), pass_rate(), "students")
     )
 
 
-def demographic_indicators(spark: SparkSession, source: Source) -> DataFrame:
+def demographic_indicators(spark: SparkSession, source: FactSource) -> DataFrame:
     """Means, pass rates and student numbers by sex and by age on the day of the assessment."""
-    facts = marked_grades(open_school(spark, source), "sexe", "date_naissance")
+    facts = open_gradebook(spark, source).marked("sexe", "date_naissance")
     age = age_on(F.col("date_evaluation"), F.col("date_naissance"))
     return (
         facts.groupBy("id_etudiant", "sexe", age.alias("age"))
@@ -66,15 +74,15 @@ def demographic_indicators(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def track_grade_percentiles(spark: SparkSession, source: Source) -> DataFrame:
+def track_grade_percentiles(spark: SparkSession, source: FactSource) -> DataFrame:
     """The first decile, median and last decile of the grades per track and half-year.
 
     Counts per value merge like a quantile sketch and are cheaper to build, with no rank error.
     """
     group = ["filiere", "annee", "semestre"]
-    facts = marked_grades(open_school(spark, source), "filiere")
+    facts = open_gradebook(spark, source).marked("filiere")
     facts = facts.withColumns(calendar_parts(F.col("date_evaluation")))
-    percentiles = (nearest_rank_percentile(percent).alias(f"p{percent}") for percent in (10, 50, 90))
+    percentiles = (nearest_rank_percentile(rank).alias(f"p{rank}") for rank in (10, 50, 90))
     counts = histogram(facts, group, F.col("note"))
     return counts.groupBy(*group).agg(F.max("total").alias("nb_notes"), *percentiles)
 

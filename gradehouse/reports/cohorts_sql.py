@@ -5,7 +5,9 @@ from gradehouse.plans.facts_sql import MEAN, PASS_RATE, WITH_FACTS
 _RESULTS = f"count(cents) AS nb_notes, {MEAN} AS moyenne, {PASS_RATE} AS taux_reussite_pct"
 
 CLASS_INDICATORS_SQL = f"""
-{WITH_FACTS}, weak AS (SELECT id_classe FROM marked GROUP BY id_classe, id_etudiant HAVING {MEAN} < 8)
+{WITH_FACTS}, weak AS (
+    SELECT id_classe FROM marked GROUP BY id_classe, id_etudiant HAVING {MEAN} < 8
+)
 SELECT c.id_classe, c.niveau, c.filiere,
        (SELECT count(*) FROM etudiant e WHERE e.id_classe = c.id_classe) AS enrolled, {_RESULTS},
        (SELECT count(*) FROM weak w WHERE w.id_classe = c.id_classe) AS at_risk
@@ -24,7 +26,8 @@ DEMOGRAPHIC_INDICATORS_SQL = f"""
 {WITH_FACTS}
 SELECT sexe,
        CAST(annee - year(date_naissance) AS INT)
-           - CAST(strftime(date_evaluation, '%m%d') < strftime(date_naissance, '%m%d') AS INT) AS age,
+           - CAST(strftime(date_evaluation, '%m%d') < strftime(date_naissance, '%m%d') AS INT)
+           AS age,
        {_RESULTS}, count(DISTINCT id_etudiant) AS students
 FROM marked GROUP BY 1, 2
 """

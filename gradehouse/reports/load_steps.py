@@ -8,16 +8,9 @@ from pyspark.sql import functions as F
 from gradehouse.functions.dates import calendar_parts
 from gradehouse.functions.grades import PASS_MARK, mean_grade, pass_rate, tally
 from gradehouse.operators.numbering import number_rows
-from gradehouse.plans.dimensions import OBSERVED
-from gradehouse.plans.facts import (
-    attach,
-    credited_grades,
-    enrolled_students,
-    fact_grades,
-    marked_grades,
-    per_student,
-    with_surrogate_keys,
-)
+from gradehouse.plans.dimensions import OBSERVED, observed_values
+from gradehouse.plans.facts import attach, credited_grades, enrolled_students, with_surrogate_keys
+from gradehouse.plans.gradebook import FactSource, open_gradebook
 from gradehouse.sources.school import Source, open_school
 
 
@@ -64,9 +57,9 @@ def student_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def date_and_type_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The surrogate key that a full reload gives each date and each type of assessment."""
-    grades = open_school(spark, source)["note"]
+    values = observed_values(open_school(spark, source)["note"])
     maps = (
-        dimension.members(grades).select(
+        dimension.members(values).select(
             F.lit(dimension.table).alias("dimension"),
             F.col(dimension.column).cast("string").alias("member"),
             F.col(dimension.key).alias("surrogate_key"),
@@ -95,36 +88,38 @@ def grades_with_class(spark: SparkSession, source: Source) -> DataFrame:
     return placed.select("id_note", "id_etudiant", "id_classe")
 
 
-def marked_facts(spark: SparkSession, source: Source) -> DataFrame:
+def marked_facts(spark: SparkSession, source: FactSource) -> DataFrame:
     """The facts that the indicators count."""
-    return fact_grades(spark, source).where(F.isnotnull("note"))
+    return open_gradebook(spark, source).fact_table().where(F.isnotnull("note"))
 
 
-def unmarked_facts(spark: SparkSession, source: Source) -> DataFrame:
+def unmarked_facts(spark: SparkSession, source: FactSource) -> DataFrame:
     """The facts that the indicators leave out for lack of a value."""
-    return fact_grades(spark, source).where(F.isnull("note"))
+    return open_gradebook(spark, source).fact_table().where(F.isnull("note"))
 
 
-def passing_facts(spark: SparkSession, source: Source, pass_mark: float = PASS_MARK) -> DataFrame:
+def passing_facts(
+    spark: SparkSession, source: FactSource, pass_mark: float = PASS_MARK
+) -> DataFrame:
     """The facts that the indicators count as passes."""
-    return fact_grades(spark, source).where(F.col("note") >= pass_mark)
+    return open_gradebook(spark, source).fact_table().where(F.col("note") >= pass_mark)
 
 
-def passes_per_subject(spark: SparkSession, source: Source) -> DataFrame:
+def passes_per_subject(spark: SparkSession, source: FactSource) -> DataFrame:
     """The number of passing facts in each subject that has marks."""
-    subjects = marked_grades(open_school(spark, source)).groupBy("id_matiere").agg(*tally())
+    subjects = open_gradebook(spark, source).marked().groupBy("id_matiere").agg(*tally())
     return subjects.select("id_matiere", "nb_reussites")
 
 
-def pass_rate_per_student(spark: SparkSession, source: Source) -> DataFrame:
+def pass_rate_per_student(spark: SparkSession, source: FactSource) -> DataFrame:
     """The percentage of each student's marked facts that pass."""
-    return per_student(open_school(spark, source), tally()).select("id_etudiant", pass_rate())
+    return open_gradebook(spark, source).per_student(tally()).select("id_etudiant", pass_rate())
 
 
-def means_before_rounding(spark: SparkSession, source: Source) -> DataFrame:
+def means_before_rounding(spark: SparkSession, source: FactSource) -> DataFrame:
     """Each student's mean before and after rounding, to settle cases next to a threshold."""
     unrounded = (F.col("total_cents") / (F.col("nb_notes") * 100)).alias("unrounded")
-    students = per_student(open_school(spark, source), tally())
+    students = open_gradebook(spark, source).per_student(tally())
     return students.select("id_etudiant", unrounded, mean_grade())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.functions.grades import PASS_MARK, tally
-from gradehouse.plans.facts import accepted_grades, fact_grades, marked_grades
+from gradehouse.plans.gradebook import FactSource, open_gradebook
 from gradehouse.sources.school import Source, open_school
 
 
@@ -20,20 +20,20 @@ def source_census(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def passing_grade_count(
-    spark: SparkSession, source: Source, pass_mark: float = PASS_MARK
+    spark: SparkSession, source: FactSource, pass_mark: float = PASS_MARK
 ) -> DataFrame:
     """The number of facts, and how many of them pass. A missing grade never does."""
-    return accepted_grades(open_school(spark, source)).agg(
+    return open_gradebook(spark, source).facts().agg(
         F.count("*").alias("nb_faits"), F.count_if(F.col("note") >= pass_mark).alias("nb_reussites")
     )
 
 
-def global_mean(spark: SparkSession, source: Source) -> DataFrame:
+def global_mean(spark: SparkSession, source: FactSource) -> DataFrame:
     """The unrounded mean of all marked facts; null if there are none."""
-    total = marked_grades(open_school(spark, source)).agg(*tally())
+    total = open_gradebook(spark, source).marked().agg(*tally())
     return total.select(F.try_divide("total_cents", F.col("nb_notes") * 100).alias("moyenne"))
 
 
-def sample_document(spark: SparkSession, source: Source) -> DataFrame:
+def sample_document(spark: SparkSession, source: FactSource) -> DataFrame:
     """The fact with the least id, as a spot check that gives the same row after every load."""
-    return fact_grades(spark, source).orderBy("id_fait").limit(1)
+    return open_gradebook(spark, source).fact_table().orderBy("id_fait").limit(1)

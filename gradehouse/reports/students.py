@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from gradehouse.functions.dates import half_year
 from gradehouse.functions.exact import rounded_quotient
 from gradehouse.functions.grades import PASS_MARK, RISK_MARK, mean_cents, merged_tally, tally
+from gradehouse.operators.joins import lookup
 from gradehouse.operators.numbering import number_rows
-from gradehouse.operators.skew import lookup
 from gradehouse.operators.staging import stage
-from gradehouse.plans.facts import per_student
+from gradehouse.plans.gradebook import FactSource, open_gradebook
 from gradehouse.plans.indicators import BY_STUDENT, student_indicators
-from gradehouse.sources.school import Source, open_school
 
 _WEAKEST_FIRST = ("moyenne", BY_STUDENT.key)
 
@@ -22,14 +21,15 @@ def at_risk(indicators: DataFrame, risk_mark: float = RISK_MARK) -> DataFrame:
 
 
 def students_at_risk(
-    spark: SparkSession, source: Source, risk_mark: float = RISK_MARK
+    spark: SparkSession, source: FactSource, risk_mark: float = RISK_MARK
 ) -> DataFrame:
     """The students whose mean is below 8, with their ``place`` from the weakest up."""
-    return number_rows(at_risk(student_indicators(spark, source), risk_mark), _WEAKEST_FIRST, "place")
+    listed = at_risk(student_indicators(spark, source), risk_mark)
+    return number_rows(listed, _WEAKEST_FIRST, "place")
 
 
 def bottom_k_students(
-    spark: SparkSession, source: Source, count: int = 5, risk_mark: float = RISK_MARK
+    spark: SparkSession, source: FactSource, count: int = 5, risk_mark: float = RISK_MARK
 ) -> DataFrame:
     """The few weakest of the students at risk. Equal means are ordered by student id."""
     listed = at_risk(student_indicators(spark, source), risk_mark)
@@ -37,12 +37,13 @@ def bottom_k_students(
     return weakest.select(F.row_number().over(Window.orderBy(*_WEAKEST_FIRST)).alias("place"), "*")
 
 
-def student_semester_results(spark: SparkSession, source: Source) -> DataFrame:
+def student_semester_results(spark: SparkSession, source: FactSource) -> DataFrame:
     """Each student's half-years: the credit-weighted mean of their subjects, and credits earned.
 
     A subject's credits count once per half-year, and are earned by a mean of 10 or more.
     """
-    results = per_student(open_school(spark, source), tally(), [*_half_years(), "id_matiere", "credit"])
+    courses = [*_half_years(), "id_matiere", "credit"]
+    results = open_gradebook(spark, source).per_student(tally(), courses)
     results = results.fillna({"credit": 0}).withColumn("result", mean_cents())
     credit = F.col("credit")
     earned = F.when(F.col("result") >= PASS_MARK * 100, credit).otherwise(0)
@@ -55,12 +56,12 @@ def student_semester_results(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def student_progress(spark: SparkSession, source: Source) -> DataFrame:
+def student_progress(spark: SparkSession, source: FactSource) -> DataFrame:
     """Each student's mean from one half-year to the next, and how long it has been below 10.
 
     Half-years without grades are skipped, and do not end a streak.
     """
-    periods = per_student(open_school(spark, source), tally(), _half_years())
+    periods = open_gradebook(spark, source).per_student(tally(), _half_years())
     in_time = Window.partitionBy("id_etudiant").orderBy("annee", "semestre")
     periods = periods.withColumns({"mean": mean_cents(), "step": F.row_number().over(in_time)})
     last_pass = F.max(F.when(F.col("mean") >= PASS_MARK * 100, F.col("step")).otherwise(0))
@@ -74,12 +75,12 @@ def student_progress(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def class_ranking(spark: SparkSession, source: Source) -> DataFrame:
+def class_ranking(spark: SparkSession, source: FactSource) -> DataFrame:
     """Every student's rank in their class by mean grade. Ties share a rank and leave a gap.
 
     Ranks are worked out on the distinct means of a class, so a huge class is never sorted whole.
     """
-    students = per_student(open_school(spark, source), tally())
+    students = open_gradebook(spark, source).per_student(tally())
     students = stage(students.withColumn("mean", mean_cents()))
     steps = students.groupBy("id_classe", "mean").agg(F.count("*").alias("tied"), *merged_tally())
     whole = Window.partitionBy("id_classe")

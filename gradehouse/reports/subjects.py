@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradehouse.functions.dates import school_year
 from gradehouse.functions.exact import cents, percentage, rounded_quotient
 from gradehouse.functions.grades import (
     EXAM,
     HIGHEST_GRADE,
     HOMEWORK,
     LOWEST_GRADE,
+    PASS_MARK,
+    RESIT,
+    mean_cents,
     mean_grade,
     pass_rate,
     tally,
@@ -16,17 +20,19 @@ from gradehouse.functions.grades import (
 from gradehouse.functions.text import folded
 from gradehouse.operators.cross_products import cross_products
 from gradehouse.operators.histograms import histogram, interpolated_quantile, with_spread
+from gradehouse.operators.joins import lookup
 from gradehouse.operators.numbering import first_per_group
-from gradehouse.operators.skew import lookup
 from gradehouse.operators.staging import stage
-from gradehouse.plans.facts import marked_grades, per_student
-from gradehouse.sources.school import Source, open_school
+from gradehouse.plans.gradebook import FactSource, open_gradebook
 
+# Two samples of one distribution are this far apart, once scaled, one time in a thousand.
+CHANCE_DISTANCE = 1.95
 
-def monthly_subject_trend(spark: SparkSession, source: Source) -> DataFrame:
+
+def monthly_subject_trend(spark: SparkSession, source: FactSource) -> DataFrame:
     """Each subject's mean and pass rate month by month, with its running count and mean."""
     month = [F.year("date_evaluation").alias("annee"), F.month("date_evaluation").alias("mois")]
-    months = marked_grades(open_school(spark, source)).groupBy("id_matiere", *month).agg(*tally())
+    months = open_gradebook(spark, source).marked().groupBy("id_matiere", *month).agg(*tally())
     so_far = Window.partitionBy("id_matiere").orderBy("annee", "mois")
     count, total = F.sum("nb_notes").over(so_far), F.sum("total_cents").over(so_far)
     return months.select(
@@ -41,10 +47,13 @@ def monthly_subject_trend(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def exam_homework_gap(spark: SparkSession, source: Source) -> DataFrame:
-    """Each subject's exam and homework results side by side, whatever the type's case or padding."""
+def exam_homework_gap(spark: SparkSession, source: FactSource) -> DataFrame:
+    """Each subject's exam and homework results side by side, in any spelling of either type.
+
+    Spellings may differ in case and padding.
+    """
     kinds = {"homework": HOMEWORK, "exam": EXAM}
-    facts = marked_grades(open_school(spark, source))
+    facts = open_gradebook(spark, source).marked()
     spellings = facts.groupBy("id_matiere", "type_evaluation").agg(*tally())
     kind = folded(F.col("type_evaluation"))
 
@@ -64,7 +73,59 @@ def exam_homework_gap(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def grade_distribution(spark: SparkSession, source: Source) -> DataFrame:
+def resit_outcomes(spark: SparkSession, source: FactSource) -> DataFrame:
+    """Per subject and school year, how many students failed the exam, resat it and recovered.
+
+    A student's best exam and best resit of the year count. ``mean_gain`` is by how much those who
+    resat did better the second time.
+    """
+    kind, value = folded(F.col("type_evaluation")), cents(F.col("note"))
+    best = [F.max(F.when(kind == name, value)).alias(name) for name in (EXAM, RESIT)]
+    course = ["id_matiere", school_year(F.col("date_evaluation")).alias("school_year")]
+    students = open_gradebook(spark, source).per_student(best, course)
+
+    exam, resit = F.col(EXAM), F.col(RESIT)
+    resat, recovered = F.count(resit), F.count_if(resit >= PASS_MARK * 100)
+    return (
+        students.where(exam < PASS_MARK * 100)
+        .groupBy("id_matiere", "school_year")
+        .agg(
+            F.count("*").alias("failed"),
+            resat.alias("resat"),
+            recovered.alias("recovered"),
+            percentage(recovered, resat).alias("recovery_pct"),
+            (rounded_quotient(F.sum(resit - exam), resat) / 100).alias("mean_gain"),
+        )
+    )
+
+
+def marking_drift(spark: SparkSession, source: FactSource, min_distance: float = 0.1) -> DataFrame:
+    """How far each subject's grades have moved since the school year before.
+
+    ``distance`` is the Kolmogorov-Smirnov statistic: the largest gap between the two years' shares
+    of grades up to any value. A subject has ``drifted`` if the gap is both beyond chance and at
+    least ``min_distance``, since with enough grades the slightest gap is beyond chance.
+    """
+    year = school_year(F.col("date_evaluation")).alias("year")
+    counts = open_gradebook(spark, source).marked().groupBy("id_matiere", year, "note").count()
+    # A year's counts take part twice: as the present, and as the past of the next year.
+    paired = counts.withColumn("school_year", F.explode(F.array("year", F.col("year") + 1)))
+    present = F.col("year") == F.col("school_year")
+    now, before = (F.sum(F.when(side, F.col("count")).otherwise(0)) for side in (present, ~present))
+
+    pair = Window.partitionBy("id_matiere", "school_year")
+    shares = [F.try_divide(n.over(pair.orderBy("note")), n.over(pair)) for n in (now, before)]
+    chance = CHANCE_DISTANCE * F.sqrt(1 / F.col("nb_notes") + 1 / F.col("previous_notes"))
+    return (
+        paired.withColumn("gap", F.abs(shares[0] - shares[1]))
+        .groupBy("id_matiere", "school_year")
+        .agg(now.alias("nb_notes"), before.alias("previous_notes"), F.max("gap").alias("distance"))
+        .where(F.isnotnull("distance"))
+        .withColumn("drifted", F.col("distance") >= F.greatest(chance, F.lit(min_distance)))
+    )
+
+
+def grade_distribution(spark: SparkSession, source: FactSource) -> DataFrame:
     """Each subject's grades in one-point bands. Bands -1 and 21 hold the values off the scale."""
     grade = F.col("note")
     band = (
@@ -72,7 +133,7 @@ def grade_distribution(spark: SparkSession, source: Source) -> DataFrame:
         .when(grade > HIGHEST_GRADE, HIGHEST_GRADE + 1)
         .otherwise(grade.cast("int"))
     )
-    return histogram(marked_grades(open_school(spark, source)), ["id_matiere"], band).select(
+    return histogram(open_gradebook(spark, source).marked(), ["id_matiere"], band).select(
         "id_matiere",
         F.col("value").alias("band"),
         F.col("tied").alias("nb_notes"),
@@ -81,11 +142,11 @@ def grade_distribution(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def subject_grade_quartiles(spark: SparkSession, source: Source) -> DataFrame:
+def subject_grade_quartiles(spark: SparkSession, source: FactSource) -> DataFrame:
     """The exact median, quartiles and population standard deviation of each subject's grades."""
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     return (
-        _grade_counts(marked_grades(open_school(spark, source)))
+        _grade_counts(open_gradebook(spark, source).marked())
         .groupBy("id_matiere")
         .agg(
             F.max("total").alias("nb_notes"),
@@ -95,12 +156,13 @@ def subject_grade_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def grade_percentile_ranks(spark: SparkSession, source: Source) -> DataFrame:
+def grade_percentile_ranks(spark: SparkSession, source: FactSource) -> DataFrame:
     """Every grade's percentile and T-score in its subject, to compare differently marked subjects.
 
     The T-score is 50 at the subject's mean and moves by 10 per standard deviation.
     """
-    facts = marked_grades(open_school(spark, source))
+    gradebook = open_gradebook(spark, source)
+    facts = gradebook.marked()
     distance = F.try_divide(F.col("value") - F.col("mean"), "deviation")
     scale = _grade_counts(facts).select(
         "id_matiere",
@@ -113,30 +175,32 @@ def grade_percentile_ranks(spark: SparkSession, source: Source) -> DataFrame:
         stage(scale),
         ["id_matiere", "value"],
         spread_by="id_note",
-        probe=open_school(spark, source)["note"].withColumn("value", cents(F.col("valeur"))),
+        probe=gradebook.unjoined().withColumn("value", cents(F.col("note"))),
     )
     return placed.select(
         F.col("id_note").alias("id_fait"), "id_matiere", "note", "percentile", "t_score"
     )
 
 
-def top_students_per_subject(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+def top_students_per_subject(spark: SparkSession, source: FactSource, count: int = 10) -> DataFrame:
     """The best students of each subject: by mean, then by number of grades, then by id."""
-    results = per_student(open_school(spark, source), tally(), ["id_matiere"])
+    results = open_gradebook(spark, source).per_student(tally(), ["id_matiere"])
     means = results.select("id_matiere", "id_etudiant", "nb_notes", mean_grade())
     order = [F.desc("moyenne"), F.desc("nb_notes"), "id_etudiant"]
     best = first_per_group(means, "id_matiere", order, count, "place")
     return best.select("id_matiere", "place", "id_etudiant", "nb_notes", "moyenne")
 
 
-def subject_correlations(spark: SparkSession, source: Source, min_students: int = 10) -> DataFrame:
+def subject_correlations(
+    spark: SparkSession, source: FactSource, min_students: int = 10
+) -> DataFrame:
     """How strongly students' means in one subject go with their means in another.
 
     Each Pearson correlation is taken over the students who have both subjects, and is null if
     either side is constant. The sums behind it are exact whole numbers.
     """
-    results = per_student(open_school(spark, source), tally(), ["id_matiere"])
-    mean = rounded_quotient(F.col("total_cents"), F.col("nb_notes"))
+    results = open_gradebook(spark, source).per_student(tally(), ["id_matiere"])
+    mean = mean_cents()
     entry = F.struct(
         F.col("id_matiere").alias("item"),
         F.lit(1).alias("one"),

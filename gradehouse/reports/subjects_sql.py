@@ -1,6 +1,14 @@
 """The subject reports in DuckDB SQL."""
 
-from gradehouse.plans.facts_sql import MEAN, MEAN_CENTS, PASS_RATE, WITH_FACTS, nearest, share
+from gradehouse.plans.facts_sql import (
+    MEAN,
+    MEAN_CENTS,
+    PASS_RATE,
+    WITH_FACTS,
+    nearest,
+    school_year,
+    share,
+)
 
 MONTHLY_SUBJECT_TREND_SQL = f"""
 {WITH_FACTS}
@@ -13,7 +21,8 @@ WINDOW w AS (PARTITION BY id_matiere ORDER BY annee, mois)
 
 EXAM_HOMEWORK_GAP_SQL = f"""
 {WITH_FACTS}, kinds AS (
-    SELECT id_matiere, lower(trim(type_evaluation, ' ')) AS kind, count(*) AS n, {MEAN_CENTS} AS mean
+    SELECT id_matiere, lower(trim(type_evaluation, ' ')) AS kind, count(*) AS n,
+           {MEAN_CENTS} AS mean
     FROM marked GROUP BY 1, 2
 )
 SELECT id_matiere, coalesce(h.n, 0) AS homework_notes, coalesce(e.n, 0) AS exam_notes,
@@ -22,6 +31,43 @@ FROM (SELECT * FROM kinds WHERE kind = 'devoir') h
 FULL JOIN (SELECT * FROM kinds WHERE kind = 'examen') e USING (id_matiere)
 """
 
+RESIT_OUTCOMES_SQL = f"""
+{WITH_FACTS}, best AS (
+    SELECT id_etudiant, id_matiere, {school_year("date_evaluation")} AS school_year,
+           lower(trim(type_evaluation, ' ')) AS kind, max(cents) AS cents
+    FROM marked GROUP BY 1, 2, 3, 4
+), counts AS (
+    SELECT id_matiere, school_year, count(*) AS failed, count(r.cents) AS resat,
+           count(*) FILTER (r.cents >= 1000) AS recovered, sum(r.cents - e.cents) AS gain
+    FROM (SELECT * FROM best WHERE kind = 'examen' AND cents < 1000) e
+    LEFT JOIN (SELECT * FROM best WHERE kind = 'rattrapage') r
+        USING (id_etudiant, id_matiere, school_year)
+    GROUP BY 1, 2
+)
+SELECT * EXCLUDE (gain), {share("100 * recovered", "resat", 2)} AS recovery_pct,
+       {nearest("gain", "resat")} / 100 AS mean_gain
+FROM counts
+"""
+
+MARKING_DRIFT_SQL = f"""
+{WITH_FACTS}, dated AS (SELECT *, {school_year("date_evaluation")} AS school_year FROM marked),
+samples AS (
+    SELECT id_matiere, school_year, valeur, true AS present FROM dated
+    UNION ALL SELECT id_matiere, school_year + 1, valeur, false FROM dated
+), curves AS (
+    SELECT id_matiere, school_year,
+           count(*) FILTER (present) OVER whole AS n, count(*) FILTER (NOT present) OVER whole AS m,
+           count(*) FILTER (present) OVER lower AS a, count(*) FILTER (NOT present) OVER lower AS b
+    FROM samples
+    WINDOW whole AS (PARTITION BY id_matiere, school_year),
+           lower AS (PARTITION BY id_matiere, school_year ORDER BY valeur)
+)
+SELECT id_matiere, school_year, n AS nb_notes, m AS previous_notes,
+       max(abs(a / n - b / m)) AS distance,
+       distance >= 0.1 AND distance >= 1.95 * sqrt(1 / n + 1 / m) AS drifted
+FROM curves WHERE n > 0 AND m > 0 GROUP BY 1, 2, 3, 4
+"""
+
 GRADE_DISTRIBUTION_SQL = f"""
 {WITH_FACTS}, bands AS (
     SELECT id_matiere, CAST(if(valeur > 20, 21, greatest(floor(valeur), -1)) AS INT) AS band,
@@ -53,7 +99,8 @@ FROM marked WINDOW w AS (PARTITION BY id_matiere)
 
 TOP_STUDENTS_PER_SUBJECT_SQL = f"""
 {WITH_FACTS}, results AS (
-    SELECT id_matiere, id_etudiant, count(*) AS nb_notes, {MEAN} AS moyenne FROM marked GROUP BY 1, 2
+    SELECT id_matiere, id_etudiant, count(*) AS nb_notes, {MEAN} AS moyenne
+    FROM marked GROUP BY 1, 2
 )
 SELECT id_matiere, CAST(row_number() OVER best AS INT) AS place, id_etudiant, nb_notes, moyenne
 FROM results

@@ -1,9 +1,9 @@
 """Named tables in a folder, written so that a stopped job never damages them.
 
-Each write goes to a new folder ``<root>/<table>/<version>`` and ends by adding a commit file.
-Readers skip folders without one. Nothing is overwritten or deleted, so a table changes all at once
-even on an object store, and a job may read the table that it is replacing. A table takes one
-writer at a time.
+Each write is an ordinary Spark write to a new folder ``<root>/<table>/<version>``, and ends by
+adding a commit file. Readers skip folders without one. Nothing is overwritten or deleted, so a
+table changes all at once even on an object store, and a job may read the table that it is
+replacing. A table takes one writer at a time.
 """
 
 import json
@@ -18,21 +18,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradehouse.files import Files
-from gradehouse.operators.changes import DELETED, apply_changes, latest
+from gradehouse.operators.changes import DELETED, apply_changes
 from gradehouse.operators.documents import WRITE_OPTIONS, as_document
+from gradehouse.operators.joins import even_join
 from gradehouse.operators.staging import scratch_folder
 from gradehouse.operators.statements import run_sql
 
-# An upsert writes only the changed rows, which reads merge in. Once that many such patches have
-# piled up, or they hold that share of the rows, the next upsert rewrites the table instead.
-MAX_PATCHES = 16
+# An upsert writes only a patch, the rows changed since the table was last written whole. Once the
+# patches have together cost this share of a rewrite, the next upsert rewrites the table instead.
 MAX_PATCH_SHARE = 0.25
 
+# Likewise for appends, once a read would have to open this many folders.
+MAX_PARTS = 1000
+
 _COMMIT = "_commit.json"
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _VERSION_NAME = re.compile(r"[0-9]{10}-[0-9a-f]{8}")
 
 
+class NotStoredError(LookupError):
+    """The warehouse lacks something that an earlier job should have written."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One committed write: the whole table (``full``), new rows (``append``) or a ``patch``."""
@@ -47,13 +54,20 @@ class Version:
 
 
 class Warehouse:
-    """The tables under ``root``. New ones are written as ``parquet`` or as ``json`` documents."""
+    """The tables under ``root``. New ones are written as ``parquet`` or as ``json`` documents.
+
+    A write may name the ``batch`` of a stream that it belongs to. It is then skipped if the table
+    has had that batch already.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | PathLike, file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, root: str | PathLike, file_format: str = "parquet"
+    ) -> None:
         self.spark = spark
         self.root = fspath(root).rstrip("/")
         self.file_format = file_format
         self._files = Files(spark, self.root)
+        self._commits: dict[str, Version] = {}
 
     def __contains__(self, table: str) -> bool:
         return any(self._history(table))
@@ -68,16 +82,15 @@ class Warehouse:
 
         Later writes do not change the result.
         """
-        base, *changes = versions = self._current(table)
-        fields = StructType.fromDDL(schema) if schema else base.schema
-        key = next((version.key for version in changes if version.kind == "patch"), None)
-        if key is None:
-            return self._scan(versions, fields)
-        patch = self._scan(changes, StructType(list(fields)).add(DELETED, "boolean"))
-        if len(changes) > 1:
-            # Version folders sort in the order in which they were written.
-            patch = latest(patch.withColumn("_file", F.col("_metadata.file_path")), [key], ["_file"])
-        return apply_changes(self._scan([base], fields), patch.fillna({DELETED: False}), key)
+        parts, patches = self._current(table)
+        fields = StructType.fromDDL(schema) if schema else parts[0].schema
+        if not patches:
+            return self._scan(parts, fields)
+        key = patches[-1].key
+        keyed = fields if key in fields.names else StructType([parts[0].schema[key], *fields])
+        patch = self._scan(patches[-1:], StructType(list(keyed)).add(DELETED, "boolean"))
+        rows = apply_changes(self._scan(parts, keyed), patch, key)
+        return rows if keyed is fields else rows.drop(key)
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which the stored tables are known by name."""
@@ -85,57 +98,73 @@ class Warehouse:
 
     def count(self, table: str) -> int:
         """The number of stored rows; 0 for a table that was never written."""
-        versions = self._current(table) if table in self else []
-        if any(version.kind == "patch" for version in versions):
-            return self.read(table).count()
-        return sum(version.rows for version in versions)
+        parts, patches = self._current(table) if table in self else ([], [])
+        return self.read(table).count() if patches else sum(part.rows for part in parts)
 
     def documents(self, table: str) -> DataFrame:
         """The table as one column ``document`` of JSON text: the stored text, if there is one."""
-        versions = self._current(table)
-        if all(version.file_format == "json" and version.kind != "patch" for version in versions):
-            return self.spark.read.text([version.folder for version in versions]).toDF("document")
+        parts, patches = self._current(table)
+        if parts[0].file_format == "json" and not patches:
+            return self.spark.read.text([part.folder for part in parts]).toDF("document")
         return self.read(table).select(as_document("*").alias("document"))
 
-    def replace(self, table: str, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, schema included, and return how many were stored."""
-        return self._write(table, rows, "full", self.file_format)
+    def replace(self, table: str, rows: DataFrame, batch: int | None = None) -> int:
+        """Make ``rows`` the whole table, schema included, and return how many were written."""
+        return self._write(table, rows, "full", self.file_format, batch)
 
     def append(self, table: str, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. If ``batch`` numbers the deliveries, one that is repeated is stored once."""
-        if batch is not None:
-            stored = (old.batch for old in self._history(table) if old.batch is not None)
-            if batch <= next(stored, -1):
-                return
-        last = next(self._history(table), None)
-        if last is None:
-            self._write(table, rows, "full", self.file_format, batch=batch)
+        """Add rows that the table does not hold yet."""
+        if table not in self:
+            self.replace(table, rows, batch)
+            return
+        parts, patches = self._current(table)
+        if patches:
+            self.upsert(table, rows, patches[-1].key, batch=batch)
+        elif len(parts) < MAX_PARTS:
+            self._write(table, rows, "append", parts[0].file_format, batch)
         else:
-            self._write(table, rows, "append", last.file_format, batch=batch)
-
-    def upsert(self, table: str, rows: DataFrame, key: str, among: DataFrame | None = None) -> None:
+            merged = self.read(table).unionByName(rows)
+            self._write(table, merged, "full", parts[0].file_format, batch)
+
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: str,
+        among: DataFrame | None = None,
+        batch: int | None = None,
+    ) -> None:
         """Replace whole rows by ``key``, or insert them, and leave the other keys alone.
 
         ``rows`` holds each key once, and no null key. ``among`` lists the distinct keys that were
         reconsidered: those that ``rows`` does not bring back are deleted.
         """
         if table not in self:
-            self.replace(table, rows)
+            self.replace(table, rows, batch)
             return
-        base, *patches = self._current(table)
-        changes = rows.select(*base.schema.names).withColumn(DELETED, F.lit(False))
+        parts, patches = self._current(table)
+        changes = rows.select(*parts[0].schema.names).withColumn(DELETED, F.lit(False))
         if among is not None:
             changes = changes.join(among.select(key), key, "full").fillna({DELETED: True})
-        patched_rows = sum(patch.rows for patch in patches)
-        if len(patches) < MAX_PATCHES and patched_rows + 1 < MAX_PATCH_SHARE * base.rows:
-            self._write(table, changes, "patch", base.file_format, key=key)
-        else:
+
+        spent, budget = (sum(version.rows for version in kind) for kind in (patches, parts))
+        if spent + 1 >= MAX_PATCH_SHARE * budget or any(old.key != key for old in patches):
             merged = apply_changes(self.read(table), changes, key)
-            self._write(table, merged, "full", base.file_format)
+            self._write(table, merged, "full", parts[0].file_format, batch)
+            return
+        if patches:
+            earlier = self._scan(patches[-1:], patches[-1].schema)
+            changes = even_join(earlier, changes.select(key), key, "left_anti").unionByName(changes)
+        self._write(table, changes, "patch", parts[0].file_format, batch, key)
+
+    def holds_only_batches(self, table: str) -> bool:
+        """Whether all that the table holds now, if anything, was written by its stream."""
+        parts, patches = self._current(table) if table in self else ([], [])
+        return all(version.batch is not None for version in (*parts, *patches))
 
     def obsolete_folders(self, table: str) -> list[str]:
         """Folders that new reads no longer use. They may be expired once old reads have ended."""
-        base = self._current(table)[0].folder
+        base = self._current(table)[0][0].folder
         return [folder for folder in self._folders(table) if folder < base]
 
     def new_folder(self, table: str) -> str:
@@ -150,13 +179,28 @@ class Warehouse:
         folder = record.pop("folder")
         self._files.create_text(f"{folder}/{_COMMIT}", json.dumps(record))
 
-    def _write(self, table: str, rows: DataFrame, kind: str, file_format: str, **details) -> int:
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        kind: str,
+        file_format: str,
+        batch: int | None,
+        key: str | None = None,
+    ) -> int:
+        if batch is not None and self._has_had(table, batch):
+            return 0
         folder = self.new_folder(table)
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
+        seen = Observation()
+        counted = rows.observe(seen, F.count("*").alias("rows"))
         counted.write.save(folder, file_format, **WRITE_OPTIONS)
-        self.commit(Version(folder, kind, file_format, rows.schema, written.get["rows"], **details))
-        return written.get["rows"]
+        written = seen.get["rows"]
+        self.commit(Version(folder, kind, file_format, rows.schema, written, key, batch))
+        return written
+
+    def _has_had(self, table: str, batch: int) -> bool:
+        last = next((old.batch for old in self._history(table) if old.batch is not None), None)
+        return last is not None and batch <= last
 
     def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
         folders = [version.folder for version in versions]
@@ -169,20 +213,23 @@ class Warehouse:
         return [f"{self.root}/{table}/{name}" for name in names]
 
     def _history(self, table: str) -> Iterator[Version]:
-        """The committed versions, newest first."""
+        """The committed versions, newest first. A commit never changes, so it is read once."""
         for folder in reversed(self._folders(table)):
-            if self._files.exists(f"{folder}/{_COMMIT}"):
+            if folder not in self._commits and self._files.exists(f"{folder}/{_COMMIT}"):
                 record = json.loads(self._files.read_text(f"{folder}/{_COMMIT}"))
-                yield Version(folder, **record | {"schema": StructType.fromJson(record["schema"])})
-
-    def _current(self, table: str) -> list[Version]:
-        """The last full version and those after it, oldest first."""
-        versions = []
+                record["schema"] = StructType.fromJson(record["schema"])
+                self._commits[folder] = Version(folder, **record)
+            if folder in self._commits:
+                yield self._commits[folder]
+
+    def _current(self, table: str) -> tuple[list[Version], list[Version]]:
+        """The last full version with its appends, and the patches after them, oldest first."""
+        parts, patches = [], []
         for version in self._history(table):
-            versions.append(version)
+            (patches if version.kind == "patch" else parts).append(version)
             if version.kind == "full":
-                return versions[::-1]
-        raise LookupError(f"no table {table} in {self.root}")
+                return parts[::-1], patches[::-1]
+        raise NotStoredError(f"no table {table} in {self.root}")
 
 
 Target = str | PathLike | Warehouse | None

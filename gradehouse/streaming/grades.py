@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.jobs.incremental import ensure_surrogate_keys, extend_surrogate_keys
-from gradehouse.plans.facts import FACTS, fact_table, marked_grades
+from gradehouse.plans.facts import FACTS, fact_table
+from gradehouse.plans.gradebook import SourceGradebook
 from gradehouse.plans.indicators import BY_SUBJECT
 from gradehouse.sinks.warehouse import Target, open_warehouse
 from gradehouse.sources.school import Source, open_school
-from gradehouse.streaming.running import Pace
+from gradehouse.streaming.running import CATCH_UP, Pace
 
 SUBJECT_TALLIES = "cumuls_par_matiere"
 
 
 def stream_fact_load(
-    spark: SparkSession, source: Source, target: Target = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append facts as grades arrive, exactly once across restarts.
 
@@ -23,27 +24,34 @@ def stream_fact_load(
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
     ensure_surrogate_keys(school, warehouse)
 
-    def load(grades: DataFrame, batch: int | None) -> None:
-        members = extend_surrogate_keys(warehouse, grades)
-        warehouse.append(FACTS, fact_table(school.replacing(note=grades), members), batch)
+    def load(grades: DataFrame, batch: int) -> None:
+        facts = fact_table(school.replacing(note=grades), extend_surrogate_keys(warehouse, grades))
+        if warehouse.holds_only_batches(FACTS):
+            warehouse.append(FACTS, facts, batch)
+        else:
+            # Another job has loaded facts, perhaps from the very files of this batch.
+            warehouse.upsert(FACTS, facts, "id_fait", batch=batch)
 
     return pace.follow(school, "note", warehouse, FACTS, load)
 
 
 def stream_subject_indicators(
-    spark: SparkSession, source: Source, target: Target = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the subject indicators current as grades arrive, without counting a grade twice.
 
-    Each batch stores its own tally per subject, once, and the indicators are the merge of these.
-    Joining batch by batch lets a hot student be found and salted, which a stream join cannot do.
+    The state is one exact tally per subject, to which each batch is added once. Joining batch by
+    batch lets a hot student be found and salted, which a stream join cannot do.
     """
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
 
-    def update(grades: DataFrame, batch: int | None) -> None:
-        facts = marked_grades(school.replacing(note=grades))
+    def update(grades: DataFrame, batch: int) -> None:
+        facts = SourceGradebook(school.replacing(note=grades)).marked()
         subjects = facts.groupBy(facts["id_matiere"].alias(BY_SUBJECT.key))
-        warehouse.append(SUBJECT_TALLIES, subjects.agg(*BY_SUBJECT.measures()), batch)
-        warehouse.replace(BY_SUBJECT.table, BY_SUBJECT.merged(warehouse.read(SUBJECT_TALLIES)))
+        tallies = subjects.agg(*BY_SUBJECT.measures())
+        if SUBJECT_TALLIES in warehouse:
+            tallies = BY_SUBJECT.merged(tallies.unionByName(warehouse.read(SUBJECT_TALLIES)))
+        warehouse.replace(SUBJECT_TALLIES, tallies, batch)
+        warehouse.replace(BY_SUBJECT.table, BY_SUBJECT.published(warehouse.read(SUBJECT_TALLIES)))
 
     return pace.follow(school, "note", warehouse, BY_SUBJECT.table, update)

@@ -4,26 +4,27 @@ No change is too late to count, so no watermark could ever trim a state store. W
 seen is kept in warehouse tables instead, which may grow to any size and can be queried.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.jobs.incremental import recomputed_students
-from gradehouse.operators.changes import DELETED, latest
+from gradehouse.functions.exact import cents
+from gradehouse.functions.grades import RISK_MARK, mean_cents, mean_grade
+from gradehouse.operators.changes import apply_changes, latest
+from gradehouse.operators.joins import even_join
 from gradehouse.operators.staging import stage
-from gradehouse.plans.indicators import BY_STUDENT, student_indicators
-from gradehouse.plans.journals import DELETE, affected
+from gradehouse.plans.facts import credited_grades, enrolled_students
+from gradehouse.plans.journals import DELETE, flag_deletes, same_grades
 from gradehouse.plans.quality import DEFAULT_THRESHOLD, missing_rates
-from gradehouse.reports.students import at_risk
 from gradehouse.sinks.warehouse import Target, Warehouse, open_warehouse
 from gradehouse.sources.schemas import JOURNAL_ORDER
-from gradehouse.sources.school import Source, open_school
-from gradehouse.streaming.running import Pace
+from gradehouse.sources.school import School, Source, open_school
+from gradehouse.streaming.running import CATCH_UP, Pace
 
 DAILY_REPORTS = "qc_report_par_jour"
 COUNTED_CHANGES = "qc_report_par_jour_changements"
 LATEST_CHANGES = "note_dernier_etat"
 AT_RISK = "etudiants_a_risque"
-AT_RISK_AT_START = "etudiants_a_risque_au_depart"
+STUDENT_TOTALS = "etudiants_a_risque_cumuls"
 APPLIED_CHANGES = "etudiants_a_risque_changements"
 
 
@@ -31,7 +32,7 @@ def stream_quality_monitor(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    pace: Pace = Pace(),
+    pace: Pace = CATCH_UP,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Keep one missing-grade report per day of changes, corrected when late changes arrive.
@@ -40,15 +41,18 @@ def stream_quality_monitor(
     """
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
 
-    def update(batch: DataFrame, number: int | None) -> None:
+    def update(journal: DataFrame, batch: int) -> None:
         day = F.col("modifie_le").cast("date").alias("change_day")
-        changes = batch.where(F.col("operation") != DELETE).select("id_journal", day, "valeur")
+        changes = journal.where(F.col("operation") != DELETE).select("id_journal", day, "valeur")
         # Copies of a change share its day, so the counted changes of other days are not read.
         first, last = changes.agg(F.min("change_day"), F.max("change_day")).first()
         days = F.col("change_day").between(first, last)
-        counted = _stored(warehouse, COUNTED_CHANGES, changes).where(days)
-        unseen = changes.distinct().join(counted, "id_journal", "left_anti")
-        warehouse.append(COUNTED_CHANGES, unseen, number)
+        unseen = changes.distinct()
+        if COUNTED_CHANGES in warehouse:
+            counted = warehouse.read(COUNTED_CHANGES).where(days).select("id_journal")
+            unseen = even_join(unseen, counted, "id_journal", "left_anti")
+        warehouse.append(COUNTED_CHANGES, unseen, batch)
+
         counted = warehouse.read(COUNTED_CHANGES).where(days)
         reports = missing_rates(counted, ["change_day"], threshold)
         warehouse.upsert(DAILY_REPORTS, reports, "change_day")
@@ -57,7 +61,7 @@ def stream_quality_monitor(
 
 
 def stream_grade_upsert(
-    spark: SparkSession, source: Source, target: Target = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the latest state of every changed grade.
 
@@ -65,9 +69,10 @@ def stream_grade_upsert(
     """
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
 
-    def update(batch: DataFrame, _: int | None) -> None:
-        rivals = _with_stored_rivals(warehouse, LATEST_CHANGES, batch)
-        warehouse.upsert(LATEST_CHANGES, latest(rivals, ["id_note"], JOURNAL_ORDER), "id_note")
+    def update(journal: DataFrame, batch: int) -> None:
+        rivals = journal.unionByName(_stored_changes(warehouse, LATEST_CHANGES, journal))
+        winners = latest(rivals, ["id_note"], JOURNAL_ORDER)
+        warehouse.upsert(LATEST_CHANGES, winners, "id_note", batch=batch)
 
     return pace.follow(school, "note_journal", warehouse, LATEST_CHANGES, update).select(
         "id_note",
@@ -78,47 +83,66 @@ def stream_grade_upsert(
 
 
 def stream_students_at_risk(
-    spark: SparkSession, source: Source, target: Target = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the list of students with a mean below 8 current as grades are changed.
 
-    Only the students that a batch touches are judged again. ``newly_at_risk`` marks those who
-    were not on the list before the journal began.
+    Every enrolled student has a running count and sum of marks. A batch takes back what its grades
+    were and adds what they now are, so no other grade is aggregated again. ``newly_at_risk`` marks
+    the students who were not on the list before the journal began.
     """
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
     if AT_RISK not in warehouse:
-        first = _listed(student_indicators(spark, school)).withColumn("newly_at_risk", F.lit(False))
-        warehouse.replace(AT_RISK_AT_START, first)
-        warehouse.replace(AT_RISK, warehouse.read(AT_RISK_AT_START))
-    at_start = warehouse.read(AT_RISK_AT_START).select("id_etudiant", "newly_at_risk")
-
-    def update(batch: DataFrame, _: int | None) -> None:
-        rivals = _with_stored_rivals(warehouse, APPLIED_CHANGES, batch)
-        touched = stage(affected(school, rivals, "id_etudiant"))
-        winners = stage(latest(rivals, ["id_note"], JOURNAL_ORDER))
-        others = _stored(warehouse, APPLIED_CHANGES, winners).join(winners, "id_note", "left_anti")
-        changes = winners.unionByName(others).withColumn(DELETED, F.col("operation") == DELETE)
-
-        listed = _listed(recomputed_students(school, changes, touched))
-        listed = listed.join(at_start, "id_etudiant", "left").fillna({"newly_at_risk": True})
-        # The list goes first: once a change is recorded, the grade's former owner is forgotten.
-        warehouse.upsert(AT_RISK, listed, "id_etudiant", among=touched)
-        warehouse.upsert(APPLIED_CHANGES, winners, "id_note")
+        warehouse.replace(STUDENT_TOTALS, _starting_totals(school))
+        warehouse.replace(AT_RISK, _listed(warehouse.read(STUDENT_TOTALS)))
+
+    def update(journal: DataFrame, batch: int) -> None:
+        applied = _stored_changes(warehouse, APPLIED_CHANGES, journal)
+        winners = stage(latest(journal.unionByName(applied), ["id_note"], JOURNAL_ORDER))
+        old = apply_changes(same_grades(school["note"], winners), flag_deletes(applied), "id_note")
+        new = winners.where(F.col("operation") != DELETE).select(*old.columns)
+        signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+
+        moves = stage(_signed_sums(school, signed, "more_notes", "more_cents"))
+        totals = even_join(warehouse.read(STUDENT_TOTALS), moves, "id_etudiant").withColumns(
+            {
+                "nb_notes": F.col("nb_notes") + F.col("more_notes"),
+                "total_cents": F.col("total_cents") + F.col("more_cents"),
+            }
+        )
+        # Each table is written before those it is computed from, so a repeated batch finds the
+        # inputs of the writes that it still owes unchanged.
+        warehouse.upsert(AT_RISK, _listed(totals), "id_etudiant", among=moves, batch=batch)
+        warehouse.upsert(STUDENT_TOTALS, totals, "id_etudiant", batch=batch)
+        warehouse.upsert(APPLIED_CHANGES, winners, "id_note", batch=batch)
 
     return pace.follow(school, "note_journal", warehouse, AT_RISK, update)
 
 
-def _stored(warehouse: Warehouse, table: str, like: DataFrame) -> DataFrame:
-    """A table, or before its first write no rows."""
-    return warehouse.read(table) if table in warehouse else like.limit(0)
+def _stored_changes(warehouse: Warehouse, table: str, journal: DataFrame) -> DataFrame:
+    """The changes that a table holds to the grades of a batch; none before its first write."""
+    return same_grades(warehouse.read(table), journal) if table in warehouse else journal.limit(0)
+
+
+def _signed_sums(school: School, grades: DataFrame, count: str, total: str) -> DataFrame:
+    """Per student, the count and the sum in hundredths of the marks, each times its ``sign``."""
+    marks = credited_grades(school.replacing(note=grades)).dropna(subset=["id_etudiant", "valeur"])
+    return marks.groupBy("id_etudiant").agg(
+        F.sum("sign").alias(count), F.sum(F.col("sign") * cents(F.col("note"))).alias(total)
+    )
+
+
+def _starting_totals(school: School) -> DataFrame:
+    grades = school["note"].withColumn("sign", F.lit(1))
+    sums = _signed_sums(school, grades, "nb_notes", "total_cents")
+    totals = enrolled_students(school).select("id_etudiant").join(sums, "id_etudiant", "left")
+    return totals.fillna(0).withColumn("listed_at_start", _at_risk())
 
 
-def _with_stored_rivals(warehouse: Warehouse, table: str, batch: DataFrame) -> DataFrame:
-    """A batch of changes, together with the stored changes to the same grades."""
-    grades = batch.select("id_note").distinct()
-    return batch.unionByName(_stored(warehouse, table, batch).join(grades, "id_note", "left_semi"))
+def _at_risk() -> Column:
+    return (F.col("nb_notes") > 0) & (mean_cents() < RISK_MARK * 100)
 
 
-def _listed(indicators: DataFrame) -> DataFrame:
-    student = F.col(BY_STUDENT.key).alias("id_etudiant")
-    return at_risk(indicators).select(student, "nb_notes", "moyenne")
+def _listed(totals: DataFrame) -> DataFrame:
+    newly = (~F.col("listed_at_start")).alias("newly_at_risk")
+    return totals.where(_at_risk()).select("id_etudiant", "nb_notes", mean_grade(), newly)

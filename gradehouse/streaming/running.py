@@ -34,7 +34,7 @@ class Pace:
         feed: str,
         warehouse: Warehouse,
         table: str,
-        update: Callable[[DataFrame, int | None], None],
+        update: Callable[[DataFrame, int], None],
     ) -> DataFrame:
         """Hand each batch of ``feed`` and its number to ``update``, then return ``table``."""
         limits = {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
@@ -51,6 +51,9 @@ class Pace:
         finally:
             query.stop()
         if table not in warehouse:
-            # No file has arrived yet. An empty batch still gives the table its columns.
-            update(small_frame(school.spark, [], SCHEMAS[feed]), None)
+            # No file has arrived yet. An empty batch before the first gives the table its columns.
+            update(small_frame(school.spark, [], SCHEMAS[feed]), -1)
         return warehouse.read(table)
+
+
+CATCH_UP = Pace()

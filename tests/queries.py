@@ -13,8 +13,9 @@ from gradehouse.jobs import (
     quarantine_sql,
     refresh,
     refresh_sql,
+    verification,
+    verification_sql,
 )
-from gradehouse.models import duplicates, expectations, levels, marking, profiles, risk
 from gradehouse.plans import (
     facts,
     facts_sql,
@@ -22,8 +23,6 @@ from gradehouse.plans import (
     feeds_sql,
     indicators,
     indicators_sql,
-    journals,
-    journals_sql,
     quality,
     quality_sql,
 )
@@ -32,6 +31,8 @@ from gradehouse.reports import (
     audits_sql,
     cohorts,
     cohorts_sql,
+    history,
+    history_sql,
     load_steps,
     load_steps_sql,
     overview,
@@ -61,7 +62,8 @@ EXPECTED_SQL = {
     loading.dim_time: loading_sql.DIM_TIME_SQL,
     loading.dim_evaluation_type: loading_sql.DIM_EVALUATION_TYPE_SQL,
     quality.null_profile: quality_sql.NULL_PROFILE_SQL,
-    refresh.census_after_refresh: refresh_sql.WAREHOUSE_CENSUS_SQL,
+    verification.census_after_refresh: verification_sql.WAREHOUSE_CENSUS_SQL,
+    verification.audit_after_refresh: verification_sql.WAREHOUSE_AUDIT_SQL,
     publishing.table_migration: publishing_sql.TABLE_MIGRATION_SQL,
     publishing.collection_scan: publishing_sql.COLLECTION_SCAN_SQL,
     publishing.document_upsert: publishing_sql.DOCUMENT_UPSERT_SQL,
@@ -75,6 +77,7 @@ EXPECTED_SQL = {
     quality.quality_by_subject_month: quality_sql.QUALITY_BY_SUBJECT_MONTH_SQL,
     audits.missing_grades: audits_sql.MISSING_GRADES_SQL,
     audits.duplicate_grades: audits_sql.DUPLICATE_GRADES_SQL,
+    audits.mistyped_student_ids: audits_sql.MISTYPED_STUDENT_IDS_SQL,
     audits.source_fact_reconciliation: audits_sql.SOURCE_FACT_RECONCILIATION_SQL,
     audits.referential_integrity_audit: audits_sql.REFERENTIAL_INTEGRITY_AUDIT_SQL,
     audits.surrogate_key_drift: audits_sql.SURROGATE_KEY_DRIFT_SQL,
@@ -89,6 +92,8 @@ EXPECTED_SQL = {
     students.class_ranking: students_sql.CLASS_RANKING_SQL,
     subjects.monthly_subject_trend: subjects_sql.MONTHLY_SUBJECT_TREND_SQL,
     subjects.exam_homework_gap: subjects_sql.EXAM_HOMEWORK_GAP_SQL,
+    subjects.resit_outcomes: subjects_sql.RESIT_OUTCOMES_SQL,
+    subjects.marking_drift: subjects_sql.MARKING_DRIFT_SQL,
     subjects.grade_distribution: subjects_sql.GRADE_DISTRIBUTION_SQL,
     subjects.subject_grade_quartiles: subjects_sql.SUBJECT_GRADE_QUARTILES_SQL,
     subjects.grade_percentile_ranks: subjects_sql.GRADE_PERCENTILE_RANKS_SQL,
@@ -105,7 +110,9 @@ EXPECTED_SQL = {
     incremental.incremental_student_indicators: incremental_sql.INCREMENTAL_STUDENT_INDICATORS_SQL,
     incremental.dim_student_incremental: incremental_sql.DIM_STUDENT_INCREMENTAL_SQL,
     incremental.dim_student_history: incremental_sql.DIM_STUDENT_HISTORY_SQL,
-    journals.class_at_grade_date: journals_sql.CLASS_AT_GRADE_DATE_SQL,
+    history.class_at_grade_date: history_sql.CLASS_AT_GRADE_DATE_SQL,
+    history.class_transfers: history_sql.CLASS_TRANSFERS_SQL,
+    history.grade_corrections: history_sql.GRADE_CORRECTIONS_SQL,
     grades.stream_fact_load: facts_sql.FACT_GRADES_SQL,
     grades.stream_subject_indicators: indicators_sql.SUBJECT_INDICATORS_SQL,
     journal.stream_quality_monitor: journal_sql.DAILY_QUALITY_SQL,

@@ -78,6 +78,7 @@ AWKWARD_NAME = ' d\'Ô "q" \\ \n\r\t  😀 '
 
 def odd_tables() -> dict[str, list[tuple]]:
     """The worked example, plus the oddest rows that the schemas allow."""
+    newcomer = {"id_etudiant": "N1", "nom": AWKWARD_NAME, "date_naissance": "2023-02-29"}
     extra = {
         "classe": [(HUGE, None, " INFO "), (4, "", ""), (5,)],
         "etudiant": [
@@ -140,7 +141,7 @@ def odd_tables() -> dict[str, list[tuple]]:
             (1, '{"id_etudiant": "E1", "nom": "old", "sexe": "M"}'),
             (2, '{ "sexe":2, "nom":"a", "nom":null, "id_etudiant":"\\u00451", "Nom":"x" }'),
             (2, '{ "sexe":2, "nom":"a", "nom":null, "id_etudiant":"\\u00451", "Nom":"x" }'),
-            (3, json.dumps({"id_etudiant": "N1", "nom": AWKWARD_NAME, "date_naissance": "2023-02-29"})),
+            (3, json.dumps(newcomer)),
             (4, '{"id_etudiant": 12, "prenom": {"a": [1, null]}, "date_naissance": "2004-02-29"}'),
             (5, '{"id_etudiant": "", "sexe": true, "date_naissance": " 2004-02-29", "": null}'),
             (6, '{"id_etudiant": null, "a.b": null, "a.b": 1}'),
@@ -206,7 +207,10 @@ def crowded_tables(size: int = 7500) -> dict[str, list[tuple]]:
     records = [details() for _ in range(3)]
     return {
         "note": [(number, *grade()) for number in range(2 * size)],
-        "etudiant": [("S0", "N", "P", None, "F", 0), *((f"S{n}", *details()) for n in range(1, size))],
+        "etudiant": [
+            ("S0", "N", "P", None, "F", 0),
+            *((f"S{number}", *details()) for number in range(1, size)),
+        ],
         "classe": [(number, f"L{skewed(3)}", maybe(f"T{skewed(4)}")) for number in range(30)],
         "matiere": [(number, f"M{number}", maybe(number % 5)) for number in range(12)],
         "professeur": [(number, "N", "P") for number in range(size // 2)],

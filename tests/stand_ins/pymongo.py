@@ -1,4 +1,4 @@
-"""A made-up stand-in for the MongoDB client, which logs calls to the folder given as its address."""
+"""A made-up stand-in for the MongoDB client, which logs calls to the folder at its address."""
 
 import json
 import uuid

@@ -18,9 +18,10 @@ SETTINGS = {
 
 @pytest.fixture(scope="module", params=SETTINGS)
 def comparisons(request, spark):
-    """The selected comparisons on one school. Each keeps about one core busy, so several run at once."""
+    """The selected comparisons on one school. Each keeps one core busy, so several run at once."""
     school = request.getfixturevalue(request.param)
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    items = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in items)
     selected = [case["query"] for case in cases if case["comparisons"] == request.param]
 
     def compare(query):

@@ -3,7 +3,7 @@
 import pytest
 
 from gradehouse.catalog import JOBS, REPORTS, STREAMS
-from gradehouse.cli import GATE_CLOSED, main
+from gradehouse.cli import AUDIT_FAILED, GATE_CLOSED, MONGO_URI_VARIABLE, main
 from tests.comparing import assert_rows
 
 
@@ -18,6 +18,8 @@ def run(spark, worked_school, warehouse, capsys):
 
 
 def test_a_scheduler_can_run_check_gate_and_load_as_separate_tasks(run):
+    with pytest.raises(SystemExit, match="run the check first"):
+        run("gate", source=False)
     assert "|ANOMALIE|" in run("qc", "--threshold", "0.01")[1]
     assert run("gate", source=False)[0] == GATE_CLOSED
     assert "|2026-01-02T03:00:00.000000+00:00|" in run("qc", "--run-time", "2026-01-02T03:00Z")[1]
@@ -25,10 +27,16 @@ def test_a_scheduler_can_run_check_gate_and_load_as_separate_tasks(run):
     assert "|fait_notes|7|5|2|" in run("load")[1]
 
 
-def test_a_refreshed_warehouse_can_be_counted_and_queried(run):
+def test_a_refreshed_warehouse_can_be_counted_queried_and_audited(run, warehouse):
     assert "|fait_notes|7|written|" in run("refresh")[1]
     assert "|dim_temps|5|" in run("census", source=False)[1]
     assert "|8.392|" in run("sql", "SELECT round(avg(note), 9) FROM fait_notes", source=False)[1]
+    assert "|7|2|" in run("report", "passing_grade_count", source=False)[1]
+    assert (run("audit", source=False)[0], run("obsolete", source=False)) == (0, (0, ""))
+
+    warehouse.replace("dim_classe", warehouse.read("dim_classe").limit(0))
+    assert run("audit", source=False)[0] == AUDIT_FAILED
+    assert run("obsolete", source=False)[1].split() == warehouse.obsolete_folders("dim_classe")
 
 
 def test_reports_jobs_streams_and_migrations_store_their_tables(run, warehouse):
@@ -36,12 +44,32 @@ def test_reports_jobs_streams_and_migrations_store_their_tables(run, warehouse):
     run("job", "dim_teacher")
     run("stream", "stream_grade_upsert")
     run("migrate", "labels", "SELECT libelle FROM matiere WHERE coefficient > 1")
-    assert warehouse.tables() == ["dim_enseignant", "labels", "note_dernier_etat", "students_at_risk"]
+    tables = ["dim_enseignant", "labels", "note_dernier_etat", "students_at_risk"]
+    assert warehouse.tables() == tables
     assert warehouse.read("students_at_risk").count() == 1
-    assert_rows(warehouse.documents("labels"), [('{"libelle":"Maths"}',), ('{"libelle":"Physique"}',)])
+    labels = [('{"libelle":"Maths"}',), ('{"libelle":"Physique"}',)]
+    assert_rows(warehouse.documents("labels"), labels)
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("report missing_grades --target w", "needs --source"),
+        ("report global_mean", "a loaded warehouse"),
+        ("qc --source s --target w --threshold 20", "invalid share"),
+        ("mirror school --target w", MONGO_URI_VARIABLE),
+    ],
+)
+def test_a_command_that_cannot_work_is_refused(capsys, monkeypatch, arguments, complaint):
+    monkeypatch.delenv(MONGO_URI_VARIABLE, raising=False)
+    with pytest.raises(SystemExit):
+        main(arguments.split())
+    assert complaint in capsys.readouterr().err
 
 
-@pytest.mark.parametrize(("command", "menu"), [("report", REPORTS), ("job", JOBS), ("stream", STREAMS)])
+@pytest.mark.parametrize(
+    ("command", "menu"), [("report", REPORTS), ("job", JOBS), ("stream", STREAMS)]
+)
 def test_help_describes_everything_that_can_be_run(capsys, command, menu):
     with pytest.raises(SystemExit):
         main([command, "--help"])

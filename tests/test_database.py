@@ -50,7 +50,8 @@ def test_the_database_evaluates_a_query(spark, database):
 
 
 @pytest.mark.parametrize(
-    ("bounds", "ranges", "tasks"), [(None, None, 4), ((2, 6), 2, 2), ((500, 900), 7, 7), ((1, 1), 4, 1)]
+    ("bounds", "ranges", "tasks"),
+    [(None, None, 4), ((2, 6), 2, 2), ((500, 900), 7, 7), ((1, 1), 4, 1)],
 )
 def test_every_row_is_read_once_whatever_the_bounds(spark, database, folder, bounds, ranges, tasks):
     grades = database.read_ranges(spark, "note", "id_matiere", bounds, ranges)

@@ -64,7 +64,8 @@ def test_a_task_that_is_run_again_adds_no_duplicates(spark, warehouse):
 @pytest.mark.parametrize("school", ["small_school", "odd_school", "empty_school"])
 def test_every_grade_is_stored_once_with_explicit_nulls(spark, request, school):
     folder = request.getfixturevalue(school)
-    [(rows, blanks)] = rows_of(run_sql(folder, "SELECT count(*), count(*) - count(valeur) FROM note"))
+    counts = run_sql(folder, "SELECT count(*), count(*) - count(valeur) FROM note")
+    [(rows, blanks)] = rows_of(counts)
     assert_rows(document_batch_write(spark, folder), [(rows, rows, rows, blanks, min(rows, 1000))])
 
 

@@ -16,8 +16,10 @@ def damaged_texts():
     chance = random.Random(4)
     whole = '{"a": "x\\n\\u00e9", "b": [1, {"a": null}], "c": -1.5e3, "a": "last", "d": true}'
     texts = {whole[:end] for end in range(len(whole) + 1)}
-    texts |= {whole + tail for tail in ("]", "}", ",", " ", ",{}", "{}", "] x", ',{"_end_of_text":"0"}]')}
-    texts |= {"[]", f"[{whole}]", "null", "1", '{"a": NaN}', "{'a': 1}", "{a: 1}", '{"a": 01}', "﻿{}"}
+    tails = "]", "}", ",", " ", ",{}", "{}", "] x", ',{"_end_of_text":"0"}]'
+    texts |= {whole + tail for tail in tails}
+    texts |= {"[]", f"[{whole}]", "null", "1", "\ufeff{}"}
+    texts |= {'{"a": NaN}', "{'a': 1}", "{a: 1}", '{"a": 01}'}
     for _ in range(4000):
         at = chance.randrange(len(whole))
         noise = "".join(chance.choices('{}[],:"\\ \n0e-.a', k=chance.randrange(3)))
@@ -35,7 +37,8 @@ def decoded(text):
 
 @pytest.mark.parametrize("fields", ["a string, b string", None], ids=["struct", "map"])
 def test_only_well_formed_objects_are_parsed(spark, fields):
-    rows = small_frame(spark, ((text, text) for text in damaged_texts()), "text string, copy string")
+    texts = damaged_texts()
+    rows = small_frame(spark, zip(texts, texts), "text string, copy string")
     for text, document in parse_documents(rows, "copy", fields).collect():
         expected = decoded(text)
         assert (document is None) == (expected is None), text
@@ -47,7 +50,8 @@ def test_only_well_formed_objects_are_parsed(spark, fields):
 
 def test_documents_give_back_their_rows(spark, odd_school):
     sql = "SELECT id_etudiant, nom, prenom, date_naissance::TEXT date_naissance, sexe FROM etudiant"
-    expected = {row["id_etudiant"]: list(row.items()) for row in run_sql(odd_school, sql).to_pylist()}
+    students = run_sql(odd_school, sql).to_pylist()
+    expected = {row["id_etudiant"]: list(row.items()) for row in students}
     documents = rows_to_documents(spark, odd_school).collect()
     assert {key: list(json.loads(text).items()) for key, text in documents} == expected
 
@@ -59,4 +63,5 @@ def test_strict_decoding_fails_on_an_invalid_document(spark, odd_school):
 
 def test_strict_decoding_passes_valid_documents(spark, tmp_path):
     school = write_school(tmp_path, etudiant_json=[(1, '{"nom": "N", "date_naissance": "soon"}')])
-    assert_rows(documents_to_rows(spark, school, strict=True), [(1, True, None, "N", None, None, None)])
+    rows = documents_to_rows(spark, school, strict=True)
+    assert_rows(rows, [(1, True, None, "N", None, None, None)])

@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from gradehouse.functions.dates import age_on
+from gradehouse.functions.dates import age_on, school_year
 from gradehouse.functions.exact import cents, rounded_quotient, rounded_ratio
 from gradehouse.functions.text import folded, parse_date, parse_integer, parse_number
 from gradehouse.operators.staging import small_frame
@@ -26,7 +26,8 @@ def test_every_possible_grade_converts_to_its_hundredths(spark):
 def test_quotients_round_halves_away_from_zero(spark):
     chance = random.Random(0)
     cases = [(total, count) for total in range(-30, 31) for count in range(1, 9)]
-    cases += [(chance.randrange(-(10**18), 10**18), chance.randrange(1, 10**13)) for _ in range(200)]
+    for _ in range(200):
+        cases.append((chance.randrange(-(10**18), 10**18), chance.randrange(1, 10**13)))
     expected = [int((Decimal(a) / b).to_integral_value(ROUND_HALF_UP)) for a, b in cases]
     assert evaluate(spark, rounded_quotient, "a long, b long", cases) == expected
 
@@ -44,6 +45,11 @@ def test_age_changes_on_the_birthday(spark):
     assert ages == [20, 21, 20, -1, None]
 
 
+def test_the_school_year_turns_on_the_first_of_september(spark):
+    days = [date(2025, 8, 31), date(2025, 9, 1), date(2026, 1, 1), None]
+    assert evaluate(spark, school_year, "day date", zip(days)) == [2024, 2025, 2025, None]
+
+
 @pytest.mark.parametrize(
     ("function", "accepted", "refused"),
     [

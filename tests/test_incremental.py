@@ -33,7 +33,10 @@ def test_stopping_and_repeating_a_job_changes_nothing(spark, odd_school, warehou
 
 def test_keys_never_shift_as_the_journals_grow(spark, odd_school, warehouse, tmp_path):
     tables = odd_tables()
-    shorter = {"note_journal": tables["note_journal"][7:], "etudiant_journal": tables["etudiant_journal"][:-1]}
+    shorter = {
+        "note_journal": tables["note_journal"][7:],
+        "etudiant_journal": tables["etudiant_journal"][:-1],
+    }
     keys = []
     for school in (write_school(tmp_path / "earlier", **tables | shorter), odd_school):
         incremental.incremental_fact_load(spark, school, warehouse)
@@ -52,22 +55,25 @@ def test_a_grade_that_moves_twice_leaves_both_former_students(spark, warehouse,
         (2, "2026-09-02", "U", 1, "devoir", "2025-06-30", "10.00", "E2", 1),
     ]
     for known in (1, 2):
-        school = write_school(tmp_path / str(known), **odd_tables() | {"note_journal": moves[:known]})
+        tables = odd_tables() | {"note_journal": moves[:known]}
+        school = write_school(tmp_path / str(known), **tables)
         assert_matches_sql(job(spark, school, warehouse), school, EXPECTED_SQL[job])
 
 
-def test_every_grade_is_stored_whole_as_clean_or_faulty(spark, odd_school, worked_school, warehouse):
+def test_grades_are_stored_whole_as_clean_or_faulty(spark, odd_school, worked_school, warehouse):
     quarantine.grade_quarantine(spark, worked_school, warehouse)
     quarantine.grade_quarantine(spark, odd_school, warehouse)
     faulty = warehouse.read(quarantine.FAULTY_GRADES).drop("reasons", "dropped")
-    assert_matches_sql(faulty.union(warehouse.read(quarantine.CLEAN_GRADES)), odd_school, "FROM note")
+    clean = warehouse.read(quarantine.CLEAN_GRADES)
+    assert_matches_sql(faulty.union(clean), odd_school, "FROM note")
 
 
 def test_rejected_lines_are_stored_unchanged(spark, odd_school, warehouse):
     quarantine.grade_sheet_import(spark, odd_school, warehouse)
     receipts = EXPECTED_SQL[quarantine.grade_sheet_import]
     rejected = f"""
-    SELECT t.*, reason FROM note_texte t JOIN ({receipts}) USING (id_ligne) WHERE status = 'rejected'
+    SELECT t.*, reason FROM note_texte t JOIN ({receipts}) USING (id_ligne)
+    WHERE status = 'rejected'
     """
     assert_matches_sql(warehouse.read(quarantine.REJECTED_LINES), odd_school, rejected)
     imported = warehouse.read(quarantine.IMPORTED_GRADES).select("id_fait", "id_matiere", "note")

@@ -47,13 +47,15 @@ FORECASTS = {
 
 
 def grades(folder, condition):
-    return run_sql(folder, f"SELECT *, valeur::DOUBLE AS note FROM note WHERE {condition}").to_pandas()
+    sql = f"SELECT *, valeur::DOUBLE AS note FROM note WHERE {condition}"
+    return run_sql(folder, sql).to_pandas()
 
 
 def regraded(spark, folder, value):
     """The school with each grade's value replaced by an SQL expression."""
     school = open_school(spark, folder)
-    return school.replacing(note=school["note"].withColumn("valeur", F.expr(value).cast("decimal(5,2)")))
+    changed = school["note"].withColumn("valeur", F.expr(value).cast("decimal(5,2)"))
+    return school.replacing(note=changed)
 
 
 @pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
@@ -71,7 +73,8 @@ def test_levels_equal_a_dense_ridge_regression(spark, request, school, direct):
     columns = [rows.id_etudiant == student for student in students]
     columns += [rows.id_matiere == subject for subject in set(rows.id_matiere)]
     design, mean = np.column_stack(columns).astype(float), rows.note.mean()
-    effects = np.linalg.solve(design.T @ design + 5 * np.eye(len(columns)), design.T @ (rows.note - mean))
+    system = design.T @ design + 5 * np.eye(len(columns))
+    effects = np.linalg.solve(system, design.T @ (rows.note - mean))
 
     levels = adjusted_grade_levels(spark, folder, max_direct_subjects=direct).toPandas()
     levels = levels.sort_values("id_etudiant")
@@ -88,8 +91,9 @@ def test_forecasts_beat_each_students_own_mean(spark, medium_school, model):
     assert result.iloc[:, -1].between(0, 20).all()
 
     known = grades(medium_school, f"{VALID} AND NOT {hidden}")
-    baseline = result.id_etudiant.map(known.groupby("id_etudiant").note.mean()).fillna(known.note.mean())
-    errors = [((guess - result.note) ** 2).mean() ** 0.5 for guess in (result.iloc[:, -1], baseline)]
+    own_means = known.groupby("id_etudiant").note.mean()
+    guesses = result.iloc[:, -1], result.id_etudiant.map(own_means).fillna(known.note.mean())
+    errors = [((guess - result.note) ** 2).mean() ** 0.5 for guess in guesses]
     assert errors[0] < 0.93 * errors[1]
 
 
@@ -119,7 +123,8 @@ def test_risks_rank_like_last_years_mean_and_beat_its_verdict(spark, medium_scho
     assert (both.at_risk == both.outcome).all() and both.risk.between(0, 1).all()
 
     def area_under_curve(score):
-        return (np.sign(np.subtract.outer(*(score[side].values for side in (both.outcome, ~both.outcome)))).mean() + 1) / 2
+        margins = np.subtract.outer(score[both.outcome].values, score[~both.outcome].values)
+        return (np.sign(margins).mean() + 1) / 2
 
     assert area_under_curve(both.risk) > area_under_curve(-both.earlier) - 0.01
     verdict_error = ((both.earlier < 8) != both.outcome).mean()
@@ -127,7 +132,8 @@ def test_risks_rank_like_last_years_mean_and_beat_its_verdict(spark, medium_scho
 
 
 def test_a_students_own_outcome_does_not_reach_their_risk(spark, small_school):
-    student = at_risk_forecast(spark, small_school).where("NOT at_risk").orderBy(F.desc("risk")).first()
+    spared = at_risk_forecast(spark, small_school).where("NOT at_risk")
+    student = spared.orderBy(F.desc("risk")).first()
     own_later = f"id_etudiant = '{student.id_etudiant}' AND date_evaluation >= DATE '2025-09-01'"
     failed = at_risk_forecast(spark, regraded(spark, small_school, f"if({own_later}, 0, valeur)"))
     own = failed.where(F.col("id_etudiant") == student.id_etudiant)
@@ -135,8 +141,8 @@ def test_a_students_own_outcome_does_not_reach_their_risk(spark, small_school):
 
 
 def test_a_lone_student_still_gets_a_risk(spark, odd_school):
-    risks = rows_of(at_risk_forecast(spark, odd_school))
-    assert [(student, outcome, 0 < risk < 1) for student, outcome, risk in risks] == [("E2", True, True)]
+    [(student, outcome, risk)] = rows_of(at_risk_forecast(spark, odd_school))
+    assert (student, outcome, 0 < risk < 1) == ("E2", True, True)
 
 
 @pytest.mark.parametrize("value", ["valeur", "if(hash(id_etudiant) % 5 = 0, valeur, 10)"])
@@ -179,7 +185,8 @@ def test_planted_marking_errors_are_flagged_and_little_else(spark, medium_school
         f"THEN {errors[reason]}"
         for reason, victim in victims.items()
     )
-    result = unusual_marking_detection(spark, regraded(spark, medium_school, f"CASE {cases} ELSE valeur END"))
+    corrupted = regraded(spark, medium_school, f"CASE {cases} ELSE valeur END")
+    result = unusual_marking_detection(spark, corrupted)
     reasons = {row[:4]: row.reasons for row in result.collect()}
     assert [reason for reason in errors if reason not in reasons[victims[reason][:4]]] == []
 
@@ -215,7 +222,10 @@ def test_duplicate_groups_equal_a_comparison_of_all_pairs(spark, tmp_path):
 
 def test_a_huge_group_of_copies_is_found_whole(spark, tmp_path):
     copies = [(f"S{n:05d}", "N", "P", "2000-01-01", None, n % 2) for n in range(4000)]
-    linked = [("T", "Other", "P", "2000-01-01", None, 1), ("U", "Other", "Q", "2000-01-01", None, 5)]
+    linked = [
+        ("T", "Other", "P", "2000-01-01", None, 1),
+        ("U", "Other", "Q", "2000-01-01", None, 5),
+    ]
     with configured(spark, NO_BROADCAST):
         groups = duplicate_student_groups(spark, write_school(tmp_path, etudiant=copies + linked))
         assert_rows(groups, [(row[0], "S00000", 4001) for row in [*copies, linked[0]]])

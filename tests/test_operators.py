@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from gradehouse.operators.components import connected_components
 from gradehouse.operators.cross_products import cross_products
+from gradehouse.operators.joins import lookup
 from gradehouse.operators.numbering import number_rows, number_values
-from gradehouse.operators.skew import find_hot_keys, lookup
+from gradehouse.operators.skew import find_hot_keys
 from gradehouse.operators.staging import small_frame, stage, temporary_staging
 from gradehouse.operators.timelines import Timeline
 from tests.comparing import assert_rows, rows_of
@@ -34,7 +35,8 @@ def largest_task_share(rows):
 
 
 def test_only_frequent_keys_are_hot(events):
-    assert_rows(events.where(find_hot_keys(events, ["key"])).select("key").distinct(), [(7,), (None,)])
+    hot = events.where(find_hot_keys(events, ["key"]))
+    assert_rows(hot.select("key").distinct(), [(7,), (None,)])
     assert find_hot_keys(events, ["id"]) is None
 
 
@@ -65,7 +67,8 @@ def test_numbers_have_no_gaps_however_rows_are_split(spark, size):
     names = list({"".join(chance.choices("aAé ￮😀0", k=chance.randrange(6))) for _ in range(size)})
     rows = small_frame(spark, zip(names), "name string").repartition(5)
     with configured(spark, MANY_TASKS):
-        assert_rows(number_rows(rows, ["name"], "key", 2**40), list(enumerate(sorted(names), 2**40)))
+        numbered = number_rows(rows, ["name"], "key", 2**40)
+        assert_rows(numbered, list(enumerate(sorted(names), 2**40)))
 
 
 @pytest.mark.parametrize("settings", [{}, MANY_TASKS], ids=["window", "ranges"])
@@ -90,10 +93,10 @@ def test_sliced_timeline_equals_plain_windows(spark, events):
     with configured(spark, MANY_TASKS):
         actual = (
             Timeline.of(events, "key", "id")
-            .with_previous("before", F.col("rare"))
+            .with_previous(before=F.col("rare"))
             .where(kept)
             .with_number("n")
-            .with_next("after", F.col("rare"))
+            .with_next(after=F.col("rare"))
             .select(*expected.columns)
         )
         assert_rows(actual, rows_of(expected))
@@ -129,7 +132,8 @@ def test_cross_products_equal_a_dense_matrix_product(spark):
     rows = small_frame(spark, zip(vectors), "v array<struct<item long, x long, y long>>")
     result = cross_products(rows, {"xy": ("x", "y"), "xx": ("x", "x")}, "long")
     shared = np.argwhere(present.T @ present)
-    assert_rows(result, [(items[a], items[b], int(x[:, a] @ y[:, b]), int(x[:, a] @ x[:, b])) for a, b in shared])
+    xy, xx = (x.T @ y).tolist(), (x.T @ x).tolist()
+    assert_rows(result, [(items[a], items[b], xy[a][b], xx[a][b]) for a, b in shared])
 
 
 def test_staging_uses_the_shared_folder_and_removes_only_its_own_copies(spark):

@@ -33,7 +33,9 @@ WORKED_OUT = {
         (5, None, None, None, 2),
     ],
     "dim_type_evaluation": [(1, "devoir"), (2, "examen"), (3, None)],
-    "qc_report": [("dernier_rapport", "2026-01-02T03:00:00.000000+00:00", 12, 2, 0.1667, 0.2, "OK")],
+    "qc_report": [
+        ("dernier_rapport", "2026-01-02T03:00:00.000000+00:00", 12, 2, 0.1667, 0.2, "OK"),
+    ],
     "fait_notes": [
         (1, 10.0, 3, 3, 1, "E1", 1, 1),
         (2, 9.99, 3, 4, 2, "E1", 1, 1),
@@ -43,7 +45,10 @@ WORKED_OUT = {
         (6, 2.0, 3, 4, 2, "E2", 1, 2),
         (7, None, 1, 1, 1, "E4", 3, 1),
     ],
-    "agg_moyenne_par_matiere": [(1, 3, 7.33, 2.0, 10.0, 1, 33.33), (2, 2, 9.99, -4.85, 24.82, 1, 50.0)],
+    "agg_moyenne_par_matiere": [
+        (1, 3, 7.33, 2.0, 10.0, 1, 33.33),
+        (2, 2, 9.99, -4.85, 24.82, 1, 50.0),
+    ],
     "agg_moyenne_par_etudiant": [
         ("E1", 2, 10.0, 9.99, 10.0, 6, 1, 50.0),
         ("E2", 3, 7.32, -4.85, 24.82, 7, 1, 33.33),
@@ -91,13 +96,19 @@ def test_a_blocked_refresh_keeps_what_the_gate_protects(spark, worked_school, wa
     assert [warehouse.read(table).count() for table in GATED] == [1, 0, 0]
 
 
-@pytest.mark.parametrize(("threshold", "proceed"), [(0.1667, True), (0.16668, False), (0.01, False)])
-def test_the_rate_is_rounded_before_it_is_compared(spark, worked_school, warehouse, threshold, proceed):
+@pytest.mark.parametrize(
+    ("threshold", "proceed"), [(0.1667, True), (0.16668, False), (0.01, False)]
+)
+def test_the_rate_is_rounded_before_it_is_compared(
+    spark, worked_school, warehouse, threshold, proceed
+):
     quality_report(spark, worked_school, warehouse, threshold)
     assert consult_gate(warehouse)[0] is proceed
 
 
-def test_the_gate_needs_the_latest_report_and_a_check_keeps_the_others(spark, worked_school, warehouse):
+def test_the_gate_needs_the_latest_report_and_a_check_keeps_the_others(
+    spark, worked_school, warehouse
+):
     with pytest.raises(MissingReportError):
         consult_gate(warehouse)
     schema = quality_report(spark, worked_school).schema.toDDL()

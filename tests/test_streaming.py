@@ -6,6 +6,7 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gradehouse.jobs.refresh import warehouse_refresh
 from gradehouse.plans.facts_sql import WITH_FACTS
 from gradehouse.streaming import grades, journal
 from gradehouse.streaming.running import Pace
@@ -17,9 +18,15 @@ from tests.schools import odd_tables, write_school, write_table
 # Each job's feed, and the tables that it writes for a batch.
 WRITES = {
     grades.stream_subject_indicators: ("note", [grades.SUBJECT_TALLIES, "agg_moyenne_par_matiere"]),
-    journal.stream_quality_monitor: ("note_journal", [journal.COUNTED_CHANGES, journal.DAILY_REPORTS]),
+    journal.stream_quality_monitor: (
+        "note_journal",
+        [journal.COUNTED_CHANGES, journal.DAILY_REPORTS],
+    ),
     journal.stream_grade_upsert: ("note_journal", [journal.LATEST_CHANGES]),
-    journal.stream_students_at_risk: ("note_journal", [journal.AT_RISK, journal.APPLIED_CHANGES]),
+    journal.stream_students_at_risk: (
+        "note_journal",
+        [journal.AT_RISK, journal.STUDENT_TOTALS, journal.APPLIED_CHANGES],
+    ),
 }
 
 # A failing grade goes to a student who has no other, and moves on in a later delivery.
@@ -59,9 +66,7 @@ def test_a_stream_survives_repeats_reordering_and_crashes(spark, warehouse, tmp_
     assert_matches_sql(result, school, EXPECTED_SQL[job])
 
 
-def test_facts_are_appended_once_and_new_days_get_keys(spark, warehouse, tmp_path):
-    job = grades.stream_fact_load
-    school, _ = run_with_crashes(spark, job, "note", ["fait_notes"], tmp_path / "school", warehouse)
+def assert_each_fact_stored_once(warehouse, school):
     resolved = warehouse.sql(
         """
         SELECT id_fait AS id_note, date_evaluation, type_evaluation FROM fait_notes
@@ -73,6 +78,21 @@ def test_facts_are_appended_once_and_new_days_get_keys(spark, warehouse, tmp_pat
     assert_matches_sql(resolved, school, expected)
 
 
+def test_facts_are_appended_once_and_new_days_get_keys(spark, warehouse, tmp_path):
+    job = grades.stream_fact_load
+    school, _ = run_with_crashes(spark, job, "note", ["fait_notes"], tmp_path / "school", warehouse)
+    assert_each_fact_stored_once(warehouse, school)
+
+
+def test_facts_that_a_refresh_has_loaded_are_not_doubled_by_the_stream(spark, warehouse, tmp_path):
+    school = write_school(tmp_path / "school", **odd_tables() | {"note": None})
+    loaders = grades.stream_fact_load, warehouse_refresh, grades.stream_fact_load
+    for number, (rows, load) in enumerate(zip(deliveries("note"), loaders, strict=True)):
+        write_table(school / "note.parquet" / f"{number}.parquet", "note", rows)
+        load(spark, school, warehouse, **({"threshold": 1} if load is warehouse_refresh else {}))
+        assert_each_fact_stored_once(warehouse, school)
+
+
 def test_a_stream_keeps_following_its_feed_until_it_is_stopped(spark, warehouse, tmp_path):
     job = journal.stream_grade_upsert
     school = write_school(tmp_path / "school", note_journal=None)

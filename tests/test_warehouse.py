@@ -25,14 +25,18 @@ def either(request, spark, tmp_path):
 def test_values_survive_storage(spark, either):
     schema = "s string, d date, t timestamp_ntz, v decimal(5,2), x double, a array<long>"
     moment = datetime(2025, 3, 30, 2, 30, 0, 1)
-    rows = [(AWKWARD_NAME, date.min, moment, Decimal("-0.10"), 0.1, [None, 2**62]), ("", *[None] * 5)]
+    rows = [
+        (AWKWARD_NAME, date.min, moment, Decimal("-0.10"), 0.1, [None, 2**62]),
+        ("", *[None] * 5),
+    ]
     assert either.replace("things", small_frame(spark, rows, schema)) == 2
     assert_rows(either.read("things"), rows)
 
 
 def test_replacing_leaves_no_old_row_or_field(spark, either):
     either.replace("things", spark.range(5).withColumn("old", F.lit("x")))
-    either.replace("things", either.read("things").where("id = 3").selectExpr("id", "int(NULL) new"))
+    kept = either.read("things").where("id = 3")
+    either.replace("things", kept.selectExpr("id", "int(NULL) new"))
     assert [json.loads(row.document) for row in either.documents("things").collect()] == [
         {"id": 3, "new": None}
     ]
@@ -73,6 +77,32 @@ def test_a_repeated_batch_is_appended_once(spark, warehouse):
     assert_rows(warehouse.read("things"), [(0,), (1,), (2,)])
 
 
+def test_a_repeated_batch_neither_replaces_nor_upserts_again(spark, warehouse):
+    for batch in (0, 0, 1, 1):
+        count = warehouse.count("things")
+        warehouse.replace("things", spark.range(count + 1), batch)
+    for batch in (2, 2, 1):
+        count = warehouse.count("things")
+        warehouse.upsert("things", spark.range(count, count + 1), "id", batch=batch)
+    assert_rows(warehouse.read("things"), [(0,), (1,), (2,)])
+
+
+def test_many_appends_are_folded_into_one_folder(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("gradehouse.sinks.warehouse.MAX_PARTS", 2)
+    for batch in (0, 1, 2, 2):
+        warehouse.append("things", spark.range(batch, batch + 1), batch)
+    assert_rows(warehouse.read("things"), [(0,), (1,), (2,)])
+    assert len({Path(file).parent for file in warehouse.read("things").inputFiles()}) == 1
+
+
+def test_a_patched_table_can_be_read_without_its_key_and_upserted_by_another(spark, warehouse):
+    warehouse.replace("things", spark.range(100).selectExpr("id", "id AS code"))
+    warehouse.upsert("things", spark.sql("SELECT 0L AS id, -1L AS code"), "id")
+    assert_rows(warehouse.read("things", "code long").where("code < 2"), [(-1,), (1,)])
+    warehouse.upsert("things", spark.sql("SELECT -2L AS id, 1L AS code"), "code")
+    assert_rows(warehouse.read("things").where("code < 2"), [(0, -1), (-2, 1)])
+
+
 def test_an_unfinished_write_is_never_read(spark, warehouse):
     warehouse.replace("kept", spark.range(2))
     for table in ("kept", "unborn"):
@@ -103,7 +133,8 @@ def test_sql_sees_stored_tables_and_spares_the_session_views(spark, warehouse):
 
 
 def test_a_reload_reports_nulls_without_blocking(spark, warehouse):
-    rows = small_frame(spark, [(1, None, ""), (2, None, None), (3, 1, "")], "a int, `b.c` int, d string")
+    values = [(1, None, ""), (2, None, None), (3, 1, "")]
+    rows = small_frame(spark, values, "a int, `b.c` int, d string")
     report = reload_table(warehouse, "things", rows)
     assert (report.extracted, report.stored) == (3, 3)
     assert report.nulls == [("b.c", 2, 3, 66.7), ("d", 1, 3, 33.3)]
