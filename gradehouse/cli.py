@@ -3,18 +3,19 @@
 Secrets are read from the environment, so they never show in a process list.
 """
 
+import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.catalog import FACT_REPORTS, JOBS, REPORTS, STREAMS
 from gradehouse.jobs.gate import consult_gate, quality_report
 from gradehouse.jobs.publishing import mirror_warehouse, table_migration
-from gradehouse.jobs.refresh import fact_and_indicator_load, warehouse_refresh
+from gradehouse.jobs.refresh import fact_and_indicator_load, publish_indicators, warehouse_refresh
 from gradehouse.jobs.verification import warehouse_audit, warehouse_census
 from gradehouse.operators.staging import stage, temporary_staging
 from gradehouse.plans.quality import DEFAULT_THRESHOLD
@@ -22,7 +23,7 @@ from gradehouse.session import build_session
 from gradehouse.sinks.document_store import MongoStore
 from gradehouse.sinks.warehouse import NotStoredError, Warehouse
 from gradehouse.sources.database import DEFAULT_CONNECTIONS, Database
-from gradehouse.sources.school import Source
+from gradehouse.sources.school import Source, open_school
 from gradehouse.streaming.running import Pace
 
 PASSWORD_VARIABLE = "GRADEHOUSE_DB_PASSWORD"
@@ -32,6 +33,14 @@ MONGO_URI_VARIABLE = "GRADEHOUSE_MONGO_URI"
 GATE_CLOSED = 3
 AUDIT_FAILED = 4
 
+# How --set reads a value, by the type of the parameter.
+_READERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    bool: {"true": True, "false": False}.__getitem__,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, show the first rows of its result, and return the exit status."""
@@ -51,18 +60,35 @@ def parse_options(arguments: Sequence[str] | None) -> Namespace:
     """The options of a command. A command that cannot work is refused before Spark starts."""
     parser = _build_parser()
     options = parser.parse_args(arguments)
-    if options.command == "report" and not options.source:
-        if options.name not in FACT_REPORTS:
-            parser.error(f"{options.name} reads the operational tables, so it needs --source")
-        if not options.target:
-            parser.error(f"{options.name} needs --source, or a loaded warehouse as --target")
+    if not options.source and not options.target:
+        parser.error("give --source, or a loaded warehouse as --target")
+    if options.command == "report" and not options.source and options.name not in FACT_REPORTS:
+        parser.error(f"{options.name} reads the operational tables, so it needs --source")
     if options.command == "mirror" and MONGO_URI_VARIABLE not in os.environ:
         parser.error(f"set {MONGO_URI_VARIABLE} to the address of the MongoDB server")
+    if options.menu:
+        options.settings = _settings(parser, options.menu[options.name], options.set)
     return options
 
 
+def _settings(parser: ArgumentParser, function: Callable, assignments: Sequence[str]) -> dict:
+    """Keyword arguments for a function, from texts such as ``pass_mark=12``."""
+    parameters = inspect.signature(function).parameters.values()
+    readers = {p.name: _READERS[p.annotation] for p in parameters if p.annotation in _READERS}
+    settings = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        try:
+            settings[name] = readers[name](text)
+        except (KeyError, ValueError):
+            defaults = (f"{p.name}={p.default}".lower() for p in parameters if p.name in readers)
+            parser.error(f"cannot set {assignment}; settings: {', '.join(defaults) or 'none'}")
+    return settings
+
+
 def _build_parser() -> ArgumentParser:
     parser = ArgumentParser("gradehouse", description=__doc__)
+    parser.set_defaults(source=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(
@@ -71,9 +97,13 @@ def _build_parser() -> ArgumentParser:
         sub = commands.add_parser(
             name, help=purpose, description=purpose, formatter_class=RawDescriptionHelpFormatter
         )
-        needed = name != "report"
+        sub.set_defaults(menu=menu)
+        needed = name not in ("report", "sql")
         if menu:
             sub.add_argument("name", choices=menu, metavar="name", help="one of those below")
+            sub.add_argument(
+                "--set", action="append", default=[], metavar="NAME=VALUE", help="as in count=3"
+            )
             sub.epilog = "\n".join(f"{key}: {menu[key].__doc__.splitlines()[0]}" for key in menu)
         if source:
             sub.add_argument("--source", required=needed, help="a folder of tables or a JDBC URL")
@@ -99,10 +129,11 @@ def _build_parser() -> ArgumentParser:
     migrate.add_argument("collection")
     migrate.add_argument("query")
     migrate.set_defaults(format="json")
+    command("indicators", "rebuild both indicator tables from the stored facts", source=False)
     command("census", "count the rows of every stored table", source=False)
     command("audit", f"check the stored tables; status {AUDIT_FAILED} on a fault", source=False)
     command("obsolete", "list the folders of replaced versions, for expiry", source=False)
-    command("sql", "run Spark SQL over the stored tables", source=False).add_argument("query")
+    command("sql", "run Spark SQL on the source, or else on the target").add_argument("query")
     mirror = command("mirror", f"copy the ten tables to ${MONGO_URI_VARIABLE}", source=False)
     mirror.add_argument("database")
     command("report", "run a report on the source, or else on the target's facts", menu=REPORTS)
@@ -152,18 +183,21 @@ def _result(spark: SparkSession, options: Namespace, warehouse: Warehouse | None
             return fact_and_indicator_load(*job)
         case "migrate":
             return table_migration(*job, options.query, options.collection)
+        case "indicators":
+            return warehouse_census(spark, warehouse, only=publish_indicators(warehouse))
         case "census":
             return warehouse_census(spark, warehouse)
         case "sql":
-            return warehouse.sql(options.query)
+            return (open_school(spark, source) if source else warehouse).sql(options.query)
         case "mirror":
             store = MongoStore(os.environ[MONGO_URI_VARIABLE], options.database)
             return mirror_warehouse(warehouse, store)
         case "job":
-            return JOBS[options.name](*job)
+            return JOBS[options.name](*job, **options.settings)
         case "stream":
-            return STREAMS[options.name](*job, Pace(options.every, options.files_per_batch))
-    report = REPORTS[options.name](spark, source or warehouse)
+            pace = Pace(options.every, options.files_per_batch)
+            return STREAMS[options.name](*job, pace, **options.settings)
+    report = REPORTS[options.name](spark, source or warehouse, **options.settings)
     if warehouse is None:
         return report
     warehouse.replace(options.name, report)
@@ -171,7 +205,7 @@ def _result(spark: SparkSession, options: Namespace, warehouse: Warehouse | None
 
 
 def _source(options: Namespace) -> Source | None:
-    address = getattr(options, "source", None)
+    address = options.source
     if address and address.startswith("jdbc:"):
         return Database(address, options.user, os.getenv(PASSWORD_VARIABLE), options.connections)
     return address

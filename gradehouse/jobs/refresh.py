@@ -64,19 +64,23 @@ def warehouse_refresh(
 
 
 def publish_facts(warehouse: Warehouse, facts: DataFrame) -> dict[str, int]:
-    """Replace the facts and both indicator tables, and return their row counts.
+    """Replace the facts and both indicator tables, and return their row counts."""
+    counts = {FACTS: warehouse.replace(FACTS, facts)} | publish_indicators(warehouse)
+    log.info("rows stored: %s", counts)
+    return counts
+
 
-    Indicators are computed from the stored facts, so the joins run once.
+def publish_indicators(warehouse: Warehouse) -> dict[str, int]:
+    """Replace both indicator tables from the stored facts, and return their row counts.
+
+    This takes no join, and also brings them in line after an incremental or streamed load.
     """
-    counts = {FACTS: warehouse.replace(FACTS, facts)}
-    stored = warehouse.read(FACTS)
+    facts = warehouse.read(FACTS)
 
     def publish(indicators: Indicators) -> tuple[str, int]:
-        return indicators.table, warehouse.replace(indicators.table, indicators.of(stored))
+        return indicators.table, warehouse.replace(indicators.table, indicators.of(facts))
 
-    counts.update(side_by_side(warehouse.spark, publish, (BY_SUBJECT, BY_STUDENT)))
-    log.info("rows stored: %s", counts)
-    return counts
+    return dict(side_by_side(warehouse.spark, publish, (BY_SUBJECT, BY_STUDENT)))
 
 
 def fact_and_indicator_load(

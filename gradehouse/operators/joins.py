@@ -57,9 +57,10 @@ def lookup(
     hot = find_hot_keys(rows if probe is None else probe, key)
     if hot is None:
         return even_join(rows, table, key, how)
-    salts = F.when(hot, slice_count(rows)).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    slices = slice_count(rows)
+    salt = F.zeroifnull(F.when(hot.condition, F.pmod(F.hash(spread_by), slices)))
+    salts = F.sequence(F.lit(0), F.when(hot.condition, slices - 1).otherwise(0))
+    salted, copies = rows.withColumn(_SALT, salt), table.withColumn(_SALT, F.explode(salts))
     return even_join(salted, copies, [*key, _SALT], how).drop(_SALT)
 
 

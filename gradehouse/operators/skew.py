@@ -1,6 +1,7 @@
 """Finding the few keys that hold so much of a table that one task should not get them whole."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +15,32 @@ PROBE_RATE = 0.01
 MIN_SLICES = 64
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot keys of ``rows``, or None if there are none.
+class HotKeys(NamedTuple):
+    """A condition that holds for the rows of the hot keys, and about how many those are."""
+
+    condition: Column
+    rows: float
+
+
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
+    """The hot keys of ``rows``, or None if there are none.
 
     Frequencies are estimated on a sample of the key columns. The answer only decides how work is
     spread, never which rows take part in it.
     """
     types = dict(rows.dtypes)
     fingerprint = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
-    probed = rows.select(fingerprint.alias("key")).sample(PROBE_RATE, seed=0)
-    counts = dict(probed.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    counts = dict(
+        rows.sample(PROBE_RATE, seed=0)
+        .rollup(fingerprint)
+        .count()
+        .where(F.col("count") >= MIN_HOT_ROWS * PROBE_RATE)
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS + 1)
+    )
     total = counts.pop(None, 0)
-    least = max(MIN_HOT_ROWS * PROBE_RATE, total / MAX_HOT_KEYS)
-    hot = [value for value, count in counts.items() if count >= least]
-    return fingerprint.isin(hot) if hot else None
+    hot = {value: count for value, count in counts.items() if count * MAX_HOT_KEYS >= total}
+    return HotKeys(fingerprint.isin(*hot), sum(hot.values()) / PROBE_RATE) if hot else None
 
 
 def slice_count(rows: DataFrame) -> int:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from gradehouse.operators.skew import find_hot_keys, slice_count
 from gradehouse.operators.staging import stage
 
+_SAMPLES_PER_SLICE = 20
+
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
@@ -35,13 +37,14 @@ class Timeline:
         hot = find_hot_keys(rows, [key])
         if hot is None:
             return cls(rows, key, time, sliced=False)
-        slices = slice_count(rows)
-        shares = [index / slices for index in range(1, slices)]
-        cuts = rows.where(hot).approxQuantile(time, shares, 0.25 / slices) or [0.0]
-        splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+        # As in Spark's range partitioning, the cuts come from a small sample of the times.
+        rate = min(1.0, _SAMPLES_PER_SLICE * slice_count(rows) / hot.rows)
+        sampled = rows.where(hot.condition).sample(rate, seed=0).select(time).collect()
+        cuts = sorted({float(moment) for [moment] in sampled})[::_SAMPLES_PER_SLICE]
+        splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
         rows = Bucketizer(splits=splits, inputCol=time, outputCol=_SLICE).transform(rows)
         # Slices of hot keys count from 1. Every other key stays whole, in slice 0.
-        number = F.when(hot, F.col(_SLICE).cast("int") + 1).otherwise(0)
+        number = F.when(hot.condition, F.col(_SLICE).cast("int") + 1).otherwise(0)
         return cls(rows.withColumn(_SLICE, number), key, time, sliced=True)
 
     def where(self, condition: Column) -> Self:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.operators.joins import lookup
+from gradehouse.operators.sizes import is_small
 from gradehouse.operators.skew import MAX_HOT_KEYS, slice_count
 from gradehouse.operators.staging import stage
 from gradehouse.plans.dimensions import OBSERVED, observed_values
@@ -78,7 +79,11 @@ def attach(
     school: School, grades: DataFrame, table: DataFrame, on: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows made from the school's grades to a table, by one of their source columns."""
-    return lookup(grades, table, on, how, spread_by="id_note", probe=school["note"])
+    keys = school["note"].select(on)
+    if not is_small(table) and is_small(keys):
+        # A small batch of grades picks out its rows first, so the table is not shuffled whole.
+        table = table.join(keys, on, "left_semi")
+    return lookup(grades, table, on, how, spread_by="id_note", probe=keys)
 
 
 def credited_grades(school: School) -> DataFrame:

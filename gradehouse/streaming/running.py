@@ -1,7 +1,8 @@
 """Running a stream into a warehouse, so that it can be stopped and resumed.
 
 A job's progress is kept beside its tables, and a later run on the same target goes on from there.
-Spark repeats a batch that was cut short, so every update must be safe to call twice.
+Spark repeats a batch that was cut short, so every update must be safe to call twice. Only the feed
+is followed; a run sees the other tables as they were when it first read them.
 """
 
 from collections.abc import Callable
@@ -14,6 +15,9 @@ from gradehouse.sinks.warehouse import Warehouse
 from gradehouse.sources.schemas import SCHEMAS
 from gradehouse.sources.school import School
 
+# By default Spark skips a file that is a week older than the newest, as a restored one may be.
+_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,7 +44,7 @@ class Pace:
         limits = {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
-            school.stream(feed, **limits)
+            school.stream(feed, **_ANY_AGE, **limits)
             .writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{table}")
             .trigger(**trigger)
             .foreachBatch(temporary_staging()(update))

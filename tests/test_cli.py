@@ -31,6 +31,7 @@ def test_a_refreshed_warehouse_can_be_counted_queried_and_audited(run, warehouse
     assert "|fait_notes|7|written|" in run("refresh")[1]
     assert "|dim_temps|5|" in run("census", source=False)[1]
     assert "|8.392|" in run("sql", "SELECT round(avg(note), 9) FROM fait_notes", source=False)[1]
+    assert "|12|" in run("sql", "SELECT count(*) FROM note")[1]
     assert "|7|2|" in run("report", "passing_grade_count", source=False)[1]
     assert (run("audit", source=False)[0], run("obsolete", source=False)) == (0, (0, ""))
 
@@ -38,6 +39,13 @@ def test_a_refreshed_warehouse_can_be_counted_queried_and_audited(run, warehouse
     assert run("audit", source=False)[0] == AUDIT_FAILED
     assert run("obsolete", source=False)[1].split() == warehouse.obsolete_folders("dim_classe")
 
+    warehouse.replace("fait_notes", warehouse.read("fait_notes").where("id_fait = 1"))
+    assert "|agg_moyenne_par_etudiant|1|" in run("indicators", source=False)[1]
+
+
+def test_a_report_takes_settings(run):
+    assert "|7|4|" in run("report", "passing_grade_count", "--set", "pass_mark=1.5")[1]
+
 
 def test_reports_jobs_streams_and_migrations_store_their_tables(run, warehouse):
     assert "|1|E2|3|7.32|" in run("report", "students_at_risk")[1]
@@ -56,6 +64,8 @@ def test_reports_jobs_streams_and_migrations_store_their_tables(run, warehouse):
     [
         ("report missing_grades --target w", "needs --source"),
         ("report global_mean", "a loaded warehouse"),
+        ("report audit_sample --source s --set size=3", "settings: count=20, seed=42"),
+        ("report documents_to_rows --source s --set strict=maybe", "settings: strict=false"),
         ("qc --source s --target w --threshold 20", "invalid share"),
         ("mirror school --target w", MONGO_URI_VARIABLE),
     ],

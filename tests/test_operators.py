@@ -35,7 +35,7 @@ def largest_task_share(rows):
 
 
 def test_only_frequent_keys_are_hot(events):
-    hot = events.where(find_hot_keys(events, ["key"]))
+    hot = events.where(find_hot_keys(events, ["key"]).condition)
     assert_rows(hot.select("key").distinct(), [(7,), (None,)])
     assert find_hot_keys(events, ["id"]) is None
 

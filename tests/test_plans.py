@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from gradehouse.jobs.refresh import warehouse_refresh
 from gradehouse.operators.joins import MAX_HASHED_BYTES, even_join
 from gradehouse.operators.sizes import shuffle_tasks
+from gradehouse.operators.staging import stage
 from gradehouse.plans.facts import fact_grades, fact_grades_sql
+from gradehouse.plans.facts_sql import WITH_FACTS
+from gradehouse.plans.gradebook import SourceGradebook
 from gradehouse.plans.indicators import student_indicators, subject_indicators
 from gradehouse.plans.journals import same_grades
 from gradehouse.reports.audits import audit_sample, missing_grades
@@ -18,6 +21,7 @@ from gradehouse.reports.history import class_at_grade_date
 from gradehouse.reports.students import bottom_k_students
 from gradehouse.reports.subjects import monthly_subject_trend, top_students_per_subject
 from gradehouse.sources.school import open_school
+from tests.comparing import assert_matches_sql
 from tests.conditions import NO_BROADCAST, NO_COALESCING, configured
 
 
@@ -62,6 +66,17 @@ def test_small_dimensions_leave_the_grades_where_they_are(spark, small_school):
     }
 
 
+def test_a_small_batch_does_not_shuffle_all_the_students(spark, medium_school):
+    school = open_school(spark, medium_school)
+    batch = stage(school["note"].where("id_note < 200"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        facts = SourceGradebook(school.replacing(note=batch)).facts()
+        picking = r"BroadcastHashJoin\nLeft keys \[1\]: \[id_etudiant.*\n.*\nJoin type: LeftSemi"
+        assert re.search(picking, plan_of(facts))
+        expected = f"{WITH_FACTS} SELECT id_note, id_classe FROM facts WHERE id_note < 200"
+        assert_matches_sql(facts.select("id_note", "id_classe"), medium_school, expected)
+
+
 def test_grades_are_summed_before_they_meet_the_students(spark, small_school):
     steps = plan_of(student_indicators(spark, small_school))
     assert steps.index("partial_count") < steps.index("Left keys [1]: [id_etudiant")

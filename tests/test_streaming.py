@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the batches, their order, and the restarts."""
 
+import os
 import threading
 import time
 
@@ -93,6 +94,17 @@ def test_facts_that_a_refresh_has_loaded_are_not_doubled_by_the_stream(spark, wa
         assert_each_fact_stored_once(warehouse, school)
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, warehouse, tmp_path):
+    job = journal.stream_grade_upsert
+    school = write_school(tmp_path / "school", note_journal=None)
+    for change, age_in_days in zip(MOVES, (0, 400), strict=True):
+        path = school / "note_journal.parquet" / f"{age_in_days}.parquet"
+        write_table(path, "note_journal", [change])
+        written = time.time() - age_in_days * 86_400
+        os.utime(path, (written, written))
+        assert_matches_sql(job(spark, school, warehouse), school, EXPECTED_SQL[job])
+
+
 def test_a_stream_keeps_following_its_feed_until_it_is_stopped(spark, warehouse, tmp_path):
     job = journal.stream_grade_upsert
     school = write_school(tmp_path / "school", note_journal=None)
