@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.catalog import FACT_REPORTS, JOBS, REPORTS, STREAMS
 from gradehouse.jobs.gate import consult_gate, quality_report
+from gradehouse.jobs.keys import StaleKeysError
 from gradehouse.jobs.publishing import mirror_warehouse, table_migration
 from gradehouse.jobs.refresh import fact_and_indicator_load, publish_indicators, warehouse_refresh
 from gradehouse.jobs.verification import warehouse_audit, warehouse_census
@@ -52,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with temporary_staging():
             return _run(spark, options, warehouse)
-    except NotStoredError as error:
+    except (NotStoredError, StaleKeysError) as error:
         raise SystemExit(f"gradehouse: {error}") from error
 
 

@@ -22,10 +22,11 @@ def exact_sum(value: Column) -> Column:
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """The integer nearest to a quotient of integers, halves away from zero.
 
-    The denominator must not be negative. Zero gives null.
+    A denominator of zero gives null.
     """
-    shifted = 2 * numerator + F.when(numerator < 0, -denominator).otherwise(denominator)
-    return F.call_function("div", shifted, F.when(denominator > 0, 2 * denominator))
+    half = F.abs(denominator)
+    shifted = 2 * numerator + F.when(numerator < 0, -half).otherwise(half)
+    return F.call_function("div", shifted, F.when(denominator != 0, 2 * denominator))
 
 
 def rounded_ratio(part: Column, whole: Column, places: int) -> Column:

@@ -8,18 +8,13 @@ that stopped is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.jobs.loading import load_dimensions, reload_table, side_by_side
+from gradehouse.jobs.keys import ensure_surrogate_keys, extend_surrogate_keys, next_key
+from gradehouse.jobs.loading import load_dimensions, reload_table
 from gradehouse.operators.changes import DELETED, latest
 from gradehouse.operators.joins import even_join
 from gradehouse.operators.sizes import is_small
 from gradehouse.operators.staging import stage, stage_unless_small
-from gradehouse.plans.dimensions import (
-    OBSERVED,
-    STUDENTS,
-    ObservedDimension,
-    observed_values,
-    student_members,
-)
+from gradehouse.plans.dimensions import STUDENTS, student_members
 from gradehouse.plans.facts import FACTS, fact_table
 from gradehouse.plans.indicators import BY_STUDENT, student_indicators
 from gradehouse.plans.journals import (
@@ -62,33 +57,6 @@ def grade_changes_merge(spark: SparkSession, source: Source, target: Target = No
     return upsert_with_outcome(warehouse, GRADES, arrived, "id_note", among=changes)
 
 
-def ensure_surrogate_keys(school: School, warehouse: Warehouse) -> list[DataFrame]:
-    """The stored time and evaluation type dimensions, loaded first if they are missing."""
-    tables = [dimension.table for dimension in OBSERVED]
-    load_dimensions(school, warehouse, [table for table in tables if table not in warehouse])
-    return [warehouse.read(table) for table in tables]
-
-
-def extend_surrogate_keys(warehouse: Warehouse, grades: DataFrame) -> list[DataFrame]:
-    """Append the unseen dates and types of ``grades`` to the stored dimensions, and return these.
-
-    New members continue after the highest key, so the keys in stored facts stay valid.
-    """
-    observed = observed_values(grades)
-
-    def extend(dimension: ObservedDimension) -> DataFrame:
-        stored = warehouse.read(dimension.table)
-        values = observed.select(dimension.column).dropna().distinct()
-        unseen = stage_unless_small(values.join(stored, dimension.column, "left_anti"))
-        if unseen.isEmpty():
-            return stored
-        members = dimension.members(unseen, _next_key(stored, dimension.key))
-        warehouse.append(dimension.table, members)
-        return warehouse.read(dimension.table)
-
-    return side_by_side(warehouse.spark, extend, OBSERVED)
-
-
 def incremental_fact_load(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Bring the stored facts up to date from the grade journal, without renumbering any key.
 
@@ -154,7 +122,7 @@ def dim_student_incremental(
     saves = latest(school["etudiant_journal"], ["id_etudiant"], JOURNAL_ORDER)
     saves = stage(saves.select("id_etudiant", *STUDENT_DETAILS).join(keys, "id_etudiant", "left"))
     known = F.col("id_DimEtudiant").isNotNull()
-    newcomers = student_members(saves.where(~known), _next_key(keys, "id_DimEtudiant"))
+    newcomers = student_members(saves.where(~known), next_key(keys, "id_DimEtudiant"))
     warehouse.upsert(STUDENTS, saves.where(known).unionByName(newcomers), "id_etudiant")
 
     registered = school["etudiant"].select("id_etudiant", F.lit(False).alias("is_new"))
@@ -168,7 +136,3 @@ def dim_student_history(spark: SparkSession, source: Source, target: Target = No
     warehouse = open_warehouse(spark, target)
     reload_table(warehouse, STUDENT_HISTORY, student_versions(open_school(spark, source)))
     return warehouse.read(STUDENT_HISTORY)
-
-
-def _next_key(dimension: DataFrame, key: str) -> int:
-    return (dimension.agg(F.max(key)).first()[0] or 0) + 1

@@ -83,16 +83,11 @@ def document_batch_write(
     sent = replace_collection(store, GRADE_DOCUMENTS, grades, "id_note", batch_size)
 
     # As a variant, an explicit null differs from a field that was left out.
-    documents = warehouse.documents(GRADE_DOCUMENTS).select(F.parse_json("document").alias("body"))
-    explicit_null = F.is_variant_null(F.variant_get("body", "$.valeur", "variant"))
-    found = documents.select(
-        F.variant_get("body", "$.id_note", "bigint").alias("id_note"), explicit_null.alias("blank")
-    )
-    return found.agg(
+    return warehouse.read(GRADE_DOCUMENTS, "id_note bigint, valeur variant").agg(
         F.lit(sent.documents).cast("long").alias("written"),
         F.count("*").alias("stored"),
         F.count_distinct("id_note").alias("distinct_ids"),
-        F.count_if("blank").alias("null_values"),
+        F.count_if(F.is_variant_null("valeur")).alias("null_values"),
         F.lit(sent.largest_batch).alias("largest_batch"),
     )
 

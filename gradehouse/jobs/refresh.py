@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.functions.grades import PASS_MARK
 from gradehouse.jobs.gate import consult_gate, quality_report
+from gradehouse.jobs.keys import extend_surrogate_keys
 from gradehouse.jobs.loading import load_dimensions, side_by_side
 from gradehouse.operators.staging import small_frame
 from gradehouse.plans.dimensions import DIMENSIONS, OBSERVED
@@ -88,10 +89,13 @@ def fact_and_indicator_load(
 ) -> DataFrame:
     """Reload the facts and both indicator tables, without asking the gate.
 
-    Returns control totals of the three stored tables. Grades and passes agree across them.
+    Stored time and type dimensions supply the keys, and gain any date or type that has turned up
+    since. Returns control totals of the three tables. Grades and passes agree across them.
     """
-    warehouse = open_warehouse(spark, target)
-    publish_facts(warehouse, fact_table(open_school(spark, source)))
+    school, warehouse = open_school(spark, source), open_warehouse(spark, target)
+    keyed = all(dimension.table in warehouse for dimension in OBSERVED)
+    members = extend_surrogate_keys(warehouse, school["note"]) if keyed else None
+    publish_facts(warehouse, fact_table(school, members))
     per_fact = {"nb_notes": F.isnotnull("note"), "nb_reussites": F.col("note") >= PASS_MARK}
 
     def control_totals(table: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from gradehouse.jobs.refresh import OUTPUTS, warehouse_refresh
 from gradehouse.operators.staging import small_frame
-from gradehouse.plans.dimensions import CLASSES, EVALUATION_TYPE, STUDENTS, SUBJECTS, TIME
+from gradehouse.plans.dimensions import CLASSES, EVALUATION_TYPE, OBSERVED, STUDENTS, SUBJECTS, TIME
 from gradehouse.plans.facts import FACTS
+from gradehouse.plans.gradebook import StoredGradebook
 from gradehouse.plans.indicators import BY_STUDENT, BY_SUBJECT, Indicators
 from gradehouse.sinks.warehouse import Target, open_warehouse
 from gradehouse.sources.school import Source
@@ -34,14 +35,21 @@ def warehouse_census(spark: SparkSession, target: Target, only: Collection[str]
 
 
 def warehouse_audit(spark: SparkSession, target: Target) -> DataFrame:
-    """For each rule of the star schema, the stored rows ``checked`` and its ``violations``.
+    """For each rule of the star schema, how much was ``checked`` and its ``violations``.
 
-    Every table has a ``unique key``, every key of the facts ``resolves`` in its dimension, and
-    each indicator table ``matches the facts``. A blocked or stopped refresh can break the last two.
+    Every table has a ``unique key``, every key of the facts ``resolves`` in its dimension, the
+    facts are ``newer than their keys``, and each indicator table ``matches the facts``. A blocked
+    or stopped refresh can break all but the first.
     """
     warehouse = open_warehouse(spark, target)
     tables = {table: warehouse.read(table) for table in OUTPUTS}
+    stale = len(StoredGradebook(warehouse).renumbered())
     findings = [
+        small_frame(
+            spark,
+            [(FACTS, "newer than their keys", len(OBSERVED), stale)],
+            "table_name string, rule string, checked bigint, violations bigint",
+        ),
         *(_unique_key(table, rows) for table, rows in tables.items()),
         *(
             _resolves(tables[FACTS], column, tables[dimension].select(key))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.operators.joins import even_join, lookup
-from gradehouse.plans.dimensions import CLASSES, OBSERVED, STUDENTS
+from gradehouse.plans.dimensions import CLASSES, OBSERVED, STUDENTS, ObservedDimension
 from gradehouse.plans.facts import (
     FACT_COLUMNS,
     FACTS,
@@ -24,6 +24,8 @@ from gradehouse.plans.facts import (
 from gradehouse.sinks.warehouse import Warehouse
 from gradehouse.sources.school import School, Source, open_school
 
+STALE_KEYS = "dates or types were numbered anew after the facts were loaded; load the facts again"
+
 
 class Gradebook(ABC):
     """The facts under their source column names, with ``note``, ``credit`` and ``id_classe``."""
@@ -92,10 +94,18 @@ class SourceGradebook(Gradebook):
 
 @dataclass(frozen=True)
 class StoredGradebook(Gradebook):
-    """The facts that a warehouse holds, described by the dimensions that it holds now."""
+    """The facts that a warehouse holds, described by the dimensions that it holds now.
+
+    Where a dimension is ``renumbered``, a report that uses its column fails rather than mislead.
+    """
 
     warehouse: Warehouse
 
+    def renumbered(self) -> list[ObservedDimension]:
+        """The dimensions that got new keys after the facts were loaded, as in a blocked refresh."""
+        built = self.warehouse.replaced_at
+        return [dimension for dimension in OBSERVED if built(dimension.table) > built(FACTS)]
+
     def facts(self, *details: str) -> DataFrame:
         links = [(dimension.table, dimension.key) for dimension in OBSERVED]
         links += [(CLASSES, "id_classe"), (STUDENTS, "id_etudiant")] if details else []
@@ -106,6 +116,9 @@ class StoredGradebook(Gradebook):
             if columns := [name for name in members.columns if name in wanted]:
                 members = members.select(key, *columns)
                 facts = lookup(facts, members, key, "left", spread_by="id_note", probe=stored)
+        for dimension in self.renumbered():
+            refusal = F.coalesce(F.raise_error(STALE_KEYS), dimension.column)
+            facts = facts.withColumn(dimension.column, refusal)
         return facts
 
     def per_student(

@@ -8,9 +8,10 @@ replacing. A table takes one writer at a time.
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,6 +52,7 @@ class Version:
     rows: int
     key: str | None = None
     batch: int | None = None
+    replaced_at: float = field(default_factory=time.time)
 
 
 class Warehouse:
@@ -110,7 +112,7 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, batch: int | None = None) -> int:
         """Make ``rows`` the whole table, schema included, and return how many were written."""
-        return self._write(table, rows, "full", self.file_format, batch)
+        return self._write(table, rows, "full", None, batch)
 
     def append(self, table: str, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows that the table does not hold yet."""
@@ -121,10 +123,10 @@ class Warehouse:
         if patches:
             self.upsert(table, rows, patches[-1].key, batch=batch)
         elif len(parts) < MAX_PARTS:
-            self._write(table, rows, "append", parts[0].file_format, batch)
+            self._write(table, rows, "append", parts[0], batch)
         else:
             merged = self.read(table).unionByName(rows)
-            self._write(table, merged, "full", parts[0].file_format, batch)
+            self._write(table, merged, "full", parts[0], batch)
 
     def upsert(
         self,
@@ -147,15 +149,21 @@ class Warehouse:
         if among is not None:
             changes = changes.join(among.select(key), key, "full").fillna({DELETED: True})
 
-        spent, budget = (sum(version.rows for version in kind) for kind in (patches, parts))
-        if spent + 1 >= MAX_PATCH_SHARE * budget or any(old.key != key for old in patches):
+        spent = sum(patch.rows for patch in patches)
+        budget = MAX_PATCH_SHARE * sum(part.rows for part in parts)
+        if spent + 1 >= budget or any(patch.key != key for patch in patches):
             merged = apply_changes(self.read(table), changes, key)
-            self._write(table, merged, "full", parts[0].file_format, batch)
+            self._write(table, merged, "full", parts[0], batch)
             return
         if patches:
             earlier = self._scan(patches[-1:], patches[-1].schema)
             changes = even_join(earlier, changes.select(key), key, "left_anti").unionByName(changes)
-        self._write(table, changes, "patch", parts[0].file_format, batch, key)
+        self._write(table, changes, "patch", parts[0], batch, key)
+
+    def replaced_at(self, table: str) -> float:
+        """When the table was last replaced, in Unix time. Appends and upserts do not count."""
+        parts, _ = self._current(table)
+        return parts[0].replaced_at
 
     def holds_only_batches(self, table: str) -> bool:
         """Whether all that the table holds now, if anything, was written by its stream."""
@@ -164,8 +172,8 @@ class Warehouse:
 
     def obsolete_folders(self, table: str) -> list[str]:
         """Folders that new reads no longer use. They may be expired once old reads have ended."""
-        base = self._current(table)[0][0].folder
-        return [folder for folder in self._folders(table) if folder < base]
+        parts, _ = self._current(table)
+        return [folder for folder in self._folders(table) if folder < parts[0].folder]
 
     def new_folder(self, table: str) -> str:
         """Where the files of the table's next version go. They count once they are committed."""
@@ -184,18 +192,21 @@ class Warehouse:
         table: str,
         rows: DataFrame,
         kind: str,
-        file_format: str,
+        base: Version | None,
         batch: int | None,
         key: str | None = None,
     ) -> int:
+        """Write and commit a version that carries on from ``base``, or else starts afresh."""
         if batch is not None and self._has_had(table, batch):
             return 0
         folder = self.new_folder(table)
+        file_format = base.file_format if base else self.file_format
         seen = Observation()
         counted = rows.observe(seen, F.count("*").alias("rows"))
         counted.write.save(folder, file_format, **WRITE_OPTIONS)
         written = seen.get["rows"]
-        self.commit(Version(folder, kind, file_format, rows.schema, written, key, batch))
+        since = base.replaced_at if base else time.time()
+        self.commit(Version(folder, kind, file_format, rows.schema, written, key, batch, since))
         return written
 
     def _has_had(self, table: str, batch: int) -> bool:

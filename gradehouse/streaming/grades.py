@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradehouse.jobs.incremental import ensure_surrogate_keys, extend_surrogate_keys
+from gradehouse.jobs.keys import ensure_surrogate_keys, extend_surrogate_keys
 from gradehouse.plans.facts import FACTS, fact_table
 from gradehouse.plans.gradebook import SourceGradebook
 from gradehouse.plans.indicators import BY_SUBJECT

@@ -25,7 +25,7 @@ def test_every_possible_grade_converts_to_its_hundredths(spark):
 
 def test_quotients_round_halves_away_from_zero(spark):
     chance = random.Random(0)
-    cases = [(total, count) for total in range(-30, 31) for count in range(1, 9)]
+    cases = [(total, count) for total in range(-30, 31) for count in range(-8, 9) if count]
     for _ in range(200):
         cases.append((chance.randrange(-(10**18), 10**18), chance.randrange(1, 10**13)))
     expected = [int((Decimal(a) / b).to_integral_value(ROUND_HALF_UP)) for a, b in cases]

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from gradehouse.catalog import FACT_REPORTS
 from gradehouse.jobs.incremental import incremental_fact_load
 from gradehouse.jobs.incremental_sql import INCREMENTAL_STUDENT_INDICATORS_SQL
-from gradehouse.jobs.refresh import warehouse_refresh
+from gradehouse.jobs.keys import StaleKeysError
+from gradehouse.jobs.refresh import fact_and_indicator_load, warehouse_refresh
 from gradehouse.jobs.verification import warehouse_audit
 from gradehouse.plans.indicators import student_indicators
+from gradehouse.reports.overview import global_mean
+from gradehouse.reports.subjects import monthly_subject_trend
+from gradehouse.reports.subjects_sql import MONTHLY_SUBJECT_TREND_SQL
+from gradehouse.streaming.grades import stream_fact_load
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.queries import EXPECTED_SQL
+from tests.schools import WORKED_EXAMPLE, write_school
 
 
 def test_reports_give_the_same_rows_from_the_warehouse(spark, odd_school, warehouse):
@@ -30,6 +36,31 @@ def test_reports_give_the_same_rows_from_the_warehouse(spark, odd_school, wareho
     assert_matches_sql(updated, odd_school, INCREMENTAL_STUDENT_INDICATORS_SQL)
 
 
+def test_renumbered_dates_are_refused_until_the_facts_are_loaded_again(spark, warehouse, tmp_path):
+    def school_with_a_grade_on(day):
+        grades = [*WORKED_EXAMPLE["note"], (99, "devoir", day, "1.00", "E1", 1)]
+        return write_school(tmp_path / day, **WORKED_EXAMPLE | {"note": grades})
+
+    first, blocked, last = map(school_with_a_grade_on, ("2026-01-01", "2020-01-01", "2025-02-01"))
+    warehouse_refresh(spark, first, warehouse)
+    warehouse_refresh(spark, blocked, warehouse, threshold=0)
+    # Two upserts of all rows rewrite the table, which does not make its keys any newer.
+    for _ in range(2):
+        warehouse.upsert("fait_notes", warehouse.read("fait_notes"), "id_fait")
+
+    assert_rows(global_mean(spark, warehouse), [(7.16,)])
+    with pytest.raises(Exception, match="load the facts again"):
+        monthly_subject_trend(spark, warehouse).collect()
+    for job in (incremental_fact_load, stream_fact_load):
+        with pytest.raises(StaleKeysError):
+            job(spark, blocked, warehouse)
+    faults = warehouse_audit(spark, warehouse).where("violations > 0")
+    assert_rows(faults, [("fait_notes", "newer than their keys", 2, 2)])
+
+    fact_and_indicator_load(spark, last, warehouse)
+    assert_matches_sql(monthly_subject_trend(spark, warehouse), last, MONTHLY_SUBJECT_TREND_SQL)
+
+
 def test_the_audit_finds_each_kind_of_damage(spark, worked_school, warehouse):
     with pytest.raises(LookupError, match="no table"):
         warehouse_audit(spark, warehouse)
