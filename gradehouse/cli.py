@@ -65,7 +65,7 @@ def parse_options(arguments: Sequence[str] | None) -> Namespace:
         parser.error("give --source, or a loaded warehouse as --target")
     if options.command == "report" and not options.source and options.name not in FACT_REPORTS:
         parser.error(f"{options.name} reads the operational tables, so it needs --source")
-    if options.command == "mirror" and MONGO_URI_VARIABLE not in os.environ:
+    if options.mirror and MONGO_URI_VARIABLE not in os.environ:
         parser.error(f"set {MONGO_URI_VARIABLE} to the address of the MongoDB server")
     if options.menu:
         options.settings = _settings(parser, options.menu[options.name], options.set)
@@ -89,7 +89,7 @@ def _settings(parser: ArgumentParser, function: Callable, assignments: Sequence[
 
 def _build_parser() -> ArgumentParser:
     parser = ArgumentParser("gradehouse", description=__doc__)
-    parser.set_defaults(source=None)
+    parser.set_defaults(source=None, mirror=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(
@@ -119,6 +119,7 @@ def _build_parser() -> ArgumentParser:
 
     refresh = command("refresh", "rebuild all ten tables, behind the quality gate")
     refresh.add_argument("--gate-dimensions", action="store_true", help="gate the dimensions too")
+    refresh.add_argument("--mirror", metavar="DATABASE", help="copy what was written to MongoDB")
     for sub in (refresh, command("qc", "measure missing grades and publish the quality report")):
         sub.add_argument(
             "--threshold", type=share, default=DEFAULT_THRESHOLD, help="share that may be missing"
@@ -136,7 +137,7 @@ def _build_parser() -> ArgumentParser:
     command("obsolete", "list the folders of replaced versions, for expiry", source=False)
     command("sql", "run Spark SQL on the source, or else on the target").add_argument("query")
     mirror = command("mirror", f"copy the ten tables to ${MONGO_URI_VARIABLE}", source=False)
-    mirror.add_argument("database")
+    mirror.add_argument("mirror", metavar="database")
     command("report", "run a report on the source, or else on the target's facts", menu=REPORTS)
     command("job", "run a job that writes to the warehouse", menu=JOBS)
     stream = command("stream", "catch up with a feed, or keep following it", menu=STREAMS)
@@ -175,9 +176,13 @@ def _result(spark: SparkSession, options: Namespace, warehouse: Warehouse | None
     job = spark, source, warehouse
     match options.command:
         case "refresh":
-            return warehouse_refresh(
+            summary = warehouse_refresh(
                 *job, options.threshold, options.run_time, options.gate_dimensions
             )
+            if options.mirror:
+                written = (row.table_name for row in summary.collect() if row.status == "written")
+                mirror_warehouse(warehouse, _mongo(options), written)
+            return summary
         case "qc":
             return quality_report(*job, options.threshold, options.run_time)
         case "load":
@@ -191,8 +196,7 @@ def _result(spark: SparkSession, options: Namespace, warehouse: Warehouse | None
         case "sql":
             return (open_school(spark, source) if source else warehouse).sql(options.query)
         case "mirror":
-            store = MongoStore(os.environ[MONGO_URI_VARIABLE], options.database)
-            return mirror_warehouse(warehouse, store)
+            return mirror_warehouse(warehouse, _mongo(options))
         case "job":
             return JOBS[options.name](*job, **options.settings)
         case "stream":
@@ -210,3 +214,7 @@ def _source(options: Namespace) -> Source | None:
     if address and address.startswith("jdbc:"):
         return Database(address, options.user, os.getenv(PASSWORD_VARIABLE), options.connections)
     return address
+
+
+def _mongo(options: Namespace) -> MongoStore:
+    return MongoStore(os.environ[MONGO_URI_VARIABLE], options.mirror)

@@ -1,5 +1,7 @@
 """Jobs that publish data for other systems: collections of JSON documents and flat exports."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from gradehouse.operators.staging import small_frame, stage
 from gradehouse.plans.facts import FACTS, attach, fact_table
 from gradehouse.plans.feeds import newest_student_documents
 from gradehouse.plans.gradebook import SourceGradebook
+from gradehouse.plans.quality import REPORTS
 from gradehouse.sinks.document_store import (
     BATCH_SIZE,
     DocumentStore,
@@ -52,12 +55,23 @@ def table_migration(
     return warehouse.read(collection)
 
 
-def mirror_warehouse(warehouse: Warehouse, store: DocumentStore) -> DataFrame:
-    """Copy the tables of the refresh to collections of the same names in a document store."""
+def mirror_warehouse(
+    warehouse: Warehouse, store: DocumentStore, tables: Iterable[str] = OUTPUTS
+) -> DataFrame:
+    """Copy tables of the refresh to collections of the same names in a document store.
+
+    Each collection is replaced, except that quality reports are upserted, so that those which only
+    the store has archived survive.
+    """
     receipts = []
-    for table in filter(warehouse.__contains__, OUTPUTS):
+    for table in filter(warehouse.__contains__, tables):
         rows = warehouse.read(table)
-        receipts.append((table, replace_collection(store, table, rows, rows.columns[0]).documents))
+        if table == REPORTS:
+            store.upsert(table, rows, rows.columns[0])
+            sent = warehouse.count(table)
+        else:
+            sent = replace_collection(store, table, rows, rows.columns[0]).documents
+        receipts.append((table, sent))
     return small_frame(warehouse.spark, receipts, "collection string, documents bigint")
 
 

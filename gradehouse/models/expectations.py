@@ -8,9 +8,10 @@ two aggregations over the grades and no iteration.
 
 from dataclasses import dataclass
 from datetime import date
+from operator import add
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.functions.grades import (
@@ -36,6 +37,7 @@ FINAL_SESSION = date(2026, 6, 1)
 WITHHELD_DAYS = (5, 15, 25)
 
 _KINDS = (HOMEWORK, EXAM, RESIT)
+_KIND_NUMBERS = range(len(_KINDS) + 1)
 
 
 @dataclass(frozen=True)
@@ -55,19 +57,18 @@ class GradeModel:
         count = sum(n for _, n, _ in kinds)
         overall = sum(total for _, _, total in kinds) / count if count else float(PASS_MARK)
         seen = {kind: (total + KIND_PRIOR * overall) / (n + KIND_PRIOR) for kind, n, total in kinds}
-        usual = tuple(seen.get(kind, overall) for kind in range(len(_KINDS) + 1))
+        usual = tuple(seen.get(kind, overall) for kind in _KIND_NUMBERS)
 
         surplus = F.sum(F.col("total") - F.col("n") * _usual_grade(usual))
         subjects = cells.groupBy("id_matiere").agg(
             (surplus / (F.sum("n") + SUBJECT_PRIOR)).alias("subject_effect")
         )
         residual = F.col("note") - _usual_grade(usual) - F.col("subject_effect")
-        students = (
-            lookup(grades, subjects, "id_matiere", spread_by="id_note")
-            .groupBy("id_etudiant")
-            .agg((F.sum(residual) / (F.count("*") + STUDENT_PRIOR)).alias("student_effect"))
+        residuals = lookup(grades, subjects, "id_matiere", spread_by="id_note").select(
+            "id_etudiant", _kind().alias("kind"), residual.alias("residual")
         )
-        return cls(usual, subjects, stage(students))
+        students, leftovers = _fit_students(residuals)
+        return cls(tuple(map(add, usual, leftovers)), subjects, students)
 
     def predict(self, grades: DataFrame, name: str) -> DataFrame:
         """Add the expected grade, on the scale. Unseen students and subjects count as average."""
@@ -111,6 +112,29 @@ def missing_grade_estimates(spark: SparkSession, source: Source) -> DataFrame:
     return estimates.select("id_note", "id_etudiant", "id_matiere", "note", "estimate")
 
 
+def _fit_students(residuals: DataFrame) -> tuple[DataFrame, Row]:
+    """Each student's effect, and per kind of assessment the mean residual that is then left.
+
+    Mostly weak students sit resits. Their weakness lowers both the usual resit grade and their own
+    effects, and would count twice if what is left were not given back to the kind.
+    """
+    own = [F.when(F.col("kind") == kind, F.col("residual")) for kind in _KIND_NUMBERS]
+    students = stage(
+        residuals.groupBy("id_etudiant").agg(
+            (F.sum("residual") / (F.count("*") + STUDENT_PRIOR)).alias("student_effect"),
+            F.array(*map(F.count, own)).alias("counts"),
+            F.array(*map(F.sum, own)).alias("sums"),
+        )
+    )
+
+    def leftover(kind: int) -> Column:
+        count, total = F.col("counts")[kind], F.col("sums")[kind]
+        unexplained = F.sum(total - count * F.col("student_effect"))
+        return F.zeroifnull(unexplained / (F.sum(count) + KIND_PRIOR))
+
+    return students.drop("counts", "sums"), students.agg(*map(leftover, _KIND_NUMBERS)).first()
+
+
 def _kind() -> Column:
     """The position of a grade's type in ``_KINDS``, from 1; 0 for any other type or none."""
     position = F.array_position(F.lit(list(_KINDS)), folded(F.col("type_evaluation")))

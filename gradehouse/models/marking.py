@@ -19,7 +19,7 @@ from gradehouse.sources.school import Source, open_school
 
 ASSESSMENT = ("id_classe", "id_matiere", "date_evaluation", "type_evaluation")
 
-# Smaller assessments say too little. By chance, about one in 100,000 strays beyond the limit.
+# Smaller assessments say too little. A normal variable passes the limit 3 times in a million.
 MIN_GRADES = 8
 DEFAULT_LIMIT = 4.5
 

@@ -44,6 +44,8 @@ class Delivery(NamedTuple):
 
 
 class DocumentStore(Protocol):
+    """A place that keeps named collections of JSON documents."""
+
     def new_draft(self, collection: str) -> str:
         """Name a place, unseen by readers, for the next contents of a collection."""
 
@@ -53,6 +55,9 @@ class DocumentStore(Protocol):
     def publish(self, draft: str, collection: str, schema: StructType, documents: int) -> None:
         """Put a complete draft in the place of the collection."""
 
+    def upsert(self, collection: str, rows: DataFrame, key: str) -> None:
+        """Replace or insert whole documents in the live collection, and leave the others alone."""
+
 
 def replace_collection(
     store: DocumentStore, collection: str, rows: DataFrame, key: str, batch_size: int = BATCH_SIZE
@@ -104,6 +109,9 @@ class FolderStore:
     def publish(self, draft: str, collection: str, schema: StructType, documents: int) -> None:
         self.warehouse.commit(Version(draft, "full", "json", schema, documents))
 
+    def upsert(self, collection: str, rows: DataFrame, key: str) -> None:
+        self.warehouse.upsert(collection, rows, key)
+
 
 @dataclass(frozen=True)
 class MongoStore:
@@ -129,9 +137,8 @@ class MongoStore:
                 client[self.database].create_collection(draft)
             client[self.database][draft].rename(collection, dropTarget=True)
 
-    def upsert(self, collection: str, rows: DataFrame, key: str) -> Delivery:
-        """Replace or insert whole documents in the live collection, and leave the others alone."""
-        return send_documents(rows, key, self.sender(collection, key))
+    def upsert(self, collection: str, rows: DataFrame, key: str) -> None:
+        send_documents(rows, key, self.sender(collection, key))
 
 
 @contextmanager

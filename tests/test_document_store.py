@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
+from gradehouse.cli import MONGO_URI_VARIABLE, main
 from gradehouse.jobs.publishing import document_batch_write, mirror_warehouse
 from gradehouse.jobs.refresh import OUTPUTS, warehouse_refresh
+from gradehouse.plans.dimensions import DIMENSIONS
 from gradehouse.sinks.document_store import FolderStore, MongoStore, replace_collection
 from gradehouse.sinks.warehouse import Warehouse
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -101,3 +103,15 @@ def test_a_mongodb_upsert_goes_to_the_live_collection(spark, mongo):
     mongo.upsert("things", spark.range(1), "id")
     assert [call["on"] for call in calls(mongo, "bulk_write")] == [["school", "things"]]
     assert not calls(mongo, "rename")
+
+
+def test_a_blocked_refresh_mirrors_only_dimensions_and_report(
+    spark, mongo, warehouse, worked_school, monkeypatch
+):
+    monkeypatch.setenv(MONGO_URI_VARIABLE, mongo.uri)
+    warehouse.replace("fait_notes", spark.range(1))
+    places = ["--source", str(worked_school), "--target", warehouse.root]
+    assert main(["refresh", *places, "--threshold", "0", "--mirror", "school"]) == 0
+    assert {call["argument"] for call in calls(mongo, "rename")} == set(DIMENSIONS)
+    [report] = (call for call in calls(mongo, "bulk_write") if call["on"][1] == "qc_report")
+    assert report["argument"][0]["match"] == {"_id": "dernier_rapport"}

@@ -97,6 +97,13 @@ def test_forecasts_beat_each_students_own_mean(spark, medium_school, model):
     assert errors[0] < 0.93 * errors[1]
 
 
+def test_estimates_are_unbiased_for_every_kind_of_assessment(spark, medium_school):
+    estimates = missing_grade_estimates(spark, medium_school).toPandas()
+    withheld = estimates.merge(grades(medium_school, VALID)[["id_note", "type_evaluation"]])
+    bias = (withheld.estimate - withheld.note).groupby(withheld.type_evaluation).mean()
+    assert bias[["devoir", "examen", "rattrapage"]].abs().max() < 1
+
+
 @pytest.mark.parametrize("model", FORECASTS, ids=lambda model: model.__name__)
 def test_forecasts_ignore_held_out_values_and_need_no_history(spark, odd_school, model):
     hidden, asked = FORECASTS[model]
