@@ -1,47 +1,33 @@
-"""Build, check and query a school's data warehouse.
+"""The command line: each command starts a session and calls one function of the library."""
 
-Secrets are read from the environment, so they never show in a process list.
-"""
-
-import inspect
 import logging
 import os
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime
+from argparse import Namespace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradehouse.catalog import FACT_REPORTS, JOBS, REPORTS, STREAMS
+from gradehouse.catalog import JOBS, REPORTS, STREAMS
 from gradehouse.jobs.gate import consult_gate, quality_report
 from gradehouse.jobs.keys import StaleKeysError
 from gradehouse.jobs.publishing import mirror_warehouse, table_migration
 from gradehouse.jobs.refresh import fact_and_indicator_load, publish_indicators, warehouse_refresh
 from gradehouse.jobs.verification import warehouse_audit, warehouse_census
 from gradehouse.operators.staging import stage, temporary_staging
-from gradehouse.plans.quality import DEFAULT_THRESHOLD
+from gradehouse.options import (
+    AUDIT_FAILED,
+    GATE_CLOSED,
+    MONGO_URI_VARIABLE,
+    PASSWORD_VARIABLE,
+    parse_options,
+)
 from gradehouse.session import build_session
 from gradehouse.sinks.document_store import MongoStore
 from gradehouse.sinks.warehouse import NotStoredError, Warehouse
-from gradehouse.sources.database import DEFAULT_CONNECTIONS, Database
+from gradehouse.sources.database import Database
 from gradehouse.sources.school import Source, open_school
 from gradehouse.streaming.running import Pace
 
-PASSWORD_VARIABLE = "GRADEHOUSE_DB_PASSWORD"
-MONGO_URI_VARIABLE = "GRADEHOUSE_MONGO_URI"
-
-# Exit statuses that tell a scheduler to stop, although the command itself has worked.
-GATE_CLOSED = 3
-AUDIT_FAILED = 4
-
-# How --set reads a value, by the type of the parameter.
-_READERS = {
-    int: int,
-    float: float,
-    date: date.fromisoformat,
-    bool: {"true": True, "false": False}.__getitem__,
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, show the first rows of its result, and return the exit status."""
@@ -57,102 +43,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         raise SystemExit(f"gradehouse: {error}") from error
 
 
-def parse_options(arguments: Sequence[str] | None) -> Namespace:
-    """The options of a command. A command that cannot work is refused before Spark starts."""
-    parser = _build_parser()
-    options = parser.parse_args(arguments)
-    if not options.source and not options.target:
-        parser.error("give --source, or a loaded warehouse as --target")
-    if options.command == "report" and not options.source and options.name not in FACT_REPORTS:
-        parser.error(f"{options.name} reads the operational tables, so it needs --source")
-    if options.mirror and MONGO_URI_VARIABLE not in os.environ:
-        parser.error(f"set {MONGO_URI_VARIABLE} to the address of the MongoDB server")
-    if options.menu:
-        options.settings = _settings(parser, options.menu[options.name], options.set)
-    return options
-
-
-def _settings(parser: ArgumentParser, function: Callable, assignments: Sequence[str]) -> dict:
-    """Keyword arguments for a function, from texts such as ``pass_mark=12``."""
-    parameters = inspect.signature(function).parameters.values()
-    readers = {p.name: _READERS[p.annotation] for p in parameters if p.annotation in _READERS}
-    settings = {}
-    for assignment in assignments:
-        name, _, text = assignment.partition("=")
-        try:
-            settings[name] = readers[name](text)
-        except (KeyError, ValueError):
-            defaults = (f"{p.name}={p.default}".lower() for p in parameters if p.name in readers)
-            parser.error(f"cannot set {assignment}; settings: {', '.join(defaults) or 'none'}")
-    return settings
-
-
-def _build_parser() -> ArgumentParser:
-    parser = ArgumentParser("gradehouse", description=__doc__)
-    parser.set_defaults(source=None, mirror=None)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(
-        name: str, purpose: str, *, source: bool = True, menu: Mapping[str, Callable] | None = None
-    ) -> ArgumentParser:
-        sub = commands.add_parser(
-            name, help=purpose, description=purpose, formatter_class=RawDescriptionHelpFormatter
-        )
-        sub.set_defaults(menu=menu)
-        needed = name not in ("report", "sql")
-        if menu:
-            sub.add_argument("name", choices=menu, metavar="name", help="one of those below")
-            sub.add_argument(
-                "--set", action="append", default=[], metavar="NAME=VALUE", help="as in count=3"
-            )
-            sub.epilog = "\n".join(f"{key}: {menu[key].__doc__.splitlines()[0]}" for key in menu)
-        if source:
-            sub.add_argument("--source", required=needed, help="a folder of tables or a JDBC URL")
-            sub.add_argument("--user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
-            sub.add_argument(
-                "--connections", type=int, default=DEFAULT_CONNECTIONS, help="per database table"
-            )
-        sub.add_argument("--target", required=needed, help="the warehouse folder")
-        sub.add_argument("--format", choices=("parquet", "json"), default="parquet")
-        sub.add_argument("--show", type=int, default=20, help="how many result rows to print")
-        return sub
-
-    refresh = command("refresh", "rebuild all ten tables, behind the quality gate")
-    refresh.add_argument("--gate-dimensions", action="store_true", help="gate the dimensions too")
-    refresh.add_argument("--mirror", metavar="DATABASE", help="copy what was written to MongoDB")
-    for sub in (refresh, command("qc", "measure missing grades and publish the quality report")):
-        sub.add_argument(
-            "--threshold", type=share, default=DEFAULT_THRESHOLD, help="share that may be missing"
-        )
-        sub.add_argument("--run-time", type=datetime.fromisoformat, help="ISO 8601; by default now")
-    command("gate", f"exit with status {GATE_CLOSED} if the last check failed", source=False)
-    command("load", "reload the facts and indicators without asking the gate")
-    migrate = command("migrate", "reload a collection of documents from a query on the source")
-    migrate.add_argument("collection")
-    migrate.add_argument("query")
-    migrate.set_defaults(format="json")
-    command("indicators", "rebuild both indicator tables from the stored facts", source=False)
-    command("census", "count the rows of every stored table", source=False)
-    command("audit", f"check the stored tables; status {AUDIT_FAILED} on a fault", source=False)
-    command("obsolete", "list the folders of replaced versions, for expiry", source=False)
-    command("sql", "run Spark SQL on the source, or else on the target").add_argument("query")
-    mirror = command("mirror", f"copy the ten tables to ${MONGO_URI_VARIABLE}", source=False)
-    mirror.add_argument("mirror", metavar="database")
-    command("report", "run a report on the source, or else on the target's facts", menu=REPORTS)
-    command("job", "run a job that writes to the warehouse", menu=JOBS)
-    stream = command("stream", "catch up with a feed, or keep following it", menu=STREAMS)
-    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
-    stream.add_argument("--files-per-batch", type=int, help="by default all that have arrived")
-    return parser
-
-
-def share(text: str) -> float:
-    """A number from 0 to 1. A percentage such as 20 would leave the gate open for good."""
-    if not 0 <= float(text) <= 1:
-        raise ValueError(text)
-    return float(text)
-
-
 def _run(spark: SparkSession, options: Namespace, warehouse: Warehouse | None) -> int:
     match options.command:
         case "gate":
@@ -188,7 +78,7 @@ def _result(spark: SparkSession, options: Namespace, warehouse: Warehouse | None
         case "load":
             return fact_and_indicator_load(*job)
         case "migrate":
-            return table_migration(*job, options.query, options.collection)
+            return table_migration(*job, options.query, options.collection, options.split_by)
         case "indicators":
             return warehouse_census(spark, warehouse, only=publish_indicators(warehouse))
         case "census":

@@ -43,7 +43,7 @@ def quality_report(
     warehouse = open_warehouse(spark, target)
     grades = open_school(spark, source)["note"]
     report = source_report(grades, threshold, run_time or datetime.now(UTC))
-    warehouse.upsert(REPORTS, report, "_id")
+    warehouse.upsert(REPORTS, small_frame(spark, [report.first()], report.schema.toDDL()), "_id")
     return latest_report(warehouse)
 
 

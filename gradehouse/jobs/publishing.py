@@ -44,14 +44,16 @@ def table_migration(
     target: Target = None,
     query: str = STUDENTS_WITH_CLASS,
     collection: str = "etudiants_et_classes",
+    split_by: str | None = None,
 ) -> DataFrame:
     """Reload a collection with the result of any query on the source, one document per row.
 
-    A database evaluates the query itself; on files it is Spark SQL. By default it lists the
-    students with the level and track of their class.
+    On files the query is Spark SQL. A database evaluates it itself, and delivers the result in
+    parallel ranges of the integer column ``split_by``, if one is named. By default the query lists
+    the students with the level and track of their class.
     """
     warehouse = open_warehouse(spark, target, "json")
-    reload_table(warehouse, collection, open_school(spark, source).extract(query))
+    reload_table(warehouse, collection, open_school(spark, source).extract(query, split_by))
     return warehouse.read(collection)
 
 

@@ -22,6 +22,7 @@ from gradehouse.plans.facts import (
     fact_table,
 )
 from gradehouse.sinks.warehouse import Warehouse
+from gradehouse.sources.schemas import STUDENT_DETAILS
 from gradehouse.sources.school import School, Source, open_school
 
 STALE_KEYS = "dates or types were numbered anew after the facts were loaded; load the facts again"
@@ -107,14 +108,15 @@ class StoredGradebook(Gradebook):
         return [dimension for dimension in OBSERVED if built(dimension.table) > built(FACTS)]
 
     def facts(self, *details: str) -> DataFrame:
-        links = [(dimension.table, dimension.key) for dimension in OBSERVED]
-        links += [(CLASSES, "id_classe"), (STUDENTS, "id_etudiant")] if details else []
-        wanted = {*details, *(dimension.column for dimension in OBSERVED)}
+        # Each dimension's key, and the columns wanted from it.
+        links = {each.table: (each.key, [each.column]) for each in OBSERVED} | {
+            STUDENTS: ("id_etudiant", [name for name in details if name in STUDENT_DETAILS]),
+            CLASSES: ("id_classe", [name for name in details if name not in STUDENT_DETAILS]),
+        }
         facts = stored = self.unjoined()
-        for table, key in links:
-            members = self.warehouse.read(table)
-            if columns := [name for name in members.columns if name in wanted]:
-                members = members.select(key, *columns)
+        for table, (key, columns) in links.items():
+            if columns:
+                members = self.warehouse.read(table).select(key, *columns)
                 facts = lookup(facts, members, key, "left", spread_by="id_note", probe=stored)
         for dimension in self.renumbered():
             refusal = F.coalesce(F.raise_error(STALE_KEYS), dimension.column)

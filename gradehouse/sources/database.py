@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gradehouse.operators.statements import as_subquery
 
@@ -20,6 +21,7 @@ class Database:
     """The address and credentials of a database, and further options of Spark's JDBC source.
 
     Table names, column names and queries are passed on as SQL text, so they must be trusted.
+    Parallel ranges are separate transactions: read a replica or a database that is at rest.
     """
 
     url: str = field(repr=False)
@@ -29,11 +31,23 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        """A whole table, with the database's own types, over one connection."""
-        return self._read(spark, dbtable=table)
+        """A whole table, with the database's own types.
 
-    def read_query(self, spark: SparkSession, query: str) -> DataFrame:
-        """The result of a query that the database evaluates."""
+        It is read in parallel by its first integer column, if it has one. That is usually the
+        primary key, which spreads evenly and whose index gives the bounds at once.
+        """
+        whole = self._read(spark, dbtable=table)
+        integers = [each.name for each in whole.schema if isinstance(each.dataType, IntegralType)]
+        return self.read_ranges(spark, table, integers[0]) if integers else whole
+
+    def read_query(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
+        """The result of a query that the database evaluates.
+
+        Name an integer column of a large result as ``split_by`` to have it read in parallel. The
+        database then evaluates the query once for the bounds and once per range.
+        """
+        if split_by:
+            return self.read_ranges(spark, f"({as_subquery(query)}) extracted", split_by)
         return self._read(spark, query=as_subquery(query))
 
     def key_bounds(self, spark: SparkSession, table: str, column: str) -> DataFrame:
@@ -61,7 +75,7 @@ class Database:
         """
         low, high = bounds or self.key_bounds(spark, table, column).first()[:2]
         if low is None:
-            return self.read_table(spark, table)
+            return self._read(spark, dbtable=table)
         return self._read(
             spark,
             dbtable=table,

@@ -16,21 +16,6 @@ from gradehouse.operators.statements import run_sql
 from gradehouse.sources.database import Database
 from gradehouse.sources.schemas import SCHEMAS
 
-# Integer columns by which the growing tables are cut for parallel reads. Grades are cut by their
-# own id, which spreads evenly, rather than by subject, where one course may fill a range.
-RANGE_COLUMNS = {
-    "note": "id_note",
-    "etudiant": "id_classe",
-    "classe": "id_classe",
-    "professeur": "id_professeur",
-    "enseigner": "id_professeur",
-    "concerner": "id_classe",
-    "note_journal": "id_journal",
-    "etudiant_journal": "id_journal",
-    "etudiant_json": "id_envoi",
-    "note_texte": "id_ligne",
-}
-
 
 class School(ABC):
     """``school["note"]`` is that table, with the columns and types of ``SCHEMAS``."""
@@ -59,8 +44,11 @@ class School(ABC):
         """Run Spark SQL in which the school's tables are known by name."""
         return run_sql(self.spark, query, self._tables(), self.__getitem__)
 
-    def extract(self, query: str) -> DataFrame:
-        """Run a query in the source's own dialect, as close to the data as possible."""
+    def extract(self, query: str, split_by: str | None = None) -> DataFrame:
+        """Run a query in the source's own dialect, as close to the data as possible.
+
+        A database needs ``split_by``, an integer column of the result, to deliver it in parallel.
+        """
         return self.sql(query)
 
     def stream(self, table: str, **options: str) -> DataFrame:
@@ -106,14 +94,11 @@ class DatabaseSchool(School):
         super().__init__(spark)
         self.database = database
 
-    def extract(self, query: str) -> DataFrame:
-        return self.database.read_query(self.spark, query)
+    def extract(self, query: str, split_by: str | None = None) -> DataFrame:
+        return self.database.read_query(self.spark, query, split_by)
 
     def _open(self, table: str) -> DataFrame:
-        if table in RANGE_COLUMNS:
-            rows = self.database.read_ranges(self.spark, table, RANGE_COLUMNS[table])
-        else:
-            rows = self.database.read_table(self.spark, table)
+        rows = self.database.read_table(self.spark, table)
         fields = StructType.fromDDL(SCHEMAS[table])
         return stage(rows.select(*(F.col(field.name).try_cast(field.dataType) for field in fields)))
 

@@ -3,7 +3,8 @@
 import pytest
 
 from gradehouse.catalog import JOBS, REPORTS, STREAMS
-from gradehouse.cli import AUDIT_FAILED, GATE_CLOSED, MONGO_URI_VARIABLE, main
+from gradehouse.cli import main
+from gradehouse.options import AUDIT_FAILED, GATE_CLOSED, MONGO_URI_VARIABLE
 from tests.comparing import assert_rows
 
 

@@ -43,6 +43,16 @@ def test_a_table_keeps_its_types_and_values_in_any_time_zone(spark, database, fo
         assert_matches_sql(database.read_table(spark, "etudiant"), folder, "FROM etudiant")
 
 
+def test_a_table_or_a_large_result_is_read_in_parallel(spark, database, folder):
+    table = database.read_table(spark, "note")
+    result = database.read_query(spark, "SELECT * FROM note; ", split_by="id_matiere")
+    for grades in (table, result):
+        assert grades.rdd.getNumPartitions() == database.connections
+        assert_matches_sql(grades, folder, "FROM note")
+    labels = database.read_table(spark, "(SELECT libelle FROM matiere) labels")
+    assert_matches_sql(labels, folder, "SELECT libelle FROM matiere")
+
+
 def test_the_database_evaluates_a_query(spark, database):
     assert_rows(database.read_query(spark, "SELECT COUNT(*) AS n FROM classe;"), [(5,)])
     assert_rows(database.key_bounds(spark, "note", "id_matiere"), [(-1, 2**40, 25)])
@@ -69,8 +79,10 @@ def test_a_refresh_from_the_database_equals_one_from_files(spark, database, fold
     assert_matches_sql(warehouse.read("fait_notes"), folder, FACT_GRADES_SQL)
 
 
-def test_a_migration_runs_its_query_in_the_database(spark, database, folder):
-    assert_matches_sql(table_migration(spark, database), folder, TABLE_MIGRATION_SQL)
+@pytest.mark.parametrize("split_by", [None, "id_classe"])
+def test_a_migration_runs_its_query_in_the_database(spark, database, folder, split_by):
+    stored = table_migration(spark, database, split_by=split_by)
+    assert_matches_sql(stored, folder, TABLE_MIGRATION_SQL)
 
 
 def test_the_password_shows_in_no_plan_or_log_line(spark, database, capsys):

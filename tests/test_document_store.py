@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from gradehouse.cli import MONGO_URI_VARIABLE, main
+from gradehouse.cli import main
 from gradehouse.jobs.publishing import document_batch_write, mirror_warehouse
 from gradehouse.jobs.refresh import OUTPUTS, warehouse_refresh
+from gradehouse.options import MONGO_URI_VARIABLE
 from gradehouse.plans.dimensions import DIMENSIONS
 from gradehouse.sinks.document_store import FolderStore, MongoStore, replace_collection
 from gradehouse.sinks.warehouse import Warehouse
