@@ -32,9 +32,13 @@ class Timeline:
     sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, time: str) -> Self:
-        """Lay out events. They are read more than once, so stage what is costly to compute."""
-        hot = find_hot_keys(rows, [key])
+    def of(cls, rows: DataFrame, key: str, time: str, probe: DataFrame | None = None) -> Self:
+        """Lay out events. They are read more than once, so stage what is costly to compute.
+
+        Args:
+            probe: a frame with about the same keys that is cheaper to scan for hot ones.
+        """
+        hot = find_hot_keys(rows if probe is None else probe, [key])
         if hot is None:
             return cls(rows, key, time, sliced=False)
         # As in Spark's range partitioning, the cuts come from a small sample of the times.

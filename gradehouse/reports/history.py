@@ -44,9 +44,9 @@ def class_at_grade_date(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     records = enrolments.unionByName(saves, allowMissingColumns=True)
-    events = grades.unionByName(records, allowMissingColumns=True)
+    events = grades.unionByName(records, allowMissingColumns=True).where(F.isnotnull("id_etudiant"))
     return (
-        Timeline.of(events.where(F.isnotnull("id_etudiant")), "id_etudiant", "day")
+        Timeline.of(events, "id_etudiant", "day", probe=school["note"])
         .with_previous(current_class=F.col("enrolment"), then=F.col("save"))
         .select(
             "id_fait",
