@@ -12,6 +12,7 @@ class Files:
         self.system = self.path(root).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self.system.exists(self.path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -22,6 +23,7 @@ class Files:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self.system.open(self.path(path))
         try:
             return stream.readAllBytes().decode()

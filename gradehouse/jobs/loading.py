@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple, Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -37,7 +37,8 @@ class LoadReport(NamedTuple):
     stored: int
     nulls: list[Row]
 
-    def logged(self) -> "LoadReport":
+    def logged(self) -> Self:
+        """Write the report to the log, and pass it on."""
         for field in self.nulls:
             log.info("%s.%s is null in %d of %d rows (%.1f%%)", self.table, *field)
         log.info("%s: %d rows extracted, %d stored", self.table, self.extracted, self.stored)

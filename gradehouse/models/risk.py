@@ -43,6 +43,7 @@ class Line(NamedTuple):
 
     @classmethod
     def fit(cls, folds: Iterable[Row]) -> Self:
+        """The line through the students of some folds, given each fold's sums."""
         folds = list(folds)
         n, x, y, xx, xy, yy = (
             math.fsum(fold[name] for fold in folds) for name in ("n", "x", "y", "xx", "xy", "yy")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from gradehouse.operators.sizes import estimated_bytes, is_small, shuffle_tasks
 from gradehouse.operators.skew import find_hot_keys, slice_count
 
-# Stored bytes of a table that one task may hash. In memory they take up to twenty times as much.
-MAX_HASHED_BYTES = 4 * 2**20
+# Stored bytes of a table that may be hashed per shuffle partition. Ids take ten to forty times as
+# much in memory. Where Spark merges small partitions, its advisory partition size is the bound.
+MAX_HASHED_BYTES = 2 * 2**20
 
 _SALT = "_salt"
 

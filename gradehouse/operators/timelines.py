@@ -52,6 +52,7 @@ class Timeline:
         return cls(rows.withColumn(_SLICE, number), key, time, sliced=True)
 
     def where(self, condition: Column) -> Self:
+        """Keep some events. Later steps look only at these."""
         kept = self.rows.where(condition)
         return replace(self, rows=stage(kept) if self.sliced else kept)
 
@@ -70,6 +71,7 @@ class Timeline:
         return replace(self, rows=rows.withColumn(name, number.cast("long")).drop(_CARRIED))
 
     def select(self, *columns: Column | str) -> DataFrame:
+        """The events as a plain DataFrame with these columns."""
         return self.rows.select(*columns)
 
     def _with_nearest(
