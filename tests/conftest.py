@@ -35,13 +35,20 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_school():
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+def sample_folders():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_school():
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def small_school(sample_folders):
+    return sample_folders / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_school(sample_folders):
+    return sample_folders / "sf0.01"
 
 
 @pytest.fixture(scope="session")
