@@ -53,7 +53,9 @@ def _add_word(
 
 def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: float) -> np.ndarray:
     """What the likelihood gains if a word with these neighbouring classes joins each class."""
-    now, own, sizes = _weigh(pairs), pairs.diagonal(), pairs.sum(axis=1)
+    now, own = _weigh(pairs), pairs.diagonal()
+    # With the word taken out, a class's row also lacks its tokens that come before the word.
+    sizes = pairs.sum(axis=1) + before
     with_others = _weigh(pairs + after) - now + (_weigh(pairs.T + before) - now.T)
     with_itself = _weigh(own + after + before + doubled) - _weigh(own)
     growth = _weigh(sizes + after.sum() + doubled) - _weigh(sizes)
