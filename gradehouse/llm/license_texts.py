@@ -1,6 +1,7 @@
 """The public wording of common licences and of their usual notices, by SPDX identifier."""
 
 from collections.abc import Iterator
+from itertools import product
 
 _NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
@@ -140,7 +141,7 @@ def known_texts() -> Iterator[tuple[str, str]]:
             yield identifier, f"{title}\n{RESERVED}\n{wording}"
     for identifier, names in NAMES.items():
         yield identifier, f"SPDX-License-Identifier: {identifier}"
-        for name in (identifier, *names):
-            for opening in OPENINGS:
-                for article in ("", "a", "the"):
-                    yield identifier, f"{opening} {article} {name}"
+        # Spaces do not count in a digest, so "a GPL" would be taken for "AGPL".
+        articles = ("", "the", "a") if identifier.startswith("CC") else ("", "the")
+        for notice in product(OPENINGS, articles, (identifier, *names)):
+            yield identifier, " ".join(notice)
