@@ -78,9 +78,9 @@ def cut_repeats(documents: DataFrame, index: SuffixIndex, group_rows: int = 1000
 
 def _id_ranges(documents: DataFrame, count: int) -> list[DataFrame]:
     """About equal batches. Where files are in id order, each batch skips those of the others."""
-    shares = [step / count for step in range(1, count)]
-    cuts = sorted({int(cut) for cut in documents.approxQuantile("doc_id", shares, 0.01)})
-    cuts = [cut for cut in cuts if cut < 2**63]
+    shares = [step / count for step in range(count)]
+    (firsts,) = documents.agg(F.percentile_approx("doc_id", shares)).first()
+    cuts = sorted(set(firsts or ()))[1:]
     if not cuts:
         return [documents]
     doc_id = F.col("doc_id")
