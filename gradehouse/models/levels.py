@@ -2,112 +2,101 @@
 
 Each grade is modelled as the overall mean plus a student effect plus a subject effect, and all
 effects are fitted together by ridge regression. Given the subject effects, each student's effect
-is a shrunken mean, so only the subject effects take real solving.
+is a shrunken mean, so only the subject effects take real solving. That is done by conjugate
+gradients on Spark tables, in the same way for any number of students and subjects.
 """
 
-import math
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradehouse.functions.grades import on_scale
 from gradehouse.models.expectations import attributed_grades
-from gradehouse.operators.cross_products import cross_products
-from gradehouse.operators.joins import lookup
-from gradehouse.operators.staging import small_frame, stage
+from gradehouse.operators.joins import even_join, lookup
+from gradehouse.operators.staging import stage, stage_in_buckets
 from gradehouse.sources.school import Source, open_school
 
 DEFAULT_PENALTY = 5.0
 
-# Up to this many subjects, their equations are solved as one matrix of at most 8 MB.
-MAX_DIRECT_SUBJECTS = 1000
-
-# Beyond that, sweeps go on until no effect can still move by this many points.
-TOLERANCE = 1e-4
-
-_SUBJECT_EFFECTS = "id_matiere bigint, effect double"
+# The search ends once refitting any one subject would move its effect by less than this.
+TOLERANCE = 1e-5
 
 
 def adjusted_grade_levels(
-    spark: SparkSession,
-    source: Source,
-    penalty: float = DEFAULT_PENALTY,
-    max_direct_subjects: int = MAX_DIRECT_SUBJECTS,
+    spark: SparkSession, source: Source, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """Each student's mean as it would be in subjects of average severity, from grades on scale."""
+    if penalty <= 0:
+        raise ValueError("without a positive penalty, the effects are not unique")
     grades = attributed_grades(open_school(spark, source)).where(on_scale(F.col("valeur")))
     sums = F.count("*").alias("n"), F.sum("note").alias("total")
-    totals = grades.rollup("id_matiere").agg(*sums).orderBy(F.asc_nulls_first("id_matiere"))
-    overall, *subjects = totals.take(max_direct_subjects + 2) or [None]
-    mean = overall.total / overall.n if overall else 0.0
+    # Stored by student, the cells are never shuffled again while the subjects can be broadcast.
+    cells = stage_in_buckets(grades.groupBy("id_etudiant", "id_matiere").agg(*sums), "id_etudiant")
+    (mean,) = cells.agg(F.zeroifnull(F.sum("total") / F.sum("n"))).first()
+    surplus = F.col("total") - F.col("n") * mean
 
-    cells = grades.groupBy("id_etudiant", "id_matiere").agg(
-        F.count("*").alias("n"), F.sum(F.col("note") - mean).alias("surplus")
-    )
-    if len(subjects) <= max_direct_subjects:
-        # A student has at most one cell per subject, which bounds the list.
-        own = F.collect_list(F.struct("id_matiere", "n", "surplus")).alias("cells")
-        students = stage(cells.groupBy("id_etudiant").agg(own, F.sum("n").alias("nb_notes")))
-        effects = _solve_directly(students, subjects, mean, penalty)
-        cells = students.select("id_etudiant", F.inline("cells"))
-    else:
-        cells = stage(cells)
-        effects = _solve_by_sweeps(cells, penalty)
-    return _best_effects(cells, effects, "id_matiere", "id_etudiant", penalty).select(
-        "id_etudiant", "nb_notes", (mean + F.col("effect")).alias("adjusted_mean")
+    effects = _subject_effects(cells, surplus, penalty)
+    own_effect = F.sum(surplus - F.col("n") * F.col("effect")) / (F.sum("n") + penalty)
+    return (
+        lookup(cells, effects, "id_matiere", spread_by="id_etudiant")
+        .groupBy("id_etudiant")
+        .agg(F.sum("n").alias("nb_notes"), (mean + own_effect).alias("adjusted_mean"))
     )
 
 
-def _best_effects(
-    cells: DataFrame, effects: DataFrame, given: str, wanted: str, penalty: float
-) -> DataFrame:
-    """The optimal effect of each ``wanted`` key, with the effects of the ``given`` keys fixed."""
-    unexplained = F.sum(F.col("surplus") - F.col("n") * F.zeroifnull("effect"))
+def _left_to_subjects(cells: DataFrame, amount: Column, penalty: float) -> DataFrame:
+    """Per subject: its grades ``n``, and what is ``left`` of an amount once students are fitted."""
+    student = Window.partitionBy("id_etudiant")
+    own_effect = F.sum(amount).over(student) / (F.sum("n").over(student) + penalty)
     return (
-        lookup(cells, effects.select(given, "effect"), given, "left", spread_by=wanted)
-        .groupBy(wanted)
-        .agg(F.sum("n").alias("nb_notes"), (unexplained / (F.sum("n") + penalty)).alias("effect"))
+        cells.withColumn("left", amount - F.col("n") * own_effect)
+        .groupBy("id_matiere")
+        .agg(F.sum("n").alias("n"), F.sum("left").alias("left"))
     )
 
 
-def _solve_directly(
-    students: DataFrame, subjects: list[Row], mean: float, penalty: float
-) -> DataFrame:
-    """Eliminate all students from the normal equations in one pass, and solve what remains.
+def _subject_effects(cells: DataFrame, surplus: Column, penalty: float) -> DataFrame:
+    """Solve the subjects' normal equations, from which the students have been eliminated.
 
-    What remains, the Schur complement, has one equation per subject however many students there
-    are. ``subjects`` holds their ids in ascending order, with the count and sum of their grades.
+    In the form of Chronopoulos and Gear (1989), a step takes one pass over the cells, and both of
+    its inner products are observed while its result is written.
     """
-
-    def entry(cell: Column) -> Column:
-        share = cell.n / (F.col("nb_notes") + penalty)
-        return cell.withField("item", cell.id_matiere).withField("share", share)
-
-    vectors = students.select(F.transform("cells", entry))
-    products = {"coupling": ("share", "n"), "pull": ("share", "surplus")}
-    absorbed = cross_products(vectors, products).toArrow()
-
-    ids, counts, totals = (np.array([row[index] for row in subjects]) for index in range(3))
-    row, column = (ids.searchsorted(absorbed[name].to_numpy()) for name in ("item_a", "item_b"))
-    system = np.diag(counts + float(penalty))
-    system[row, column] -= absorbed["coupling"].to_numpy()
-    surplus = totals - mean * counts - np.bincount(row, absorbed["pull"].to_numpy(), len(ids))
-    effects = np.linalg.solve(system, surplus)
-    return small_frame(students.sparkSession, zip(ids.tolist(), effects.tolist()), _SUBJECT_EFFECTS)
-
-
-def _solve_by_sweeps(cells: DataFrame, penalty: float) -> DataFrame:
-    """Refit students and subjects in turn, which converges for any number of either."""
-    effects = small_frame(cells.sparkSession, [], _SUBJECT_EFFECTS)
-    last_step = math.nan
+    residual, response = F.col("residual"), F.col("response")
+    refit = residual / (F.col("n") + penalty)
+    subjects = (
+        stage(_left_to_subjects(cells, surplus, penalty))
+        .withColumnRenamed("left", "residual")
+        .withColumns(dict.fromkeys(("effect", "direction", "pull"), F.lit(0.0)))
+    )
+    error = step = None
     while True:
-        students = stage(_best_effects(cells, effects, "id_matiere", "id_etudiant", penalty))
-        refitted = stage(_best_effects(cells, students, "id_etudiant", "id_matiere", penalty))
-        before = effects.select("id_matiere", F.col("effect").alias("before"))
-        moves = refitted.join(before, "id_matiere", "left")
-        step = moves.agg(F.max(F.abs(F.col("effect") - F.zeroifnull("before")))).first()[0]
-        # Steps shrink geometrically, so those still to come add up to less than step / (1 - ratio).
-        if not step or step < TOLERANCE * (1 - step / last_step):
-            return refitted
-        effects, last_step = refitted, step
+        trial = subjects.select("id_matiere", refit.alias("trial"))
+        tried = lookup(cells, trial, "id_matiere", spread_by="id_etudiant")
+        left = _left_to_subjects(tried, F.col("n") * F.col("trial"), penalty).drop("n")
+        seen = Observation()
+        subjects = stage(
+            even_join(left, subjects, "id_matiere")
+            .withColumn("response", F.col("left") + penalty * refit)
+            .drop("left")
+            .observe(
+                seen,
+                F.zeroifnull(F.max(F.abs(refit))).alias("largest_refit"),
+                F.sum(residual * refit).alias("error"),
+                F.sum(response * refit).alias("curvature"),
+            )
+        )
+        found = seen.get
+        if found["largest_refit"] < TOLERANCE:
+            return subjects.select("id_matiere", "effect")
+        momentum = found["error"] / error if error else 0.0
+        error = found["error"]
+        step = error / (found["curvature"] - (momentum * error / step if step else 0.0))
+        direction = refit + momentum * F.col("direction")
+        pull = response + momentum * F.col("pull")
+        subjects = subjects.withColumns(
+            {
+                "effect": F.col("effect") + step * direction,
+                "residual": residual - step * pull,
+                "direction": direction,
+                "pull": pull,
+            }
+        )

@@ -3,7 +3,8 @@
 An assessment is one class's grades in one subject, on one day, of one type. Its grades are set
 against what its own students usually get in such a subject, so a weak class or a hard subject is
 no anomaly. How far assessments normally stray is then learnt from all of them, by quartiles,
-which the anomalies themselves hardly move.
+which the anomalies themselves hardly move. Chance moves a small assessment more than a large one,
+so it must stray further to be flagged.
 """
 
 from dataclasses import replace
@@ -19,8 +20,7 @@ from gradehouse.sources.school import Source, open_school
 
 ASSESSMENT = ("id_classe", "id_matiere", "date_evaluation", "type_evaluation")
 
-# Smaller assessments say too little. A normal variable passes the limit 3 times in a million.
-MIN_GRADES = 8
+# A normal variable passes the limit 3 times in a million.
 DEFAULT_LIMIT = 4.5
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
@@ -29,9 +29,9 @@ _LEAST_SCALE = 0.05
 
 
 def unusual_marking_detection(
-    spark: SparkSession, source: Source, limit: float = DEFAULT_LIMIT, min_grades: int = MIN_GRADES
+    spark: SparkSession, source: Source, limit: float = DEFAULT_LIMIT
 ) -> DataFrame:
-    """Every assessment of some size, with an anomaly ``score`` in standard deviations.
+    """Every assessment, however small, with an anomaly ``score`` in standard deviations.
 
     Those above ``limit`` are ``flagged``, and ``reasons`` lists what stands out: ``too_high``,
     ``too_low``, ``too_uniform``, ``too_erratic``, ``many_missing`` or ``many_off_scale``.
@@ -43,8 +43,7 @@ def unusual_marking_detection(
     classes = school["etudiant"].select("id_etudiant", "id_classe")
     seated = stage(even_join(classes, model.students, "id_etudiant", "left"))
     expected = replace(model, students=seated).predict(grades, "expected")
-    assessments = _describe(expected.dropna(subset=ASSESSMENT))
-    assessments = stage(assessments.where(F.col("nb_rows") >= min_grades))
+    assessments = stage(_describe(expected.dropna(subset=ASSESSMENT)))
 
     signs = _warning_signs(assessments)
     scored = assessments.withColumns(signs).withColumn("score", F.greatest(F.lit(0.0), *signs))
@@ -81,14 +80,19 @@ def _warning_signs(assessments: DataFrame) -> dict[str, Column]:
     }
     counts = ("nb_missing", "nb_off_scale")
     usual = assessments.agg(
-        *(F.percentile_approx(value, 0.5).alias(name) for name, value in features.items()),
+        *(_quantile(value, 0.5).alias(name) for name, value in features.items()),
+        _scale(features["shift"]).alias("shift_scale"),
+        _quantile(F.col("nb_valid"), 0.5).alias("size"),
         *(((F.sum(name) + 1) / (F.sum("nb_rows") + 2)).alias(name) for name in counts),
     ).first()
 
-    # Chance moves a figure less the more grades it rests on.
-    weighted = {
-        name: (value - F.lit(usual[name])) * F.sqrt("nb_valid") for name, value in features.items()
-    }
+    # A mean varies with the paper, however many sit it, and with each grade's own luck.
+    luck = (usual.scatter or 0.0) ** 3
+    paper = max(usual.shift_scale**2 - luck / (usual.size or 1), _LEAST_SCALE**2)
+    freedom = F.sqrt(F.col("nb_valid") - 1)
+    precision = 1 / F.sqrt(paper + F.try_divide(F.lit(luck), "nb_valid"))
+    weights = {"shift": precision, "spread": freedom, "scatter": freedom}
+    weighted = {name: (features[name] - F.lit(usual[name])) * weights[name] for name in features}
     scales = (_scale(value).alias(name) for name, value in weighted.items())
     spans = assessments.agg(*scales).first()
     shift, spread, scatter = (value / spans[name] for name, value in weighted.items())
@@ -102,8 +106,13 @@ def _warning_signs(assessments: DataFrame) -> dict[str, Column]:
     }
 
 
+def _quantile(value: Column, shares: float | list[float]) -> Column:
+    """Each assessment counts once per grade. Rounding leaves few distinct values to keep."""
+    return F.percentile(F.round(value, 2), shares, F.col("nb_valid"))
+
+
 def _scale(value: Column) -> Column:
-    quartiles = F.percentile_approx(value, [0.25, 0.75])
+    quartiles = _quantile(value, [0.25, 0.75])
     return F.greatest((quartiles[1] - quartiles[0]) / _QUARTILE_SPAN, F.lit(_LEAST_SCALE))
 
 

@@ -17,7 +17,6 @@ from gradehouse.sources.school import Source, open_school
 
 # The search ends after a pass that takes less than this share off the sum of squared distances.
 MIN_GAIN = 0.005
-MAX_PASSES = 50
 
 
 class Group(NamedTuple):
@@ -36,13 +35,12 @@ def student_profile_clusters(spark: SparkSession, source: Source, profiles: int
     points = stage(_points(open_school(spark, source)["note"]))
     label = _equal_groups(points, profiles)
     groups = _groups(points, label)
-    for _ in range(MAX_PASSES):
-        before = _cost(groups)
-        if before == 0:
-            break
+    while (before := _cost(groups)) > 0:
         label = _nearest(_centres(groups, profiles))
         groups = _groups(points, label)
-        if len(groups) == profiles and _cost(groups) > (1 - MIN_GAIN) * before:
+        # While a group is missing, any gain at all is worth another pass.
+        least_gain = MIN_GAIN if len(groups) == profiles else 0
+        if _cost(groups) >= (1 - least_gain) * before:
             break
 
     weakest_first = sorted(groups, key=lambda group: group.homework + group.exam)

@@ -25,10 +25,11 @@ FOLDS = 10
 # This year's mean starts with this many grades at the pass mark, so that one grade proves little.
 PRIOR_GRADES = 1
 
-# With fewer students to learn from, next year's mean is taken to be this year's, give or take 2.
-MIN_STUDENTS = 10
-DEFAULT_ERROR = 2.0
-MIN_ERROR = 0.1
+# Every line starts from this many imagined students, whose weight fades as real ones join them.
+# Their means spread by 3 around the pass mark, and stay the same next year, give or take 2.
+PRIOR_STUDENTS = 10
+PRIOR_SPREAD = 3.0
+PRIOR_ERROR = 2.0
 
 # The logistic curve with this slope is within 0.01 of the normal distribution function.
 _NORMAL_SLOPE = 1.702
@@ -37,22 +38,22 @@ _NORMAL_SLOPE = 1.702
 class Line(NamedTuple):
     """A least-squares line and the standard deviation of the points around it."""
 
-    intercept: float = 0.0
-    slope: float = 1.0
-    error: float = DEFAULT_ERROR
+    intercept: float
+    slope: float
+    error: float
 
     @classmethod
     def fit(cls, folds: Iterable[Row]) -> Self:
-        """The line through the students of some folds, given each fold's sums."""
-        folds = list(folds)
-        n, x, y, xx, xy, yy = (
-            math.fsum(fold[name] for fold in folds) for name in ("n", "x", "y", "xx", "xy", "yy")
-        )
-        if n < MIN_STUDENTS or (spread := xx - x * x / n) < 1e-9 * n:
-            return cls()
+        """The line through the imagined students and those of some folds, given their sums."""
+        square = PASS_MARK**2 + PRIOR_SPREAD**2
+        prior = {"n": 1, "x": PASS_MARK, "y": PASS_MARK, "xx": square, "xy": square}
+        prior["yy"] = square + PRIOR_ERROR**2
+        folds = [*folds, {name: PRIOR_STUDENTS * mean for name, mean in prior.items()}]
+        n, x, y, xx, xy, yy = (math.fsum(fold[name] for fold in folds) for name in prior)
+        spread = xx - x * x / n
         slope = (xy - x * y / n) / spread
-        unexplained = max(yy - y * y / n - slope**2 * spread, 0.0) / (n - 2)
-        return cls((y - slope * x) / n, slope, max(math.sqrt(unexplained), MIN_ERROR))
+        unexplained = (yy - y * y / n - slope**2 * spread) / n
+        return cls((y - slope * x) / n, slope, math.sqrt(unexplained))
 
 
 def at_risk_forecast(

@@ -12,7 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradehouse.files import Files
-from gradehouse.operators.sizes import is_small
+from gradehouse.operators.sizes import estimated_bytes, is_small, shuffle_tasks
+
+_MIN_BUCKET_BYTES = 2**20
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -31,13 +33,24 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    if (cleanup := _cleanup.get()) is not None:
-        # The folder has a new random name, and the write above has just created it.
-        files = Files(spark, folder)
-        cleanup.callback(files.system.delete, files.path(folder), True)
+    _remove_with_block(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Stage rows so that grouping them by ``key`` takes no further shuffle. No key may be hot."""
+    spark = rows.sparkSession
+    folder, name = scratch_folder(spark, "stage"), f"stage_{uuid.uuid4().hex}"
+    buckets = min(shuffle_tasks(rows), 1 + estimated_bytes(rows) // _MIN_BUCKET_BYTES)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=folder)
+    _remove_with_block(spark, folder)
+    staged = spark.table(name)
+    # The frame remembers the bucketing, and an external table's files outlive its name.
+    spark.sql(f"DROP TABLE {name}")
+    return staged
+
+
 @contextmanager
 def temporary_staging() -> Iterator[None]:
     """Remove the copies that ``stage`` makes inside this block when the block ends.
@@ -65,6 +78,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def _remove_with_block(spark: SparkSession, folder: str) -> None:
+    """The folder has a new random name, and the caller's own write has just created it."""
+    if (cleanup := _cleanup.get()) is not None:
+        files = Files(spark, folder)
+        cleanup.callback(files.system.delete, files.path(folder), True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

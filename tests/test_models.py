@@ -64,9 +64,10 @@ def test_no_input_gives_no_rows(spark, empty_school, model):
 
 
 @pytest.mark.parametrize(
-    ("school", "direct"), [("small_school", 1000), ("crowded_school", 1000), ("odd_school", 2)]
+    ("school", "settings"),
+    [("small_school", {}), ("crowded_school", NO_BROADCAST), ("odd_school", {})],
 )
-def test_levels_equal_a_dense_ridge_regression(spark, request, school, direct):
+def test_levels_equal_a_dense_ridge_regression(spark, request, school, settings):
     folder = request.getfixturevalue(school)
     rows = grades(folder, VALID)
     students = sorted(set(rows.id_etudiant))
@@ -76,8 +77,8 @@ def test_levels_equal_a_dense_ridge_regression(spark, request, school, direct):
     system = design.T @ design + 5 * np.eye(len(columns))
     effects = np.linalg.solve(system, design.T @ (rows.note - mean))
 
-    levels = adjusted_grade_levels(spark, folder, max_direct_subjects=direct).toPandas()
-    levels = levels.sort_values("id_etudiant")
+    with configured(spark, settings):
+        levels = adjusted_grade_levels(spark, folder).toPandas().sort_values("id_etudiant")
     assert list(levels.id_etudiant) == students
     assert list(levels.nb_notes) == list(design.sum(axis=0)[: len(students)])
     assert list(levels.adjusted_mean) == pytest.approx(mean + effects[: len(students)], abs=1e-4)
@@ -198,9 +199,30 @@ def test_planted_marking_errors_are_flagged_and_little_else(spark, medium_school
     assert [reason for reason in errors if reason not in reasons[victims[reason][:4]]] == []
 
 
+def test_every_assessment_is_scored_and_a_small_one_can_be_flagged(spark, medium_school):
+    keys = ", ".join(ASSESSMENT)
+    marks = "list(id_note ORDER BY id_note) FILTER (valeur BETWEEN 10 AND 20)"
+    sql = f"SELECT {keys}, {marks} FROM note JOIN etudiant USING (id_etudiant) GROUP BY ALL"
+    ids = {row[:4]: row[4] for row in rows_of(run_sql(medium_school, sql)) if None not in row[:4]}
+    large = next(key for key in ids if len(ids[key] or ()) > 10)
+
+    # Five grades become an assessment of their own. Their misplaced decimal point is made up.
+    school, five = open_school(spark, medium_school), F.col("id_note").isin(ids[large][:5])
+    spoilt = school["note"].withColumns(
+        {
+            "type_evaluation": F.when(five, "oral").otherwise(F.col("type_evaluation")),
+            "valeur": F.when(five, F.col("valeur") / 10).otherwise(F.col("valeur")),
+        }
+    )
+    result = unusual_marking_detection(spark, school.replacing(note=spoilt))
+    flagged = {row[:4]: row.flagged for row in result.collect()}
+    assert flagged.pop((*large[:3], "oral"))
+    assert flagged.keys() == ids.keys()
+
+
 def test_marking_copes_with_assessments_that_have_no_valid_grade(spark, odd_school):
     blank = regraded(spark, odd_school, "NULL")
-    scores = [row.score for row in unusual_marking_detection(spark, blank, min_grades=1).collect()]
+    scores = [row.score for row in unusual_marking_detection(spark, blank).collect()]
     assert scores and all(0 <= score < 4.5 for score in scores)
 
 
