@@ -2,8 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from gradehouse.functions.exact import percentage
+from gradehouse.operators.exact_json import exact_entries
 from gradehouse.operators.staging import stage
 
 # Documents keep their null fields, and their timestamps keep microseconds.
@@ -25,6 +27,12 @@ _PARSE_OPTIONS = {
     "maxNumLen": str(2**31 - 1),
 }
 
+# Spark's parser respells fractions, exponents and minus zero. It also refuses names over 50,000
+# characters and nesting over 1,000 deep, which texts within these bounds cannot hold.
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+_MAX_PLAIN_BYTES = 50_000
+_MAX_PLAIN_BRACKETS = 500
+
 
 def as_document(*columns: Column | str) -> Column:
     """The text of one JSON object with these fields, in this order. Dates become yyyy-MM-dd."""
@@ -36,8 +44,40 @@ def parse_documents(rows: DataFrame, text: str, fields: str | None = None) -> Da
 
     With ``fields``, a DDL list of string or variant fields, the document is a struct, and the
     last of a repeated name counts. Without, it is a map of all its entries. A value that is read
-    as a string and is not one gives its compact JSON text.
+    as a string and is not one gives its compact JSON text, with each number as it was spelled.
+
+    Only the rare texts that Spark's parser might alter or refuse are decoded outside the JVM.
     """
+    content = F.col(text)
+    unusual = (
+        (F.octet_length(content) > _MAX_PLAIN_BYTES)
+        | content.rlike(_RESPELLED_NUMBER)
+        | (F.regexp_count(content, F.lit(r"[\[{]")) > _MAX_PLAIN_BRACKETS)
+    ).eqNullSafe(True)
+    plain = _parse_plain(rows.where(~unusual), text, fields)
+    return plain.unionByName(_parse_exactly(rows.where(unusual), text, fields))
+
+
+def _parse_exactly(rows: DataFrame, text: str, fields: str | None) -> DataFrame:
+    entries = F.col("_entries")
+
+    def value(field: StructField) -> Column:
+        found = entries[field.name]
+        if field.dataType != VariantType():
+            return found["text"].alias(field.name)
+        as_string = F.when(found["is_string"], found["text"].cast("variant"))
+        return as_string.otherwise(F.try_parse_json(found["text"])).alias(field.name)
+
+    if fields:
+        document = F.when(entries.isNotNull(), F.struct(*map(value, StructType.fromDDL(fields))))
+    else:
+        document = F.transform_values(entries, lambda _, found: found["text"])
+    others = [name for name in rows.columns if name != text]
+    decoded = rows.withColumn("_entries", F.explode(F.array(exact_entries(F.col(text)))))
+    return decoded.select(*others, document.alias("document"))
+
+
+def _parse_plain(rows: DataFrame, text: str, fields: str | None) -> DataFrame:
     # Spark stops after the first JSON value and ignores what follows. To notice such leftovers,
     # the text is parsed inside an array that must go on with a marker made from the text's hash.
     marker = F.xxhash64(text).cast("string")
@@ -51,7 +91,8 @@ def parse_documents(rows: DataFrame, text: str, fields: str | None = None) -> Da
     rows = rows.withColumn("_parsed", F.explode(F.array(parsed)))
     items, damage = F.col("_parsed.items"), F.col("_parsed")[_CORRUPT]
     whole = damage.isNull() & (F.size(items) == 2) & (F.get(items, 1)[_END] == marker)
-    return rows.select(*others, F.when(whole, F.get(items, 0)).alias("document"))
+    document = F.get(items, 0).dropFields(_END) if fields else F.get(items, 0)
+    return rows.select(*others, F.when(whole, document).alias("document"))
 
 
 def field_profile(rows: DataFrame, text: str) -> DataFrame:

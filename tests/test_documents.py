@@ -5,9 +5,10 @@ import random
 
 import pytest
 
+from gradehouse.jobs.publishing import document_upsert
 from gradehouse.operators.documents import parse_documents
 from gradehouse.operators.staging import small_frame
-from gradehouse.plans.feeds import documents_to_rows, rows_to_documents
+from gradehouse.plans.feeds import document_field_profile, documents_to_rows, rows_to_documents
 from tests.comparing import assert_rows, run_sql
 from tests.schools import write_school
 
@@ -37,7 +38,7 @@ def decoded(text):
 
 @pytest.mark.parametrize("fields", ["a string, b string", None], ids=["struct", "map"])
 def test_only_well_formed_objects_are_parsed(spark, fields):
-    texts = damaged_texts()
+    texts = [*damaged_texts(), *(text.replace("-1.5e3", "7") for text in damaged_texts())]
     rows = small_frame(spark, zip(texts, texts), "text string, copy string")
     for text, document in parse_documents(rows, "copy", fields).collect():
         expected = decoded(text)
@@ -48,6 +49,25 @@ def test_only_well_formed_objects_are_parsed(spark, fields):
             assert set(document) == set(expected), text
 
 
+def test_numbers_keep_their_spelling_and_no_object_is_too_deep_or_long(spark, tmp_path):
+    deep, long_name = "[" * 5000 + "]" * 5000, "n" * 60_000
+    values = ["12345678.5", "0.0001", "0.12345678901234567890123", "1e400", "-0", "9" * 2000, deep]
+    texts = [f'{{"id_etudiant": "S{at}", "nom": {value}}}' for at, value in enumerate(values)]
+    texts += ['{"id_etudiant": "T", "nom": [ 1.50, {"\\u00e9" : "a b\\n"} ], "sexe": null}']
+    texts += [f'{{"id_etudiant": "U", "{long_name}": null}}', '{"id_etudiant": 2.50}']
+    school = write_school(tmp_path, etudiant_json=list(enumerate(texts)))
+
+    students = [(f"S{at}", value) for at, value in enumerate(values)]
+    students += [("T", '[1.50,{"é":"a b\\n"}]'), ("U", None)]
+    decoded = documents_to_rows(spark, school, strict=True).select("id_etudiant", "nom")
+    assert_rows(decoded, [*students, ("2.50", None)])
+    assert_rows(document_upsert(spark, school).select("id_etudiant", "nom"), students)
+    assert_rows(
+        document_field_profile(spark, school).select("field", "present", "null_count"),
+        [("id_etudiant", 10, 0), ("nom", 8, 0), ("sexe", 1, 1), (long_name, 1, 1)],
+    )
+
+
 def test_documents_give_back_their_rows(spark, odd_school):
     sql = "SELECT id_etudiant, nom, prenom, date_naissance::TEXT date_naissance, sexe FROM etudiant"
     students = run_sql(odd_school, sql).to_pylist()
