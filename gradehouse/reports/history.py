@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.functions.dates import school_year, wall_clock_seconds
+from gradehouse.functions.dates import school_year
 from gradehouse.functions.grades import PASS_MARK
 from gradehouse.operators.changes import latest
 from gradehouse.operators.joins import lookup
-from gradehouse.operators.staging import stage, stage_unless_small
+from gradehouse.operators.numbering import number_rows
+from gradehouse.operators.staging import stage_unless_small
 from gradehouse.operators.timelines import Timeline
 from gradehouse.plans.facts import credited_grades, enrolled_students
 from gradehouse.plans.journals import DELETE, same_grades, student_saves
 from gradehouse.sources.schemas import JOURNAL_ORDER
 from gradehouse.sources.school import Source, open_school
 
-# Earlier than any date counted in days, and than any time from year 1 on counted in seconds.
+# Earlier than any date counted in days.
 _BEGINNING = -(10**11)
 
 
@@ -88,20 +89,21 @@ def grade_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """Every logged change that altered a mark already given, with the value before and after.
 
     ``effect`` is ``now_passes`` or ``now_fails`` where the change crosses the pass mark, which an
-    exam board must confirm, and otherwise ``raised``, ``lowered`` or ``withdrawn``. Of the changes
-    made to a grade at one time, the last counts.
+    exam board must confirm, and otherwise ``raised``, ``lowered`` or ``withdrawn``. Changes made at
+    one time follow each other by number. A mark that comes after a blank or a delete is compared
+    with the last mark given.
     """
     school = open_school(spark, source)
     value = F.when(F.col("operation") != DELETE, F.col("valeur")).alias("valeur")
     journal = school["note_journal"].select("id_note", *JOURNAL_ORDER, value)
-    changes = latest(journal, ["id_note", "modifie_le"], ["id_journal"])
-    originals = same_grades(school["note"], journal)
-    states = changes.unionByName(originals.select("id_note", "valeur"), allowMissingColumns=True)
-    second = F.coalesce(wall_clock_seconds(F.col("modifie_le")), F.lit(_BEGINNING))
+    originals = same_grades(school["note"], journal).select("id_note", "valeur")
+    states = journal.distinct().unionByName(originals, allowMissingColumns=True)
+    # Unlike times, turns never tie, so even changes made all at once can be cut into slices.
+    states = number_rows(stage_unless_small(states), [*JOURNAL_ORDER, "id_note"], "turn")
 
-    old, new = F.col("before.valeur"), F.col("valeur")
+    old, new = F.col("last_mark"), F.col("valeur")
     effect = (
-        F.when(old.isNull() | (old == new), None)
+        F.when(old.isNull() | (old == new) | new.eqNullSafe(F.col("before.valeur")), None)
         .when(new.isNull(), "withdrawn")
         .when((old < PASS_MARK) & (new >= PASS_MARK), "now_passes")
         .when((old >= PASS_MARK) & (new < PASS_MARK), "now_fails")
@@ -109,8 +111,8 @@ def grade_corrections(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("lowered")
     )
     return (
-        Timeline.of(stage(states).withColumn("second", second), "id_note", "second")
-        .with_previous(before=F.struct("valeur"))
+        Timeline.of(states, "id_note", "turn")
+        .with_previous(before=F.struct("valeur"), last_mark=F.col("valeur"))
         .select(
             "id_journal",
             "id_note",

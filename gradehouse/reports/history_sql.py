@@ -32,16 +32,16 @@ WHERE m.former <> m.id_classe GROUP BY 1, 2, 3, 4, 5
 """
 
 GRADE_CORRECTIONS_SQL = """
-WITH changes AS (
-    SELECT id_journal, id_note, modifie_le, if(operation = 'D', NULL, valeur) AS new_valeur
+WITH states AS (
+    SELECT DISTINCT id_journal, id_note, modifie_le, if(operation = 'D', NULL, valeur) AS valeur
     FROM note_journal
-    QUALIFY row_number() OVER (PARTITION BY id_note, modifie_le ORDER BY id_journal DESC) = 1
+    UNION ALL BY NAME SELECT id_note, valeur FROM note
 ), steps AS (
-    SELECT id_journal, id_note, modifie_le,
-           if(row_number() OVER life = 1, valeur, lag(new_valeur) OVER life) AS old_valeur,
-           new_valeur
-    FROM changes LEFT JOIN note USING (id_note)
-    WINDOW life AS (PARTITION BY id_note ORDER BY modifie_le)
+    SELECT id_journal, id_note, modifie_le, lag(valeur IGNORE NULLS) OVER life AS old_valeur,
+           valeur AS new_valeur
+    FROM states
+    WINDOW life AS (PARTITION BY id_note ORDER BY modifie_le NULLS FIRST, id_journal)
+    QUALIFY valeur IS DISTINCT FROM lag(valeur) OVER life
 )
 SELECT *, CASE WHEN new_valeur IS NULL THEN 'withdrawn'
                WHEN (old_valeur >= 10) <> (new_valeur >= 10)

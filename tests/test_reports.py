@@ -62,7 +62,7 @@ def test_an_id_is_suggested_only_if_it_is_the_only_lookalike(spark, tmp_path):
     )
 
 
-def test_each_correction_is_compared_with_the_state_just_before_it(spark, tmp_path):
+def test_each_correction_is_compared_with_the_last_mark_given(spark, tmp_path):
     def change(number, day, value, operation="U"):
         return number, f"2026-09-0{day}", operation, 2, "examen", "2025-07-01", value, "E1", 1
 
@@ -76,16 +76,23 @@ def test_each_correction_is_compared_with_the_state_just_before_it(spark, tmp_pa
         change(6, 5, "11.00", "I"),
         change(7, 6, "3.00"),
         change(8, 7, "2.00"),
+        change(10, 8, None),
+        change(11, 8, None, "D"),
+        change(12, 8, "15.00", "I"),
     ]
     school = write_school(tmp_path, **WORKED_EXAMPLE, note_journal=journal)
     assert_rows(
         grade_corrections(spark, school).select("id_journal", "old_valeur", "effect"),
         [
-            (2, Decimal("9.99"), "now_passes"),
+            (1, Decimal("9.99"), "lowered"),
+            (2, Decimal("1.00"), "now_passes"),
             (4, Decimal("10.00"), "raised"),
             (5, Decimal("12.00"), "withdrawn"),
+            (6, Decimal("12.00"), "lowered"),
             (7, Decimal("11.00"), "now_fails"),
             (8, Decimal("3.00"), "lowered"),
+            (10, Decimal("2.00"), "withdrawn"),
+            (12, Decimal("2.00"), "now_passes"),
         ],
     )
 
