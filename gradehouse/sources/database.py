@@ -1,7 +1,9 @@
 """Reading a relational database over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,17 @@ DEFAULT_CONNECTIONS = 4
 # Without a fetch size, some databases hand a task its whole result at once.
 FETCH_SIZE = 10_000
 
+# A range is put together from about this many bins or more. A coarse bin is cut in at least this
+# many, so that a few passes get past any outlier.
+_BINS_PER_RANGE = 8
+_MIN_SPLIT = 256
+
+
+class _Bin(NamedTuple):
+    low: int
+    high: int
+    rows: int
+
 
 @dataclass(frozen=True)
 class Database:
@@ -33,8 +46,7 @@ class Database:
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
         """A whole table, with the database's own types.
 
-        It is read in parallel by its first integer column, if it has one. That is usually the
-        primary key, which spreads evenly and whose index gives the bounds at once.
+        It is read in parallel by its first integer column, if it has one.
         """
         whole = self._read(spark, dbtable=table)
         integers = [each.name for each in whole.schema if isinstance(each.dataType, IntegralType)]
@@ -44,7 +56,7 @@ class Database:
         """The result of a query that the database evaluates.
 
         Name an integer column of a large result as ``split_by`` to have it read in parallel. The
-        database then evaluates the query once for the bounds and once per range.
+        database then evaluates the query a few times to place the cuts, and once per range.
         """
         if split_by:
             return self.read_ranges(spark, f"({as_subquery(query)}) extracted", split_by)
@@ -69,26 +81,72 @@ class Database:
     ) -> DataFrame:
         """A whole table, read in parallel by ranges of an integer column.
 
-        ``bounds`` are the least and greatest value, and are asked of the database if left out.
-        They only place the cuts: rows with a null or outlying value are read all the same. A
-        column without values is read in one piece.
+        Without ``bounds``, the database is asked how the values are spread, and the ranges get
+        about equally many rows. With a least and a greatest value, they get equal widths. Rows with
+        a null or outlying value are read either way. A column without values is read in one piece.
         """
-        low, high = bounds or self.key_bounds(spark, table, column).first()[:2]
-        if low is None:
+        ranges = ranges or self.connections
+        if bounds:
+            cutting = {"lowerBound": bounds[0], "upperBound": bounds[1], "numPartitions": ranges}
+            return self._read(spark, dbtable=table, partitionColumn=column, **cutting)
+        cuts = self._even_cuts(spark, table, column, ranges)
+        if not cuts:
             return self._read(spark, dbtable=table)
-        return self._read(
-            spark,
-            dbtable=table,
-            partitionColumn=column,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=ranges or self.connections,
-        )
+        predicates = [
+            f"{column} < {cuts[0]} OR {column} IS NULL",
+            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
+            f"{column} >= {cuts[-1]}",
+        ]
+        reader = spark.read.options(**self._options())
+        return _in_lower_case(reader.jdbc(self.url, table, predicates=predicates))
+
+    def _even_cuts(self, spark: SparkSession, table: str, column: str, ranges: int) -> list[int]:
+        """The first value of each range but the first, from a histogram that the database counts.
+
+        Bins that hold much of a range are counted again in finer bins, down to single values.
+        """
+        totals = f"MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n, COUNT(*) AS m"
+        low, high, filled, total = self.read_query(spark, f"SELECT {totals} FROM {table}").first()
+        bins = [_Bin(low, high, filled)] if filled else []
+        limit = total / (ranges * _BINS_PER_RANGE)
+        while coarse := [each for each in bins if each.rows > limit and each.low < each.high]:
+            finer = self.read_query(spark, _histogram_query(table, column, coarse, limit)).collect()
+            bins = sorted({*bins} - {*coarse} | {_Bin(*map(int, row)) for row in finer})
+
+        rows_before = list(accumulate((each.rows for each in bins), initial=total - filled))
+        cuts, first, taken = [], 0, 0
+        for remaining in range(min(ranges, len(bins)), 1, -1):
+            wanted = taken + (total - taken) / remaining
+            choices = range(first + 1, len(bins) - remaining + 2)
+            first = min((abs(rows_before[at] - wanted), at) for at in choices)[1]
+            cuts.append(bins[first].low)
+            taken = rows_before[first]
+        return cuts
 
     def _read(self, spark: SparkSession, **what: str | int) -> DataFrame:
+        return _in_lower_case(spark.read.load(format="jdbc", **self._options() | what))
+
+    def _options(self) -> dict[str, str | int]:
         access = {"url": self.url, "user": self.user, "password": self.password}
-        options = {"fetchsize": FETCH_SIZE, **self.options, **what}
-        options |= {name: value for name, value in access.items() if value is not None}
-        rows = spark.read.load(format="jdbc", **options)
-        # Some databases report unquoted names in capitals, others in lower case.
-        return rows.toDF(*(name.lower() if name.isupper() else name for name in rows.columns))
+        given = {name: value for name, value in access.items() if value is not None}
+        return {"fetchsize": FETCH_SIZE, **self.options, **given}
+
+
+def _histogram_query(table: str, column: str, coarse: Sequence[_Bin], limit: float) -> str:
+    """SQL that cuts each coarse bin into equal widths, enough for an even spread to be fine."""
+    cases = []
+    for each in coarse:
+        width = max(1, (each.high - each.low) // max(_MIN_SPLIT, int(2 * each.rows / limit)))
+        cases.append((f"WHEN {column} BETWEEN {each.low} AND {each.high}", width))
+    outer = " ".join(f"{case} THEN {number}" for number, (case, _) in enumerate(cases))
+    inner = " ".join(f"{case} THEN {column} - MOD({column}, {width})" for case, width in cases)
+    return (
+        "SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n "
+        f"FROM (SELECT {column} AS k, CASE {outer} END AS a, CASE {inner} END AS b FROM {table}) t "
+        "WHERE a IS NOT NULL GROUP BY a, b"
+    )
+
+
+def _in_lower_case(rows: DataFrame) -> DataFrame:
+    """Some databases report unquoted names in capitals, others in lower case."""
+    return rows.toDF(*(name.lower() if name.isupper() else name for name in rows.columns))

@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradehouse.jobs.publishing import table_migration
 from gradehouse.jobs.publishing_sql import TABLE_MIGRATION_SQL
@@ -69,6 +70,16 @@ def test_every_row_is_read_once_whatever_the_bounds(spark, database, folder, bou
     assert_matches_sql(grades, folder, "FROM note")
 
 
+def test_ranges_hold_about_equally_many_rows_however_the_values_are_spread(spark, database):
+    key = "CASE WHEN id < 3 THEN shiftleft(1L, 62) * (id - 1) WHEN id % 20 = 0 THEN NULL"
+    key += " WHEN id % 10 = 1 THEN 7 ELSE bigint(pow(id % 211, 4)) END AS K"
+    access = {"user": database.user, "password": database.password}
+    spark.range(4000).selectExpr(key).write.jdbc(database.url, "skewed", properties=access)
+    tasks = database.read_table(spark, "skewed").groupBy(F.spark_partition_id()).count()
+    sizes = [task["count"] for task in tasks.collect()]
+    assert (len(sizes), sum(sizes)) == (4, 4000) and max(sizes) < 0.3 * 4000
+
+
 def test_a_column_without_values_is_read_in_one_piece(spark, database):
     assert_rows(database.read_ranges(spark, "vacant", "id"), [])
     assert_rows(database.read_ranges(spark, "blank", "id"), [(None,)])
