@@ -17,7 +17,10 @@ _BLOCK_ROWS = 32_768
 
 
 def cross_products(
-    vectors: DataFrame, products: Mapping[str, tuple[str, str]], total_type: str = "double"
+    vectors: DataFrame,
+    products: Mapping[str, tuple[str, str]],
+    total_type: str = "double",
+    each_pair_once: bool = False,
 ) -> DataFrame:
     """Multiply a sparse matrix's transpose with the matrix.
 
@@ -26,6 +29,7 @@ def cross_products(
             ``item``, the matrix column, and any number of non-null numeric weights.
         products: for each output column, the weight to take from either item.
         total_type: the type in which partial sums are added; a decimal keeps whole numbers exact.
+        each_pair_once: pair an item only with those after it in its array.
 
     Returns:
         ``item_a``, ``item_b`` and the sums, for every two items that share a row.
@@ -47,7 +51,9 @@ def cross_products(
         lengths = block.value_lengths().to_numpy()
         row_length, row_end = np.repeat(lengths, lengths), np.repeat(lengths.cumsum(), lengths)
         for item, own in zip(items, np.split(codes.argsort(kind="stable"), uses.cumsum())):
-            sizes = row_length[own]
+            sizes = row_end[own] - own - 1 if each_pair_once else row_length[own]
+            if not sizes.any():
+                continue
             left = np.repeat(own, sizes)
             right = np.arange(len(left)) + np.repeat(row_end[own] - sizes.cumsum(), sizes)
             partner = codes[right]

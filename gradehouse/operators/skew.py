@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from gradehouse.operators.sizes import shuffle_tasks
 
-# A key is hot if it holds a thousandth of the rows, so there are at most a thousand of them.
-MAX_HOT_KEYS = 1000
+# A key is hot if it holds one in this many rows, or as many as an average shuffle task gets. That
+# bounds the number of hot keys too.
+HOT_ONE_IN = 1000
 MIN_HOT_ROWS = 1000
 PROBE_RATE = 0.01
 MIN_SLICES = 64
 
 
 class HotKeys(NamedTuple):
-    """A condition that holds for the rows of the hot keys, and about how many those are."""
+    """A condition for the rows of the hot keys, about how many those are, and the keys' hashes."""
 
     condition: Column
     rows: float
+    hashes: tuple[int, ...]
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
@@ -28,7 +30,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     Frequencies are estimated on a sample of the key columns. The answer only decides how work is
     spread, never which rows take part in it.
     """
-    types = dict(rows.dtypes)
+    types, most = dict(rows.dtypes), max(HOT_ONE_IN, shuffle_tasks(rows))
     fingerprint = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
     counts = dict(
         rows.sample(PROBE_RATE, seed=0)
@@ -36,11 +38,13 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
         .count()
         .where(F.col("count") >= MIN_HOT_ROWS * PROBE_RATE)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(most + 1)
     )
     total = counts.pop(None, 0)
-    hot = {value: count for value, count in counts.items() if count * MAX_HOT_KEYS >= total}
-    return HotKeys(fingerprint.isin(*hot), sum(hot.values()) / PROBE_RATE) if hot else None
+    hot = {value: count for value, count in counts.items() if count * most >= total}
+    if not hot:
+        return None
+    return HotKeys(fingerprint.isin(*hot), sum(hot.values()) / PROBE_RATE, tuple(hot))
 
 
 def slice_count(rows: DataFrame) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.operators.joins import lookup
 from gradehouse.operators.sizes import is_small
-from gradehouse.operators.skew import MAX_HOT_KEYS, slice_count
+from gradehouse.operators.skew import find_hot_keys, slice_count
 from gradehouse.operators.staging import stage
 from gradehouse.plans.dimensions import OBSERVED, observed_values
 from gradehouse.sources.school import School, Source, open_school
@@ -31,25 +31,25 @@ FACT_COLUMNS = {
     "id_DimClasse_FK": "id_classe",
 }
 
-# Fewer than {most} students can each hold more than one in {most} grades, which bounds the
-# broadcast of "crowded". The grades of those students are salted.
+# One grouping of the grades serves both key maps. The grades of hot students, and the students of
+# hot classes, are salted.
 FACT_STATEMENT = """
-WITH days AS (
-    SELECT date_evaluation, rank() OVER (ORDER BY date_evaluation NULLS LAST) AS day_key
-    FROM note GROUP BY date_evaluation
-), kinds AS (
-    SELECT type_evaluation, rank() OVER (ORDER BY type_evaluation NULLS LAST) AS kind_key
-    FROM note GROUP BY type_evaluation
-), crowded AS (
-    SELECT id_etudiant, {slices} AS salts FROM note WHERE id_etudiant IS NOT NULL
-    GROUP BY id_etudiant HAVING count(*) * {most} > (SELECT count(*) FROM note)
-), grades AS (
-    SELECT /*+ BROADCAST(crowded) */ note.*, pmod(hash(id_note), coalesce(salts, 1)) AS salt
-    FROM note LEFT JOIN crowded USING (id_etudiant)
+WITH observed AS (
+    SELECT DISTINCT date_evaluation, type_evaluation FROM note
+), keys AS (
+    SELECT date_evaluation, type_evaluation,
+           dense_rank() OVER (ORDER BY date_evaluation NULLS LAST) AS day_key,
+           dense_rank() OVER (ORDER BY type_evaluation NULLS LAST) AS kind_key
+    FROM observed
+), classes AS (
+    SELECT id_classe, explode(sequence(0, {class_salts} - 1)) AS class_salt FROM classe
+), students AS (
+    SELECT *, pmod(hash(id_etudiant), {class_salts}) AS class_salt FROM etudiant
 ), enrolled AS (
-    SELECT /*+ BROADCAST(crowded) */
-           id_etudiant, id_classe, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
-    FROM etudiant SEMI JOIN classe USING (id_classe) LEFT JOIN crowded USING (id_etudiant)
+    SELECT id_etudiant, id_classe, explode(sequence(0, {student_salts} - 1)) AS salt
+    FROM students SEMI JOIN classes USING (id_classe, class_salt)
+), grades AS (
+    SELECT *, pmod(hash(id_note), {student_salts}) AS salt FROM note
 )
 SELECT id_note AS id_fait, valeur AS note, coefficient AS credit,
        day_key AS id_DimTemps_Fk, kind_key AS id_DimTypeEvaluation_FK,
@@ -58,8 +58,7 @@ SELECT id_note AS id_fait, valeur AS note, coefficient AS credit,
 FROM grades
 JOIN enrolled USING (id_etudiant, salt)
 JOIN matiere USING (id_matiere)
-JOIN days USING (date_evaluation)
-JOIN kinds USING (type_evaluation)
+JOIN keys USING (date_evaluation, type_evaluation)
 """
 
 
@@ -126,4 +125,16 @@ def fact_grades_sql(spark: SparkSession, source: Source) -> DataFrame:
     The grade keeps its decimal type.
     """
     school = open_school(spark, source)
-    return school.sql(FACT_STATEMENT.format(most=MAX_HOT_KEYS, slices=slice_count(school["note"])))
+    statement = FACT_STATEMENT.format(
+        student_salts=_salts(school["note"], school["etudiant"], "id_etudiant"),
+        class_salts=_salts(school["etudiant"], school["classe"], "id_classe"),
+    )
+    return school.sql(statement)
+
+
+def _salts(rows: DataFrame, table: DataFrame, key: str) -> str:
+    """SQL for the number of pieces into which a join with the table cuts the rows of a key."""
+    hot = None if is_small(table.select(key)) else find_hot_keys(rows, [key])
+    if hot is None:
+        return "1"
+    return f"if(xxhash64({key}) IN ({', '.join(map(str, hot.hashes))}), {slice_count(rows)}, 1)"

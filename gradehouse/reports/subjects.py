@@ -208,7 +208,7 @@ def subject_correlations(
         (mean * mean).alias("square"),
     )
     # A student has at most one entry per subject of the catalogue.
-    vectors = results.groupBy("id_etudiant").agg(F.collect_list(entry)).drop("id_etudiant")
+    vectors = results.groupBy("id_etudiant").agg(F.sort_array(F.collect_list(entry)))
     products = {
         "n": ("one", "one"),
         "a": ("mean", "one"),
@@ -217,10 +217,12 @@ def subject_correlations(
         "bb": ("one", "square"),
         "ab": ("mean", "mean"),
     }
-    sums = cross_products(vectors, products, "decimal(28,0)")
+    sums = cross_products(
+        vectors.drop("id_etudiant"), products, "decimal(28,0)", each_pair_once=True
+    )
     n, a, b, aa, bb, ab = map(F.col, products)
     spread = F.sqrt((n * aa - a * a).cast("double") * (n * bb - b * b).cast("double"))
-    return sums.where((F.col("item_a") < F.col("item_b")) & (n >= min_students)).select(
+    return sums.where(n >= min_students).select(
         F.col("item_a").alias("subject_a"),
         F.col("item_b").alias("subject_b"),
         n.cast("long").alias("students"),
