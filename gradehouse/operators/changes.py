@@ -1,4 +1,4 @@
-"""Reducing a log of changes to its outcome, and applying that to a table."""
+"""Reducing a log of changes to its outcome, applying that to a table, and finding it again."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.operators.joins import even_join
+from gradehouse.operators.picking import rows_without_keys
 
 DELETED = "_deleted"
 
@@ -25,5 +26,31 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
     ``changes`` holds one row per key, with the columns of ``rows`` and the flag ``DELETED``.
     """
-    untouched = even_join(rows, changes.select(key), key, "left_anti").select(*rows.columns)
+    untouched = rows_without_keys(rows, changes, key)
     return untouched.unionByName(changes.where(~F.col(DELETED)).select(*rows.columns))
+
+
+def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The inserts (``I``), updates (``U``) and deletes (``D``) that turn one table into another.
+
+    Both are unique in ``key``, which is never null. A change has the key, its ``operation``, the
+    new values, and for an update the ``changed_fields``. Null equals only null.
+    """
+    fields = [name for name in new.columns if name != key]
+    sides = (
+        rows.select(key, F.struct(*fields).alias(side))
+        for rows, side in ((old, "_old"), (new, "_new"))
+    )
+    before, after = F.col("_old"), F.col("_new")
+    operation = F.when(before.isNull(), "I").when(after.isNull(), "D").otherwise("U")
+    changed = (F.when(~before[name].eqNullSafe(after[name]), name) for name in fields)
+    return (
+        even_join(*sides, key, "full")
+        .where(~before.eqNullSafe(after))
+        .select(
+            key,
+            operation.alias("operation"),
+            "_new.*",
+            F.when(operation == "U", F.concat_ws(",", *changed)).alias("changed_fields"),
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gradehouse.functions.dates import wall_clock_seconds
 from gradehouse.operators.changes import DELETED, apply_changes, latest
 from gradehouse.operators.joins import even_join
+from gradehouse.operators.picking import rows_with_keys
 from gradehouse.operators.staging import stage_unless_small
 from gradehouse.operators.timelines import Timeline
 from gradehouse.sources.schemas import JOURNAL_ORDER, STUDENT_DETAILS
@@ -33,12 +34,9 @@ def changed_grades(school: School, changes: DataFrame) -> DataFrame:
 def same_grades(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows about the grades that ``changes`` are about.
 
-    Grades are numbered as they are entered, so the range of the changed ids lets a scan skip the
-    files of older and newer ones.
+    Grades are stored in the order of their ids, so a scan for a few skips most files and pages.
     """
-    first, last = changes.agg(F.min("id_note"), F.max("id_note")).first()
-    nearby = rows.where(F.col("id_note").between(first, last))
-    return even_join(nearby, changes.select("id_note").distinct(), "id_note", "left_semi")
+    return rows_with_keys(rows, changes, "id_note")
 
 
 def student_versions(school: School) -> DataFrame:

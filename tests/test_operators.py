@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
@@ -13,6 +14,7 @@ from gradehouse.operators.components import connected_components
 from gradehouse.operators.cross_products import cross_products
 from gradehouse.operators.joins import lookup
 from gradehouse.operators.numbering import number_rows, number_values
+from gradehouse.operators.picking import rows_with_keys, rows_without_keys
 from gradehouse.operators.skew import find_hot_keys
 from gradehouse.operators.staging import small_frame, stage, temporary_staging
 from gradehouse.operators.timelines import Timeline
@@ -56,6 +58,25 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, events):
         assert largest_task_share(lookup(events, table, "key", "left", spread_by="id")) < 1 / 8
 
 
+@pytest.mark.parametrize("count", [0, 5, 600])
+def test_picking_keys_equals_plain_joins_even_with_a_full_bitmap(spark, events, monkeypatch, count):
+    monkeypatch.setattr("gradehouse.operators.picking.MAX_BITMAP_ROWS", 16)
+    values = [None, *range(0, 7 * count, 7)]
+    keys = small_frame(spark, zip(values, values), "id int, key long")
+    with configured(spark, NO_BROADCAST):
+        picked = rows_with_keys(events, keys, "key", spread_by="id")
+        assert_rows(picked, rows_of(events.where(f"key % 7 = 0 AND key < {7 * count}")))
+        others = rows_without_keys(events, keys, "id")
+        assert_rows(others, rows_of(events.where(f"id % 7 > 0 OR id >= {7 * count}")))
+
+
+def test_with_more_tasks_a_smaller_share_is_hot(spark):
+    rows = spark.range(10**7).selectExpr("if(id % 2500 = 0, -1, id) AS key")
+    assert find_hot_keys(rows, ["key"]) is None
+    with patch("gradehouse.operators.skew.shuffle_tasks", return_value=20_000):
+        assert len(find_hot_keys(rows, ["key"]).hashes) == 1
+
+
 def test_lookup_refuses_joins_that_copies_would_falsify(events):
     with pytest.raises(ValueError, match="full"):
         lookup(events, events, "key", "full", spread_by="id")
