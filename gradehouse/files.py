@@ -22,6 +22,15 @@ class Files:
         entries = self.system.listStatus(self.path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def create_folder(self, path: str) -> tuple[str, str]:
+        """Create a folder. Returns the address of the file system it is really on, and its path.
+
+        A path without a scheme lies on the default file system, and a mount may lead on from there.
+        """
+        self.system.mkdirs(self.path(path))
+        place = self.system.resolvePath(self.path(path)).toUri()
+        return f"{place.getScheme()}://{place.getAuthority() or ''}", place.getPath()
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self.system.open(self.path(path))

@@ -13,6 +13,7 @@ from gradehouse.plans.quality import (
     FAILED,
     LATEST_REPORT,
     REPORTS,
+    missing_counts,
     source_report,
 )
 from gradehouse.sinks.warehouse import NotStoredError, Target, Warehouse, open_warehouse
@@ -41,12 +42,20 @@ def quality_report(
     The report is stamped with ``run_time``, by default now. Other stored reports are kept.
     """
     warehouse = open_warehouse(spark, target)
-    grades = open_school(spark, source)["note"]
-    report = source_report(grades, threshold, run_time or datetime.now(UTC))
-    warehouse.upsert(REPORTS, small_frame(spark, [report.first()], report.schema.toDDL()), "_id")
+    counts = missing_counts(open_school(spark, source)["note"])
+    publish_report(warehouse, counts, threshold, run_time)
     return latest_report(warehouse)
 
 
+def publish_report(
+    warehouse: Warehouse, counts: DataFrame, threshold: float, run_time: datetime | None
+) -> None:
+    """Store the latest report, given the ``missing_counts`` of all grades."""
+    report = source_report(counts, threshold, run_time or datetime.now(UTC))
+    row = small_frame(warehouse.spark, [report.first()], report.schema.toDDL())
+    warehouse.upsert(REPORTS, row, "_id")
+
+
 def year_end_quality_report(
     spark: SparkSession, source: Source, target: Target = None
 ) -> DataFrame:

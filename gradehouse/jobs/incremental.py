@@ -1,28 +1,29 @@
 """Updates of stored tables from the change journals, in place of a full reload.
 
 A journal holds all changes made since the state of the source tables. Each job first loads its
-table from the source if the target lacks it. Applying a journal twice changes nothing, so a job
-that stopped is simply run again.
+table from the source if the target lacks it, and then writes only the changes that the table has
+not had. Applying a change twice does no harm, so a job that stopped is simply run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.jobs.keys import ensure_surrogate_keys, extend_surrogate_keys, next_key
+from gradehouse.jobs.keys import (
+    ensure_surrogate_keys,
+    extend_surrogate_keys,
+    next_key,
+    replace_facts,
+)
+from gradehouse.jobs.ledger import unapplied
 from gradehouse.jobs.loading import load_dimensions, reload_table
 from gradehouse.operators.changes import DELETED, latest
 from gradehouse.operators.joins import even_join
-from gradehouse.operators.sizes import is_small
-from gradehouse.operators.staging import stage, stage_unless_small
+from gradehouse.operators.picking import rows_with_keys
+from gradehouse.operators.staging import stage
 from gradehouse.plans.dimensions import STUDENTS, student_members
 from gradehouse.plans.facts import FACTS, fact_table
 from gradehouse.plans.indicators import BY_STUDENT, student_indicators
-from gradehouse.plans.journals import (
-    changed_grades,
-    net_grade_changes,
-    same_grades,
-    student_versions,
-)
+from gradehouse.plans.journals import net_grade_changes, same_grades, student_versions
 from gradehouse.sinks.warehouse import Target, Warehouse, open_warehouse
 from gradehouse.sources.schemas import JOURNAL_ORDER, STUDENT_DETAILS
 from gradehouse.sources.school import School, Source, open_school
@@ -36,10 +37,11 @@ def upsert_with_outcome(
 ) -> DataFrame:
     """Upsert, and return the stored table with each row ``kept``, ``replaced`` or ``inserted``."""
     before = warehouse.read(table).select(key)
-    warehouse.upsert(table, rows, key, among)
+    if not (rows if among is None else among).isEmpty():
+        warehouse.upsert(table, rows, key, among)
     # Only the changed keys are ever joined to the table, so a small change shuffles none of it.
     changed = rows.select(key)
-    replaced = even_join(before, changed, key, "left_semi").withColumn("outcome", F.lit("replaced"))
+    replaced = rows_with_keys(before, changed, key).withColumn("outcome", F.lit("replaced"))
     outcomes = stage(changed.join(replaced, key, "left").fillna({"outcome": "inserted"}))
     return even_join(warehouse.read(table), outcomes, key, "left").fillna({"outcome": "kept"})
 
@@ -48,13 +50,15 @@ def grade_changes_merge(spark: SparkSession, source: Source, target: Target = No
     """Merge the journal's inserts, corrections and deletes into the stored copy of the grades.
 
     A correction of an unknown grade inserts it, and a delete of an unknown grade does nothing.
+    ``outcome`` tells what this run did to each grade.
     """
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
     if GRADES not in warehouse:
         warehouse.replace(GRADES, school["note"])
-    changes = stage(net_grade_changes(school["note_journal"]))
-    arrived = changes.where(~F.col(DELETED))
-    return upsert_with_outcome(warehouse, GRADES, arrived, "id_note", among=changes)
+    changes = net_grade_changes(school["note_journal"])
+    with unapplied(warehouse, GRADES, changes, of="note_journal") as pending:
+        arrived = pending.where(~F.col(DELETED))
+        return upsert_with_outcome(warehouse, GRADES, arrived, "id_note", among=pending)
 
 
 def incremental_fact_load(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -63,28 +67,41 @@ def incremental_fact_load(spark: SparkSession, source: Source, target: Target =
     A fact is removed if its grade is deleted, or changed so that it no longer qualifies.
     """
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
-    members = ensure_surrogate_keys(school, warehouse)
+    ensure_surrogate_keys(school, warehouse)
     if FACTS not in warehouse:
-        warehouse.replace(FACTS, fact_table(school, members))
+        replace_facts(school, warehouse)
+    changes = net_grade_changes(school["note_journal"])
+    with unapplied(warehouse, FACTS, changes, of="note_journal") as pending:
+        update_facts(school, warehouse, pending)
+    return warehouse.read(FACTS)
 
-    changes = stage(net_grade_changes(school["note_journal"]))
+
+def update_facts(school: School, warehouse: Warehouse, changes: DataFrame) -> None:
+    """Insert, replace or remove the facts of grades, each given once and flagged if deleted."""
+    if changes.isEmpty():
+        return
     arrived = changes.where(~F.col(DELETED))
     facts = fact_table(school.replacing(note=arrived), extend_surrogate_keys(warehouse, arrived))
     warehouse.upsert(FACTS, facts, "id_fait", among=changes.withColumnRenamed("id_note", "id_fait"))
-    return warehouse.read(FACTS)
 
 
-def recomputed_students(school: School, changes: DataFrame, students: DataFrame) -> DataFrame:
-    """The indicators of some students, given as distinct ids, after net changes to the grades.
+def students_touched_by(school: School, changes: DataFrame) -> DataFrame:
+    """The distinct students who have, or ever had, one of the changed grades."""
+    states = school["note"].unionByName(school["note_journal"], allowMissingColumns=True)
+    return same_grades(states, changes).select("id_etudiant").dropna().distinct()
 
-    A least or greatest grade cannot be taken back by arithmetic, so their grades are read again.
-    """
-    if is_small(students):
-        # Picking out a few students' grades takes no shuffle; for many, it would add one.
-        school = school.replacing(note=school["note"].join(students, "id_etudiant", "left_semi"))
-    changed = school.replacing(note=changed_grades(school, changes))
-    indicators = student_indicators(school.spark, changed)
-    return even_join(indicators, students.toDF(BY_STUDENT.key), BY_STUDENT.key, "left_semi")
+
+def current_grades_of(school: School, students: DataFrame) -> DataFrame:
+    """The grades that some students have after the journal. No other grade is shuffled."""
+    grades, journal = school["note"], school["note_journal"]
+    held = stage(rows_with_keys(grades, students, "id_etudiant", spread_by="id_note"))
+    given = rows_with_keys(journal, students, "id_etudiant", spread_by="id_journal")
+    ever_theirs = stage(held.select("id_note").union(given.select("id_note")))
+    changes = stage(net_grade_changes(same_grades(journal, ever_theirs)))
+    arrived = changes.where(~F.col(DELETED))
+    arrived = rows_with_keys(arrived, students, "id_etudiant", spread_by="id_note")
+    untouched = even_join(held, changes.select("id_note"), "id_note", "left_anti")
+    return untouched.unionByName(arrived.select(*grades.columns))
 
 
 def incremental_student_indicators(
@@ -99,11 +116,17 @@ def incremental_student_indicators(
         warehouse.replace(BY_STUDENT.table, student_indicators(spark, school))
 
     journal = school["note_journal"]
-    changes = stage_unless_small(net_grade_changes(journal))
-    owners = same_grades(school["note"], changes).unionByName(journal, allowMissingColumns=True)
-    touched = stage(owners.select("id_etudiant").dropna().distinct())
-    fresh = recomputed_students(school, changes, touched)
-    warehouse.upsert(BY_STUDENT.table, fresh, BY_STUDENT.key, among=touched.toDF(BY_STUDENT.key))
+    winners = latest(journal.select("id_note", *JOURNAL_ORDER), ["id_note"], JOURNAL_ORDER)
+    with unapplied(warehouse, BY_STUDENT.table, winners, of="note_journal") as pending:
+        if not pending.isEmpty():
+            touched = stage(students_touched_by(school, pending))
+            # A least or greatest grade cannot be taken back by arithmetic, so all are read again.
+            theirs = school.replacing(
+                note=current_grades_of(school, touched),
+                etudiant=stage(rows_with_keys(school["etudiant"], touched, "id_etudiant")),
+            )
+            fresh, among = student_indicators(spark, theirs), touched.toDF(BY_STUDENT.key)
+            warehouse.upsert(BY_STUDENT.table, fresh, BY_STUDENT.key, among)
     return warehouse.read(BY_STUDENT.table)
 
 
@@ -117,20 +140,27 @@ def dim_student_incremental(
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
     if STUDENTS not in warehouse:
         load_dimensions(school, warehouse, [STUDENTS])
-
-    keys = warehouse.read(STUDENTS).select("id_etudiant", "id_DimEtudiant")
-    saves = latest(school["etudiant_journal"], ["id_etudiant"], JOURNAL_ORDER)
-    saves = stage(saves.select("id_etudiant", *STUDENT_DETAILS).join(keys, "id_etudiant", "left"))
-    known = F.col("id_DimEtudiant").isNotNull()
-    newcomers = student_members(saves.where(~known), next_key(keys, "id_DimEtudiant"))
-    warehouse.upsert(STUDENTS, saves.where(known).unionByName(newcomers), "id_etudiant")
-
+    update_students(school, warehouse)
     registered = school["etudiant"].select("id_etudiant", F.lit(False).alias("is_new"))
     stored = warehouse.read(STUDENTS)
     flagged = stored.join(registered, "id_etudiant", "left").fillna({"is_new": True})
     return flagged.select(*stored.columns, "is_new")
 
 
+def update_students(school: School, warehouse: Warehouse) -> None:
+    """Give the stored student dimension each student's last save, unless it has had it."""
+    winners = latest(school["etudiant_journal"], ["id_etudiant"], JOURNAL_ORDER)
+    with unapplied(warehouse, STUDENTS, winners, of="etudiant_journal") as pending:
+        if pending.isEmpty():
+            return
+        keys = warehouse.read(STUDENTS).select("id_etudiant", "id_DimEtudiant")
+        saves = pending.select("id_etudiant", *STUDENT_DETAILS)
+        saves = stage(saves.join(rows_with_keys(keys, saves, "id_etudiant"), "id_etudiant", "left"))
+        known = F.col("id_DimEtudiant").isNotNull()
+        newcomers = student_members(saves.where(~known), next_key(keys, "id_DimEtudiant"))
+        warehouse.upsert(STUDENTS, saves.where(known).unionByName(newcomers), "id_etudiant")
+
+
 def dim_student_history(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Reload the versioned student dimension, which keeps each record with its validity period."""
     warehouse = open_warehouse(spark, target)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradehouse.jobs.loading import load_dimensions, side_by_side
 from gradehouse.operators.staging import stage_unless_small
 from gradehouse.plans.dimensions import OBSERVED, ObservedDimension, observed_values
-from gradehouse.plans.facts import FACTS
+from gradehouse.plans.facts import FACTS, fact_table
 from gradehouse.plans.gradebook import STALE_KEYS, StoredGradebook
 from gradehouse.sinks.warehouse import Warehouse
 from gradehouse.sources.school import School
@@ -16,18 +16,34 @@ class StaleKeysError(RuntimeError):
     """New facts would be keyed differently from those that the warehouse holds."""
 
 
-def ensure_surrogate_keys(school: School, warehouse: Warehouse) -> list[DataFrame]:
-    """The stored time and evaluation type dimensions, loaded first if they are missing.
+def load_missing_keys(school: School, warehouse: Warehouse) -> list[str]:
+    """Load the time or evaluation type dimension if it is missing, and name those that were."""
+    missing = [dimension.table for dimension in OBSERVED if dimension.table not in warehouse]
+    if missing:
+        load_dimensions(school.replacing(note=observed_values(school["note"])), warehouse, missing)
+    return missing
+
+
+def ensure_surrogate_keys(school: School, warehouse: Warehouse) -> None:
+    """Make sure that there are date and type keys with which facts can be added.
 
     Raises:
-        StaleKeysError: if the stored facts are older than either, so that none may be added.
+        StaleKeysError: if a key has changed its meaning since the stored facts were loaded.
     """
-    tables = [dimension.table for dimension in OBSERVED]
-    if missing := [table for table in tables if table not in warehouse]:
-        load_dimensions(school.replacing(note=observed_values(school["note"])), warehouse, missing)
+    load_missing_keys(school, warehouse)
     if FACTS in warehouse and StoredGradebook(warehouse).renumbered():
         raise StaleKeysError(STALE_KEYS)
-    return [warehouse.read(table) for table in tables]
+
+
+def replace_facts(school: School, warehouse: Warehouse) -> int:
+    """Store all facts under the stored date and type keys, and return how many there are."""
+    members = [warehouse.read(dimension.table) for dimension in OBSERVED]
+    return warehouse.replace(FACTS, fact_table(school, members), marks=key_generations(warehouse))
+
+
+def key_generations(warehouse: Warehouse) -> dict[str, str | None]:
+    """The marks of a fact table that is keyed by the dates and types as they are stored now."""
+    return {dimension.table: warehouse.generation(dimension.table) for dimension in OBSERVED}
 
 
 def extend_surrogate_keys(warehouse: Warehouse, grades: DataFrame) -> list[DataFrame]:

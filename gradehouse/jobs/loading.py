@@ -1,7 +1,7 @@
 """Full reloads of single tables, with a profile of their nulls."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import NamedTuple, Self, TypeVar
@@ -10,17 +10,19 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from gradehouse.operators.staging import stage
 from gradehouse.plans.dimensions import (
     CLASSES,
     DIMENSIONS,
     EVALUATION_TYPE,
+    OBSERVED,
     STUDENTS,
     SUBJECTS,
     TEACHERS,
     TIME,
 )
 from gradehouse.plans.quality import null_fields
-from gradehouse.sinks.warehouse import Target, Warehouse, open_warehouse
+from gradehouse.sinks.warehouse import GENERATION, Target, Warehouse, open_warehouse
 from gradehouse.sources.school import School, Source, open_school
 
 log = logging.getLogger(__name__)
@@ -38,9 +40,9 @@ class LoadReport(NamedTuple):
     nulls: list[Row]
 
     def logged(self) -> Self:
-        """Write the report to the log, and pass it on."""
+        """Log the counts, warn of each field that holds nulls, and pass the report on."""
         for field in self.nulls:
-            log.info("%s.%s is null in %d of %d rows (%.1f%%)", self.table, *field)
+            log.warning("%s.%s is null in %d of %d rows (%.1f%%)", self.table, *field)
         log.info("%s: %d rows extracted, %d stored", self.table, self.extracted, self.stored)
         return self
 
@@ -57,21 +59,45 @@ def side_by_side(
     return [job.result() for job in running]
 
 
-def reload_table(warehouse: Warehouse, table: str, rows: DataFrame) -> LoadReport:
-    """Replace a table. Nulls are counted during the write itself, and never block it."""
+def profiled(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and the counts of ``rows`` and ``nulls`` that writing them will yield."""
     seen = Observation()
     metrics = F.count("*").alias("rows"), null_fields(rows.columns).alias("nulls")
-    stored = warehouse.replace(table, rows.observe(seen, *metrics))
+    return rows.observe(seen, *metrics), seen
+
+
+def reload_table(
+    warehouse: Warehouse, table: str, rows: DataFrame, marks: Mapping[str, object] | None = None
+) -> LoadReport:
+    """Replace a table, then count what it holds. Nulls are reported, and never block the write."""
+    rows, seen = profiled(rows)
+    warehouse.replace(table, rows, marks=marks)
+    stored = warehouse.recount(table)
     return LoadReport(table, seen.get["rows"], stored, list(seen.get["nulls"])).logged()
 
 
+def reload_dimension(school: School, warehouse: Warehouse, table: str) -> LoadReport:
+    """Rebuild a dimension. Dates and types keep their generation unless one of them loses its key.
+
+    Stored facts stay valid for as long as the generation lasts. None points to the null member.
+    """
+    members, marks = DIMENSIONS[table](school), {}
+    pairing = {each.table: [each.key, each.column] for each in OBSERVED}.get(table)
+    if pairing and table in warehouse:
+        members = stage(members)
+        before = warehouse.read(table).dropna(subset=pairing)
+        if before.join(members, pairing, "left_anti").isEmpty():
+            marks[GENERATION] = warehouse.generation(table)
+    return reload_table(warehouse, table, members, marks)
+
+
 def load_dimensions(
     school: School, warehouse: Warehouse, tables: Iterable[str] = DIMENSIONS
 ) -> list[LoadReport]:
     """Rebuild dimensions, by default all six."""
 
     def load(table: str) -> LoadReport:
-        return reload_table(warehouse, table, DIMENSIONS[table](school))
+        return reload_dimension(school, warehouse, table)
 
     return side_by_side(school.spark, load, tables)
 
@@ -108,5 +134,5 @@ def dim_evaluation_type(spark: SparkSession, source: Source, target: Target = No
 
 def _reloaded(spark: SparkSession, source: Source, target: Target, table: str) -> DataFrame:
     warehouse = open_warehouse(spark, target)
-    reload_table(warehouse, table, DIMENSIONS[table](open_school(spark, source)))
+    reload_dimension(open_school(spark, source), warehouse, table)
     return warehouse.read(table)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gradehouse.functions.dates import calendar_parts
 from gradehouse.functions.grades import PASS_MARK, mean_grade, tally
 from gradehouse.jobs.incremental import upsert_with_outcome
-from gradehouse.jobs.loading import reload_table
+from gradehouse.jobs.loading import LoadReport, profiled, reload_table
 from gradehouse.jobs.refresh import OUTPUTS
 from gradehouse.operators.joins import lookup
 from gradehouse.operators.staging import small_frame, stage
-from gradehouse.plans.facts import FACTS, attach, fact_table
+from gradehouse.plans.facts import attach, fact_table
 from gradehouse.plans.feeds import newest_student_documents
 from gradehouse.plans.gradebook import SourceGradebook
 from gradehouse.plans.quality import REPORTS
@@ -22,10 +22,11 @@ from gradehouse.sinks.document_store import (
     FolderStore,
     replace_collection,
 )
-from gradehouse.sinks.warehouse import Target, Warehouse, open_warehouse
+from gradehouse.sinks.warehouse import Target, Warehouse, open_collections, open_warehouse
 from gradehouse.sources.schemas import STUDENT_DETAILS
 from gradehouse.sources.school import Source, open_school
 
+FACT_DOCUMENTS = "documents_faits"
 GRADE_DOCUMENTS = "documents_notes"
 STUDENT_DOCUMENTS = "documents_etudiants"
 TRANSCRIPTS = "releves"
@@ -50,51 +51,82 @@ def table_migration(
 
     On files the query is Spark SQL. A database evaluates it itself, and delivers the result in
     parallel ranges of the integer column ``split_by``, if one is named. By default the query lists
-    the students with the level and track of their class.
+    the students with the level and track of their class. Fields with nulls are logged as warnings;
+    ``migrate_to_store`` returns that report instead of the documents.
     """
-    warehouse = open_warehouse(spark, target, "json")
+    warehouse = open_collections(spark, target)
     reload_table(warehouse, collection, open_school(spark, source).extract(query, split_by))
     return warehouse.read(collection)
 
 
+def migrate_to_store(
+    spark: SparkSession,
+    source: Source,
+    query: str,
+    store: DocumentStore,
+    collection: str,
+    split_by: str | None = None,
+) -> DataFrame:
+    """Replace a collection of a document store with the rows of any query, sent by the executors.
+
+    Returns one row per column of the query: its ``null_count`` and ``null_pct``, the rows that were
+    ``extracted``, and what the store itself then counts as ``stored`` and ``stored_nulls``. Fields
+    with nulls are also logged as warnings, and never block the migration.
+    """
+    rows, seen = profiled(open_school(spark, source).extract(query, split_by))
+    replace_collection(store, collection, stage(rows), key=None)
+    found = store.census(collection, rows.columns)
+    load = LoadReport(collection, seen.get["rows"], found.documents, seen.get["nulls"]).logged()
+    nulls = dict.fromkeys(rows.columns, (0, 0.0 if load.extracted else None))
+    nulls |= {entry.field: (entry.null_count, entry.null_pct) for entry in load.nulls}
+    return small_frame(
+        spark,
+        [(name, *nulls[name], load.extracted, load.stored, found.nulls[name]) for name in nulls],
+        "field string, null_count bigint, null_pct double, "
+        "extracted bigint, stored bigint, stored_nulls bigint",
+    )
+
+
 def mirror_warehouse(
     warehouse: Warehouse, store: DocumentStore, tables: Iterable[str] = OUTPUTS
 ) -> DataFrame:
     """Copy tables of the refresh to collections of the same names in a document store.
 
     Each collection is replaced, except that quality reports are upserted, so that those which only
-    the store has archived survive.
+    the store has archived survive. Returns the documents that the store then counts in each.
     """
     receipts = []
     for table in filter(warehouse.__contains__, tables):
         rows = warehouse.read(table)
         if table == REPORTS:
             store.upsert(table, rows, rows.columns[0])
-            sent = warehouse.count(table)
         else:
-            sent = replace_collection(store, table, rows, rows.columns[0]).documents
-        receipts.append((table, sent))
+            replace_collection(store, table, rows, rows.columns[0])
+        receipts.append((table, store.census(table).documents))
     return small_frame(warehouse.spark, receipts, "collection string, documents bigint")
 
 
 def collection_scan(
     spark: SparkSession, source: Source, target: Target = None, pass_mark: float = PASS_MARK
 ) -> DataFrame:
-    """Publish the facts as JSON documents, then read back those whose grade passes."""
-    warehouse = open_warehouse(spark, target, "json")
-    warehouse.replace(FACTS, fact_table(open_school(spark, source)))
+    """Publish the facts as JSON documents, then read back those whose grade passes.
+
+    The documents are a collection of their own, so the warehouse's fact table stays as it is.
+    """
+    warehouse = open_collections(spark, target)
+    warehouse.replace(FACT_DOCUMENTS, fact_table(open_school(spark, source)))
     fields = (
         "id_fait bigint, note double, credit int, id_DimEtudiant_FK string, "
         "id_DimMatiere_FK bigint, id_DimClasse_FK bigint"
     )
-    return warehouse.read(FACTS, fields).where(F.col("note") >= pass_mark)
+    return warehouse.read(FACT_DOCUMENTS, fields).where(F.col("note") >= pass_mark)
 
 
 def document_batch_write(
     spark: SparkSession, source: Source, target: Target = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Send all grades to a collection in batches, and compare what was sent with what is stored."""
-    warehouse = open_warehouse(spark, target, "json")
+    warehouse = open_collections(spark, target)
     grades, store = open_school(spark, source)["note"], FolderStore(warehouse)
     sent = replace_collection(store, GRADE_DOCUMENTS, grades, "id_note", batch_size)
 
@@ -113,7 +145,7 @@ def document_upsert(spark: SparkSession, source: Source, target: Target = None)
 
     The collection starts from the student table. A field that a delivery lacks becomes null.
     """
-    school, warehouse = open_school(spark, source), open_warehouse(spark, target, "json")
+    school, warehouse = open_school(spark, source), open_collections(spark, target)
     if STUDENT_DOCUMENTS not in warehouse:
         details = (F.col(name).cast("string") for name in STUDENT_DETAILS)
         warehouse.replace(STUDENT_DOCUMENTS, school["etudiant"].select("id_etudiant", *details))
@@ -126,7 +158,7 @@ def student_transcripts(spark: SparkSession, source: Source, target: Target = No
 
     A transcript has at most one line per subject of the catalogue, however many grades there are.
     """
-    school, warehouse = open_school(spark, source), open_warehouse(spark, target, "json")
+    school, warehouse = open_school(spark, source), open_collections(spark, target)
     measures = [*tally(), F.count_if(F.isnull("note")).alias("nb_missing")]
     results = SourceGradebook(school).per_student(measures, ["id_matiere"], unmarked=True)
     labels = school["matiere"].select("id_matiere", "libelle")

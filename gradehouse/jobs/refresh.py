@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.functions.grades import PASS_MARK
-from gradehouse.jobs.gate import consult_gate, quality_report
-from gradehouse.jobs.keys import extend_surrogate_keys
+from gradehouse.jobs.gate import consult_gate, publish_report
+from gradehouse.jobs.keys import extend_surrogate_keys, load_missing_keys, replace_facts
 from gradehouse.jobs.loading import load_dimensions, side_by_side
-from gradehouse.operators.staging import small_frame
+from gradehouse.operators.staging import small_frame, stage
 from gradehouse.plans.dimensions import DIMENSIONS, OBSERVED
-from gradehouse.plans.facts import FACTS, fact_table
+from gradehouse.plans.facts import FACTS
 from gradehouse.plans.indicators import BY_STUDENT, BY_SUBJECT, Indicators
-from gradehouse.plans.quality import DEFAULT_THRESHOLD, REPORTS
+from gradehouse.plans.quality import DEFAULT_THRESHOLD, REPORTS, missing_counts
 from gradehouse.sinks.warehouse import Target, Warehouse, open_warehouse
-from gradehouse.sources.school import Source, open_school
+from gradehouse.sources.school import School, Source, open_school
 
 log = logging.getLogger(__name__)
 
@@ -45,16 +45,18 @@ def warehouse_refresh(
             and types under the old facts.
     """
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
-    loads = [] if gate_dimensions else load_dimensions(school, warehouse)
-    quality_report(spark, school, warehouse, threshold, run_time)
+    # One pass over the grades serves the report and the dimensions of both dates and types.
+    counts = stage(missing_counts(school["note"], [dimension.column for dimension in OBSERVED]))
+    summarised = school.replacing(note=counts)
+    loads = [] if gate_dimensions else load_dimensions(summarised, warehouse)
+    publish_report(warehouse, counts, threshold, run_time)
     proceed, _ = consult_gate(warehouse)
     if proceed and gate_dimensions:
-        loads = load_dimensions(school, warehouse)
+        loads = load_dimensions(summarised, warehouse)
 
     written = {load.table: load.stored for load in loads} | {REPORTS: warehouse.count(REPORTS)}
     if proceed:
-        stored_keys = [warehouse.read(dimension.table) for dimension in OBSERVED]
-        written |= publish_facts(warehouse, fact_table(school, stored_keys))
+        written |= publish_facts(school, warehouse)
     summary = (
         (table, written[table], "written")
         if table in written
@@ -64,9 +66,9 @@ def warehouse_refresh(
     return small_frame(spark, summary, "table_name string, row_count bigint, status string")
 
 
-def publish_facts(warehouse: Warehouse, facts: DataFrame) -> dict[str, int]:
+def publish_facts(school: School, warehouse: Warehouse) -> dict[str, int]:
     """Replace the facts and both indicator tables, and return their row counts."""
-    counts = {FACTS: warehouse.replace(FACTS, facts)} | publish_indicators(warehouse)
+    counts = {FACTS: replace_facts(school, warehouse)} | publish_indicators(warehouse)
     log.info("rows stored: %s", counts)
     return counts
 
@@ -89,13 +91,14 @@ def fact_and_indicator_load(
 ) -> DataFrame:
     """Reload the facts and both indicator tables, without asking the gate.
 
-    Stored time and type dimensions supply the keys, and gain any date or type that has turned up
-    since. Returns control totals of the three tables. Grades and passes agree across them.
+    The time and type dimensions supply the keys. They are loaded if they are missing, and otherwise
+    gain any date or type that has turned up since. Returns control totals of the three tables.
+    Grades and passes agree across them.
     """
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
-    keyed = all(dimension.table in warehouse for dimension in OBSERVED)
-    members = extend_surrogate_keys(warehouse, school["note"]) if keyed else None
-    publish_facts(warehouse, fact_table(school, members))
+    if len(load_missing_keys(school, warehouse)) < len(OBSERVED):
+        extend_surrogate_keys(warehouse, school["note"])
+    publish_facts(school, warehouse)
     per_fact = {"nb_notes": F.isnotnull("note"), "nb_reussites": F.col("note") >= PASS_MARK}
 
     def control_totals(table: str) -> DataFrame:

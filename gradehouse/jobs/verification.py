@@ -38,8 +38,8 @@ def warehouse_audit(spark: SparkSession, target: Target) -> DataFrame:
     """For each rule of the star schema, how much was ``checked`` and its ``violations``.
 
     Every table has a ``unique key``, every key of the facts ``resolves`` in its dimension, the
-    facts are ``newer than their keys``, and each indicator table ``matches the facts``. A blocked
-    or stopped refresh can break all but the first.
+    date and type ``keys keep their meaning``, and each indicator table ``matches the facts``.
+    A blocked or stopped refresh can break all but the first.
     """
     warehouse = open_warehouse(spark, target)
     tables = {table: warehouse.read(table) for table in OUTPUTS}
@@ -47,7 +47,7 @@ def warehouse_audit(spark: SparkSession, target: Target) -> DataFrame:
     findings = [
         small_frame(
             spark,
-            [(FACTS, "newer than their keys", len(OBSERVED), stale)],
+            [(FACTS, "keys keep their meaning", len(OBSERVED), stale)],
             "table_name string, rule string, checked bigint, violations bigint",
         ),
         *(_unique_key(table, rows) for table, rows in tables.items()),

@@ -17,5 +17,5 @@ SELECT table_name,
        END) AS rule,
        row_count AS checked, CAST(0 AS BIGINT) AS violations
 FROM ({WAREHOUSE_CENSUS_SQL})
-UNION ALL SELECT 'fait_notes', 'newer than their keys', 2, 0
+UNION ALL SELECT 'fait_notes', 'keys keep their meaning', 2, 0
 """

@@ -103,9 +103,9 @@ class StoredGradebook(Gradebook):
     warehouse: Warehouse
 
     def renumbered(self) -> list[ObservedDimension]:
-        """The dimensions that got new keys after the facts were loaded, as in a blocked refresh."""
-        built = self.warehouse.replaced_at
-        return [dimension for dimension in OBSERVED if built(dimension.table) > built(FACTS)]
+        """The dimensions in which a key has changed its meaning since the facts were keyed."""
+        keyed_by, generation = self.warehouse.marks(FACTS), self.warehouse.generation
+        return [each for each in OBSERVED if keyed_by.get(each.table) != generation(each.table)]
 
     def facts(self, *details: str) -> DataFrame:
         # Each dimension's key, and the columns wanted from it.

@@ -27,17 +27,17 @@ class Indicators:
         credits = [F.sum("credit").alias("credits_total")] if self.with_credits else []
         return [*tally(pass_mark), *extremes, *credits]
 
-    def published(self, totals: DataFrame) -> DataFrame:
-        """The table's columns, from the results of ``measures``."""
+    def published(self, totals: DataFrame, *by: str) -> DataFrame:
+        """The table's columns, after any further keys, from the results of ``measures``."""
         credits = ["credits_total"] if self.with_credits else []
         grades = ["nb_notes", mean_grade(), "note_min", "note_max"]
-        return totals.select(self.key, *grades, *credits, "nb_reussites", pass_rate())
+        return totals.select(*by, self.key, *grades, *credits, "nb_reussites", pass_rate())
 
-    def merged(self, parts: DataFrame) -> DataFrame:
+    def merged(self, parts: DataFrame, *by: str) -> DataFrame:
         """The results of ``measures`` on all facts, from those on separate parts of them."""
         extremes = [F.min("note_min").alias("note_min"), F.max("note_max").alias("note_max")]
         credits = [F.sum("credits_total").alias("credits_total")] if self.with_credits else []
-        return parts.groupBy(self.key).agg(*merged_tally(), *extremes, *credits)
+        return parts.groupBy(*by, self.key).agg(*merged_tally(), *extremes, *credits)
 
     def of(self, facts: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
         """The indicators of a table of facts."""

@@ -30,25 +30,35 @@ FAILED = "ANOMALIE"
 DEFAULT_THRESHOLD = 0.20
 
 
+def missing_counts(grades: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """Per group: grades and missing grades."""
+    return grades.groupBy(*by).agg(
+        F.count("*").alias("note_total"), F.count_if(F.isnull("valeur")).alias("valeur_null")
+    )
+
+
 def missing_rates(
     grades: DataFrame, by: Sequence[Column | str] = (), threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Per group: grades, missing grades, their share and a status.
+    """Per group: grades, missing grades, their share and a status."""
+    return judged(missing_counts(grades, by), threshold)
+
+
+def judged(counts: DataFrame, threshold: float) -> DataFrame:
+    """Add the share of missing grades and a status to ``missing_counts``.
 
     The share is rounded to four places before it is compared. No grades at all count as all
     missing, so that an empty source cannot wipe a warehouse.
     """
-    counts = grades.groupBy(*by).agg(
-        F.count("*").alias("note_total"), F.count_if(F.isnull("valeur")).alias("valeur_null")
-    )
     rate = F.coalesce(rounded_ratio(F.col("valeur_null"), F.col("note_total"), 4), F.lit(1.0))
     status = F.when(rate > threshold, FAILED).otherwise(PASSED)
     return counts.withColumns({"valeur_null_rate": rate, "statut": status})
 
 
-def source_report(grades: DataFrame, threshold: float, run_time: datetime) -> DataFrame:
-    """The one-row quality report on all grades of a source, facts or not."""
-    return missing_rates(grades, threshold=threshold).select(
+def source_report(counts: DataFrame, threshold: float, run_time: datetime) -> DataFrame:
+    """The one-row quality report, from the ``missing_counts`` of all grades in any grouping."""
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("note_total", "valeur_null"))
+    return judged(counts.agg(*totals), threshold).select(
         F.lit(LATEST_REPORT).alias("_id"),
         F.lit(run_time.astimezone(UTC).isoformat(timespec="microseconds")).alias("horodatage"),
         "note_total",

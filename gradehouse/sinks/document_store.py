@@ -1,29 +1,31 @@
 """Sending a table to a document store in batches, from the executors.
 
 A task may be run again after a failure, so every delivery is idempotent. Batches go to a draft of
-the collection, which takes the collection's place once all tasks have succeeded.
+the collection, which takes the collection's place once the store is seen to hold them all.
 """
 
 import json
 import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched, chain
-from pathlib import Path
 from typing import NamedTuple, Protocol
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, VariantType
 
+from gradehouse.files import Files
+from gradehouse.functions.text import named
 from gradehouse.operators.documents import as_document
-from gradehouse.sinks.warehouse import Version, Warehouse
+from gradehouse.sinks.warehouse import GENERATION, Version, Warehouse
 
 # The senders below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Documents per request.
 BATCH_SIZE = 1000
 
+# The file systems that Arrow writes to, by Hadoop's name for them and then by Arrow's.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+
 # Opened once per task. Gives a function that delivers the task's n-th batch of JSON texts.
 Sender = Callable[[], AbstractContextManager[Callable[[int, tuple[str, ...]], None]]]
 
@@ -43,14 +48,28 @@ class Delivery(NamedTuple):
     largest_batch: int
 
 
+class Census(NamedTuple):
+    """What a store finds in a collection: documents, and per field those that hold it as null."""
+
+    documents: int
+    nulls: dict[str, int]
+
+
+class IncompleteDraftError(RuntimeError):
+    """The store does not hold what was sent, so the collection was left as it was."""
+
+
 class DocumentStore(Protocol):
     """A place that keeps named collections of JSON documents."""
 
     def new_draft(self, collection: str) -> str:
         """Name a place, unseen by readers, for the next contents of a collection."""
 
-    def sender(self, draft: str, key: str) -> Sender:
-        """How a task delivers batches of documents that the field ``key`` identifies."""
+    def sender(self, draft: str, key: str | None) -> Sender:
+        """How a task delivers documents, known by their field ``key`` or else by their position."""
+
+    def count_draft(self, draft: str) -> int:
+        """The number of documents that have arrived in a draft."""
 
     def publish(self, draft: str, collection: str, schema: StructType, documents: int) -> None:
         """Put a complete draft in the place of the collection."""
@@ -58,19 +77,35 @@ class DocumentStore(Protocol):
     def upsert(self, collection: str, rows: DataFrame, key: str) -> None:
         """Replace or insert whole documents in the live collection, and leave the others alone."""
 
+    def census(self, collection: str, fields: Sequence[str] = ()) -> Census:
+        """Count the documents of the live collection, and the explicit nulls of some fields."""
+
 
 def replace_collection(
-    store: DocumentStore, collection: str, rows: DataFrame, key: str, batch_size: int = BATCH_SIZE
+    store: DocumentStore,
+    collection: str,
+    rows: DataFrame,
+    key: str | None,
+    batch_size: int = BATCH_SIZE,
 ) -> Delivery:
-    """Make ``rows``, in which ``key`` is unique, the whole contents of a collection."""
+    """Make ``rows`` the whole contents of a collection.
+
+    ``key`` is unique in the rows. Rows without one must be staged, so that a task that is run again
+    gets the same ones.
+
+    Raises:
+        IncompleteDraftError: if the store holds another number of documents than were sent.
+    """
     draft = store.new_draft(collection)
     delivery = send_documents(rows, key, store.sender(draft, key), batch_size)
+    if (arrived := store.count_draft(draft)) != delivery.documents:
+        raise IncompleteDraftError(f"{draft} holds {arrived} of {delivery.documents} documents")
     store.publish(draft, collection, rows.schema, delivery.documents)
     return delivery
 
 
 def send_documents(
-    rows: DataFrame, key: str, sender: Sender, batch_size: int = BATCH_SIZE
+    rows: DataFrame, key: str | None, sender: Sender, batch_size: int = BATCH_SIZE
 ) -> Delivery:
     """Have every task send its rows as documents: full batches, then the remainder, if any."""
 
@@ -83,8 +118,8 @@ def send_documents(
                 sizes.append(len(batch))
         yield pa.record_batch([pa.array(sizes, pa.int64())], ["size"])
 
-    # In key order, a task that is run again makes the same batches.
-    documents = rows.sortWithinPartitions(key).select(as_document("*"))
+    # In key order, or as stored, a task that is run again makes the same batches.
+    documents = (rows.sortWithinPartitions(key) if key else rows).select(as_document("*"))
     sent = documents.mapInArrow(deliver, "size long")
     totals = sent.agg(F.sum("size"), F.count("size"), F.max("size")).first()
     return Delivery(*(total or 0 for total in totals))
@@ -102,22 +137,37 @@ class FolderStore:
     def new_draft(self, collection: str) -> str:
         return self.warehouse.new_folder(collection)
 
-    def sender(self, draft: str, key: str) -> Sender:
-        address = draft if ":/" in draft else Path(draft).absolute().as_uri()
-        return partial(_file_sender, address.replace("s3a://", "s3://", 1))
+    def sender(self, draft: str, key: str | None) -> Sender:
+        system, path = Files(self.warehouse.spark, draft).create_folder(draft)
+        scheme, _, authority = system.partition("://")
+        if scheme not in ARROW_SCHEMES:
+            raise ValueError(f"batches of documents cannot be written to {system}")
+        return partial(_file_sender, f"{ARROW_SCHEMES[scheme]}://{authority}{quote(path)}")
+
+    def count_draft(self, draft: str) -> int:
+        spark = self.warehouse.spark
+        return spark.read.text(draft).count() if Files(spark, draft).exists(draft) else 0
 
     def publish(self, draft: str, collection: str, schema: StructType, documents: int) -> None:
-        self.warehouse.commit(Version(draft, "full", "json", schema, documents))
+        marks = {GENERATION: uuid.uuid4().hex}
+        self.warehouse.commit(Version(draft, "full", "json", schema, documents, marks=marks))
 
     def upsert(self, collection: str, rows: DataFrame, key: str) -> None:
-        self.warehouse.upsert(collection, rows, key)
+        self.warehouse.for_documents().upsert(collection, rows, key)
+
+    def census(self, collection: str, fields: Sequence[str] = ()) -> Census:
+        # As a variant, an explicit null differs from a field that was left out.
+        schema = StructType([StructField(name, VariantType()) for name in fields]).toDDL()
+        nulls = (F.count_if(F.is_variant_null(named(name))) for name in fields)
+        total, *nulls = self.warehouse.read(collection, schema).agg(F.count("*"), *nulls).first()
+        return Census(total, dict(zip(fields, nulls, strict=True)))
 
 
 @dataclass(frozen=True)
 class MongoStore:
     """Collections of a MongoDB database. Needs ``pymongo`` on every node.
 
-    A document's ``_id`` is its key, so one that is sent twice is stored once.
+    A document's ``_id`` is its key or position, so one that is sent twice is stored once.
     """
 
     uri: str = field(repr=False)
@@ -126,9 +176,12 @@ class MongoStore:
     def new_draft(self, collection: str) -> str:
         return f"{collection}.draft_{uuid.uuid4().hex}"
 
-    def sender(self, draft: str, key: str) -> Sender:
+    def sender(self, draft: str, key: str | None) -> Sender:
         return partial(_mongo_sender, self.uri, self.database, draft, key)
 
+    def count_draft(self, draft: str) -> int:
+        return self.census(draft).documents
+
     def publish(self, draft: str, collection: str, schema: StructType, documents: int) -> None:
         from pymongo import MongoClient
 
@@ -140,6 +193,13 @@ class MongoStore:
     def upsert(self, collection: str, rows: DataFrame, key: str) -> None:
         send_documents(rows, key, self.sender(collection, key))
 
+    def census(self, collection: str, fields: Sequence[str] = ()) -> Census:
+        from pymongo import MongoClient
+
+        with MongoClient(self.uri) as client:
+            count = client[self.database][collection].count_documents
+            return Census(count({}), {name: count({name: {"$type": "null"}}) for name in fields})
+
 
 @contextmanager
 def _file_sender(address: str) -> Iterator[Callable]:
@@ -158,14 +218,17 @@ def _file_sender(address: str) -> Iterator[Callable]:
 
 
 @contextmanager
-def _mongo_sender(uri: str, database: str, collection: str, key: str) -> Iterator[Callable]:
+def _mongo_sender(uri: str, database: str, collection: str, key: str | None) -> Iterator[Callable]:
     from pymongo import MongoClient, ReplaceOne
 
+    task = TaskContext.get().partitionId()
     with MongoClient(uri) as client:
 
         def send(number: int, texts: tuple[str, ...]) -> None:
-            documents = map(json.loads, texts)
-            requests = [ReplaceOne({"_id": body[key]}, body, upsert=True) for body in documents]
+            requests = [
+                ReplaceOne({"_id": body[key] if key else f"{task}-{number}-{n}"}, body, upsert=True)
+                for n, body in enumerate(map(json.loads, texts))
+            ]
             client[database][collection].bulk_write(requests, ordered=False)
 
         yield send

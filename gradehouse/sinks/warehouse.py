@@ -8,11 +8,12 @@ replacing. A table takes one writer at a time.
 
 import json
 import re
-import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, field
 from os import PathLike, fspath
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ MAX_PATCH_SHARE = 0.25
 # Likewise for appends, once a read would have to open this many folders.
 MAX_PARTS = 1000
 
+# Marks that the warehouse keeps itself: a name for what the table has been since it was replaced,
+# and whether every write since then was a batch of its stream.
+GENERATION = "generation"
+_STREAMED = "streamed"
+
 _COMMIT = "_commit.json"
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _VERSION_NAME = re.compile(r"[0-9]{10}-[0-9a-f]{8}")
@@ -43,7 +49,10 @@ class NotStoredError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One committed write: the whole table (``full``), new rows (``append``) or a ``patch``."""
+    """One committed write: the whole table (``full``), new rows (``append``) or a ``patch``.
+
+    Its ``marks`` describe the table as a whole. Appends, patches and rewrites hand them on.
+    """
 
     folder: str
     kind: str
@@ -52,7 +61,7 @@ class Version:
     rows: int
     key: str | None = None
     batch: int | None = None
-    replaced_at: float = field(default_factory=time.time)
+    marks: Mapping[str, object] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -74,6 +83,12 @@ class Warehouse:
     def __contains__(self, table: str) -> bool:
         return any(self._history(table))
 
+    def for_documents(self) -> Self:
+        """The same warehouse, writing new tables as JSON documents."""
+        view = copy(self)
+        view.file_format = "json"
+        return view
+
     def tables(self) -> list[str]:
         """The names of the tables that have been written completely at least once."""
         names = filter(_TABLE_NAME.fullmatch, self._files.names(self.root))
@@ -103,6 +118,10 @@ class Warehouse:
         parts, patches = self._current(table) if table in self else ([], [])
         return self.read(table).count() if patches else sum(part.rows for part in parts)
 
+    def recount(self, table: str) -> int:
+        """The number of rows found in the table's files, whatever their writers have reported."""
+        return self.read(table).count()
+
     def documents(self, table: str) -> DataFrame:
         """The table as one column ``document`` of JSON text: the stored text, if there is one."""
         parts, patches = self._current(table)
@@ -110,9 +129,18 @@ class Warehouse:
             return self.spark.read.text([part.folder for part in parts]).toDF("document")
         return self.read(table).select(as_document("*").alias("document"))
 
-    def replace(self, table: str, rows: DataFrame, batch: int | None = None) -> int:
-        """Make ``rows`` the whole table, schema included, and return how many were written."""
-        return self._write(table, rows, "full", None, batch)
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        batch: int | None = None,
+        marks: Mapping[str, object] | None = None,
+    ) -> int:
+        """Make ``rows`` the whole table, schema included, and return how many were written.
+
+        ``marks`` are committed with the rows. Unless they name a ``GENERATION``, a new one begins.
+        """
+        return self._write(table, rows, "full", None, batch, marks=marks)
 
     def append(self, table: str, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows that the table does not hold yet."""
@@ -135,14 +163,21 @@ class Warehouse:
         key: str,
         among: DataFrame | None = None,
         batch: int | None = None,
+        in_key_order: bool = False,
     ) -> None:
         """Replace whole rows by ``key``, or insert them, and leave the other keys alone.
 
         ``rows`` holds each key once, and no null key. ``among`` lists the distinct keys that were
-        reconsidered: those that ``rows`` does not bring back are deleted.
+        reconsidered: those that ``rows`` does not bring back are deleted. With ``in_key_order``,
+        the table is sorted whenever it is written whole, so that a read of a few keys skips the
+        files and pages of the others.
         """
+
+        def arranged(whole: DataFrame) -> DataFrame:
+            return whole.orderBy(key) if in_key_order else whole
+
         if table not in self:
-            self.replace(table, rows, batch)
+            self.replace(table, arranged(rows), batch)
             return
         parts, patches = self._current(table)
         changes = rows.select(*parts[0].schema.names).withColumn(DELETED, F.lit(False))
@@ -152,7 +187,7 @@ class Warehouse:
         spent = sum(patch.rows for patch in patches)
         budget = MAX_PATCH_SHARE * sum(part.rows for part in parts)
         if spent + 1 >= budget or any(patch.key != key for patch in patches):
-            merged = apply_changes(self.read(table), changes, key)
+            merged = arranged(apply_changes(self.read(table), changes, key))
             self._write(table, merged, "full", parts[0], batch)
             return
         if patches:
@@ -160,15 +195,18 @@ class Warehouse:
             changes = even_join(earlier, changes.select(key), key, "left_anti").unionByName(changes)
         self._write(table, changes, "patch", parts[0], batch, key)
 
-    def replaced_at(self, table: str) -> float:
-        """When the table was last replaced, in Unix time. Appends and upserts do not count."""
-        parts, _ = self._current(table)
-        return parts[0].replaced_at
+    def marks(self, table: str) -> Mapping[str, object]:
+        """What the table's writers have noted about it since it was last replaced."""
+        parts, patches = self._current(table)
+        return (patches or parts)[-1].marks
+
+    def generation(self, table: str) -> str | None:
+        """A name that changes when the table is replaced, but not on an append or upsert."""
+        return self.marks(table).get(GENERATION)
 
     def holds_only_batches(self, table: str) -> bool:
         """Whether all that the table holds now, if anything, was written by its stream."""
-        parts, patches = self._current(table) if table in self else ([], [])
-        return all(version.batch is not None for version in (*parts, *patches))
+        return table not in self or self.marks(table).get(_STREAMED, False)
 
     def obsolete_folders(self, table: str) -> list[str]:
         """Folders that new reads no longer use. They may be expired once old reads have ended."""
@@ -195,6 +233,7 @@ class Warehouse:
         base: Version | None,
         batch: int | None,
         key: str | None = None,
+        marks: Mapping[str, object] | None = None,
     ) -> int:
         """Write and commit a version that carries on from ``base``, or else starts afresh."""
         if batch is not None and self._has_had(table, batch):
@@ -205,8 +244,10 @@ class Warehouse:
         counted = rows.observe(seen, F.count("*").alias("rows"))
         counted.write.save(folder, file_format, **WRITE_OPTIONS)
         written = seen.get["rows"]
-        since = base.replaced_at if base else time.time()
-        self.commit(Version(folder, kind, file_format, rows.schema, written, key, batch, since))
+        marks = self.marks(table) if base else {GENERATION: uuid.uuid4().hex, **(marks or {})}
+        streamed = batch is not None and (base is None or self.holds_only_batches(table))
+        marks = {**marks, _STREAMED: streamed}
+        self.commit(Version(folder, kind, file_format, rows.schema, written, key, batch, marks))
         return written
 
     def _has_had(self, table: str, batch: int) -> bool:
@@ -229,7 +270,8 @@ class Warehouse:
             if folder not in self._commits and self._files.exists(f"{folder}/{_COMMIT}"):
                 record = json.loads(self._files.read_text(f"{folder}/{_COMMIT}"))
                 record["schema"] = StructType.fromJson(record["schema"])
-                self._commits[folder] = Version(folder, **record)
+                known = record.keys() & Version.__annotations__.keys()
+                self._commits[folder] = Version(folder, **{name: record[name] for name in known})
             if folder in self._commits:
                 yield self._commits[folder]
 
@@ -246,8 +288,13 @@ class Warehouse:
 Target = str | PathLike | Warehouse | None
 
 
-def open_warehouse(spark: SparkSession, target: Target, file_format: str = "parquet") -> Warehouse:
+def open_warehouse(spark: SparkSession, target: Target) -> Warehouse:
     """The warehouse at ``target``; without one, an empty warehouse for a trial run."""
     if isinstance(target, Warehouse):
         return target
-    return Warehouse(spark, target or scratch_folder(spark, "warehouse"), file_format)
+    return Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+
+
+def open_collections(spark: SparkSession, target: Target) -> Warehouse:
+    """The same for a job that publishes documents, which are JSON whatever the target's format."""
+    return open_warehouse(spark, target).for_documents()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradehouse.jobs.keys import ensure_surrogate_keys, extend_surrogate_keys
+from gradehouse.jobs.keys import ensure_surrogate_keys, extend_surrogate_keys, key_generations
 from gradehouse.plans.facts import FACTS, fact_table
 from gradehouse.plans.gradebook import SourceGradebook
 from gradehouse.plans.indicators import BY_SUBJECT
@@ -26,7 +26,9 @@ def stream_fact_load(
 
     def load(grades: DataFrame, batch: int) -> None:
         facts = fact_table(school.replacing(note=grades), extend_surrogate_keys(warehouse, grades))
-        if warehouse.holds_only_batches(FACTS):
+        if FACTS not in warehouse:
+            warehouse.replace(FACTS, facts, batch, key_generations(warehouse))
+        elif warehouse.holds_only_batches(FACTS):
             warehouse.append(FACTS, facts, batch)
         else:
             # Another job has loaded facts, perhaps from the very files of this batch.

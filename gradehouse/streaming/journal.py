@@ -1,7 +1,8 @@
 """Jobs that follow the grade journal, whose changes may come late, twice or out of order.
 
 No change is too late to count, so no watermark could ever trim a state store. What these jobs have
-seen is kept in warehouse tables instead, which may grow to any size and can be queried.
+seen is kept in warehouse tables instead, which may grow to any size and can be queried. They are
+kept in key order, so a small batch reads only the files and pages that hold its keys.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from gradehouse.functions.exact import cents
 from gradehouse.functions.grades import RISK_MARK, mean_cents, mean_grade
 from gradehouse.operators.changes import apply_changes, latest
 from gradehouse.operators.joins import even_join
+from gradehouse.operators.picking import rows_with_keys
 from gradehouse.operators.staging import stage
 from gradehouse.plans.facts import credited_grades, enrolled_students
 from gradehouse.plans.journals import DELETE, flag_deletes, same_grades
@@ -72,7 +74,7 @@ def stream_grade_upsert(
     def update(journal: DataFrame, batch: int) -> None:
         rivals = journal.unionByName(_stored_changes(warehouse, LATEST_CHANGES, journal))
         winners = latest(rivals, ["id_note"], JOURNAL_ORDER)
-        warehouse.upsert(LATEST_CHANGES, winners, "id_note", batch=batch)
+        warehouse.upsert(LATEST_CHANGES, winners, "id_note", batch=batch, in_key_order=True)
 
     return pace.follow(school, "note_journal", warehouse, LATEST_CHANGES, update).select(
         "id_note",
@@ -93,7 +95,7 @@ def stream_students_at_risk(
     """
     school, warehouse = open_school(spark, source), open_warehouse(spark, target)
     if AT_RISK not in warehouse:
-        warehouse.replace(STUDENT_TOTALS, _starting_totals(school))
+        warehouse.replace(STUDENT_TOTALS, _starting_totals(school).orderBy("id_etudiant"))
         warehouse.replace(AT_RISK, _listed(warehouse.read(STUDENT_TOTALS)))
 
     def update(journal: DataFrame, batch: int) -> None:
@@ -104,7 +106,8 @@ def stream_students_at_risk(
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
 
         moves = stage(_signed_sums(school, signed, "more_notes", "more_cents"))
-        totals = even_join(warehouse.read(STUDENT_TOTALS), moves, "id_etudiant").withColumns(
+        before = stage(rows_with_keys(warehouse.read(STUDENT_TOTALS), moves, "id_etudiant"))
+        totals = even_join(before, moves, "id_etudiant").withColumns(
             {
                 "nb_notes": F.col("nb_notes") + F.col("more_notes"),
                 "total_cents": F.col("total_cents") + F.col("more_cents"),
@@ -113,8 +116,8 @@ def stream_students_at_risk(
         # Each table is written before those it is computed from, so a repeated batch finds the
         # inputs of the writes that it still owes unchanged.
         warehouse.upsert(AT_RISK, _listed(totals), "id_etudiant", among=moves, batch=batch)
-        warehouse.upsert(STUDENT_TOTALS, totals, "id_etudiant", batch=batch)
-        warehouse.upsert(APPLIED_CHANGES, winners, "id_note", batch=batch)
+        warehouse.upsert(STUDENT_TOTALS, totals, "id_etudiant", batch=batch, in_key_order=True)
+        warehouse.upsert(APPLIED_CHANGES, winners, "id_note", batch=batch, in_key_order=True)
 
     return pace.follow(school, "note_journal", warehouse, AT_RISK, update)
 

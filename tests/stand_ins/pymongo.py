@@ -21,6 +21,17 @@ class _Recorder:
     def __getitem__(self, name):
         return _Recorder(self.folder, [*self.place, name])
 
+    def count_documents(self, null_fields):
+        calls = [json.loads(path.read_text()) for path in Path(self.folder).glob("*.json")]
+        places = [self.place, *(call["on"] for call in calls if call["argument"] == self.place[1])]
+        stored = {
+            request["match"]["_id"]: request["document"]
+            for call in calls
+            if call["method"] == "bulk_write" and call["on"] in places
+            for request in call["argument"]
+        }
+        return sum(dict.fromkeys(null_fields).items() <= body.items() for body in stored.values())
+
     def __getattr__(self, method):
         def record(argument, **options):
             call = {"on": self.place, "method": method, "argument": argument, **options}

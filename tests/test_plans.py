@@ -60,6 +60,34 @@ def test_a_search_for_changed_grades_skips_files_outside_their_id_range(spark, s
     assert "GreaterThanOrEqual(id_note,700), LessThanOrEqual(id_note,899)" in scan
 
 
+def test_a_few_scattered_keys_are_read_from_a_few_files_of_a_sorted_table(spark, warehouse):
+    scattered = spark.range(8000).toDF("id_note").repartition(8)
+    with configured(spark, NO_COALESCING):
+        warehouse.upsert("states", scattered, "id_note", in_key_order=True)
+    found = same_grades(warehouse.read("states"), scattered.where("id_note IN (3, 5, 7990)"))
+    assert len(found.collect()) == 3
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 8000 / 3
+
+
+def test_the_sql_fact_scans_the_grades_twice(spark, small_school):
+    assert len(grade_scans(fact_grades_sql(spark, small_school))) == 2
+
+
+def test_a_refresh_scans_the_grades_twice(spark, worked_school, warehouse):
+    school = open_school(spark, worked_school)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = school["note"].mapInArrow(count, school["note"].schema)
+    warehouse_refresh(spark, school.replacing(note=counted), warehouse)
+    assert rows_read.value == 2 * school["note"].count()
+
+
 def test_small_dimensions_leave_the_grades_where_they_are(spark, small_school):
     assert set(re.findall(r"\w+Join", plan_of(fact_grades(spark, small_school)))) == {
         "BroadcastHashJoin"

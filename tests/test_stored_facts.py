@@ -9,7 +9,13 @@ from gradehouse.catalog import FACT_REPORTS
 from gradehouse.jobs.incremental import incremental_fact_load
 from gradehouse.jobs.incremental_sql import INCREMENTAL_STUDENT_INDICATORS_SQL
 from gradehouse.jobs.keys import StaleKeysError
-from gradehouse.jobs.refresh import fact_and_indicator_load, warehouse_refresh
+from gradehouse.jobs.publishing import (
+    collection_scan,
+    document_upsert,
+    student_transcripts,
+    table_migration,
+)
+from gradehouse.jobs.refresh import OUTPUTS, fact_and_indicator_load, warehouse_refresh
 from gradehouse.jobs.verification import warehouse_audit
 from gradehouse.plans.indicators import student_indicators
 from gradehouse.reports.overview import global_mean
@@ -55,12 +61,47 @@ def test_renumbered_dates_are_refused_until_the_facts_are_loaded_again(spark, wa
         with pytest.raises(StaleKeysError):
             job(spark, blocked, warehouse)
     faults = warehouse_audit(spark, warehouse).where("violations > 0")
-    assert_rows(faults, [("fait_notes", "newer than their keys", 2, 2)])
+    assert_rows(faults, [("fait_notes", "keys keep their meaning", 2, 1)])
 
     fact_and_indicator_load(spark, last, warehouse)
     assert_matches_sql(monthly_subject_trend(spark, warehouse), last, MONTHLY_SUBJECT_TREND_SQL)
 
 
+def test_a_blocked_refresh_that_moves_no_key_leaves_the_facts_usable(
+    spark, worked_school, warehouse, tmp_path
+):
+    later = [*WORKED_EXAMPLE["note"], (99, "oral", "2026-01-01", None, "E1", 1)]
+    later = write_school(tmp_path / "later", **WORKED_EXAMPLE | {"note": later})
+    warehouse_refresh(spark, worked_school, warehouse)
+    for blocked in (worked_school, later):
+        warehouse_refresh(spark, blocked, warehouse, threshold=0)
+    trend = monthly_subject_trend(spark, warehouse)
+    assert_matches_sql(trend, worked_school, MONTHLY_SUBJECT_TREND_SQL)
+    assert warehouse_audit(spark, warehouse).where("violations > 0").isEmpty()
+    assert incremental_fact_load(spark, worked_school, warehouse).count() == 7
+
+
+def test_a_load_into_an_empty_target_can_be_reported_on_and_updated(spark, odd_school, warehouse):
+    fact_and_indicator_load(spark, odd_school, warehouse)
+    assert_matches_sql(global_mean(spark, warehouse), odd_school, EXPECTED_SQL[global_mean])
+    updated = incremental_fact_load(spark, odd_school, warehouse)
+    assert_matches_sql(updated, odd_school, EXPECTED_SQL[incremental_fact_load])
+
+
+def test_document_jobs_write_json_and_leave_the_ten_tables_alone(
+    spark, worked_school, odd_school, warehouse
+):
+    def files(tables):
+        return {file for table in tables for file in warehouse.read(table).inputFiles()}
+
+    warehouse_refresh(spark, worked_school, warehouse)
+    before = files(OUTPUTS)
+    for job in (collection_scan, document_upsert, student_transcripts, table_migration):
+        job(spark, odd_school, warehouse)
+    assert files(OUTPUTS) == before
+    assert {file.rpartition(".")[2] for file in files(warehouse.tables()) - before} == {"json"}
+
+
 def test_the_audit_finds_each_kind_of_damage(spark, worked_school, warehouse):
     with pytest.raises(LookupError, match="no table"):
         warehouse_audit(spark, warehouse)

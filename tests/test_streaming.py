@@ -94,6 +94,21 @@ def test_facts_that_a_refresh_has_loaded_are_not_doubled_by_the_stream(spark, wa
         assert_each_fact_stored_once(warehouse, school)
 
 
+def test_a_rewrite_of_refreshed_facts_does_not_make_the_stream_append(spark, warehouse, tmp_path):
+    school = write_school(tmp_path / "school", **odd_tables() | {"note": None})
+    for number in range(5):
+        rows = odd_tables()["note"][number::5]
+        write_table(school / "note.parquet" / f"{number}.parquet", "note", rows)
+    warehouse_refresh(spark, school, warehouse, threshold=1)
+    stopping, pace = StoppingWarehouse(warehouse, "fait_notes", True), Pace(files_per_batch=1)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="on purpose"):
+            grades.stream_fact_load(spark, school, stopping, pace)
+    assert warehouse.obsolete_folders("fait_notes"), "the facts were never rewritten"
+    grades.stream_fact_load(spark, school, warehouse, pace)
+    assert_each_fact_stored_once(warehouse, school)
+
+
 def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, warehouse, tmp_path):
     job = journal.stream_grade_upsert
     school = write_school(tmp_path / "school", note_journal=None)
