@@ -14,7 +14,7 @@ from itertools import pairwise
 from string import ascii_letters, digits, hexdigits
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.llm.columns import (
@@ -108,6 +108,20 @@ def redact(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:
     return F.when(text.isNotNull(), F.array_join(parts, marker))
 
 
+def redact_documents(documents: DataFrame) -> DataFrame:
+    """All rows and columns, with secrets redacted and the ``n_chars`` of those texts recounted."""
+    row, clean = F.col("row"), F.col("clean")
+    changed = row.withField("text", clean)
+    if "n_chars" in documents.columns:
+        length = F.length(clean).cast(documents.schema["n_chars"].dataType)
+        changed = changed.withField(
+            "n_chars", F.when(clean != row["text"], length).otherwise(row["n_chars"])
+        )
+    redacted = redact(F.col("text"), secret_spans("text")).alias("clean")
+    rows = documents.select(F.struct("*").alias("row"), redacted)
+    return rows.select(changed.alias("row")).select("row.*")
+
+
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     """The highest Shannon entropy, in bits per character, of a window of the candidate.
 
