@@ -2,19 +2,23 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. All but the last
 return the columns that they were given, whatever those are called. An empty table stays empty.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradehouse.llm.corpus import read_table
 from gradehouse.llm.decontamination import drop_contaminated
 from gradehouse.llm.language import keep_languages, train_language_model
 from gradehouse.llm.mixing import cycling_weights, mix
 from gradehouse.llm.queries import SOURCE_WEIGHTS
-from gradehouse.llm.secret_scan import redact, secret_spans
+from gradehouse.llm.secret_scan import redact_documents
 from gradehouse.llm.simhash import drop_near_duplicates
-from gradehouse.operators.staging import stage
+from gradehouse.operators.staging import stage, temporary_staging
+from gradehouse.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +41,7 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret with a marker, and recount ``n_chars``. All rows stay; null stays null."""
-    redacted = docs.withColumn("text", redact(F.col("text"), secret_spans("text")))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return redact_documents(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Write the training mix of a corpus as Parquet, and remove what was staged on the way."""
+    parser = ArgumentParser(description="Turn a corpus into a training mix.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args(arguments)
+    with temporary_staging():
+        run(build_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
