@@ -34,6 +34,7 @@ def test_each_stage_takes_effect_on_odd_documents(spark, odd_documents, folder):
 
 def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
-    mixed = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.main([folder, f"{folder}/mix"])
+    mixed = spark.read.parquet(f"{folder}/mix")
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "epoch"]
     assert mixed.isEmpty()
