@@ -4,7 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gradehouse.jobs import gate, incremental, loading, publishing, quarantine, verification
+from gradehouse.jobs import (
+    backfill,
+    catch_up,
+    gate,
+    incremental,
+    loading,
+    publishing,
+    quarantine,
+    verification,
+)
 from gradehouse.models import duplicates, expectations, levels, marking, profiles, risk
 from gradehouse.plans import facts, feeds, indicators, quality
 from gradehouse.reports import (
@@ -119,6 +128,8 @@ JOBS = _by_name(
     incremental.incremental_student_indicators,
     incremental.dim_student_incremental,
     incremental.dim_student_history,
+    catch_up.incremental_warehouse_refresh,
+    backfill.daily_indicator_backfill,
     quarantine.grade_quarantine,
     quarantine.grade_sheet_import,
     publishing.collection_scan,

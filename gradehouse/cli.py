@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.catalog import JOBS, REPORTS, STREAMS
+from gradehouse.jobs.backfill import capture_changes
 from gradehouse.jobs.gate import consult_gate, quality_report
 from gradehouse.jobs.keys import StaleKeysError
-from gradehouse.jobs.publishing import mirror_warehouse, table_migration
+from gradehouse.jobs.publishing import migrate_to_store, mirror_warehouse, table_migration
 from gradehouse.jobs.refresh import fact_and_indicator_load, publish_indicators, warehouse_refresh
 from gradehouse.jobs.verification import warehouse_audit, warehouse_census
 from gradehouse.operators.staging import stage, temporary_staging
@@ -77,8 +78,15 @@ def _result(spark: SparkSession, options: Namespace, warehouse: Warehouse | None
             return quality_report(*job, options.threshold, options.run_time)
         case "load":
             return fact_and_indicator_load(*job)
+        case "migrate" if options.mirror:
+            return migrate_to_store(
+                spark, source, options.query, _mongo(options), options.collection, options.split_by
+            )
         case "migrate":
             return table_migration(*job, options.query, options.collection, options.split_by)
+        case "capture":
+            old, new = (open_school(spark, at)[options.table] for at in (options.previous, source))
+            return capture_changes(warehouse, options.table, old, new, key=new.columns[0])
         case "indicators":
             return warehouse_census(spark, warehouse, only=publish_indicators(warehouse))
         case "census":

@@ -12,6 +12,7 @@ from datetime import date, datetime
 from gradehouse.catalog import FACT_REPORTS, JOBS, REPORTS, STREAMS
 from gradehouse.plans.quality import DEFAULT_THRESHOLD
 from gradehouse.sources.database import DEFAULT_CONNECTIONS
+from gradehouse.sources.schemas import KEYED_TABLES
 
 PASSWORD_VARIABLE = "GRADEHOUSE_DB_PASSWORD"
 MONGO_URI_VARIABLE = "GRADEHOUSE_MONGO_URI"
@@ -37,6 +38,8 @@ def parse_options(arguments: Sequence[str] | None) -> Namespace:
         parser.error("give --source, or a loaded warehouse as --target")
     if options.command == "report" and not options.source and options.name not in FACT_REPORTS:
         parser.error(f"{options.name} reads the operational tables, so it needs --source")
+    if options.command == "migrate" and not (options.source and (options.target or options.mirror)):
+        parser.error("migrate needs --source, and either --target or --to")
     if options.mirror and MONGO_URI_VARIABLE not in os.environ:
         parser.error(f"set {MONGO_URI_VARIABLE} to the address of the MongoDB server")
     if options.menu:
@@ -71,7 +74,7 @@ def _build_parser() -> ArgumentParser:
             name, help=purpose, description=purpose, formatter_class=RawDescriptionHelpFormatter
         )
         sub.set_defaults(menu=menu)
-        needed = name not in ("report", "sql")
+        needed = name not in ("report", "sql", "migrate")
         if menu:
             sub.add_argument("name", choices=menu, metavar="name", help="one of those below")
             sub.add_argument(
@@ -103,7 +106,12 @@ def _build_parser() -> ArgumentParser:
     migrate.add_argument("collection")
     migrate.add_argument("query")
     migrate.add_argument("--split-by", help="an integer column by which a database read is split")
-    migrate.set_defaults(format="json")
+    migrate.add_argument(
+        "--to", dest="mirror", metavar="DATABASE", help="send it to MongoDB instead of the target"
+    )
+    capture = command("capture", "store the changes to a table between two full extracts")
+    capture.add_argument("table", choices=KEYED_TABLES)
+    capture.add_argument("--previous", required=True, help="the folder of the earlier extract")
     command("indicators", "rebuild both indicator tables from the stored facts", source=False)
     command("census", "count the rows of every stored table", source=False)
     command("audit", f"check the stored tables; status {AUDIT_FAILED} on a fault", source=False)

@@ -30,6 +30,8 @@ SCHEMAS = {
     ),
 }
 
+KEYED_TABLES = ("note", "etudiant", "classe", "matiere", "professeur")
+
 STUDENT_DETAILS = ("nom", "prenom", "date_naissance", "sexe")
 
 # Of two journal rows, the one with the later time wins, then the one with the greater number.

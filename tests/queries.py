@@ -1,6 +1,10 @@
 """Every query whose rows SQL can state, with that SQL."""
 
 from gradehouse.jobs import (
+    backfill,
+    backfill_sql,
+    catch_up,
+    catch_up_sql,
     gate,
     gate_sql,
     incremental,
@@ -105,6 +109,8 @@ EXPECTED_SQL = {
     cohorts.track_grade_percentiles: cohorts_sql.TRACK_GRADE_PERCENTILES_SQL,
     teaching.teacher_workload: teaching_sql.TEACHER_WORKLOAD_SQL,
     teaching.curriculum_gaps: teaching_sql.CURRICULUM_GAPS_SQL,
+    catch_up.incremental_warehouse_refresh: catch_up_sql.FACTS_AFTER_JOURNALS_SQL,
+    backfill.daily_indicator_backfill: backfill_sql.DAILY_SUBJECT_INDICATORS_SQL,
     incremental.grade_changes_merge: incremental_sql.GRADE_CHANGES_MERGE_SQL,
     incremental.incremental_fact_load: incremental_sql.INCREMENTAL_FACT_LOAD_SQL,
     incremental.incremental_student_indicators: incremental_sql.INCREMENTAL_STUDENT_INDICATORS_SQL,

@@ -44,6 +44,11 @@ def test_a_refreshed_warehouse_can_be_counted_queried_and_audited(run, warehouse
     assert "|agg_moyenne_par_etudiant|1|" in run("indicators", source=False)[1]
 
 
+def test_changes_are_captured_between_two_extracts(run, empty_school, worked_school):
+    assert "|2|I|L2|NULL|NULL|" in run("capture", "classe", "--previous", str(empty_school))[1]
+    assert "|I|" not in run("capture", "classe", "--previous", str(worked_school))[1]
+
+
 def test_a_report_takes_settings(run):
     assert "|7|4|" in run("report", "passing_grade_count", "--set", "pass_mark=1.5")[1]
 
@@ -68,6 +73,7 @@ def test_reports_jobs_streams_and_migrations_store_their_tables(run, warehouse):
         ("report audit_sample --source s --set size=3", "settings: count=20, seed=42"),
         ("report documents_to_rows --source s --set strict=maybe", "settings: strict=false"),
         ("qc --source s --target w --threshold 20", "invalid share"),
+        ("migrate things query --source s", "either --target or --to"),
         ("mirror school --target w", MONGO_URI_VARIABLE),
     ],
 )

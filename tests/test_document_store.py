@@ -1,6 +1,7 @@
 """Batched writes from the executors, to a folder and to a recording stand-in for MongoDB."""
 
 import json
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -8,13 +9,19 @@ import pytest
 from pyspark import TaskContext
 
 from gradehouse.cli import main
-from gradehouse.jobs.publishing import document_batch_write, mirror_warehouse
+from gradehouse.jobs.publishing import document_batch_write, migrate_to_store, mirror_warehouse
 from gradehouse.jobs.refresh import OUTPUTS, warehouse_refresh
 from gradehouse.options import MONGO_URI_VARIABLE
 from gradehouse.plans.dimensions import DIMENSIONS
-from gradehouse.sinks.document_store import FolderStore, MongoStore, replace_collection
+from gradehouse.sinks.document_store import (
+    FolderStore,
+    IncompleteDraftError,
+    MongoStore,
+    replace_collection,
+)
 from gradehouse.sinks.warehouse import Warehouse
 from tests.comparing import assert_rows, rows_of, run_sql
+from tests.conditions import configured
 
 
 @pytest.fixture
@@ -72,6 +79,42 @@ def test_every_grade_is_stored_once_with_explicit_nulls(spark, request, school):
     assert_rows(document_batch_write(spark, folder), [(rows, rows, rows, blanks, min(rows, 1000))])
 
 
+def test_a_path_without_a_scheme_means_the_default_file_system(spark, worked_school, tmp_path):
+    mount, real, apparent = f"m{uuid.uuid4().hex}", tmp_path / "real", tmp_path / "apparent"
+    real.mkdir()
+    link = f"fs.viewfs.mounttable.{mount}.link.{apparent}"
+    with configured(spark, {"fs.defaultFS": f"viewfs://{mount}/", link: real.as_uri()}):
+        report = document_batch_write(spark, worked_school.as_uri(), apparent / "a warehouse")
+        assert_rows(report.select("written", "stored"), [(12, 12)])
+    assert list(real.rglob("batch-*")) and not apparent.exists()
+
+
+def test_a_draft_that_lacks_documents_is_not_published(spark, warehouse, tmp_path):
+    class MisdirectedStore(FolderStore):
+        def sender(self, draft, key):
+            return super().sender(str(tmp_path / "elsewhere"), key)
+
+    warehouse.replace("things", spark.range(1))
+    with pytest.raises(IncompleteDraftError, match="0 of 5"):
+        replace_collection(MisdirectedStore(warehouse), "things", spark.range(5), "id")
+    assert_rows(warehouse.read("things"), [(0,)])
+
+
+def test_any_query_migrates_to_mongodb_with_a_null_report(spark, mongo, worked_school, caplog):
+    query = "SELECT type_evaluation, id_matiere FROM note"
+    report = migrate_to_store(spark, worked_school, query, mongo, "kinds")
+    assert_rows(report, [("type_evaluation", 1, 8.3, 12, 12, 1), ("id_matiere", 0, 0.0, 12, 12, 0)])
+    warnings = [record.message for record in caplog.records if record.levelname == "WARNING"]
+    assert warnings == ["kinds.type_evaluation is null in 1 of 12 rows (8.3%)"]
+
+
+def test_the_command_line_migrates_to_mongodb(spark, mongo, worked_school, monkeypatch):
+    monkeypatch.setenv(MONGO_URI_VARIABLE, mongo.uri)
+    places = ["--source", str(worked_school), "--to", "school"]
+    assert main(["migrate", "labels", "SELECT libelle FROM matiere", *places]) == 0
+    assert mongo.census("labels").documents == 3
+
+
 def test_a_mirror_holds_the_same_ten_tables(spark, warehouse, worked_school, tmp_path):
     warehouse_refresh(spark, worked_school, warehouse)
     mirror = Warehouse(spark, tmp_path / "mirror")

@@ -1,12 +1,17 @@
 """Jobs that update stored tables can be stopped and repeated, and follow a growing journal."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
-from gradehouse.jobs import incremental, publishing, quarantine
+from gradehouse.jobs import backfill, catch_up, incremental, publishing, quarantine
+from gradehouse.jobs.refresh import fact_and_indicator_load
+from gradehouse.jobs.verification import warehouse_audit
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.conditions import StoppingWarehouse
 from tests.queries import EXPECTED_SQL
-from tests.schools import odd_tables, write_school
+from tests.schools import WORKED_EXAMPLE, odd_tables, write_school
 
 LAST_TABLES = {
     incremental.grade_changes_merge: "note",
@@ -31,6 +36,55 @@ def test_stopping_and_repeating_a_job_changes_nothing(spark, odd_school, warehou
     assert_rows(stored, rows_of(run_sql(odd_school, EXPECTED_SQL[job]).select(stored.columns)))
 
 
+def test_a_journal_that_was_applied_is_not_written_again(spark, odd_school, warehouse):
+    def written_by_all_jobs():
+        incremental.grade_changes_merge(spark, odd_school, warehouse)
+        incremental.incremental_fact_load(spark, odd_school, warehouse)
+        incremental.incremental_student_indicators(spark, odd_school, warehouse)
+        incremental.dim_student_incremental(spark, odd_school, warehouse)
+        return set(Path(warehouse.root).rglob("*"))
+
+    assert written_by_all_jobs() == written_by_all_jobs()
+
+    job = incremental.incremental_fact_load
+    fact_and_indicator_load(spark, odd_school, warehouse)
+    assert_matches_sql(job(spark, odd_school, warehouse), odd_school, EXPECTED_SQL[job])
+
+
+def test_changes_wait_behind_the_gate_and_grades_follow_their_student(spark, warehouse, tmp_path):
+    job = catch_up.incremental_warehouse_refresh
+    blank = [(1, "2026-09-01", "U", 1, "oral", "2026-09-01", None, "E1", 1)]
+    mended = [*blank, (2, "2026-09-02", "U", 1, "oral", "2026-09-01", "14.00", "E9", 1)]
+    saves = [
+        (1, "2026-09-01", "E2", "N2", "P2", None, "F", None),
+        (2, "2026-09-01", "E3", "N3", "P3", None, "F", 2),
+        (3, "2026-09-01", "E9", "N9", "P9", None, "F", 1),
+    ]
+    for journal, status in ((blank, "ANOMALIE"), (mended, "OK")):
+        feeds = {"note_journal": journal, "etudiant_journal": saves}
+        school = write_school(tmp_path / status, **WORKED_EXAMPLE | feeds)
+        if status == "OK":
+            with pytest.raises(RuntimeError, match="on purpose"):
+                job(spark, school, StoppingWarehouse(warehouse, "agg_moyenne_par_etudiant"))
+        assert_matches_sql(job(spark, school, warehouse), school, EXPECTED_SQL[job])
+        assert warehouse.read("qc_report").first().statut == status
+    assert warehouse_audit(spark, warehouse).where("violations > 0").isEmpty()
+
+    versions = set(Path(warehouse.root).glob("*/*"))
+    job(spark, school, warehouse)
+    added = set(Path(warehouse.root).glob("*/*")) - versions
+    assert [version.parent.name for version in added] == ["qc_report"]
+
+
+def test_a_backfill_replaces_its_own_days_and_keeps_the_others(spark, odd_school, warehouse):
+    job = backfill.daily_indicator_backfill
+    early = job(spark, odd_school, warehouse, last_day=date(2026, 9, 2)).count()
+    job(spark, odd_school, warehouse, first_day=date(2026, 9, 2))
+    history = warehouse.read(backfill.SUBJECT_HISTORY)
+    assert 0 < early < history.count()
+    assert_matches_sql(history, odd_school, EXPECTED_SQL[job])
+
+
 def test_keys_never_shift_as_the_journals_grow(spark, odd_school, warehouse, tmp_path):
     tables = odd_tables()
     shorter = {
