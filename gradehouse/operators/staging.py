@@ -33,7 +33,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    _remove_with_block(spark, folder)
+    remove_with_block(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -44,7 +44,7 @@ def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     buckets = min(shuffle_tasks(rows), 1 + estimated_bytes(rows) // _MIN_BUCKET_BYTES)
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
     writer.saveAsTable(name, "parquet", path=folder)
-    _remove_with_block(spark, folder)
+    remove_with_block(spark, folder)
     staged = spark.table(name)
     # The frame remembers the bucketing, and an external table's files outlive its name.
     spark.sql(f"DROP TABLE {name}")
@@ -78,8 +78,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def _remove_with_block(spark: SparkSession, folder: str) -> None:
-    """The folder has a new random name, and the caller's own write has just created it."""
+def remove_with_block(spark: SparkSession, folder: str) -> None:
+    """Have ``temporary_staging`` remove a ``scratch_folder`` that the caller has just written."""
     if (cleanup := _cleanup.get()) is not None:
         files = Files(spark, folder)
         cleanup.callback(files.system.delete, files.path(folder), True)
