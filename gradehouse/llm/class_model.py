@@ -2,55 +2,45 @@
 
 P(word | previous word) = P(word's class | previous word's class) * P(word | its class).
 
-Tokens are the words of a text, with A to Z in lower case, and then one end token. All counts cover
-all training text. The exchange algorithm moves *units* between classes: each frequent word is a
-unit, and so is the end. All other words, unseen ones too, are pooled into units by their last two
-bytes. So every word has a class, and the table to be clustered has a fixed size.
-
-Emission counts are exact for the whole vocabulary, which stays in a Spark table. Tasks receive only
-its most frequent words, which also keeps those hot keys out of the join for the rest.
+All counts cover all training text. The vocabulary, with each word's count and class, stays in a
+Spark table. Tasks receive a lexicon of its most frequent words and settle those tokens themselves,
+which also keeps hot keys out of the join that looks up the rare ones.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradehouse.llm.batches import flat_bytes, text_slices
-from gradehouse.llm.exchange import class_bigrams, exchange_classes
 from gradehouse.llm.scratch import ScratchTable
+from gradehouse.llm.tokens import ENDINGS, Tokens, in_slices, split_words, tokenize, word_endings
+from gradehouse.llm.word_classes import cluster_words
 from gradehouse.operators.joins import even_join, lookup
-
-ENDINGS = 251
+from gradehouse.operators.staging import small_frame
 
 # Only words up to this long and with at least this share of the tokens compete for the lexicon.
 _MAX_LEXICON_WORD_BYTES = 64
 _MIN_LEXICON_SHARE = 2.5e-7
-_SLICE_BYTES = 2**22
 
-_SCORED = (
-    "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
-)
+# A word outside the lexicon, with the class of its pool and those of its neighbours in the lexicon.
+_RARE = "rare array<struct<word string, pooled int, before int, after int>>"
+_SCORED = f"doc_id long, n_tokens long, n_known long, log_counts double, score double, {_RARE}"
 
 
 class Lexicon(NamedTuple):
-    """The most frequent words in order, with their counts. The first ``own_units`` are units."""
+    """The most frequent words, and the count and class of each of their units."""
 
     words: pa.Array
     counts: np.ndarray
-    own_units: int
-
-    @property
-    def end_unit(self) -> int:
-        """The last unit, which follows the words' and the endings'."""
-        return self.own_units + ENDINGS
+    classes: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -58,111 +48,103 @@ class ClassModel:
     """A trained model.
 
     Attributes:
-        vocabulary: ``(word, ending, count)`` for every word in training.
-        classes: the class of each unit.
+        vocabulary: ``(word, count, class)`` for every word in training.
         transitions: the probability of each class (column) after each class (row).
         class_masses: a word is emitted with its count plus ``smoothing``, over its class's mass.
-        n_tokens, n_types, n_texts: all tokens, distinct tokens and end tokens in training.
+        n_tokens, n_types: all tokens and distinct tokens in training, the end included.
     """
 
     vocabulary: DataFrame
     lexicon: Lexicon
-    classes: np.ndarray
     transitions: np.ndarray
     class_masses: np.ndarray
     smoothing: float
     n_tokens: int
     n_types: int
-    n_texts: int
 
 
 def train_class_model(
     documents: DataFrame,
     n_classes: int = 48,
-    own_units: int = 1250,
+    core_words: int = 1250,
+    min_count: int = 5,
     lexicon_words: int = 200_000,
     smoothing: float = 0.5,
 ) -> ClassModel:
-    """Learn from every row's text. A null text is empty, and a repeated row counts each time.
+    """Learn from every row's whole text. A null text is empty, and a repeated row counts each time.
+
+    An empty table gives a model to which all tokens are equally likely.
 
     Args:
-        own_units: how many words are clustered singly. Memory grows with its square.
+        core_words: how many words shape the classes. Memory grows with its square.
+        min_count: a word seen less often takes the class of all words with its ending.
         lexicon_words: how many words tasks receive. It changes the work, not the scores.
         smoothing: what is added to each word's count, and given to one unseen word per ending.
     """
-    if not (0 < n_classes <= ENDINGS and 0 <= own_units <= lexicon_words and smoothing > 0):
-        raise ValueError("the classes, the units or the smoothing are out of range")
-    texts = documents.select("text")
-    counted = texts.mapInArrow(_count_words, "word string, ending long, count long")
-    totals = counted.groupBy("word", "ending").agg(F.sum("count").alias("count"))
-    vocabulary = ScratchTable(totals).rows
-    endings = vocabulary.groupBy("ending").agg(F.count("*"), F.sum("count")).collect()
-    frequent = (
-        vocabulary.where(F.col("count") >= _MIN_LEXICON_SHARE * sum(row[2] for row in endings))
-        .where(F.octet_length("word") <= _MAX_LEXICON_WORD_BYTES)
-        .orderBy(F.desc("count"), "word")
-        .limit(lexicon_words)
-        .toArrow()
+    if not (0 < n_classes <= ENDINGS and smoothing > 0):
+        raise ValueError(f"there are 1 to {ENDINGS} classes, and smoothing is positive")
+    texts, n_texts = documents.select("text"), documents.count()
+    vocabulary, last_classes = _classified_vocabulary(texts, n_classes, core_words, min_count)
+    types, tokens = np.zeros((2, n_classes), np.int64)
+    for kind, *sizes in vocabulary.groupBy("class").agg(F.count("*"), F.sum("count")).collect():
+        types[kind], tokens[kind] = sizes
+    frequent = _most_frequent(vocabulary, lexicon_words, int(tokens.sum()))
+    lexicon = Lexicon(
+        frequent["word"].combine_chunks(),
+        counts=np.concatenate([frequent["count"].to_numpy(), [0] * ENDINGS, [n_texts]]),
+        classes=np.concatenate([frequent["class"].to_numpy(), last_classes]).astype(np.int32),
     )
-    own_units = min(own_units, len(frequent))
-    lexicon = Lexicon(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), own_units)
-
-    bigrams = _unit_bigrams(texts, lexicon)
-    classes = exchange_classes(bigrams, n_classes)
-    pairs = class_bigrams(bigrams, classes, n_classes)
-    emitted = np.ones(lexicon.end_unit + 1)
-    for ending, types, _ in endings:
-        emitted[own_units + ending] += types
-    np.subtract.at(emitted, own_units + frequent["ending"].to_numpy()[:own_units], 1)
-    masses = pairs.sum(axis=0) + smoothing * np.bincount(classes, emitted, n_classes)
+
+    pairs = _class_bigrams(texts, vocabulary, lexicon, n_classes)
+    outcomes = types + np.bincount(last_classes, minlength=n_classes)
+    masses = pairs.sum(axis=0) + smoothing * outcomes
     smoothed = pairs + n_classes * masses / masses.sum()
-    n_texts = int(bigrams[lexicon.end_unit].sum())
     return ClassModel(
         vocabulary,
         lexicon,
-        classes,
         transitions=smoothed / smoothed.sum(axis=1, keepdims=True),
         class_masses=masses,
         smoothing=smoothing,
-        n_tokens=int(bigrams.sum()),
-        n_types=sum(row[1] for row in endings) + (n_texts > 0),
-        n_texts=n_texts,
+        n_tokens=int(tokens.sum()) + n_texts,
+        n_types=int(types.sum()) + (n_texts > 0),
     )
 
 
 def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
-    """``(doc_id, n_tokens, n_known, unigram_score, score, perplexity)`` for every row.
+    """``(doc_id, n_tokens, n_known, unigram_score, score, perplexity)`` for every row, if any.
 
     ``score`` is the model's log10 probability of the whole text, and ``unigram_score`` that of an
     add-one unigram model, for comparison. ``n_known`` counts the tokens seen in training. A null or
-    empty text is just the end token. Repeated rows and rows without an id are each scored.
+    empty text is just the end token. Repeated rows and rows without an id are each scored, and
+    other columns are ignored.
     """
-    score_batches = partial(
-        _score_by_lexicon,
-        lexicon=model.lexicon,
-        classes=model.classes,
-        steps=np.log10(model.transitions / model.class_masses),
-        smoothing=model.smoothing,
-        n_texts=model.n_texts,
+    # A class that has emptied is never stepped into.
+    steps = np.ma.log10(np.ma.divide(model.transitions, model.class_masses)).filled(0)
+    settle = partial(
+        _score_by_lexicon, lexicon=model.lexicon, steps=steps, smoothing=model.smoothing
     )
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    scored = texts.mapInArrow(score_batches, _SCORED)
-    scored = ScratchTable(scored.withColumn("row", F.monotonically_increasing_id())).rows
-    # So far, words outside the lexicon were scored as unseen. Add what their counts are worth.
-    rare = scored.select("row", F.explode("rare").alias("word"))
+    scored = _numbered(texts.mapInArrow(settle, _SCORED)).rows
+
+    step, count, own = _literal(steps, "array<array<double>>"), F.col("count"), F.col("class")
+    more_score = (
+        step[F.col("before")][own]
+        + F.zeroifnull(step[own][F.col("after")])
+        + F.log10(count / model.smoothing + 1)
+    )
     gains = (
-        lookup(rare, model.vocabulary.drop("ending"), "word", spread_by="row")
+        _rare_tokens(scored, model.vocabulary)
         .groupBy("row")
         .agg(
-            F.count("*").alias("more_known"),
-            F.sum(F.log10(F.col("count") + 1)).alias("more_log_counts"),
-            F.sum(F.log10(F.col("count") / model.smoothing + 1)).alias("more_score"),
+            F.count_if(count > 0).alias("more_known"),
+            F.sum(F.log10(count + 1)).alias("more_log_counts"),
+            F.sum(more_score).alias("more_score"),
         )
     )
     n_tokens, score = F.col("n_tokens"), F.col("score") + F.zeroifnull("more_score")
     log_counts = F.col("log_counts") + F.zeroifnull("more_log_counts")
     log_total = math.log10(model.n_tokens + model.n_types + 1)
-    return even_join(scored.drop("rare"), gains, "row", "left").select(
+    return even_join(scored.drop("rare"), ScratchTable(gains).rows, "row", "left").select(
         "doc_id",
         n_tokens,
         (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
@@ -172,97 +154,127 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def word_endings(words: pa.Array) -> np.ndarray:
-    """The pool of each word, by its last two bytes."""
-    data, bounds = flat_bytes(words)
-    last, before = bounds[1:] - 1, np.maximum(bounds[1:] - 2, bounds[:-1])
-    return (data[before].astype(np.int64) * 31 + data[last]) % ENDINGS
+def _classified_vocabulary(
+    texts: DataFrame, n_classes: int, core_words: int, min_count: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The vocabulary, and the classes of the pools and of the end."""
+    counted = texts.mapInArrow(_count_words, "word string, ending long, count long")
+    counted = ScratchTable(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
+    (n_words,) = counted.rows.agg(F.zeroifnull(F.sum("count"))).first()
+    core = _most_frequent(counted.rows, core_words, n_words)["word"].combine_chunks()
+    classes, moves = cluster_words(texts, core, n_classes, min_count)
+    settled = small_frame(texts.sparkSession, zip(core.to_pylist(), classes), moves.schema.toDDL())
+    moves = ScratchTable(moves.union(settled))
+    pooled = _literal(classes[len(core) :], "array<int>")[F.col("ending").cast("int")]
+    vocabulary = ScratchTable(
+        even_join(counted.rows, moves.rows, "word", "left").select(
+            "word", "count", F.coalesce("class", pooled).alias("class")
+        )
+    )
+    counted.discard()
+    moves.discard()
+    return vocabulary.rows, classes[len(core) :]
 
 
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """How often each unit follows each unit. No more rows are fetched than the square has cells."""
-    units = lexicon.end_unit + 1
-    counted = texts.mapInArrow(partial(_count_bigrams, lexicon=lexicon), "cell int, count long")
-    cells = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    bigrams = np.zeros(units * units)
-    bigrams[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    return bigrams.reshape(units, units)
+def _most_frequent(vocabulary: DataFrame, limit: int, n_words: int) -> pa.Table:
+    return (
+        vocabulary.where(F.col("count") >= _MIN_LEXICON_SHARE * n_words)
+        .where(F.octet_length("word") <= _MAX_LEXICON_WORD_BYTES)
+        .orderBy(F.desc("count"), "word")
+        .limit(limit)
+        .toArrow()
+    )
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in order, and the row of each."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    words = lists.flatten()
-    filled = pc.greater(pc.binary_length(words), 0)
-    return words.filter(filled), pc.list_parent_indices(lists).filter(filled).to_numpy()
+def _class_bigrams(
+    texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, n_classes: int
+) -> np.ndarray:
+    """How often each class follows each class, once all words have moved."""
+    settle = partial(_count_by_lexicon, lexicon=lexicon, n_classes=n_classes)
+    counted = _numbered(texts.mapInArrow(settle, f"pairs array<long>, {_RARE}"))
+    own = F.col("class")
+    cells = F.array(F.col("before") * n_classes + own, own * n_classes + F.col("after"))
+    by_rare_words = _rare_tokens(counted.rows, vocabulary).select(F.explode(cells), F.lit(1))
+    steps = counted.rows.select(F.posexplode("pairs").alias("cell", "count")).union(by_rare_words)
+    pairs = np.zeros((n_classes, n_classes))
+    for cell, count in steps.dropna().groupBy("cell").agg(F.sum("count")).collect():
+        pairs.flat[cell] = count
+    counted.discard()
+    return pairs
+
+
+def _rare_tokens(settled: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(row, count, before, class, after)`` for each token outside the lexicon.
+
+    A step from one such token to the next belongs to the second, so the first has no ``after``.
+    """
+    rare = settled.select("row", F.posexplode("rare")).select("row", "pos", "col.*")
+    known = lookup(rare, vocabulary, "word", "left", spread_by="row").withColumns(
+        {"class": F.coalesce("class", "pooled"), "count": F.zeroifnull("count")}
+    )
+    before = F.coalesce("before", F.lag("class").over(Window.partitionBy("row").orderBy("pos")))
+    return known.select("row", "count", before.alias("before"), "class", "after")
 
 
-def _look_up(words: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """Each word's place in the lexicon, or the place after the last."""
-    return pc.index_in(words, lexicon.words).fill_null(len(lexicon.words)).to_numpy()
+def _numbered(rows: DataFrame) -> ScratchTable:
+    """The write fixes the numbers, so no retry can change them."""
+    return ScratchTable(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _unit_chain(
-    words: pa.Array, rows: np.ndarray, places: np.ndarray, n_rows: int, lexicon: Lexicon
-) -> np.ndarray:
-    """The units of all texts in order, with an end after each text and one before the first."""
-    chain = np.full(len(words) + n_rows + 1, lexicon.end_unit)
-    pooled = lexicon.own_units + word_endings(words)
-    chain[np.arange(len(words)) + rows + 1] = np.where(places < lexicon.own_units, places, pooled)
-    return chain
+def _literal(values: np.ndarray, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), data_type)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = (batch["text"][part] for part in text_slices(batch["text"], _SLICE_BYTES))
-        counted = pa.concat_arrays([_split(texts)[0].value_counts() for texts in parts])
+        parts = (split_words(part["text"])[0].value_counts() for part in in_slices(batch))
+        counted = pa.concat_arrays(list(parts))
         coded = counted.field("values").dictionary_encode()
         counts = np.bincount(coded.indices, counted.field("counts")).astype(np.int64)
         words = coded.dictionary
         yield pa.record_batch({"word": words, "ending": word_endings(words), "count": counts})
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    lexicon = lexicon._replace(words=lexicon.words[: lexicon.own_units])
-    units = lexicon.end_unit + 1
-    counts = np.zeros(units * units, np.int64)
-    for batch in batches:
-        for texts in (batch["text"][part] for part in text_slices(batch["text"], _SLICE_BYTES)):
-            words, rows = _split(texts)
-            chain = _unit_chain(words, rows, _look_up(words, lexicon), len(texts), lexicon)
-            np.add.at(counts, chain[:-1] * units + chain[1:], 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts[cells]})
+def _steps(tokens: Tokens, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Each token's class, whether each step is within the lexicon, and each text's rare words."""
+    classes, at = lexicon.classes[tokens.units], tokens.outside
+    is_rare = np.zeros(len(classes), bool)
+    is_rare[at] = True
+    neighbours = (pa.array(classes[at + side], mask=is_rare[at + side]) for side in (-1, 1))
+    rare = pa.StructArray.from_arrays(
+        [tokens.outside_words, classes[at], *neighbours], ["word", "pooled", "before", "after"]
+    )
+    offsets = np.searchsorted(at, tokens.ends).astype(np.int32)
+    return classes, ~(is_rare[:-1] | is_rare[1:]), pa.ListArray.from_arrays(offsets, rare)
+
+
+def _count_by_lexicon(
+    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, n_classes: int
+) -> Iterator[pa.RecordBatch]:
+    for part in chain.from_iterable(map(in_slices, filter(len, batches))):
+        classes, within, rare = _steps(tokenize(part["text"], lexicon.words), lexicon)
+        pairs = np.bincount((classes[:-1] * n_classes + classes[1:])[within])
+        with_first_text = pa.array([pairs, *[None] * (len(part) - 1)], pa.list_(pa.int64()))
+        yield pa.record_batch({"pairs": with_first_text, "rare": rare})
 
 
 def _score_by_lexicon(
-    batches: Iterator[pa.RecordBatch],
-    lexicon: Lexicon,
-    classes: np.ndarray,
-    steps: np.ndarray,
-    smoothing: float,
-    n_texts: int,
+    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, steps: np.ndarray, smoothing: float
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.append(lexicon.counts, 0)
-    log_counts, log_weights = np.log10(counts + 1), np.log10(counts + smoothing)
-    for whole in filter(len, batches):
-        for batch in (whole[part] for part in text_slices(whole["text"], _SLICE_BYTES)):
-            words, rows = _split(batch["text"])
-            places = _look_up(words, lexicon)
-            rare = places == len(lexicon.words)
-            per_row = partial(np.bincount, minlength=len(batch))
-            n_words, n_rare = per_row(rows), per_row(rows[rare])
-            chain = classes[_unit_chain(words, rows, places, len(batch), lexicon)]
-            token_rows = np.repeat(np.arange(len(batch)), n_words + 1)
-            weights = per_row(rows, log_weights[places]) + math.log10(n_texts + smoothing)
-            offsets = np.concatenate([[0], np.cumsum(n_rare)]).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": n_words + 1,
-                    "n_known": n_words - n_rare + (n_texts > 0),
-                    "log_counts": per_row(rows, log_counts[places]) + math.log10(n_texts + 1),
-                    "score": per_row(token_rows, steps[chain[:-1], chain[1:]]) + weights,
-                    "rare": pa.ListArray.from_arrays(offsets, words.filter(rare)),
-                }
-            )
+    """Score the steps within the lexicon, and all emissions as if the rare words were unseen."""
+    for part in chain.from_iterable(map(in_slices, filter(len, batches))):
+        tokens = tokenize(part["text"], lexicon.words)
+        classes, within, rare = _steps(tokens, lexicon)
+        counts = lexicon.counts[tokens.units[1:]]
+        scores = np.log10(counts + smoothing) + within * steps[classes[:-1], classes[1:]]
+        per_text = partial(np.add.reduceat, indices=tokens.ends[:-1])
+        yield pa.record_batch(
+            {
+                "doc_id": part["doc_id"],
+                "n_tokens": np.diff(tokens.ends),
+                "n_known": per_text(np.sign(counts)),
+                "log_counts": per_text(np.log10(counts + 1)),
+                "score": per_text(scores),
+                "rare": rare,
+            }
+        )

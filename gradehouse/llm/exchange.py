@@ -43,6 +43,17 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, tolerance: float = 1e-
             return classes
 
 
+def neighbour_gains(pairs: np.ndarray) -> np.ndarray:
+    """What the likelihood gains per neighbour if a word joins a class that it hardly changes.
+
+    Columns are the class joined. Rows are the class after the word, then the class before it.
+    """
+    smoothed = pairs + 1
+    sizes = smoothed.sum(axis=1)
+    affinity = np.log(smoothed / np.outer(sizes, sizes))
+    return np.vstack([affinity.T, affinity])
+
+
 def _add_word(
     pairs: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, doubled: float
 ) -> None:

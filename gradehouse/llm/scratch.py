@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.files import Files
-from gradehouse.operators.staging import scratch_folder
+from gradehouse.operators.staging import remove_with_block, scratch_folder
 
 _WHILE_WRITING = {
     # Once a table is written, no retry can need the shuffles that led to it.
@@ -38,6 +38,7 @@ class ScratchTable:
                 self.rows = spark.table(name)
                 # The frame remembers the bucketing, and an external table's files outlive its name.
                 spark.sql(f"DROP TABLE {name}")
+        remove_with_block(spark, self._folder)
 
     def discard(self) -> None:
         """Remove the folder that this object made. ``rows`` cannot be read afterwards."""

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import pairwise, product
 
 import numpy as np
@@ -16,7 +17,7 @@ from tests.conditions import NO_BROADCAST, configured
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_IDS, ODD_TEXTS, documents
 
-PARTS_OF_SPEECH = (("the", "a", "my"), ("cat", "dog", "hen", "fox"), ("sees", "bites", "likes"))
+PARTS_OF_SPEECH = (("the", "a", "my"), ("cat", "bees", "hen", "fox"), ("sees", "bites", "likes"))
 
 
 def likelihood(bigrams, classes, n_classes):
@@ -26,14 +27,11 @@ def likelihood(bigrams, classes, n_classes):
 
 
 def token_classes(model, tokens):
-    own = {word.encode(): at for at, word in enumerate(model.lexicon.words.to_pylist())}
     words = [token for token in tokens if token is not None]
-    pooled = model.lexicon.own_units + word_endings(pa.array(words))
-    units = {
-        word: own[word] if own.get(word, math.inf) < model.lexicon.own_units else pool
-        for word, pool in zip(words, pooled)
-    }
-    return {token: model.classes[units.get(token, -1)] for token in tokens}
+    pooled = model.lexicon.classes[len(model.lexicon.words) + word_endings(pa.array(words))]
+    known = {word.encode(): kind for word, _, kind in model.vocabulary.collect()}
+    known = dict(zip(words, pooled)) | known | {None: model.lexicon.classes[-1]}
+    return {token: known[token] for token in tokens}
 
 
 def test_no_single_move_improves_the_classes():
@@ -51,7 +49,7 @@ def test_no_single_move_improves_the_classes():
 def test_parts_of_speech_become_classes_and_word_order_counts(spark):
     chance = random.Random(10)
     sentences = [" ".join(map(chance.choice, PARTS_OF_SPEECH * 3)) for _ in range(200)]
-    model = train_class_model(documents(spark, enumerate(sentences)), n_classes=4)
+    model = train_class_model(documents(spark, enumerate(sentences)), n_classes=4, core_words=6)
     parts = ([word.encode() for word in part] for part in PARTS_OF_SPEECH)
     found = [set(token_classes(model, part).values()) for part in parts]
     assert list(map(len, found)) == [1, 1, 1] and len(set.union(*found)) == 3
@@ -65,7 +63,8 @@ def test_parts_of_speech_become_classes_and_word_order_counts(spark):
 
 def test_odd_documents_get_the_scores_of_a_proper_distribution(spark, odd_documents):
     training = [text for at, text in zip(ODD_IDS, ODD_TEXTS) if at != 7]
-    model = train_class_model(odd_documents.where("NOT doc_id <=> 7"), 6, 20, lexicon_words=50)
+    learn = partial(train_class_model, odd_documents.where("NOT doc_id <=> 7"), 6, 20)
+    model = learn(lexicon_words=50)
     counts = Counter(token for text in training for token in [*brute_force.lower_words(text), None])
     assert (model.n_tokens, model.n_types) == (counts.total(), len(counts))
     chains = [[None, *brute_force.lower_words(text), None] for text in ODD_TEXTS]
@@ -75,7 +74,7 @@ def test_odd_documents_get_the_scores_of_a_proper_distribution(spark, odd_docume
         return model.transitions[before, kind] * (count + 0.5) / model.class_masses[kind]
 
     outcomes = [(classes[token], count) for token, count in counts.items()]
-    outcomes += [(kind, 0) for kind in model.classes[20 : 20 + ENDINGS]]
+    outcomes += [(kind, 0) for kind in model.lexicon.classes[50:-1]]
     for before in range(6):
         assert sum(probability(before, *outcome) for outcome in outcomes) == pytest.approx(1)
 
@@ -87,6 +86,8 @@ def test_odd_documents_get_the_scores_of_a_proper_distribution(spark, odd_docume
     expected = [(at, *base, score(chain)) for at, base, chain in zip(ODD_IDS, unigrams, chains)]
     with configured(spark, NO_BROADCAST):
         assert_rows(score_documents(odd_documents, model).drop("perplexity"), expected)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert learn(lexicon_words=10**6).transitions == pytest.approx(model.transitions)
 
 
 def test_nothing_to_learn_from_or_to_score(odd_documents, no_documents):
