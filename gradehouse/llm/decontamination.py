@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 from gradehouse.llm.columns import document_key, matches
 from gradehouse.llm.corpus import per_document, without
 from gradehouse.operators.joins import lookup
+from gradehouse.operators.picking import screened
 from gradehouse.operators.staging import stage
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
-# The bitmap of benchmark seeds has at most this many rows of 64 bits, however large the benchmark.
-MAX_BITMAP_ROWS = 2**22
-
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -79,7 +77,9 @@ def find_overlaps(
         {"position": "item_position", "context": "item_context", "n_words": "item_words"}
     )
     texts = documents.select(document_key().alias("document"), "text")
-    likely = stage(_within_bitmap(_seeds(texts, "document", rule).drop("n_words"), items))
+    # Nearly all seeds are in no item. A bitmap of bounded size discards those before any shuffle.
+    seeds = _seeds(texts, "document", rule).drop("n_words")
+    likely = stage(screened(seeds, items, "seed", "left_semi"))
     hits = lookup(likely, items, "seed", spread_by="document")
     return (
         _verified(hits, rule)
@@ -94,7 +94,9 @@ def contamination_report(
 ) -> DataFrame:
     """``(doc_id, contaminated, n_items, longest_overlap)`` for every row, repeated ones included.
 
-    ``longest_overlap`` is in words. Items without an id count as one item.
+    ``longest_overlap`` is in words. Texts of any length are searched whole, and null or empty ones
+    are clean. A row without an id is judged by its own text; items without one count as one item.
+    Other columns are ignored. No documents give no rows, and no items leave all clean.
     """
     found = (
         find_overlaps(documents, benchmark, rule)
@@ -150,16 +152,6 @@ def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
     )
 
 
-def _within_bitmap(seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Discard, before any shuffle, nearly all the seeds that no item has, and none that one has."""
-    row = F.pmod(F.shiftright("seed", 6), F.lit(MAX_BITMAP_ROWS))
-    place = F.col("seed").bitwiseAND(63).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    bitmap = items.groupBy(row.alias("bitmap_row")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (row == F.col("bitmap_row")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return seeds.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """The hits that lie in a window with enough equal words, and how far those words extend."""
     flags = [

@@ -97,7 +97,11 @@ def train_language_model(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score, bits_per_byte)`` for every row, repeated ones included."""
+    """``(doc_id, lang_pred, score, bits_per_byte)`` for every row, repeated ones included.
+
+    See ``LanguageModel.predict`` for ties and for null, empty and long texts. Null ids pass
+    through, other columns are ignored, and an empty table gives no rows.
+    """
     predicted = documents.select("doc_id", model.predict(F.col("text")).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 

@@ -83,7 +83,8 @@ def license_report(documents: DataFrame, catalogue: DataFrame | None = None) ->
 
     ``licenses`` lists all that were found, in order and joined by commas. ``license`` is the one of
     the widest ``scope``, and among those the first by name. All three are null where none was
-    found, as in a null or empty text.
+    found, as in a null or empty text. Texts of any length are read whole, and a row without an id
+    is judged by its own. Other columns are ignored, and an empty table gives no rows.
     """
     width = F.array_position(F.lit(list(SCOPES)), F.col("scope"))
     found = (

@@ -72,6 +72,7 @@ def mixture_report(
 
     A null source is a source, and a null text has no words. A source without a positive weight, or
     without words, gives nothing. Rows alike in id and text each count, and get the same ``copies``.
+    A long text is taken whole or not at all. Other columns are ignored; no rows give no rows.
     """
     sizes = stage(documents.select("doc_id", *_measures(seed)))
     return _with_copies(sizes, sizes, _plan(sizes, weights, budget_share, max_epochs)).select(

@@ -120,7 +120,7 @@ def profile_rules(
 ) -> list[RuleProfile]:
     """Run every rule on about ``sample_rows`` texts, and rank the rules by rejection per cost.
 
-    Rules that reject nothing come last, cheapest first. An empty table leaves the order as given.
+    Rules that reject nothing come last, cheapest first. Ties, as on an empty table, stay as given.
     """
     fraction = min(1.0, sample_rows / max(documents.count(), 1))
     trials = (
@@ -141,7 +141,8 @@ def apply_cascade(
     """``(doc_id, *measures, rejected_by, kept)`` for every row, trying the rules in this order.
 
     ``rejected_by`` names the first rule that rejects the whole text, or is null. ``measures`` are
-    counts of ``Text`` to report for all rows. A null text is empty; repeated rows stay repeated.
+    counts of ``Text`` to report for all rows. A null text is empty, and so too short. Null ids and
+    repeated rows pass through, other columns are ignored, and an empty table gives no rows.
     """
     fields = ["doc_id long", *(f"{name} long" for name in measures), "rejected_by string"]
     judge = partial(_judge, rules=rules, measures=measures)

@@ -35,7 +35,9 @@ def remove_repeats(
     the input, in the same document or another. All occurrences go, the first too. ``spans`` are the
     maximal removed runs, and ``kept`` the remaining bytes; a cut may fall inside a character.
 
-    A null text is empty. Repeated rows are copies of each other, and each gets its row.
+    A null text is empty, and one of any length is searched whole. Repeated rows are copies of each
+    other; they and rows without an id each get their row. Other columns are ignored, and an empty
+    table gives no rows.
 
     Args:
         batches: the number of id ranges that enter the index one after another.

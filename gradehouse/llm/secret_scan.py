@@ -109,7 +109,10 @@ def redact(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:
 
 
 def redact_documents(documents: DataFrame) -> DataFrame:
-    """All rows and columns, with secrets redacted and the ``n_chars`` of those texts recounted."""
+    """All rows and columns, with secrets redacted and the ``n_chars`` of those texts recounted.
+
+    Nulls, repeated rows and columns of any name pass through, and an empty table stays empty.
+    """
     row, clean = F.col("row"), F.col("clean")
     changed = row.withField("text", clean)
     if "n_chars" in documents.columns:

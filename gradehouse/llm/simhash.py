@@ -56,6 +56,8 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` differing bits or fewer. ``component_id`` is the least id
     that links lead to, the document's own included; it is null only if none of them has an id.
+    Null and empty texts have fingerprint zero, texts of any length count whole, and a tied vote
+    leaves its bit clear. Other columns are ignored, and an empty table gives no rows.
     """
     return (
         _with_leaders(documents, shingle_words, max_distance)

@@ -108,7 +108,8 @@ def filter_urls(
 
     The longest rule that fits decides; a tie goes to the longer host, then to ``block``. Where none
     fits, ``rule`` is null and a score above the threshold blocks. A null or malformed URL has an
-    empty host and path, fits no rule and is scored like any other. Repeated rows stay repeated.
+    empty host and path, fits no rule and is scored like any other, as is a very long one. Null ids
+    and repeated rows pass through, other columns are ignored, and an empty table gives no rows.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict is allow or block")

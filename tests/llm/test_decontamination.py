@@ -31,7 +31,7 @@ def test_every_two_substitutions_in_a_window_are_tolerated_and_no_three(spark):
 
 
 def test_overlaps_equal_brute_force_even_when_the_bitmap_is_full(spark, monkeypatch):
-    monkeypatch.setattr("gradehouse.llm.decontamination.MAX_BITMAP_ROWS", 2)
+    monkeypatch.setattr("gradehouse.operators.picking.MAX_BITMAP_ROWS", 2)
     chance = random.Random(2)
     items = [prose(100 + length, length) for length in (3, 6, 7, 9, 11, 12, 20, 40)]
     texts = []
