@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages that each work on all the last one kept.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. All but the last
-return the columns that they were given, whatever those are called. An empty table stays empty.
+return the columns that they were given, whatever those are called. Texts of any length are read
+whole, a row without an id is judged by its own text, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -40,7 +41,7 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret with a marker, and recount ``n_chars``. All rows stay; null stays null."""
+    """Replace each secret with a marker, and recount ``n_chars``. All rows stay, nulls as null."""
     return redact_documents(docs)
 
 
