@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.jobs.gate import consult_gate, publish_report
 from gradehouse.jobs.incremental import (
-    current_grades_of,
+    current_grades_around,
     students_touched_by,
     update_facts,
     update_students,
@@ -68,7 +68,8 @@ def _load_changes(school: School, warehouse: Warehouse, changes: DataFrame) -> N
     ):
         if new_changes.isEmpty() and new_saves.isEmpty():
             return
-        moved = current_grades_of(school, new_saves).withColumn(DELETED, F.lit(False))
+        moved = current_grades_around(school, new_saves).withColumn(DELETED, F.lit(False))
+        moved = rows_with_keys(moved, new_saves, "id_etudiant", spread_by="id_note")
         moved = even_join(moved, new_changes.select("id_note"), "id_note", "left_anti")
         grades = stage(moved.unionByName(new_changes.select(*moved.columns)))
         students = apply_changes(school["etudiant"], saves, "id_etudiant")

@@ -16,9 +16,9 @@ from gradehouse.jobs.keys import (
 )
 from gradehouse.jobs.ledger import unapplied
 from gradehouse.jobs.loading import load_dimensions, reload_table
-from gradehouse.operators.changes import DELETED, latest
+from gradehouse.operators.changes import DELETED, apply_changes, latest
 from gradehouse.operators.joins import even_join
-from gradehouse.operators.picking import rows_with_keys
+from gradehouse.operators.picking import rows_with_keys, screened
 from gradehouse.operators.staging import stage
 from gradehouse.plans.dimensions import STUDENTS, student_members
 from gradehouse.plans.facts import FACTS, fact_table
@@ -91,17 +91,17 @@ def students_touched_by(school: School, changes: DataFrame) -> DataFrame:
     return same_grades(states, changes).select("id_etudiant").dropna().distinct()
 
 
-def current_grades_of(school: School, students: DataFrame) -> DataFrame:
-    """The grades that some students have after the journal. No other grade is shuffled."""
-    grades, journal = school["note"], school["note_journal"]
-    held = stage(rows_with_keys(grades, students, "id_etudiant", spread_by="id_note"))
-    given = rows_with_keys(journal, students, "id_etudiant", spread_by="id_journal")
-    ever_theirs = stage(held.select("id_note").union(given.select("id_note")))
-    changes = stage(net_grade_changes(same_grades(journal, ever_theirs)))
-    arrived = changes.where(~F.col(DELETED))
-    arrived = rows_with_keys(arrived, students, "id_etudiant", spread_by="id_note")
-    untouched = even_join(held, changes.select("id_note"), "id_note", "left_anti")
-    return untouched.unionByName(arrived.select(*grades.columns))
+def current_grades_around(school: School, students: DataFrame) -> DataFrame:
+    """All the grades that some students have after the journal, and a few of other students.
+
+    Bitmaps pick them out, so the grades that no change touches are not shuffled at all.
+    """
+    journal = school["note_journal"]
+    held = stage(screened(school["note"], students, "id_etudiant", "left_semi"))
+    given = screened(journal, students, "id_etudiant", "left_semi")
+    ever_theirs = held.select("id_note").union(given.select("id_note"))
+    changes = net_grade_changes(screened(journal, ever_theirs, "id_note", "left_semi"))
+    return apply_changes(held, stage(changes), "id_note")
 
 
 def incremental_student_indicators(
@@ -122,7 +122,7 @@ def incremental_student_indicators(
             touched = stage(students_touched_by(school, pending))
             # A least or greatest grade cannot be taken back by arithmetic, so all are read again.
             theirs = school.replacing(
-                note=current_grades_of(school, touched),
+                note=current_grades_around(school, touched),
                 etudiant=stage(rows_with_keys(school["etudiant"], touched, "id_etudiant")),
             )
             fresh, among = student_indicators(spark, theirs), touched.toDF(BY_STUDENT.key)
