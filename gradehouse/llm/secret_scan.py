@@ -74,6 +74,9 @@ ALLOW_LIST = (
 # Entropy sums are kept in whole units of this size, so that they do not drift along a long run.
 _UNITS_PER_BIT = 10**9
 
+# A candidate's windows are scanned this many at a time, and no further than the first random one.
+_STRETCH = 256
+
 
 def secret_spans(
     text: Column | str,
@@ -175,11 +178,16 @@ def _shape_spans(text: Column, shape: Shape) -> Column:
 
 
 def _entropy_spans(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
+    def is_random(stretch: Column) -> Column:
+        return peak_entropy(stretch, characters) >= characters.min_bits
+
     def is_secret(hit: Column) -> Column:
         suspect = F.lit(True)
         for pattern in allow_list:
             suspect &= ~hit["match"].rlike(pattern)
-        return suspect & (peak_entropy(hit["match"], characters) >= characters.min_bits)
+        overlapping = f"(?s)(?=(.{{1,{_STRETCH + characters.window - 1}}})).{{1,{_STRETCH}}}"
+        stretches = F.array_distinct(matches(hit["match"], overlapping, group=1))
+        return suspect & F.exists(stretches, is_random)
 
     member = f"[{re.escape(characters.alphabet)}]"
     return F.filter(_located(text, f"(?<!{member}){member}{{{characters.window},}}"), is_secret)

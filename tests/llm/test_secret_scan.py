@@ -68,6 +68,13 @@ def test_random_runs_are_found_unless_the_allow_list_excuses_them(spark):
     assert scanned(spark, harmless) == [[]] * len(harmless)
 
 
+def test_a_key_is_found_anywhere_in_a_very_long_run(spark):
+    padded = ["A" * at + RANDOM_KEY[:16] + "A" * 300 for at in range(235, 262)]
+    blob = random.Random(5).randbytes(2_000_000).hex().upper()
+    found = scanned(spark, [*padded, blob, "aB3" * 10**6 + RANDOM_KEY])
+    assert all(spans[-1][:2] == ("entropy_base64", 0) for spans in found)
+
+
 def test_odd_documents_are_scanned_and_redacted(odd_documents, no_documents):
     spans = secret_spans("text")
     columns = "text", spans, redact(F.col("text"), spans, "<>")
