@@ -39,7 +39,7 @@ def rows_with_keys(
 
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of a stored table, unique in ``key``, whose key does not occur in ``keys``.
+    """The rows of a stored table, in which no key is hot, whose key does not occur in ``keys``.
 
     With keys too many to broadcast, the table is scanned twice instead of being shuffled.
     """
@@ -61,7 +61,7 @@ def screened(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     ``left_semi`` keeps every row whose key is among them, and a few more. ``left_anti`` keeps the
     rest.
     """
-    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    hashed = F.xxhash64(F.col(key).cast(dict(rows.dtypes)[key]))
     row = F.pmod(F.shiftright(hashed, 6), F.lit(MAX_BITMAP_ROWS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     bitmap = keys.groupBy(row.alias("_bitmap_row")).agg(F.bit_or(bit).alias("_bits"))

@@ -270,6 +270,7 @@ class Warehouse:
             if folder not in self._commits and self._files.exists(f"{folder}/{_COMMIT}"):
                 record = json.loads(self._files.read_text(f"{folder}/{_COMMIT}"))
                 record["schema"] = StructType.fromJson(record["schema"])
+                # An older commit may hold fields that are no longer used.
                 known = record.keys() & Version.__annotations__.keys()
                 self._commits[folder] = Version(folder, **{name: record[name] for name in known})
             if folder in self._commits:

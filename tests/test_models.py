@@ -11,8 +11,8 @@ from gradehouse.models.duplicates import duplicate_student_groups
 from gradehouse.models.expectations import exam_grade_forecast, missing_grade_estimates
 from gradehouse.models.levels import adjusted_grade_levels
 from gradehouse.models.marking import ASSESSMENT, unusual_marking_detection
-from gradehouse.models.profiles import student_profile_clusters
-from gradehouse.models.risk import at_risk_forecast
+from gradehouse.models.profiles import Group, student_profile_clusters
+from gradehouse.models.risk import Line, at_risk_forecast
 from gradehouse.reports.audits import audit_sample
 from gradehouse.reports.cohorts import approx_distinct_students
 from gradehouse.reports.cohorts_sql import DISTINCT_STUDENTS_SQL
@@ -148,6 +148,15 @@ def test_a_students_own_outcome_does_not_reach_their_risk(spark, small_school):
     assert_rows(own, [(student.id_etudiant, True, student.risk)])
 
 
+def test_the_prior_line_fades_with_every_student():
+    def slope(pairs):
+        # Each two students have means of 5 and 15, and both reach 10 the year after.
+        sums = {"n": 2, "x": 20, "y": 20, "xx": 250, "xy": 200, "yy": 200}
+        return Line.fit([sums] * pairs).slope
+
+    assert 1 == slope(0) > slope(1) > slope(4) > slope(5) > 0.01 > slope(1000)
+
+
 def test_a_lone_student_still_gets_a_risk(spark, odd_school):
     [(student, outcome, risk)] = rows_of(at_risk_forecast(spark, odd_school))
     assert (student, outcome, 0 < risk < 1) == ("E2", True, True)
@@ -166,6 +175,14 @@ def test_profiles_are_ordered_and_tighter_than_equal_groups(spark, medium_school
     assert cost(points.profile) < cost((level.rank(method="first") - 1) * 4 // len(points))
 
 
+def test_the_search_for_profiles_goes_on_for_as_long_as_it_gains(spark, odd_school, monkeypatch):
+    costs = [0.9**step for step in [*range(80), 79]]
+    passes = iter([[Group(1, 0, 0, 0, 0, cost)] for cost in costs])
+    monkeypatch.setattr("gradehouse.models.profiles._groups", lambda *_: next(passes))
+    student_profile_clusters(spark, odd_school, profiles=1)
+    assert not list(passes)
+
+
 def test_profiles_place_students_with_both_kinds_of_grade(spark, odd_school):
     assert_rows(student_profile_clusters(spark, odd_school), [("E1", 11.0, 10.995, 1)])
 
