@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.llm.columns import document_key
 from gradehouse.operators.joins import even_join
+from gradehouse.operators.picking import rows_without_keys
 from gradehouse.operators.staging import stage
 
 
@@ -21,7 +22,7 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is not in ``unwanted.document``."""
     keys = stage(unwanted.select("document").distinct())
-    return even_join(keyed_rows(documents), keys, "document", "left_anti").select("row.*")
+    return rows_without_keys(keyed_rows(documents), keys, "document").select("row.*")
 
 
 def per_document(documents: DataFrame, findings: DataFrame) -> DataFrame:

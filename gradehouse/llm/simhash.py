@@ -13,6 +13,7 @@ from gradehouse.llm.corpus import keyed_rows
 from gradehouse.llm.popcount_grid import close_links
 from gradehouse.operators.components import connected_components
 from gradehouse.operators.joins import even_join, lookup
+from gradehouse.operators.picking import rows_without_keys
 from gradehouse.operators.staging import stage
 
 # One sum counts the votes for a bit in its low half, and for the bit 32 higher in its high half.
@@ -78,7 +79,7 @@ def drop_near_duplicates(
     with_copies = members.where(~leads | (F.col("n_rows") > 1))
     verdicts = stage(with_copies.select("document", leads.alias("leads")))
     rows = keyed_rows(documents)
-    kept = even_join(rows, verdicts, "document", "left_anti")
+    kept = rows_without_keys(rows, verdicts, "document")
     repeated_leaders = verdicts.where("leads")
     if not repeated_leaders.isEmpty():
         copies = even_join(rows, repeated_leaders, "document", "left_semi")

@@ -11,6 +11,7 @@ from gradehouse.llm.popcount_grid import close_links, embed, grid_masks
 from gradehouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from gradehouse.operators.staging import small_frame
 from tests.comparing import assert_rows
+from tests.conditions import NO_BROADCAST, configured
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -92,8 +93,9 @@ def test_groups_of_odd_documents_and_near_copies_equal_brute_force(spark):
     assert_rows(near_duplicate_groups(with_clashing_columns(documents(spark, rows))), expected)
 
 
-def test_one_whole_row_of_each_group_stays(odd_documents, no_documents):
-    kept = drop_near_duplicates(odd_documents)
+def test_one_whole_row_of_each_group_stays(spark, odd_documents, no_documents):
+    with configured(spark, NO_BROADCAST):
+        kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
     ids = [-(2**63), 1, 4, 5, 7, 7, 8, 2**63 - 1, None, None]
     assert_rows(kept.select("doc_id", "fingerprint"), [(doc_id, "mine") for doc_id in ids])
