@@ -80,7 +80,7 @@ def merge_spans(spans: Column) -> Column:
         closes = F.filter(ends, lambda end, at: (at == last) | (F.get(starts, at + 1) > end))
         return F.zip_with(opens, closes, span)
 
-    bounds = span(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
+    bounds = let(spans, lambda each: span(F.sort_array(each["start"]), F.sort_array(each["end"])))
     return let(bounds, lambda both: runs(both["start"], both["end"]))
 
 
