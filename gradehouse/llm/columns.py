@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The least distance between two different results of ``draw``.
+DRAW_STEP = 2.0**-53
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
@@ -48,7 +51,7 @@ def document_key() -> Column:
 
 def draw(seed: int, *values: Column | str) -> Column:
     """A number in [0, 1) that looks random but is the same in every run and every retried task."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) * DRAW_STEP
 
 
 def running_totals(numbers: Column) -> Column:

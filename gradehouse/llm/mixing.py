@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradehouse.llm.columns import draw, words
+from gradehouse.llm.columns import DRAW_STEP, draw, words
 from gradehouse.operators.joins import even_join, lookup
 from gradehouse.operators.numbering import number_rows
 from gradehouse.operators.staging import stage
@@ -19,8 +19,8 @@ from gradehouse.operators.staging import stage
 # Weights are rows ``(source, weight)``, or a function that makes them from the distinct sources.
 Weights = DataFrame | Callable[[DataFrame], DataFrame]
 
-# A source's seeded order is cut into this many buckets, of which only one needs to be sorted.
-_BUCKETS = 4096
+# Each pass of the search for a source's cutoff settles one more byte of it.
+_BUCKETS = 256
 
 
 def cycling_weights(pattern: Sequence[float]) -> Weights:
@@ -142,26 +142,24 @@ def _plan(sizes: DataFrame, weights: Weights, budget_share: float, max_epochs: f
 
 
 def _cutoffs(sizes: DataFrame, debts: DataFrame) -> DataFrame:
-    """The lot at which each source's running total of words comes nearest to what it is owed."""
-    sizes = sizes.withColumn("bucket", F.floor(F.col("lot") * _BUCKETS))
-    size, owed = F.col("size"), F.col("owed")
-
-    def words_before(order: str) -> Column:
-        return F.sum(size).over(Window.partitionBy("pool").orderBy(order)) - size
-
-    buckets = sizes.groupBy("pool", "bucket").agg(F.sum(size).alias("size"))
-    last_buckets = stage(
-        even_join(buckets, debts, "pool")
-        .withColumn("owed", owed - words_before("bucket"))
-        .where((owed > 0) & (owed <= size))
-        .drop("size")
-    )
-    first_left_out = F.min(F.when(owed < size / 2, F.col("lot")))
-    return (
-        even_join(sizes, last_buckets, ["pool", "bucket"])
-        .groupBy("pool", "bucket", "owed", "lot")
-        .agg(F.sum(size).alias("size"))
-        .withColumn("owed", owed - words_before("lot"))
-        .groupBy("pool")
-        .agg(F.coalesce(first_left_out, (F.max("bucket") + 1) / _BUCKETS).alias("cutoff"))
-    )
+    """The lot at which each source's running total of words comes nearest to what it is owed.
+
+    No source is sorted. Each pass sums a range of its lots in buckets, and narrows the range to the
+    bucket in which the debt is paid off, until one lot is left.
+    """
+    size, owed, lot, low = map(F.col, ("size", "owed", "lot", "low"))
+    words_before = F.sum(size).over(Window.partitionBy("pool").orderBy(low)) - size
+    ranges, scale = debts.withColumns({"low": F.lit(0.0), "high": F.lit(1.0)}), 1.0
+    while True:
+        scale *= _BUCKETS
+        ranges = stage(
+            lookup(sizes, ranges.select("pool", "owed", "low", "high"), "pool", spread_by="lot")
+            .where(lot.between(low, F.col("high")))
+            .groupBy("pool", "owed", F.floor(lot * scale).alias("bucket"))
+            .agg(F.sum(size).alias("size"), F.min(lot).alias("low"), F.max(lot).alias("high"))
+            .withColumn("owed", owed - words_before)
+            .where((owed > 0) & (owed <= size))
+        )
+        if ranges.where(low < F.col("high")).isEmpty():
+            taken_too = F.when(owed >= size / 2, DRAW_STEP).otherwise(0.0)
+            return ranges.select("pool", (low + taken_too).alias("cutoff"))

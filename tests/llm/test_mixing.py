@@ -44,7 +44,7 @@ def test_sources_come_within_half_a_document_and_reruns_agree(spark, monkeypatch
         "unweighted": {0},
     }
     assert rows_of(mixture_report(rows, weights, 0.8, seed=1)) != rows_of(report)
-    monkeypatch.setattr("gradehouse.llm.mixing._BUCKETS", 4)
+    monkeypatch.setattr("gradehouse.llm.mixing._BUCKETS", 16)
     with configured(spark, NO_BROADCAST):
         assert_rows(mixture_report(rows.repartition(5), weights, 0.8), rows_of(report))
 
