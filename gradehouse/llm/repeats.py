@@ -56,15 +56,20 @@ def cut_repeats(documents: DataFrame, index: SuffixIndex, group_rows: int = 1000
     content = or_empty("text").cast("binary").alias("content")
     texts = documents.select("doc_id", document_key().alias("document"), content)
     places = F.collect_set(F.struct("start", "windows", "lead")).alias("places")
-    matched = ScratchTable(index.matches().groupBy("document").agg(places))
-    piece = F.substring("content", F.col("start") + 1, F.col("windows") + index.length - 1)
+    matched = ScratchTable(index.matches().dropna(subset="lead").groupBy("document").agg(places))
+    covered = F.col("windows") + index.length - 1
+    piece = F.substring("content", F.col("start") + 1, covered)
     pieces = (
         even_join(texts, matched.rows, "document")
         .select("document", "content", F.inline("places"))
         .select("document", "start", "lead", piece.alias("piece"))
     )
+    periodic = index.matches().where(F.col("lead").isNull())
+    found = _repeated_spans(pieces, index, group_rows).unionByName(
+        periodic.select("document", "start", (F.col("start") + covered).alias("end"))
+    )
     runs = merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans")
-    removed = ScratchTable(_repeated_spans(pieces, index, group_rows).groupBy("document").agg(runs))
+    removed = ScratchTable(found.groupBy("document").agg(runs))
     parts = between_runs(F.col("content"), F.col("spans")).cast("array<string>")
     return (
         even_join(texts, removed.rows, "document", "left")

@@ -15,9 +15,12 @@ An entry is the suffix's first ``depth`` bytes, and its place:
 * ``document``: the document's key
 * ``start``, ``windows``: the first byte of the first window that picked it, and how many did
 * ``lead``: the number of bytes from ``start`` to the anchor
+
+Text with a short period picks an anchor in every period. Such a run needs no index to be known as a
+repeat, so it becomes one match without a ``lead``, and only its ends get entries.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -133,7 +136,9 @@ def _sample_suffixes(
 ) -> Iterator[pa.RecordBatch]:
     pending, count = [], 0
     for batch in batches:
-        for entries in _entries(batch, length, depth):
+        for entries, periodic_runs in _entries(batch, length, depth):
+            if len(periodic_runs):
+                yield _bare_places(periodic_runs)
             pending.append(entries)
             count += len(entries)
             if count >= _COMBINED_ENTRIES:
@@ -143,9 +148,35 @@ def _sample_suffixes(
         yield from _combined(pa.concat_batches(pending))
 
 
-def _entries(batch: pa.RecordBatch, length: int, depth: int) -> Iterator[pa.RecordBatch]:
-    """One entry for each run of a document's windows that pick the same anchor."""
+def _entries(
+    batch: pa.RecordBatch, length: int, depth: int
+) -> Iterator[tuple[pa.RecordBatch, pa.StructArray]]:
+    """Stretch by stretch: the entries, and the places of periodic runs."""
     data, bounds = flat_bytes(batch["text"])
+
+    def places(starts: np.ndarray, windows: np.ndarray, leads: Sequence) -> pa.StructArray:
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        numbers = (pa.array(each, pa.int32()) for each in (starts - bounds[rows], windows, leads))
+        return pa.StructArray.from_arrays(
+            [batch["document"].take(rows), *numbers], ["document", "start", "windows", "lead"]
+        )
+
+    for starts, windows, anchors in _anchored_runs(data, bounds, length, depth):
+        echoes = _echoes(data, starts, windows, width=2 * length - depth)
+        heads = pa.py_buffer(sliding_window_view(data, depth)[anchors[~echoes]].tobytes())
+        suffixes = pa.Array.from_buffers(pa.binary(depth), heads.size // depth, [None, heads])
+        own = places(starts, windows, anchors - starts).filter(~echoes)
+        first, last = np.flatnonzero(np.diff(echoes, append=False)).reshape(-1, 2).T
+        yield (
+            pa.record_batch({"suffix": suffixes.cast(pa.binary()), "place": own}),
+            places(starts[first], starts[last] + windows[last] - starts[first], [None] * len(last)),
+        )
+
+
+def _anchored_runs(
+    data: np.ndarray, bounds: np.ndarray, length: int, depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The start, windows and anchor of each run of a text's windows that pick the same anchor."""
     limits = np.union1d(bounds, bounds - length + 1)
     all_windows = len(data) - length + 1
     for first in range(0, all_windows, _STRETCH_WINDOWS):
@@ -156,16 +187,19 @@ def _entries(batch: pa.RecordBatch, length: int, depth: int) -> Iterator[pa.Reco
         cuts = np.unique(np.concatenate([changes, nearby, (first, stop)]))
         rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
         inside = cuts[:-1] + length <= bounds[rows + 1]
-        rows, starts, windows = rows[inside], cuts[:-1][inside], np.diff(cuts)[inside]
-        anchors = picked[starts - first]
-        heads = pa.py_buffer(sliding_window_view(data, depth)[anchors].tobytes())
-        suffixes = pa.Array.from_buffers(pa.binary(depth), len(anchors), [None, heads])
-        numbers = (starts - bounds[rows], windows, anchors - starts)
-        places = pa.StructArray.from_arrays(
-            [batch["document"].take(rows), *(column.astype(np.int32) for column in numbers)],
-            ["document", "start", "windows", "lead"],
-        )
-        yield pa.record_batch({"suffix": suffixes.cast(pa.binary()), "place": places})
+        starts = cuts[:-1][inside]
+        yield starts, np.diff(cuts)[inside], picked[starts - first]
+
+
+def _echoes(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
+    """Whether each run directly follows an equal run. No run covers more than ``width`` bytes."""
+    echoes = np.zeros(len(starts), bool)
+    alike = (np.diff(starts) == windows[:-1]) & (np.diff(windows) == 0)
+    at = 1 + np.flatnonzero(alike & (starts[1:] + width <= len(data)))
+    if len(at):
+        texts = sliding_window_view(data, width)
+        echoes[at] = (texts[starts[at]] == texts[starts[at - 1]]).all(axis=1)
+    return echoes
 
 
 def _minimizers(data: np.ndarray, length: int, depth: int) -> np.ndarray:
@@ -193,5 +227,9 @@ def _combined(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     repeats = np.bincount(codes) > 1
     places, suffixes = entries["place"].filter(repeats[codes]), coded.dictionary.filter(repeats)
     yield entries.filter(~repeats[codes])
-    yield pa.record_batch([pa.nulls(len(places), pa.binary()), places], entries.schema)
+    yield _bare_places(places)
     yield pa.record_batch([suffixes, pa.nulls(len(suffixes), places.type)], entries.schema)
+
+
+def _bare_places(places: pa.StructArray) -> pa.RecordBatch:
+    return pa.record_batch({"suffix": pa.nulls(len(places), pa.binary()), "place": places})

@@ -54,6 +54,15 @@ def test_crowded_anchors_are_compared_in_slices_without_loss(spark):
         assert_as_brute_force(result, rows, 24)
 
 
+def test_periodic_text_takes_few_entries_and_still_matches_other_texts(spark):
+    chant = "on and on and " * 9000
+    texts = [f"<{'a' * 10**6}>", f"({'a' * 200})", f"[{chant}]", f"!{chant[5:205]}!"]
+    rows, index = list(enumerate(texts)), SuffixIndex(buckets=2)
+    index.add(documents(spark, rows))
+    assert index.matches().count() < 500
+    assert_as_brute_force(cut_repeats(documents(spark, rows), index), rows, 200)
+
+
 def test_levels_carry_like_a_binary_counter_and_late_batches_match_early_ones(spark):
     index, rows, shapes = SuffixIndex(buckets=2), [], []
     for batch in range(5):
