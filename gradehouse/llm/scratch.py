@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,17 +28,7 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, sorted_by: str | None = None, buckets: int = 1) -> None:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "table")
-        writer = rows.write.format("parquet").options(path=self._folder, compression="zstd")
-        with _write_settings(spark):
-            if sorted_by is None:
-                writer.save()
-                self.rows = spark.read.schema(rows.schema).parquet(self._folder)
-            else:
-                name = f"scratch_{uuid.uuid4().hex}"
-                writer.bucketBy(buckets, sorted_by).sortBy(sorted_by).saveAsTable(name)
-                self.rows = spark.table(name)
-                # The frame remembers the bucketing, and an external table's files outlive its name.
-                spark.sql(f"DROP TABLE {name}")
+        self.rows = write_table(rows, self._folder, sorted_by, buckets)
         remove_with_block(spark, self._folder)
 
     def discard(self) -> None:
@@ -46,6 +37,50 @@ class ScratchTable:
         files.system.delete(files.path(self._folder), True)
 
 
+class KeptTable(NamedTuple):
+    """Rows in a folder of the caller's, which outlives the application."""
+
+    folder: str
+    rows: DataFrame
+
+    def discard(self) -> None:
+        """Do nothing: only the folder's owner may remove it."""
+
+
+def write_table(
+    rows: DataFrame, folder: str, sorted_by: str | None = None, buckets: int = 1
+) -> DataFrame:
+    """Write rows to a new folder, in sorted buckets if a column is named, and read them back."""
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").options(path=folder, compression="zstd")
+    with _write_settings(spark):
+        if sorted_by is None:
+            writer.save()
+            return spark.read.schema(rows.schema).parquet(folder)
+        writer.bucketBy(buckets, sorted_by).sortBy(sorted_by).saveAsTable(name)
+        return _detached(spark, name)
+
+
+def read_buckets(
+    spark: SparkSession, folder: str, schema: str, sorted_by: str, buckets: int
+) -> DataFrame:
+    """Open sorted buckets that ``write_table`` wrote, so that they still join without a shuffle."""
+    name = f"scratch_{uuid.uuid4().hex}"
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({sorted_by}) "
+        f"SORTED BY ({sorted_by}) INTO {buckets:d} BUCKETS LOCATION '{location}'"
+    )
+    return _detached(spark, name)
+
+
+def _detached(spark: SparkSession, name: str) -> DataFrame:
+    """The frame remembers the bucketing, and an external table's files outlive its name."""
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
 @contextmanager
 def _write_settings(spark: SparkSession) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in _WHILE_WRITING}

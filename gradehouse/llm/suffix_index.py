@@ -32,10 +32,11 @@ from pyspark.sql import functions as F
 
 from gradehouse.llm.batches import flat_bytes
 from gradehouse.llm.columns import document_key
-from gradehouse.llm.scratch import ScratchTable
+from gradehouse.llm.scratch import KeptTable, ScratchTable
 
 DOCUMENT_FIELD = "document struct<doc_id: long, version: long>"
-_ENTRY = f"suffix binary, place struct<{DOCUMENT_FIELD}, start int, windows int, lead int>"
+PLACE_FIELDS = f"{DOCUMENT_FIELD}, start int, windows int, lead int"
+ENTRY_FIELDS = f"suffix binary, place struct<{PLACE_FIELDS}>"
 
 # A task samples this many windows at a time, and combines up to this many entries before a shuffle.
 _STRETCH_WINDOWS = 2**16
@@ -49,7 +50,7 @@ class Level(NamedTuple):
     """The suffix array of some batches. Equal suffixes have been reported, and only one is kept."""
 
     batches: int
-    table: ScratchTable
+    table: ScratchTable | KeptTable
 
     @property
     def entries(self) -> DataFrame:
@@ -71,20 +72,25 @@ class SuffixIndex:
             raise ValueError("the depth is at least 8 bytes, and at most the length of a repeat")
         self.buckets, self.length, self.depth = buckets, length, depth
         self.levels: list[Level] = []
-        self._matches: list[DataFrame] = []
+        self.match_tables: list[ScratchTable | KeptTable] = []
+
+    @property
+    def batches(self) -> int:
+        """How many batches have been added. One that is added twice is a copy of itself."""
+        return sum(level.batches for level in self.levels)
 
     def add(self, documents: DataFrame) -> None:
         """Index a batch, and note where it matches itself or any earlier batch."""
         texts = documents.select(document_key().alias("document"), "text")
         sample = partial(_sample_suffixes, length=self.length, depth=self.depth)
-        sampled = ScratchTable(texts.mapInArrow(sample, _ENTRY))
+        sampled = ScratchTable(texts.mapInArrow(sample, ENTRY_FIELDS))
         new = Level(1, self._suffix_array(sampled.rows.dropna(subset="suffix")))
         found = [
             sampled.rows.where(F.col("suffix").isNull()).select("place"),
             new.table.rows.where("has_twin").select("place"),
             *(_merge_scan(new, level) for level in self.levels),
         ]
-        self._matches.append(ScratchTable(_union(found).dropna().select("place.*")).rows)
+        self.match_tables.append(ScratchTable(_union(found).dropna().select("place.*")))
         sampled.discard()
         while self.levels and self.levels[-1].batches == new.batches:
             new = self._merged(self.levels.pop(), new)
@@ -92,7 +98,7 @@ class SuffixIndex:
 
     def matches(self) -> DataFrame:
         """The places, some more than once, of the suffixes that agree with another one."""
-        return _union(self._matches)
+        return _union([table.rows for table in self.match_tables])
 
     def discard_levels(self) -> None:
         """Free the levels' storage once no more batches will come. The matches stay readable."""
