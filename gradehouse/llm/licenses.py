@@ -62,6 +62,18 @@ def common_licenses(spark: SparkSession) -> DataFrame:
     return license_digests(small_frame(spark, known_texts(), "license string, text string"))
 
 
+def licenses_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue of a folder of files named ``<license>`` or ``<license>.txt``.
+
+    That is how the SPDX list ships its full texts. Catalogues combine by ``union``.
+    """
+    name = F.regexp_replace("_metadata.file_name", r"\.txt\z", "")
+    # File names are reported with percent escapes, but a plus sign in them is not a space.
+    name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    files = spark.read.text(folder, wholetext=True)
+    return license_digests(files.select(name.alias("license"), F.col("value").alias("text")))
+
+
 def find_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """``(document, scope, license)`` for each entire text, paragraph or line in the catalogue."""
     if catalogue is None:

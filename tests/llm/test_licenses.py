@@ -3,7 +3,12 @@
 import textwrap
 
 from gradehouse.llm import license_texts as wordings
-from gradehouse.llm.licenses import common_licenses, license_digests, license_report
+from gradehouse.llm.licenses import (
+    common_licenses,
+    license_digests,
+    license_report,
+    licenses_in_folder,
+)
 from gradehouse.operators.staging import small_frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_IDS, documents, prose
@@ -52,6 +57,19 @@ def test_a_catalogue_of_ones_own_ignores_blank_entries(spark):
     assert_rows(found, [(0, "House"), (1, None), (2, None), (3, None)])
 
 
+def test_a_folder_of_full_texts_extends_the_catalogue(spark, tmp_path):
+    # Both licences are made up for the test.
+    long, short = "\n\n".join(prose(clause, 150) for clause in range(40)), prose(99, 30)
+    (tmp_path / "Long-1.0+.txt").write_text(f"Copyright (C) 2007 Nobody\n\n{long}\n")
+    (tmp_path / "House rules").write_text(short)
+    (tmp_path / "Empty.txt").write_text("")
+    catalogue = licenses_in_folder(spark, str(tmp_path)).union(common_licenses(spark))
+    texts = [textwrap.fill(long.upper(), 60), short, long[:-20], wordings.MIT]
+    found = license_report(documents(spark, enumerate(texts)), catalogue)
+    expected = ["Long-1.0+", "House rules", None, "MIT"]
+    assert_rows(found.select("doc_id", "license"), list(enumerate(expected)))
+
+
 def test_odd_documents_and_none(odd_documents, no_documents):
     expected = [(doc_id, "MIT" if doc_id == 2**63 - 1 else None) for doc_id in ODD_IDS]
     assert_rows(license_report(odd_documents).select("doc_id", "license"), expected)
