@@ -1,5 +1,7 @@
 """Folder listings and small text files, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,7 +43,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a new file, which readers see either whole or not at all."""
-        draft = self.path(f"{path}.draft")
+        draft = self.path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self.system.create(draft, False)
         try:
             stream.write(text.encode())
