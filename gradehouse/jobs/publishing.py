@@ -50,7 +50,7 @@ def table_migration(
     """Reload a collection with the result of any query on the source, one document per row.
 
     On files the query is Spark SQL. A database evaluates it itself, and delivers the result in
-    parallel ranges of the integer column ``split_by``, if one is named. By default the query lists
+    parallel ranges of the column ``split_by``, or of its most varied. By default the query lists
     the students with the level and track of their class. Fields with nulls are logged as warnings;
     ``migrate_to_store`` returns that report instead of the documents.
     """

@@ -105,7 +105,7 @@ def _build_parser() -> ArgumentParser:
     migrate = command("migrate", "reload a collection of documents from a query on the source")
     migrate.add_argument("collection")
     migrate.add_argument("query")
-    migrate.add_argument("--split-by", help="an integer column by which a database read is split")
+    migrate.add_argument("--split-by", help="the column by which a database read is split")
     migrate.add_argument(
         "--to", dest="mirror", metavar="DATABASE", help="send it to MongoDB instead of the target"
     )

@@ -7,7 +7,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegralType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from gradehouse.operators.statements import as_subquery
 
@@ -22,6 +29,10 @@ FETCH_SIZE = 10_000
 _BINS_PER_RANGE = 8
 _MIN_SPLIT = 256
 
+# What databases can sort: these types, and text of these kinds but not large objects.
+_SORTABLE_TYPES = (IntegralType, DecimalType, DateType, TimestampType, TimestampNTZType)
+_SORTABLE_TEXT = ("bpchar", "char", "nchar", "nvarchar", "text", "uuid", "varchar", "varchar2")
+
 
 class _Bin(NamedTuple):
     low: int
@@ -46,20 +57,33 @@ class Database:
     def read_table(self, spark: SparkSession, table: str) -> DataFrame:
         """A whole table, with the database's own types.
 
-        It is read in parallel by its first integer column, if it has one.
+        It is read in parallel by the column that varies most in its first rows, which is usually
+        its key. Only a table that has nothing to sort by, or a single connection, is read whole.
         """
-        whole = self._read(spark, dbtable=table)
-        integers = [each.name for each in whole.schema if isinstance(each.dataType, IntegralType)]
-        return self.read_ranges(spark, table, integers[0]) if integers else whole
-
-    def read_query(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
-        """The result of a query that the database evaluates.
+        whole = spark.read.load(format="jdbc", dbtable=table, **self._options())
+        name = _most_varied(whole) if self.connections > 1 else None
+        if name is None:
+            return _in_lower_case(whole)
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        return self.read_ranges(spark, table, dialect.quoteIdentifier(name))
+
+    def read_large_query(
+        self, spark: SparkSession, query: str, split_by: str | None = None
+    ) -> DataFrame:
+        """A query's result, read in parallel as a table is, or by its column ``split_by``.
 
-        Name an integer column of a large result as ``split_by`` to have it read in parallel. The
-        database then evaluates the query a few times to place the cuts, and once per range.
+        The database evaluates the query a few times to place the cuts, and again for each range. A
+        query whose rows differ from one evaluation to the next needs ``connections=1``.
         """
+        result = f"({as_subquery(query)}) extracted"
         if split_by:
-            return self.read_ranges(spark, f"({as_subquery(query)}) extracted", split_by)
+            return self.read_ranges(spark, result, split_by)
+        return self.read_table(spark, result)
+
+    def read_query(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
+        """The result of a query that the database evaluates: in one piece, or by ``split_by``."""
+        if split_by:
+            return self.read_large_query(spark, query, split_by)
         return self._read(spark, query=as_subquery(query))
 
     def key_bounds(self, spark: SparkSession, table: str, column: str) -> DataFrame:
@@ -79,17 +103,19 @@ class Database:
         bounds: tuple[int, int] | None = None,
         ranges: int | None = None,
     ) -> DataFrame:
-        """A whole table, read in parallel by ranges of an integer column.
+        """A whole table, read in parallel by ranges of a column that the database can sort.
 
         Without ``bounds``, the database is asked how the values are spread, and the ranges get
-        about equally many rows. With a least and a greatest value, they get equal widths. Rows with
-        a null or outlying value are read either way. A column without values is read in one piece.
+        about equally many rows. With a least and a greatest integer, they get equal widths. Null
+        and outlying values are read either way. A column without values is read in one piece.
         """
         ranges = ranges or self.connections
         if bounds:
             cutting = {"lowerBound": bounds[0], "upperBound": bounds[1], "numPartitions": ranges}
             return self._read(spark, dbtable=table, partitionColumn=column, **cutting)
-        cuts = self._even_cuts(spark, table, column, ranges)
+        [key] = self.read_query(spark, f"SELECT {column} AS k FROM {table}").schema
+        place = self._even_cuts if isinstance(key.dataType, IntegralType) else self._ranked_cuts
+        cuts = place(spark, table, column, ranges)
         if not cuts:
             return self._read(spark, dbtable=table)
         predicates = [
@@ -123,6 +149,21 @@ class Database:
             taken = rows_before[first]
         return cuts
 
+    def _ranked_cuts(self, spark: SparkSession, table: str, column: str, ranges: int) -> list[str]:
+        """The same for any sortable type, as subqueries that find the values by their rank.
+
+        No value leaves the database, so its own collation and calendar decide every comparison.
+        """
+        totals = f"SELECT COUNT({column}) AS n, COUNT(*) AS m FROM {table}"
+        filled, total = map(int, self.read_query(spark, totals).first())
+        ranks = {max(0, total * cut // ranges - (total - filled)) for cut in range(1, ranges)}
+        ordered = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+        return [
+            f"({ordered} OFFSET {rank} ROWS FETCH NEXT 1 ROW ONLY)"
+            for rank in sorted(ranks)
+            if rank < filled
+        ]
+
     def _read(self, spark: SparkSession, **what: str | int) -> DataFrame:
         return _in_lower_case(spark.read.load(format="jdbc", **self._options() | what))
 
@@ -132,6 +173,27 @@ class Database:
         return {"fetchsize": FETCH_SIZE, **self.options, **given}
 
 
+def _most_varied(rows: DataFrame) -> str | None:
+    """The sortable column with most values in one fetch. Integers, cheap to cut, count twice."""
+    fields = list(filter(_is_sortable, rows.schema))
+    if not fields:
+        return None
+    first_rows = rows.toDF(*map(str, range(len(rows.columns)))).limit(FETCH_SIZE)
+    scores = first_rows.select(
+        [
+            F.count_distinct(str(rows.columns.index(each.name)))
+            * (2 if isinstance(each.dataType, IntegralType) else 1)
+            for each in fields
+        ]
+    ).first()
+    return fields[scores.index(max(scores))].name
+
+
+def _is_sortable(column: StructField) -> bool:
+    declared = column.metadata.get("jdbcClientType", "").lower()
+    return isinstance(column.dataType, _SORTABLE_TYPES) or declared in _SORTABLE_TEXT
+
+
 def _histogram_query(table: str, column: str, coarse: Sequence[_Bin], limit: float) -> str:
     """SQL that cuts each coarse bin into equal widths, enough for an even spread to be fine."""
     cases = []

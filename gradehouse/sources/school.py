@@ -47,7 +47,7 @@ class School(ABC):
     def extract(self, query: str, split_by: str | None = None) -> DataFrame:
         """Run a query in the source's own dialect, as close to the data as possible.
 
-        A database needs ``split_by``, an integer column of the result, to deliver it in parallel.
+        A database delivers it in parallel ranges of ``split_by``, or of its most varied column.
         """
         return self.sql(query)
 
@@ -95,7 +95,7 @@ class DatabaseSchool(School):
         self.database = database
 
     def extract(self, query: str, split_by: str | None = None) -> DataFrame:
-        return self.database.read_query(self.spark, query, split_by)
+        return self.database.read_large_query(self.spark, query, split_by)
 
     def _open(self, table: str) -> DataFrame:
         rows = self.database.read_table(self.spark, table)

@@ -1,6 +1,7 @@
 """JDBC reads, against the Derby database that Spark ships and that runs inside its process."""
 
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,9 +81,36 @@ def test_ranges_hold_about_equally_many_rows_however_the_values_are_spread(spark
     assert (len(sizes), sum(sizes)) == (4, 4000) and max(sizes) < 0.3 * 4000
 
 
+@pytest.mark.parametrize(
+    ("key", "declared"),
+    [("concat(\"l'é \", id * id)", "VARCHAR(30)"), ("date_add('2000-01-01', int(id))", "DATE")],
+)
+def test_a_text_or_date_key_is_preferred_to_a_hot_integer(spark, database, key, declared):
+    table, access = f"by_{declared[:4]}", {"user": database.user, "password": database.password}
+    nullable_key = f"if(id >= 0, {key}, NULL) AS `Its key`"
+    keyed = spark.range(1800).selectExpr("if(id % 2 = 0, 7, id % 50) AS HOT", nullable_key)
+    writer = keyed.write.option("createTableColumnTypes", f"`Its key` {declared}")
+    writer.jdbc(database.url, table, properties=access)
+    keyless = spark.range(200).selectExpr("7L AS HOT")
+    keyless.write.jdbc(database.url, table, "append", access)
+    rows = keyed.unionByName(keyless, allowMissingColumns=True)
+    migrated = open_school(spark, database).extract(f"SELECT * FROM {table}")
+    for read in (database.read_table(spark, table), migrated):
+        assert_rows(read.groupBy(F.spark_partition_id()).count().select("count"), [(500,)] * 4)
+        assert_rows(read, [tuple(row) for row in rows.collect()])
+
+
+def test_one_connection_evaluates_a_query_in_one_piece(spark, database, folder):
+    grades = replace(database, connections=1).read_large_query(spark, "SELECT * FROM note")
+    assert grades.rdd.getNumPartitions() == 1
+    assert_matches_sql(grades, folder, "FROM note")
+
+
 def test_a_column_without_values_is_read_in_one_piece(spark, database):
     assert_rows(database.read_ranges(spark, "vacant", "id"), [])
     assert_rows(database.read_ranges(spark, "blank", "id"), [(None,)])
+    undated = database.read_large_query(spark, "SELECT CAST(NULL AS DATE) AS d FROM blank")
+    assert_rows(undated, [(None,)])
 
 
 def test_a_refresh_from_the_database_equals_one_from_files(spark, database, folder, warehouse):
