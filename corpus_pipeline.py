@@ -11,7 +11,7 @@ from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradehouse.llm.corpus import read_table
+from gradehouse.llm.corpus import read_documents, read_table
 from gradehouse.llm.decontamination import drop_contaminated
 from gradehouse.llm.language import keep_languages, train_language_model
 from gradehouse.llm.mixing import cycling_weights, mix
@@ -64,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the folder's ``documents``. Each stage is written to shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs

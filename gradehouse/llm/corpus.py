@@ -6,14 +6,29 @@ from pyspark.sql import functions as F
 from gradehouse.llm.columns import document_key
 from gradehouse.operators.joins import even_join
 from gradehouse.operators.picking import rows_without_keys
+from gradehouse.operators.sizes import estimated_bytes
 from gradehouse.operators.staging import stage
 
+# A file of up to this size is usually one row group, which Spark cannot share among tasks.
+_ROW_GROUP_BYTES = 2**27
+_MIN_TASK_BYTES = 2**20
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """``<folder>/<table>.parquet``, a file or a folder of files on any store that Spark reads."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All of the folder's ``documents``. A lone file that one task would get is dealt out first."""
+    documents = read_table(spark, folder, "documents")
+    size = estimated_bytes(documents)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    if tasks > 1 and size <= _ROW_GROUP_BYTES and len(documents.inputFiles()) == 1:
+        return stage(documents.repartition(tasks))
+    return documents
+
+
 def keyed_rows(documents: DataFrame) -> DataFrame:
     """``(document, row)``: each row packed in a struct, where its names can clash with nothing."""
     return documents.select(document_key().alias("document"), F.struct("*").alias("row"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.llm.class_model import score_documents, train_class_model
-from gradehouse.llm.corpus import read_table
+from gradehouse.llm.corpus import read_documents, read_table
 from gradehouse.llm.decontamination import contamination_report
 from gradehouse.llm.language import identify_languages, train_language_model
 from gradehouse.llm.licenses import license_report
@@ -28,13 +28,13 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document shares 13 words, up to two substitutions, with a benchmark item."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_documents(spark, folder)
     return contamination_report(documents, read_table(spark, folder, "benchmark"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document is, or states in a paragraph or line of its own."""
-    return license_report(read_table(spark, folder, "documents"))
+    return license_report(read_documents(spark, folder))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, named), ",")
 
     shapes = [shape.kind for shape in SHAPES]
-    documents = read_table(spark, folder, "documents")
+    documents = read_documents(spark, folder)
     return documents.select("doc_id", secret_spans("text").alias("found")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in shapes),
@@ -68,13 +68,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash of four-word shingles, and its group within four differing bits."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the bytes in strings of 200 that repeat, and a digest of the rest."""
-    return remove_repeats(read_table(spark, folder, "documents")).select(
+    return remove_repeats(read_documents(spark, folder)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -85,7 +85,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language. A third of them are held out of training, to measure accuracy."""
-    documents, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=3)
+    documents, held_out = read_documents(spark, folder), _in_fold(1, of=3)
     model = train_language_model(documents.where(~held_out))
     return identify_languages(documents, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
@@ -94,7 +94,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability by unigrams and by word classes. A seventh are held out."""
-    documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
+    documents, held_out = read_documents(spark, folder), _in_fold(2, of=7)
     model = train_class_model(documents.where(~held_out))
     return score_documents(documents, model).select(
         "doc_id",
@@ -113,13 +113,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    report = quality_report(read_table(spark, folder, "documents"), measures=measures)
+    report = quality_report(read_documents(spark, folder), measures=measures)
     return report.select("doc_id", *measures, failed.alias("base_failed"), "kept")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of 150% of the corpus, in two epochs at most, takes of each document."""
-    return mixture_report(read_table(spark, folder, "documents"), cycling_weights(SOURCE_WEIGHTS))
+    return mixture_report(read_documents(spark, folder), cycling_weights(SOURCE_WEIGHTS))
 
 
 def _in_fold(fold: int, of: int) -> Column:
