@@ -17,11 +17,11 @@ from gradehouse.jobs.ledger import unapplied
 from gradehouse.jobs.refresh import OUTPUTS, warehouse_refresh
 from gradehouse.operators.changes import DELETED, apply_changes, latest
 from gradehouse.operators.joins import even_join, lookup
-from gradehouse.operators.picking import rows_with_keys
+from gradehouse.operators.picking import rows_with_keys, rows_without_keys, screened
 from gradehouse.operators.staging import stage
-from gradehouse.plans.facts import FACTS
+from gradehouse.plans.facts import FACT_COLUMNS, FACTS
 from gradehouse.plans.gradebook import StoredGradebook
-from gradehouse.plans.indicators import BY_STUDENT, BY_SUBJECT
+from gradehouse.plans.indicators import BY_STUDENT, BY_SUBJECT, Indicators
 from gradehouse.plans.journals import changed_grades, net_grade_changes
 from gradehouse.plans.quality import DEFAULT_THRESHOLD, missing_counts
 from gradehouse.sinks.warehouse import Target, Warehouse, open_warehouse
@@ -68,9 +68,10 @@ def _load_changes(school: School, warehouse: Warehouse, changes: DataFrame) -> N
     ):
         if new_changes.isEmpty() and new_saves.isEmpty():
             return
-        moved = current_grades_around(school, new_saves).withColumn(DELETED, F.lit(False))
-        moved = rows_with_keys(moved, new_saves, "id_etudiant", spread_by="id_note")
-        moved = even_join(moved, new_changes.select("id_note"), "id_note", "left_anti")
+        movers = stage(_students_to_reseat(school, warehouse, new_saves))
+        moved = current_grades_around(school, movers).withColumn(DELETED, F.lit(False))
+        moved = rows_without_keys(moved, new_changes, "id_note")
+        moved = rows_with_keys(moved, movers, "id_etudiant", spread_by="id_note")
         grades = stage(moved.unionByName(new_changes.select(*moved.columns)))
         students = apply_changes(school["etudiant"], saves, "id_etudiant")
         students = stage(rows_with_keys(students, grades, "id_etudiant"))
@@ -78,22 +79,39 @@ def _load_changes(school: School, warehouse: Warehouse, changes: DataFrame) -> N
 
         touched = students_touched_by(school, new_changes).union(new_saves.select("id_etudiant"))
         touched, facts = stage(touched.distinct().toDF(BY_STUDENT.key)), warehouse.read(FACTS)
-        theirs = rows_with_keys(facts, touched, BY_STUDENT.key, spread_by="id_fait")
-        warehouse.upsert(BY_STUDENT.table, BY_STUDENT.of(theirs), BY_STUDENT.key, among=touched)
+        # Facts are totalled before they meet the list of students, so only totals are shuffled.
+        around = BY_STUDENT.of(screened(facts, touched, BY_STUDENT.key, "left_semi"))
+        theirs = rows_with_keys(stage(around), touched, BY_STUDENT.key)
+        warehouse.upsert(BY_STUDENT.table, theirs, BY_STUDENT.key, among=touched)
         # Any day's changes touch most subjects, whose few rows take one scan and no join.
         warehouse.replace(BY_SUBJECT.table, BY_SUBJECT.of(facts))
 
 
+def _students_to_reseat(school: School, warehouse: Warehouse, saves: DataFrame) -> DataFrame:
+    """The saved students, except those whose stored facts all name the known class of the save."""
+    facts = warehouse.read(FACTS).withColumnsRenamed(FACT_COLUMNS)
+    seats = (
+        screened(facts, saves, "id_etudiant", "left_semi")
+        .groupBy("id_etudiant")
+        .agg(F.min("id_classe").alias("id_classe"), F.max("id_classe").alias("last_class"))
+        .where(F.col("id_classe") == F.col("last_class"))
+    )
+    known = school["classe"].select("id_classe")
+    seats = lookup(seats, known, "id_classe", "left_semi", spread_by="id_etudiant", probe=saves)
+    return even_join(saves, seats, ["id_etudiant", "id_classe"], "left_anti").select("id_etudiant")
+
+
 def _facts_with_means(warehouse: Warehouse) -> DataFrame:
     gradebook = StoredGradebook(warehouse)
-    facts = gradebook.facts()
-    for indicators, key, name in (
-        (BY_SUBJECT, "id_matiere", "subject_mean"),
-        (BY_STUDENT, "id_etudiant", "student_mean"),
-    ):
+    stored = gradebook.unjoined()
+
+    def with_mean(facts: DataFrame, indicators: Indicators, key: str, name: str) -> DataFrame:
         means = warehouse.read(indicators.table).select(indicators.key, "moyenne").toDF(key, name)
-        facts = lookup(facts, means, key, "left", spread_by="id_note", probe=gradebook.unjoined())
-    return facts.select(
+        return lookup(facts, means, key, "left", spread_by="id_note", probe=stored)
+
+    # The student join may need a shuffle. It comes first, while the facts are still narrow.
+    facts = gradebook.described(with_mean(stored, BY_STUDENT, "id_etudiant", "student_mean"))
+    return with_mean(facts, BY_SUBJECT, "id_matiere", "subject_mean").select(
         F.col("id_note").alias("id_fait"),
         *("note", "date_evaluation", "type_evaluation", "id_etudiant", "id_matiere", "id_classe"),
         *("student_mean", "subject_mean"),

@@ -38,7 +38,8 @@ def ensure_surrogate_keys(school: School, warehouse: Warehouse) -> None:
 def replace_facts(school: School, warehouse: Warehouse) -> int:
     """Store all facts under the stored date and type keys, and return how many there are."""
     members = [warehouse.read(dimension.table) for dimension in OBSERVED]
-    return warehouse.replace(FACTS, fact_table(school, members), marks=key_generations(warehouse))
+    facts = fact_table(school, members, by_student=True)
+    return warehouse.replace(FACTS, facts, marks=key_generations(warehouse))
 
 
 def key_generations(warehouse: Warehouse) -> dict[str, str | None]:

@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gradehouse.operators.joins import even_join, lookup
-from gradehouse.operators.sizes import estimated_bytes, is_small
+from gradehouse.operators.sizes import estimated_bytes, is_small, is_stored
 
 # Up to this many keys are named in the scan's filter, which skips the files and pages without them.
 MAX_NAMED_KEYS = 128
@@ -17,6 +18,10 @@ MAX_NAMED_KEYS = 128
 MAX_BITMAP_ROWS = 2**21
 MAX_SCREENED_BYTES = 2**28
 
+# Integer keys get a bit each, on pages of 1,024 consecutive values, if this many pages hold them.
+MAX_BITMAP_PAGES = 2**19
+_PAGE_BITS = 10
+
 
 def rows_with_keys(
     rows: DataFrame, keys: DataFrame, key: str, spread_by: str | None = None
@@ -41,9 +46,12 @@ def rows_with_keys(
 def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of a stored table, in which no key is hot, whose key does not occur in ``keys``.
 
-    With keys too many to broadcast, the table is scanned twice instead of being shuffled.
+    With keys too many to broadcast, a bitmap of them is broadcast instead. That of integers which
+    lie close enough is exact. Otherwise the table is scanned twice, and doubtful rows are shuffled.
     """
     unwanted = keys.select(key)
+    if _fits_exact_bitmap(rows, keys, key):
+        return _without_integers(rows, unwanted, key)
     if not is_worth_screening(unwanted):
         return even_join(rows, unwanted, key, "left_anti").select(*rows.columns)
     doubtful = even_join(screened(rows, unwanted, key, "left_semi"), unwanted, key, "left_anti")
@@ -69,6 +77,27 @@ def screened(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, how)
 
 
+def _fits_exact_bitmap(rows: DataFrame, keys: DataFrame, key: str) -> bool:
+    if not all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, keys)):
+        return False
+    values = keys.select(key)
+    if is_small(values) or not (is_stored(keys) or is_worth_screening(values)):
+        return False
+    [pages] = values.agg(F.approx_count_distinct(F.shiftright(key, _PAGE_BITS))).first()
+    return pages <= MAX_BITMAP_PAGES
+
+
+def _without_integers(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    value, width = F.col(key).cast("long"), 2**_PAGE_BITS // 64
+    page = F.shiftright(value, _PAGE_BITS)
+    word = F.shiftright(value, 6).bitwiseAND(width - 1).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+    words = F.array(*(F.bit_or(F.when(word == at, bit).otherwise(0)) for at in range(width)))
+    bitmap = keys.groupBy(page.alias("_page")).agg(words.alias("_words"))
+    is_set = (page == F.col("_page")) & (F.col("_words")[word].bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_anti")
+
+
 def _is_one_of(column: Column, values: Sequence) -> Column:
     """Parquet tests each of these equalities on its statistics, but only the range of a long IN."""
     if len(values) < 2:

@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+# Stored bytes per task that groups or sorts all its rows, which take some twenty times as much in
+# memory.
+MIN_PORTION_BYTES = 2**20
+MAX_PORTION_BYTES = 8 * 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: that of the columns read, as they are stored.
@@ -22,3 +27,16 @@ def shuffle_tasks(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
+
+
+def portion_count(rows: DataFrame) -> int:
+    """The number of tasks for the rows: that of a shuffle, unless portions get out of bounds."""
+    size = estimated_bytes(rows)
+    usual = min(shuffle_tasks(rows), 1 + size // MIN_PORTION_BYTES)
+    return max(usual, 1 + size // MAX_PORTION_BYTES)
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are read straight from files, with nothing computed on the way."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.children().isEmpty() and bool(rows.inputFiles())

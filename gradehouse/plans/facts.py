@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.operators.joins import lookup
+from gradehouse.operators.portions import in_portions
 from gradehouse.operators.sizes import is_small
 from gradehouse.operators.skew import find_hot_keys, slice_count
 from gradehouse.operators.staging import stage
@@ -106,11 +107,22 @@ def with_surrogate_keys(
     return grades
 
 
-def fact_table(school: School, members: Sequence[DataFrame] | None = None) -> DataFrame:
-    """The facts, keyed by the given time and evaluation type dimensions or by new ones."""
+def fact_table(
+    school: School, members: Sequence[DataFrame] | None = None, by_student: bool = False
+) -> DataFrame:
+    """The facts, keyed by the given time and evaluation type dimensions or by new ones.
+
+    Args:
+        by_student: put each student's facts side by side. Stored so, they take less room in files
+            and shuffles, and are totalled per student where they lie.
+    """
     # The student join may need a shuffle. It comes last, once keys have replaced the wider text.
     keyed = with_surrogate_keys(school, credited_grades(school), members)
+    if by_student:
+        keyed = in_portions(keyed, ["id_etudiant"], spread_by="id_note", source=school["note"])
     facts = attach(school, keyed, enrolled_students(school), "id_etudiant")
+    if by_student:
+        facts = facts.sortWithinPartitions("id_etudiant", "id_matiere", "id_note")
     return facts.select(*(F.col(source).alias(name) for name, source in FACT_COLUMNS.items()))
 
 

@@ -108,12 +108,16 @@ class StoredGradebook(Gradebook):
         return [each for each in OBSERVED if keyed_by.get(each.table) != generation(each.table)]
 
     def facts(self, *details: str) -> DataFrame:
+        return self.described(self.unjoined(), *details)
+
+    def described(self, facts: DataFrame, *details: str) -> DataFrame:
+        """Add the date, the type and ``details`` to rows that were made from ``unjoined``."""
         # Each dimension's key, and the columns wanted from it.
         links = {each.table: (each.key, [each.column]) for each in OBSERVED} | {
             STUDENTS: ("id_etudiant", [name for name in details if name in STUDENT_DETAILS]),
             CLASSES: ("id_classe", [name for name in details if name not in STUDENT_DETAILS]),
         }
-        facts = stored = self.unjoined()
+        stored = self.unjoined()
         for table, (key, columns) in links.items():
             if columns:
                 members = self.warehouse.read(table).select(key, *columns)

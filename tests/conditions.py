@@ -1,9 +1,10 @@
 """Adverse conditions to run jobs under."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.sinks.warehouse import Version, Warehouse
 
@@ -41,3 +42,10 @@ class StoppingWarehouse(Warehouse):
             super().commit(version)
         if stops:
             raise RuntimeError("stopped on purpose")
+
+
+def shuffle_keys(rows: DataFrame) -> list[tuple[list[str], bool]]:
+    """Each planned shuffle's columns, and whether an aggregate gathers its groups before it."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning(.*)\n(?=(.*))", plan)
+    return [(re.findall(r"(\w+)#", keys), "partial_" in below) for keys, below in shuffles]

@@ -132,3 +132,16 @@ def test_rejected_lines_are_stored_unchanged(spark, odd_school, warehouse):
     assert_matches_sql(warehouse.read(quarantine.REJECTED_LINES), odd_school, rejected)
     imported = warehouse.read(quarantine.IMPORTED_GRADES).select("id_fait", "id_matiere", "note")
     assert_rows(imported, [(7, -1, None), (9, 1, 0.0), (2**63 - 1, 1, 20.0)])
+
+
+def test_only_a_save_that_changes_the_class_rewrites_facts(spark, warehouse, tmp_path):
+    job = catch_up.incremental_warehouse_refresh
+    saves = [
+        (1, "2026-09-01", "E1", "Renamed", "P1", None, "M", 1),
+        (2, "2026-09-02", "E1", "Renamed", "P1", None, "M", 2),
+    ]
+    for known in (1, 2):
+        feeds = {"etudiant_journal": saves[:known]}
+        school = write_school(tmp_path / str(known), **WORKED_EXAMPLE | feeds)
+        assert_matches_sql(job(spark, school, warehouse), school, EXPECTED_SQL[job])
+        assert len(list(Path(warehouse.root, "fait_notes").iterdir())) == known

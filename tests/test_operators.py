@@ -15,11 +15,12 @@ from gradehouse.operators.cross_products import cross_products
 from gradehouse.operators.joins import lookup
 from gradehouse.operators.numbering import number_rows, number_values
 from gradehouse.operators.picking import rows_with_keys, rows_without_keys
+from gradehouse.operators.portions import in_portions
 from gradehouse.operators.skew import find_hot_keys
 from gradehouse.operators.staging import small_frame, stage, temporary_staging
 from gradehouse.operators.timelines import Timeline
 from tests.comparing import assert_rows, rows_of
-from tests.conditions import NO_BROADCAST, NO_COALESCING, configured
+from tests.conditions import NO_BROADCAST, NO_COALESCING, configured, shuffle_keys
 
 MANY_TASKS = NO_BROADCAST | NO_COALESCING | {"spark.sql.shuffle.partitions": "16"}
 
@@ -168,3 +169,28 @@ def test_staging_uses_the_shared_folder_and_removes_only_its_own_copies(spark):
     after = file_of(stage(spark.range(1)))
     assert outside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert (outside.exists(), inside.exists(), after.exists()) == (True, False, True)
+
+
+@pytest.mark.parametrize(("pages", "shuffled"), [(100, False), (2, True)])
+def test_close_integer_keys_are_removed_without_a_shuffle(spark, monkeypatch, pages, shuffled):
+    monkeypatch.setattr("gradehouse.operators.picking.MAX_BITMAP_ROWS", 16)
+    monkeypatch.setattr("gradehouse.operators.picking.MAX_BITMAP_PAGES", pages)
+    ids = [-(2**63), 2**63 - 1, 2**63 - 2, 2**32, *range(-1100, 2100)]
+    gone = {-(2**63), 2**63 - 1, *range(-1200, 1500, 3)}
+    rows, keys = (small_frame(spark, zip([None, *some]), "id long") for some in (ids, gone))
+    with configured(spark, NO_BROADCAST):
+        kept = rows_without_keys(rows, keys, "id")
+        assert_rows(kept, list(zip({None, *ids} - gone)))
+        assert ((["id"], False) in shuffle_keys(kept)) == shuffled
+
+
+def test_portions_multiply_with_the_rows_and_spread_a_hot_key(spark, events, monkeypatch):
+    monkeypatch.setattr("gradehouse.operators.sizes.MAX_PORTION_BYTES", 8000)
+    with configured(spark, NO_BROADCAST):
+        for count in (4_000, 24_000):
+            dealt = in_portions(spark.range(count), ["id"], spread_by="id")
+            assert largest_task_share(dealt) * count < 1200
+        keyed = events.dropna(subset="key")
+        dealt = in_portions(keyed, ["key"], spread_by="id")
+        assert largest_task_share(dealt) < 1 / 8
+        assert_rows(dealt, rows_of(keyed))
