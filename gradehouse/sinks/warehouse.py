@@ -23,6 +23,7 @@ from gradehouse.files import Files
 from gradehouse.operators.changes import DELETED, apply_changes
 from gradehouse.operators.documents import WRITE_OPTIONS, as_document
 from gradehouse.operators.joins import even_join
+from gradehouse.operators.sizes import input_bytes
 from gradehouse.operators.staging import scratch_folder
 from gradehouse.operators.statements import run_sql
 
@@ -33,6 +34,16 @@ MAX_PATCH_SHARE = 0.25
 # Likewise for appends, once a read would have to open this many folders.
 MAX_PARTS = 1000
 
+# Every document repeats its field names, so even the fastest gzip saves most of the bytes. One task
+# reads such a file whole, which is why its length is bounded. Documents made from little input stay
+# plain text, which any editor opens.
+MAX_PLAIN_INPUT_BYTES = 2**20
+COMPRESSED_FILES = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 250_000,
+}
+
 # Marks that the warehouse keeps itself: a name for what the table has been since it was replaced,
 # and whether every write since then was a batch of its stream.
 GENERATION = "generation"
@@ -242,7 +253,9 @@ class Warehouse:
         file_format = base.file_format if base else self.file_format
         seen = Observation()
         counted = rows.observe(seen, F.count("*").alias("rows"))
-        counted.write.save(folder, file_format, **WRITE_OPTIONS)
+        is_bulky = file_format == "json" and input_bytes(rows) > MAX_PLAIN_INPUT_BYTES
+        layout = COMPRESSED_FILES if is_bulky else {}
+        counted.write.save(folder, file_format, **WRITE_OPTIONS, **layout)
         written = seen.get["rows"]
         marks = self.marks(table) if base else {GENERATION: uuid.uuid4().hex, **(marks or {})}
         streamed = batch is not None and (base is None or self.holds_only_batches(table))

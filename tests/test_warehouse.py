@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.jobs.loading import reload_table
 from gradehouse.operators.staging import small_frame
-from gradehouse.sinks.warehouse import Warehouse
+from gradehouse.sinks.warehouse import COMPRESSED_FILES, Warehouse
 from tests.comparing import assert_rows
 from tests.conditions import StoppingWarehouse
 from tests.schools import AWKWARD_NAME
@@ -138,3 +138,17 @@ def test_a_reload_reports_nulls_without_blocking(spark, warehouse):
     report = reload_table(warehouse, "things", rows)
     assert (report.extracted, report.stored) == (3, 3)
     assert report.nulls == [("b.c", 2, 3, 66.7), ("d", 1, 3, 33.3)]
+
+
+def test_many_documents_are_stored_in_short_compressed_files(spark, warehouse):
+    collections, count = warehouse.for_documents(), COMPRESSED_FILES["maxRecordsPerFile"] + 1
+    collections.replace("things", spark.range(0, count, 1, 1).selectExpr("id", "int(NULL) mark"))
+    files = list(Path(warehouse.root).rglob("part-*"))
+    [text_bytes] = collections.documents("things").agg(F.sum(F.length("document"))).first()
+    assert len(files) == 2
+    assert sum(file.stat().st_size for file in files) < text_bytes / 5
+
+    collections.append("things", spark.sql("SELECT -1L AS id, 7 AS mark"))
+    totals = collections.read("things").agg(F.count_distinct("id"), F.sum("mark"))
+    assert_rows(totals, [(count + 1, 7)])
+    assert collections.documents("things").where("document LIKE '%null}'").count() == count
