@@ -114,7 +114,7 @@ def collection_scan(
     The documents are a collection of their own, so the warehouse's fact table stays as it is.
     """
     warehouse = open_collections(spark, target)
-    warehouse.replace(FACT_DOCUMENTS, fact_table(open_school(spark, source)))
+    warehouse.replace(FACT_DOCUMENTS, fact_table(open_school(spark, source), by_student=True))
     fields = (
         "id_fait bigint, note double, credit int, id_DimEtudiant_FK string, "
         "id_DimMatiere_FK bigint, id_DimClasse_FK bigint"

@@ -126,3 +126,11 @@ def test_the_audit_finds_each_kind_of_damage(spark, worked_school, warehouse):
             ("agg_moyenne_par_etudiant", "matches the facts", 3, 2),
         ],
     )
+
+
+def test_the_fact_documents_of_a_student_are_stored_side_by_side(spark, crowded_school, warehouse):
+    collection_scan(spark, crowded_school, warehouse)
+    stored = warehouse.read("documents_faits")
+    students = [row.id_DimEtudiant_FK for row in stored.collect()]
+    assert len(stored.inputFiles()) == 1
+    assert len(set(students)) > 100 and students == sorted(students)
