@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from gradehouse.functions.grades import on_scale
 from gradehouse.models.expectations import GradeModel, attributed_grades
 from gradehouse.operators.joins import even_join
-from gradehouse.operators.staging import stage
-from gradehouse.sources.school import Source, open_school
+from gradehouse.operators.portions import in_portions
+from gradehouse.operators.sizes import is_small
+from gradehouse.operators.skew import find_hot_keys
+from gradehouse.operators.staging import stage, stage_in_buckets
+from gradehouse.sources.school import School, Source, open_school
 
 ASSESSMENT = ("id_classe", "id_matiere", "date_evaluation", "type_evaluation")
 
@@ -37,13 +40,16 @@ def unusual_marking_detection(
     ``too_low``, ``too_uniform``, ``too_erratic``, ``many_missing`` or ``many_off_scale``.
     """
     school = open_school(spark, source)
-    grades = attributed_grades(school)
+    grades = _grades_by_student(school)
     model = GradeModel.fit(grades.where(on_scale(F.col("valeur"))))
     # Each student's class travels with their effect, so the grades meet the students only once.
     classes = school["etudiant"].select("id_etudiant", "id_classe")
     seated = stage(even_join(classes, model.students, "id_etudiant", "left"))
     expected = replace(model, students=seated).predict(grades, "expected")
-    assessments = stage(_describe(expected.dropna(subset=ASSESSMENT)))
+    # A class is now scattered over all tasks, so partial summaries would outweigh the grades.
+    sat = expected.dropna(subset=ASSESSMENT)
+    sat = in_portions(sat, ASSESSMENT, spread_by="id_note", source=school["note"])
+    assessments = stage(_describe(sat))
 
     signs = _warning_signs(assessments)
     scored = assessments.withColumns(signs).withColumn("score", F.greatest(F.lit(0.0), *signs))
@@ -55,6 +61,20 @@ def unusual_marking_detection(
     )
 
 
+def _grades_by_student(school: School) -> DataFrame:
+    """The attributed grades, stored so that fitting and joining the students share one shuffle.
+
+    A hot student would overfill a bucket. The grades then stay as they are, and the join is salted.
+    """
+    grades = attributed_grades(school)
+    if is_small(school["note"]) or find_hot_keys(grades, ["id_etudiant"]):
+        return grades
+    stored = stage_in_buckets(grades.drop("id_note", "note", "id_professeur"), "id_etudiant")
+    # The id would take much of the room, and only serves to spread hot keys. A hash does as well.
+    stored = stored.withColumn("id_note", F.xxhash64(*stored.columns))
+    return attributed_grades(school.replacing(note=stored))
+
+
 def _describe(grades: DataFrame) -> DataFrame:
     valid = F.when(on_scale(F.col("note")), F.col("note"))
     residual = valid - F.col("expected")

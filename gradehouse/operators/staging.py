@@ -12,9 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradehouse.files import Files
-from gradehouse.operators.sizes import estimated_bytes, is_small, shuffle_tasks
-
-_MIN_BUCKET_BYTES = 2**20
+from gradehouse.operators.sizes import is_small, portion_count
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -41,7 +39,7 @@ def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     """Stage rows so that grouping them by ``key`` takes no further shuffle. No key may be hot."""
     spark = rows.sparkSession
     folder, name = scratch_folder(spark, "stage"), f"stage_{uuid.uuid4().hex}"
-    buckets = min(shuffle_tasks(rows), 1 + estimated_bytes(rows) // _MIN_BUCKET_BYTES)
+    buckets = portion_count(rows)
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
     writer.saveAsTable(name, "parquet", path=folder)
     remove_with_block(spark, folder)

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,12 +14,13 @@ from gradehouse.models.levels import adjusted_grade_levels
 from gradehouse.models.marking import ASSESSMENT, unusual_marking_detection
 from gradehouse.models.profiles import Group, student_profile_clusters
 from gradehouse.models.risk import Line, at_risk_forecast
+from gradehouse.operators.staging import stage
 from gradehouse.reports.audits import audit_sample
 from gradehouse.reports.cohorts import approx_distinct_students
 from gradehouse.reports.cohorts_sql import DISTINCT_STUDENTS_SQL
 from gradehouse.sources.school import open_school
 from tests.comparing import assert_rows, rows_of, run_sql
-from tests.conditions import NO_BROADCAST, configured
+from tests.conditions import NO_BROADCAST, configured, shuffle_keys
 from tests.schools import write_school
 
 MODELS = [
@@ -299,3 +301,25 @@ def test_the_audit_sample_is_complete_unbiased_and_repeatable(spark, medium_scho
     reshuffled = school.replacing(note=school["note"].repartition(7))
     assert_rows(audit_sample(spark, reshuffled), rows_of(drawn))
     assert rows_of(audit_sample(spark, school, seed=7)) != rows_of(drawn)
+
+
+@pytest.fixture
+def even_school(tmp_path, monkeypatch):
+    """Made-up grades that fill several portions, and of which no student holds many."""
+    monkeypatch.setattr("gradehouse.operators.sizes.MAX_PORTION_BYTES", 4000)
+    chance = random.Random(3)
+    grades = [
+        (n, "devoir", f"2025-01-{1 + n % 7:02}", chance.randrange(21), f"E{n % 61}", n % 3)
+        for n in range(1500)
+    ]
+    students = [(f"E{n}", None, None, None, None, n % 4) for n in range(60)]
+    return write_school(tmp_path, note=grades, etudiant=students)
+
+
+def test_marking_shuffles_no_partial_summaries_of_a_large_school(spark, even_school):
+    expected = rows_of(unusual_marking_detection(spark, even_school))
+    spy = patch("gradehouse.models.marking.stage", wraps=stage)
+    with configured(spark, NO_BROADCAST), spy as staged:
+        assert_rows(unusual_marking_detection(spark, even_school), expected)
+        shuffles = shuffle_keys(staged.call_args.args[0])
+    assert [early for keys, early in shuffles if keys == list(ASSESSMENT)] == [False]
