@@ -11,6 +11,7 @@ from gradehouse.jobs.incremental import upsert_with_outcome
 from gradehouse.jobs.loading import LoadReport, profiled, reload_table
 from gradehouse.jobs.refresh import OUTPUTS
 from gradehouse.operators.joins import lookup
+from gradehouse.operators.sizes import portion_count
 from gradehouse.operators.staging import small_frame, stage
 from gradehouse.plans.facts import attach, fact_table
 from gradehouse.plans.feeds import newest_student_documents
@@ -131,11 +132,14 @@ def document_batch_write(
     sent = replace_collection(store, GRADE_DOCUMENTS, grades, "id_note", batch_size)
 
     # As a variant, an explicit null differs from a field that was left out.
-    return warehouse.read(GRADE_DOCUMENTS, "id_note bigint, valeur variant").agg(
+    stored = warehouse.read(GRADE_DOCUMENTS, "id_note bigint, valeur variant")
+    found = stored.select("id_note", F.is_variant_null("valeur").alias("is_null"))
+    # Ids hardly repeat, so they are dealt out first and each task remembers only its portion.
+    return found.repartition(portion_count(grades), "id_note").agg(
         F.lit(sent.documents).cast("long").alias("written"),
         F.count("*").alias("stored"),
         F.count_distinct("id_note").alias("distinct_ids"),
-        F.count_if(F.is_variant_null("valeur")).alias("null_values"),
+        F.count_if("is_null").alias("null_values"),
         F.lit(sent.largest_batch).alias("largest_batch"),
     )
 

@@ -25,6 +25,8 @@ from pyspark.sql.types import StructField, StructType, VariantType
 from gradehouse.files import Files
 from gradehouse.functions.text import named
 from gradehouse.operators.documents import as_document
+from gradehouse.operators.sizes import is_small, is_stored
+from gradehouse.operators.staging import stage
 from gradehouse.sinks.warehouse import GENERATION, Version, Warehouse
 
 # The senders below travel with their tasks, so executors need not have this package installed.
@@ -90,8 +92,7 @@ def replace_collection(
 ) -> Delivery:
     """Make ``rows`` the whole contents of a collection.
 
-    ``key`` is unique in the rows. Rows without one must be staged, so that a task that is run again
-    gets the same ones.
+    ``key`` is unique in the rows. Without one, documents are known by their position.
 
     Raises:
         IncompleteDraftError: if the store holds another number of documents than were sent.
@@ -118,8 +119,7 @@ def send_documents(
                 sizes.append(len(batch))
         yield pa.record_batch([pa.array(sizes, pa.int64())], ["size"])
 
-    # In key order, or as stored, a task that is run again makes the same batches.
-    documents = (rows.sortWithinPartitions(key) if key else rows).select(as_document("*"))
+    documents = _in_repeatable_order(rows, key).select(as_document("*"))
     sent = documents.mapInArrow(deliver, "size long")
     totals = sent.agg(F.sum("size"), F.count("size"), F.max("size")).first()
     return Delivery(*(total or 0 for total in totals))
@@ -201,6 +201,16 @@ class MongoStore:
             return Census(count({}), {name: count({name: {"$type": "null"}}) for name in fields})
 
 
+def _in_repeatable_order(rows: DataFrame, key: str | None) -> DataFrame:
+    """The rows, such that a task that is run again makes the same batches.
+
+    A sort holds all the rows of a task, so only a few are sorted. Others are streamed from files.
+    """
+    if key and is_small(rows):
+        return rows.sortWithinPartitions(key)
+    return rows if is_stored(rows) else stage(rows)
+
+
 @contextmanager
 def _file_sender(address: str) -> Iterator[Callable]:
     system, folder = FileSystem.from_uri(address)

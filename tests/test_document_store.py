@@ -4,6 +4,7 @@ import json
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -11,6 +12,7 @@ from pyspark import TaskContext
 from gradehouse.cli import main
 from gradehouse.jobs.publishing import document_batch_write, migrate_to_store, mirror_warehouse
 from gradehouse.jobs.refresh import OUTPUTS, warehouse_refresh
+from gradehouse.operators.staging import stage
 from gradehouse.options import MONGO_URI_VARIABLE
 from gradehouse.plans.dimensions import DIMENSIONS
 from gradehouse.sinks.document_store import (
@@ -21,7 +23,7 @@ from gradehouse.sinks.document_store import (
 )
 from gradehouse.sinks.warehouse import Warehouse
 from tests.comparing import assert_rows, rows_of, run_sql
-from tests.conditions import configured
+from tests.conditions import NO_BROADCAST, configured
 
 
 @pytest.fixture
@@ -159,3 +161,16 @@ def test_a_blocked_refresh_mirrors_only_dimensions_and_report(
     assert {call["argument"] for call in calls(mongo, "rename")} == set(DIMENSIONS)
     [report] = (call for call in calls(mongo, "bulk_write") if call["on"][1] == "qc_report")
     assert report["argument"][0]["match"] == {"_id": "dernier_rapport"}
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_a_large_table_is_streamed_from_files_without_a_sort(spark, warehouse, stored):
+    rows = spark.range(5, 0, -1, 1)
+    rows = stage(rows) if stored else rows
+    spy = patch("gradehouse.sinks.document_store.stage", wraps=stage)
+    with configured(spark, NO_BROADCAST), spy as staged:
+        replace_collection(FolderStore(warehouse), "things", rows, "id", batch_size=3)
+    files = sorted(Path(warehouse.root).rglob("batch-*"))
+    batches = [[json.loads(line)["id"] for line in file.read_text().splitlines()] for file in files]
+    assert batches == [[5, 4, 3], [2, 1]]
+    assert staged.called != stored
