@@ -8,10 +8,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.operators.joins import even_join, lookup
+from gradehouse.operators.portions import in_portions
 from gradehouse.plans.dimensions import CLASSES, OBSERVED, STUDENTS, ObservedDimension
 from gradehouse.plans.facts import (
     FACT_COLUMNS,
@@ -61,6 +62,13 @@ class Gradebook(ABC):
         """The facts that have a value, which are those that indicators count."""
         return self.facts(*details).where(F.isnotnull("note"))
 
+    def _grouped(self, grades: DataFrame, by: Sequence[Column | str]) -> GroupedData:
+        """Group by student and ``by``. Groups finer than a student are too many for a scan."""
+        if by:
+            source = self.unjoined()
+            grades = in_portions(grades, ["id_etudiant"], spread_by="id_note", source=source)
+        return grades.groupBy("id_etudiant", *by)
+
 
 @dataclass(frozen=True)
 class SourceGradebook(Gradebook):
@@ -80,7 +88,7 @@ class SourceGradebook(Gradebook):
         grades = credited_grades(self.school)
         if not unmarked:
             grades = grades.where(F.isnotnull("valeur"))
-        totals = grades.groupBy("id_etudiant", *by).agg(*measures)
+        totals = self._grouped(grades, by).agg(*measures)
         return even_join(totals, enrolled_students(self.school), "id_etudiant")
 
     def fact_table(self) -> DataFrame:
@@ -133,7 +141,7 @@ class StoredGradebook(Gradebook):
         # Facts loaded on different days may name different classes; the newest grade's counts.
         newest_class = F.max_by("id_classe", "id_note").alias("id_classe")
         facts = self.facts() if unmarked else self.marked()
-        return facts.groupBy("id_etudiant", *by).agg(*measures, newest_class)
+        return self._grouped(facts, by).agg(*measures, newest_class)
 
     def fact_table(self) -> DataFrame:
         return self.warehouse.read(FACTS)

@@ -2,10 +2,13 @@
 
 from decimal import Decimal
 
+from gradehouse.functions.grades import tally
+from gradehouse.plans.gradebook import open_gradebook
 from gradehouse.reports.audits import mistyped_student_ids
 from gradehouse.reports.history import class_transfers, grade_corrections
 from gradehouse.reports.subjects import marking_drift, resit_outcomes
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
+from tests.conditions import NO_BROADCAST, configured, shuffle_keys
 from tests.schools import WORKED_EXAMPLE, write_school
 
 
@@ -110,3 +113,12 @@ def test_transfers_pass_over_saves_without_a_class(spark, tmp_path):
             (2025, "L2", None, None, None, 1, 1),
         ],
     )
+
+
+def test_a_large_school_is_dealt_out_before_it_is_totalled_per_subject(spark, worked_school):
+    gradebook = open_gradebook(spark, worked_school)
+    expected = rows_of(gradebook.per_student(tally(), ["id_matiere"], unmarked=True))
+    with configured(spark, NO_BROADCAST):
+        totals = gradebook.per_student(tally(), ["id_matiere"], unmarked=True)
+        assert {early for _, early in shuffle_keys(totals)} == {False}
+        assert_rows(totals, expected)
