@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gradehouse.functions.grades import on_scale
 from gradehouse.models.expectations import attributed_grades
 from gradehouse.operators.joins import even_join, lookup
+from gradehouse.operators.portions import in_portions
 from gradehouse.operators.staging import stage, stage_in_buckets
 from gradehouse.sources.school import Source, open_school
 
@@ -28,6 +29,7 @@ def adjusted_grade_levels(
     if penalty <= 0:
         raise ValueError("without a positive penalty, the effects are not unique")
     grades = attributed_grades(open_school(spark, source)).where(on_scale(F.col("valeur")))
+    grades = in_portions(grades, ["id_etudiant"], spread_by="id_note")
     sums = F.count("*").alias("n"), F.sum("note").alias("total")
     # Stored by student, the cells are never shuffled again while the subjects can be broadcast.
     cells = stage_in_buckets(grades.groupBy("id_etudiant", "id_matiere").agg(*sums), "id_etudiant")

@@ -14,7 +14,7 @@ from gradehouse.models.levels import adjusted_grade_levels
 from gradehouse.models.marking import ASSESSMENT, unusual_marking_detection
 from gradehouse.models.profiles import Group, student_profile_clusters
 from gradehouse.models.risk import Line, at_risk_forecast
-from gradehouse.operators.staging import stage
+from gradehouse.operators.staging import stage, stage_in_buckets
 from gradehouse.reports.audits import audit_sample
 from gradehouse.reports.cohorts import approx_distinct_students
 from gradehouse.reports.cohorts_sql import DISTINCT_STUDENTS_SQL
@@ -323,3 +323,10 @@ def test_marking_shuffles_no_partial_summaries_of_a_large_school(spark, even_sch
         assert_rows(unusual_marking_detection(spark, even_school), expected)
         shuffles = shuffle_keys(staged.call_args.args[0])
     assert [early for keys, early in shuffles if keys == list(ASSESSMENT)] == [False]
+
+
+def test_levels_deal_the_grades_out_before_summing_them(spark, even_school):
+    spy = patch("gradehouse.models.levels.stage_in_buckets", wraps=stage_in_buckets)
+    with configured(spark, NO_BROADCAST), spy as staged:
+        assert adjusted_grade_levels(spark, even_school).count() == 61
+        assert shuffle_keys(staged.call_args.args[0]) == [(["id_etudiant"], False)]
