@@ -38,12 +38,18 @@ class Gradebook(ABC):
 
     @abstractmethod
     def per_student(
-        self, measures: Sequence[Column], by: Sequence[Column | str] = (), *, unmarked: bool = False
+        self,
+        measures: Sequence[Column],
+        by: Sequence[Column | str] = (),
+        *,
+        unmarked: bool = False,
+        only: Column | None = None,
     ) -> DataFrame:
         """Aggregate the marked facts per student and ``by``, and add the student's class.
 
         Args:
             unmarked: also hand facts without a value to the measures.
+            only: a condition that facts must meet to take part.
         """
 
     @abstractmethod
@@ -62,8 +68,12 @@ class Gradebook(ABC):
         """The facts that have a value, which are those that indicators count."""
         return self.facts(*details).where(F.isnotnull("note"))
 
-    def _grouped(self, grades: DataFrame, by: Sequence[Column | str]) -> GroupedData:
+    def _grouped(
+        self, grades: DataFrame, by: Sequence[Column | str], only: Column | None
+    ) -> GroupedData:
         """Group by student and ``by``. Groups finer than a student are too many for a scan."""
+        if only is not None:
+            grades = grades.where(only)
         if by:
             source = self.unjoined()
             grades = in_portions(grades, ["id_etudiant"], spread_by="id_note", source=source)
@@ -81,14 +91,19 @@ class SourceGradebook(Gradebook):
         return attach(self.school, credited_grades(self.school), students, "id_etudiant")
 
     def per_student(
-        self, measures: Sequence[Column], by: Sequence[Column | str] = (), *, unmarked: bool = False
+        self,
+        measures: Sequence[Column],
+        by: Sequence[Column | str] = (),
+        *,
+        unmarked: bool = False,
+        only: Column | None = None,
     ) -> DataFrame:
         # Grades are aggregated before they meet the student table. The join then moves totals
         # instead of grades, and a student with very many grades weighs no more than any other.
         grades = credited_grades(self.school)
         if not unmarked:
             grades = grades.where(F.isnotnull("valeur"))
-        totals = self._grouped(grades, by).agg(*measures)
+        totals = self._grouped(grades, by, only).agg(*measures)
         return even_join(totals, enrolled_students(self.school), "id_etudiant")
 
     def fact_table(self) -> DataFrame:
@@ -136,12 +151,17 @@ class StoredGradebook(Gradebook):
         return facts
 
     def per_student(
-        self, measures: Sequence[Column], by: Sequence[Column | str] = (), *, unmarked: bool = False
+        self,
+        measures: Sequence[Column],
+        by: Sequence[Column | str] = (),
+        *,
+        unmarked: bool = False,
+        only: Column | None = None,
     ) -> DataFrame:
         # Facts loaded on different days may name different classes; the newest grade's counts.
         newest_class = F.max_by("id_classe", "id_note").alias("id_classe")
         facts = self.facts() if unmarked else self.marked()
-        return self._grouped(facts, by).agg(*measures, newest_class)
+        return self._grouped(facts, by, only).agg(*measures, newest_class)
 
     def fact_table(self) -> DataFrame:
         return self.warehouse.read(FACTS)

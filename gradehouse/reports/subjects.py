@@ -82,7 +82,7 @@ def resit_outcomes(spark: SparkSession, source: FactSource) -> DataFrame:
     kind, value = folded(F.col("type_evaluation")), cents(F.col("note"))
     best = [F.max(F.when(kind == name, value)).alias(name) for name in (EXAM, RESIT)]
     course = ["id_matiere", school_year(F.col("date_evaluation")).alias("school_year")]
-    students = open_gradebook(spark, source).per_student(best, course)
+    students = open_gradebook(spark, source).per_student(best, course, only=kind.isin(EXAM, RESIT))
 
     exam, resit = F.col(EXAM), F.col(RESIT)
     resat, recovered = F.count(resit), F.count_if(resit >= PASS_MARK * 100)

@@ -1,8 +1,10 @@
 """Reports on made-up cases that were worked out by hand."""
 
 from decimal import Decimal
+from unittest.mock import patch
 
 from gradehouse.functions.grades import tally
+from gradehouse.operators.portions import in_portions
 from gradehouse.plans.gradebook import open_gradebook
 from gradehouse.reports.audits import mistyped_student_ids
 from gradehouse.reports.history import class_transfers, grade_corrections
@@ -122,3 +124,12 @@ def test_a_large_school_is_dealt_out_before_it_is_totalled_per_subject(spark, wo
         totals = gradebook.per_student(tally(), ["id_matiere"], unmarked=True)
         assert {early for _, early in shuffle_keys(totals)} == {False}
         assert_rows(totals, expected)
+
+
+def test_resit_outcomes_shuffle_only_exams_and_resits(spark, tmp_path):
+    kinds = ("devoir", "Examen ", "rattrapage", "oral")
+    school = school_with(tmp_path, [(kind, "2025-01-10", "6.00", "E1", 1) for kind in kinds])
+    spy = patch("gradehouse.plans.gradebook.in_portions", wraps=in_portions)
+    with configured(spark, NO_BROADCAST), spy as dealt:
+        assert_rows(resit_outcomes(spark, school), [(1, 2024, 1, 1, 0, 0.0, 0.0)])
+    assert_rows(dealt.call_args.args[0].select("type_evaluation"), list(zip(kinds[1:3])))
