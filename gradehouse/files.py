@@ -17,6 +17,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self.system.exists(self.path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, and from the root if it was relative."""
+        return self.system.makeQualified(self.path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):

@@ -109,8 +109,9 @@ def _facts_with_means(warehouse: Warehouse) -> DataFrame:
         means = warehouse.read(indicators.table).select(indicators.key, "moyenne").toDF(key, name)
         return lookup(facts, means, key, "left", spread_by="id_note", probe=stored)
 
-    # The student join may need a shuffle. It comes first, while the facts are still narrow.
-    facts = gradebook.described(with_mean(stored, BY_STUDENT, "id_etudiant", "student_mean"))
+    # The student join comes first, while the facts are still narrow and lie by student.
+    facts = warehouse.read_in_buckets(FACTS).withColumnsRenamed(FACT_COLUMNS)
+    facts = gradebook.described(with_mean(facts, BY_STUDENT, "id_etudiant", "student_mean"))
     return with_mean(facts, BY_SUBJECT, "id_matiere", "subject_mean").select(
         F.col("id_note").alias("id_fait"),
         *("note", "date_evaluation", "type_evaluation", "id_etudiant", "id_matiere", "id_classe"),

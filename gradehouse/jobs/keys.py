@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.jobs.loading import load_dimensions, side_by_side
+from gradehouse.operators.buckets import Buckets
+from gradehouse.operators.portions import suits_buckets
+from gradehouse.operators.sizes import portion_count
 from gradehouse.operators.staging import stage_unless_small
 from gradehouse.plans.dimensions import OBSERVED, ObservedDimension, observed_values
 from gradehouse.plans.facts import FACTS, fact_table
@@ -39,7 +42,11 @@ def replace_facts(school: School, warehouse: Warehouse) -> int:
     """Store all facts under the stored date and type keys, and return how many there are."""
     members = [warehouse.read(dimension.table) for dimension in OBSERVED]
     facts = fact_table(school, members, by_student=True)
-    return warehouse.replace(FACTS, facts, marks=key_generations(warehouse))
+    grades, buckets = school["note"], None
+    if suits_buckets(grades, "id_etudiant"):
+        order = "id_DimMatiere_FK", "id_fait"
+        buckets = Buckets(portion_count(grades), "id_DimEtudiant_FK", order)
+    return warehouse.replace(FACTS, facts, marks=key_generations(warehouse), buckets=buckets)
 
 
 def key_generations(warehouse: Warehouse) -> dict[str, str | None]:

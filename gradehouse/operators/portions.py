@@ -35,3 +35,8 @@ def in_portions(
         return rows.repartition(portion_count(source), *key)
     salt = F.when(hot.condition, F.pmod(F.hash(spread_by), slice_count(rows)))
     return rows.repartition(portion_count(source), *key, salt)
+
+
+def suits_buckets(rows: DataFrame, key: str) -> bool:
+    """Whether ``in_portions`` deals the rows out by the key alone, as buckets need them."""
+    return not is_small(rows) and find_hot_keys(rows.dropna(subset=[key]), [key]) is None

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradehouse.files import Files
+from gradehouse.operators.buckets import Buckets
 from gradehouse.operators.changes import DELETED, apply_changes
 from gradehouse.operators.documents import WRITE_OPTIONS, as_document
 from gradehouse.operators.joins import even_join
+from gradehouse.operators.picking import rows_without_keys
 from gradehouse.operators.sizes import input_bytes
 from gradehouse.operators.staging import scratch_folder
 from gradehouse.operators.statements import run_sql
@@ -73,6 +75,7 @@ class Version:
     key: str | None = None
     batch: int | None = None
     marks: Mapping[str, object] = field(default_factory=dict)
+    buckets: Sequence | None = None
 
 
 class Warehouse:
@@ -120,6 +123,20 @@ class Warehouse:
         rows = apply_changes(self._scan(parts, keyed), patch, key)
         return rows if keyed is fields else rows.drop(key)
 
+    def read_in_buckets(self, table: str) -> DataFrame:
+        """The rows of ``read``. If they lie in buckets, joins by that key move only the patch."""
+        [base, *appended], patches = self._current(table)
+        if appended or not base.buckets:
+            return self.read(table)
+        buckets = Buckets(*base.buckets)
+        rows = buckets.read(self.spark, self._files.qualified(base.folder), base.schema)
+        if not patches:
+            return rows
+        patch = self._scan(patches[-1:], StructType(list(base.schema)).add(DELETED, "boolean"))
+        arrived = patch.where(~F.col(DELETED)).drop(DELETED)
+        untouched = rows_without_keys(rows, patch, patches[-1].key)
+        return untouched.unionByName(arrived.repartition(buckets.number, buckets.key))
+
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which the stored tables are known by name."""
         return run_sql(self.spark, query, self.tables(), self.read)
@@ -146,12 +163,14 @@ class Warehouse:
         rows: DataFrame,
         batch: int | None = None,
         marks: Mapping[str, object] | None = None,
+        buckets: Buckets | None = None,
     ) -> int:
         """Make ``rows`` the whole table, schema included, and return how many were written.
 
         ``marks`` are committed with the rows. Unless they name a ``GENERATION``, a new one begins.
+        A Parquet table may be laid out in ``buckets``, which last until it is written whole again.
         """
-        return self._write(table, rows, "full", None, batch, marks=marks)
+        return self._write(table, rows, "full", None, batch, marks=marks, buckets=buckets)
 
     def append(self, table: str, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows that the table does not hold yet."""
@@ -245,6 +264,7 @@ class Warehouse:
         batch: int | None,
         key: str | None = None,
         marks: Mapping[str, object] | None = None,
+        buckets: Buckets | None = None,
     ) -> int:
         """Write and commit a version that carries on from ``base``, or else starts afresh."""
         if batch is not None and self._has_had(table, batch):
@@ -255,12 +275,18 @@ class Warehouse:
         counted = rows.observe(seen, F.count("*").alias("rows"))
         is_bulky = file_format == "json" and input_bytes(rows) > MAX_PLAIN_INPUT_BYTES
         layout = COMPRESSED_FILES if is_bulky else {}
-        counted.write.save(folder, file_format, **WRITE_OPTIONS, **layout)
+        buckets = buckets if file_format == "parquet" else None
+        if buckets:
+            buckets.write(counted, self._files.qualified(folder))
+        else:
+            counted.write.save(folder, file_format, **WRITE_OPTIONS, **layout)
         written = seen.get["rows"]
         marks = self.marks(table) if base else {GENERATION: uuid.uuid4().hex, **(marks or {})}
         streamed = batch is not None and (base is None or self.holds_only_batches(table))
         marks = {**marks, _STREAMED: streamed}
-        self.commit(Version(folder, kind, file_format, rows.schema, written, key, batch, marks))
+        self.commit(
+            Version(folder, kind, file_format, rows.schema, written, key, batch, marks, buckets)
+        )
         return written
 
     def _has_had(self, table: str, batch: int) -> bool:

@@ -1,6 +1,7 @@
 """Replacing, appending to and upserting stored tables, also after a failure."""
 
 import json
+import os
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradehouse.jobs.loading import reload_table
+from gradehouse.operators.buckets import Buckets
 from gradehouse.operators.staging import small_frame
 from gradehouse.sinks.warehouse import COMPRESSED_FILES, Warehouse
 from tests.comparing import assert_rows
-from tests.conditions import StoppingWarehouse
+from tests.conditions import NO_BROADCAST, StoppingWarehouse, configured, shuffle_keys
 from tests.schools import AWKWARD_NAME
 
 
@@ -152,3 +154,21 @@ def test_many_documents_are_stored_in_short_compressed_files(spark, warehouse):
     totals = collections.read("things").agg(F.count_distinct("id"), F.sum("mark"))
     assert_rows(totals, [(count + 1, 7)])
     assert collections.documents("things").where("document LIKE '%null}'").count() == count
+
+
+def test_a_table_in_buckets_is_joined_where_it_lies(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "l'entrepot 1"))
+    rows = spark.range(100).selectExpr("id", "id % 10 AS owner")
+    owners = spark.range(20).selectExpr("id AS name")
+    assert warehouse.replace("things", rows, buckets=Buckets(4, "owner")) == 100
+
+    def joined():
+        return warehouse.read_in_buckets("things").join(owners, F.expr("owner = name"), "left")
+
+    with configured(spark, NO_BROADCAST):
+        assert shuffle_keys(joined()) == [(["name"], False)]
+        moved = spark.range(98, 102).selectExpr("id", "15L AS owner")
+        warehouse.upsert("things", moved, "id", among=spark.range(95, 102))
+        kept = [(n, n % 10, n % 10) for n in range(95)]
+        assert_rows(joined(), [*kept, *((n, 15, 15) for n in range(98, 102))])
+    assert not [each for each in spark.catalog.listTables() if each.name.startswith("buckets_")]
